@@ -1,10 +1,12 @@
 """The history measured against health guidelines."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.functions.bands import (
+    MIN_HOURS_OF_EIGHT,
     MIN_HOURS_PER_DAY,
+    OZONE_8H_LIMIT,
     PM25_ANNUAL_LIMIT,
     PM25_DAILY_LIMIT,
     above,
@@ -12,7 +14,7 @@ from airshed.functions.bands import (
     mean_above,
 )
 from airshed.functions.stats import percent
-from airshed.functions.times import DAY, HOUR, utc_day
+from airshed.functions.times import HOUR, utc_day
 from airshed.operators.timeline import as_spans, find_spells, look_back
 
 
@@ -35,20 +37,32 @@ def who_daily_exceedance(history: DataFrame) -> DataFrame:
     )
 
 
+def rolling_mean(history: DataFrame, measure: str, hours: int, min_hours: int) -> DataFrame:
+    """At each stored hour, a measure's ``mean`` over the last clock ``hours``, if enough are ``hours_present``."""
+    reach_s = (hours - 1) * HOUR
+
+    def recent(in_time: WindowSpec) -> dict[str, Column]:
+        frame = in_time.rangeBetween(-reach_s, 0)
+        return {"hours_present": F.count(measure).over(frame), "mean": F.avg(measure).over(frame)}
+
+    means = look_back(history.select("city", "observed_at", measure), reach_s, recent).drop(measure)
+    return means.withColumn("mean", F.when(F.col("hours_present") >= min_hours, F.col("mean")))
+
+
 def rolling_24h_pm25(history: DataFrame) -> DataFrame:
     """At each stored hour, the PM2.5 mean of the last 24 clock hours and whether it breaks the guideline."""
-    reach_s = DAY - HOUR
+    means = rolling_mean(history, "pm2_5", 24, MIN_HOURS_PER_DAY).withColumnRenamed("mean", "mean_24h")
+    return means.withColumn("exceeds", mean_above("mean_24h", PM25_DAILY_LIMIT))
 
-    def last_day(in_time):
-        frame = in_time.rangeBetween(-reach_s, 0)
-        return {"hours_present": F.count("pm2_5").over(frame), "mean": F.avg("pm2_5").over(frame)}
 
-    mean = F.when(F.col("hours_present") >= MIN_HOURS_PER_DAY, F.col("mean"))
-    return (
-        look_back(history.select("city", "observed_at", "pm2_5"), reach_s, last_day)
-        .select("city", "observed_at", "hours_present", mean.alias("mean_24h"))
-        .withColumn("exceeds", mean_above("mean_24h", PM25_DAILY_LIMIT))
-    )
+def ozone_daily_peak(history: DataFrame) -> DataFrame:
+    """Per city and UTC day, the highest 8-hour ozone mean that ends on it, against the guideline.
+
+    Ozone peaks in the afternoon, so its guideline applies to this figure; a daily mean would hide it.
+    """
+    days = rolling_mean(history, "ozone", 8, MIN_HOURS_OF_EIGHT).groupBy("city", utc_day("observed_at").alias("day"))
+    peaks = days.agg(F.count("mean").alias("windows"), F.max("mean").alias("peak_8h"))
+    return peaks.withColumn("exceeds", mean_above("peak_8h", OZONE_8H_LIMIT))
 
 
 def who_annual_exposure(history: DataFrame) -> DataFrame:

@@ -1,19 +1,24 @@
 """Estimates from fixed-size summaries, where exact answers would shuffle every row."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airshed.analytics.breakdowns import by_levels
 from airshed.functions.json_text import evaluated_once
 from airshed.functions.times import parse_minute, utc_day
 from airshed.schemas import METRICS
+from airshed.session import materialize
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
 
-# A percentile is off by at most one part in this many of the values, by rank.
-RANK_ACCURACY = 2000
+# KLL sketches of this size place a percentile within 0.07 % of the values, by rank, 99 times in 100.
+KLL_SIZE = 4096
+
+# The sketches of all tasks are first merged in this many lanes, so that no task receives them all.
+LANES = 256
 
 # 2**14 registers give distinct counts a standard error of 0.8 % in 8 KB.
 HLL_LOG_REGISTERS = 14
@@ -21,21 +26,35 @@ HLL_LOG_REGISTERS = 14
 DISTINCT_LEVELS = {"all": (), "country": ("country",), "country_day": ("country", "day")}
 
 
+def _in_lanes(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("lane", F.spark_partition_id() % LANES).groupBy(*keys, "lane")
+
+
 def pollutant_percentiles(history: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Per country and metric, the estimated median and high percentiles, with the exact count and maximum."""
 
-    def summary(metric: str):
+    def summary(metric: str) -> Column:
         value = F.col(metric).cast("double")
-        estimates = F.percentile_approx(value, list(PERCENTILES.values()), RANK_ACCURACY)
-        return F.struct(
-            F.count(value).alias("value_count"),
-            *(estimates[place].alias(name) for place, name in enumerate(PERCENTILES)),
-            F.max(value).alias("max_value"),
-        ).alias(metric)
+        sketch = F.kll_sketch_agg_double(value, KLL_SIZE)
+        parts = (sketch.alias("sketch"), F.count(value).alias("count"), F.max(value).alias("max"))
+        return F.struct(*parts).alias(metric)
 
-    wide = history.groupBy("country").agg(*map(summary, metrics))
-    long = wide.unpivot("country", None, "metric", "summary").select("country", "metric", "summary.*")
-    return long.where(F.col("value_count") > 0)
+    merged = (
+        _in_lanes(history.select("country", *metrics), "country")
+        .agg(*map(summary, metrics))
+        .unpivot("country", list(metrics), "metric", "part")
+        .where(F.col("part.count") > 0)
+        .groupBy("country", "metric")
+        .agg(
+            F.expr("kll_merge_agg_double(part.sketch)").alias("sketch"),
+            F.sum("part.count").alias("value_count"),
+            F.max("part.max").alias("max_value"),
+        )
+    )
+    estimates = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(rank)).alias(name) for name, rank in PERCENTILES.items()
+    )
+    return merged.select("country", "metric", "value_count", *estimates, "max_value")
 
 
 def daily_sketches(records: DataFrame) -> DataFrame:
@@ -56,24 +75,23 @@ def distinct_readings(sketches: DataFrame) -> DataFrame:
     return by_levels(sketches, DISTINCT_LEVELS, F.sum("records").alias("records"), *estimates)
 
 
-def overpolled_cities(records: DataFrame, share: float = 0.002, fan_in: int = 256) -> DataFrame:
+def overpolled_cities(records: DataFrame, share: float = 0.002) -> DataFrame:
     """Every city with at least ``share`` of the landing records, and none with less than half of that.
 
-    Each task keeps a frequent-items sketch whose counts are off by under an eighth of that share. The
-    sketches are merged in two steps, so no task receives those of the whole cluster.
+    Each lane names its leading cities from a frequent-items sketch, and their counts are added up. A count
+    is off by under an eighth of ``share`` through the sketch, and by at most another eighth through the
+    lanes that the city does not lead.
     """
-    tracked, reported = round(30 / share), round(2 / share)
-    merged = (
-        records.where(F.col("city").isNotNull())
-        .select("city", F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("lane"))
-        .groupBy("lane")
-        .agg(F.expr(f"approx_top_k_accumulate(city, {tracked})").alias("sketch"), F.count("*").alias("records"))
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-            F.sum("records").alias("total_records"),
+    tracked, leaders = math.ceil(30 / share), math.ceil(8 / share)
+    per_lane = materialize(
+        _in_lanes(records.select("city").dropna()).agg(
+            F.expr(f"approx_top_k(city, {leaders}, {tracked})").alias("leaders"), F.count("*").alias("records")
         )
-        .where(F.col("total_records") > 0)
     )
-    frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")).alias("city", "records")
-    cities = merged.select(frequent, "total_records")
-    return cities.where(F.col("records") >= 0.75 * share * F.col("total_records"))
+    return (
+        per_lane.select(F.inline("leaders").alias("city", "records"))
+        .groupBy("city")
+        .agg(F.sum("records").alias("records"))
+        .withColumn("total_records", per_lane.agg(F.sum("records")).scalar())
+        .where(F.col("records") >= 0.75 * share * F.col("total_records"))
+    )

@@ -14,12 +14,14 @@ AQI_LABELS = (*AQI_UP_TO, AQI_ABOVE, UNKNOWN)
 TEMPERATURE_BELOW = {"Freezing": 0, "Cold": 10, "Mild": 20, "Warm": 30}
 TEMPERATURE_ABOVE = "Hot"
 
-# The World Health Organization's 2021 guidelines for PM2.5, in µg/m³.
+# The World Health Organization's 2021 guidelines, in µg/m³.
 PM25_DAILY_LIMIT = 15
 PM25_ANNUAL_LIMIT = 5
+OZONE_8H_LIMIT = 100
 
-# A daily or 24-hour mean counts only if three quarters of its hours were measured.
+# A mean counts only if three quarters of its hours were measured.
 MIN_HOURS_PER_DAY = 18
+MIN_HOURS_OF_EIGHT = 6
 
 # A mean of doubles can be off in its last bits, depending on the order of the additions.
 MEAN_TOLERANCE = 1e-9

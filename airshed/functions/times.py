@@ -13,17 +13,17 @@ MINUTE, HOUR, DAY = 60, 3600, 86400
 _UP_TO_MINUTES = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d"
 
 
-def _parse(text: Column | str, pattern: str) -> Column:
-    wall_clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
-    return F.when(F.rlike(text, F.lit(pattern)), F.timestamp_seconds(F.unix_timestamp(wall_clock)))
+def _parse(text: str, pattern: str) -> Column:
+    wall_clock = F.col(text).try_cast("timestamp_ntz")
+    return F.when(F.col(text).rlike(pattern), F.timestamp_seconds(F.unix_timestamp(wall_clock)))
 
 
-def parse_minute(text: Column | str) -> Column:
+def parse_minute(text: str) -> Column:
     """An observation time written exactly like ``2026-06-02T09:15``; anything else is null."""
     return _parse(text, _UP_TO_MINUTES + r"\z")
 
 
-def parse_second(text: Column | str) -> Column:
+def parse_second(text: str) -> Column:
     """An ingestion time written exactly like ``2026-06-02T09:21:07Z``; anything else is null."""
     return _parse(text, _UP_TO_MINUTES + r":\d\dZ\z")
 

@@ -17,10 +17,10 @@ USUAL_DAYS = 28
 # In the evening's figures, an hour counts less by a factor of e for every this many hours before midnight.
 EVENING_FADE_HOURS = 3.0
 
-# No forecast is further from the baseline than a factor of e to this power.
+# No forecast is further from the day before than a factor of e to this power.
 MAX_LOG_CHANGE = 3.0
 
-_FEATURES = ("dust_rising", "dust_unusual", "wind_rising", "wind_unusual")
+_FEATURES = ("dust", "dust_rising", "dust_unusual", "wind_rising", "wind_unusual")
 
 
 def _successive_days(history: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def _successive_days(history: DataFrame) -> DataFrame:
             return F.lag(name).over(in_time)
 
         recently = in_time.rangeBetween(-USUAL_DAYS * DAY, -DAY)
-        known = {"day_before": yesterday("day"), "baseline": yesterday("level")}
+        known = {"day_before": yesterday("day"), "baseline": yesterday("level"), "dust": yesterday("dust")}
         for name in ("dust", "wind"):
             known[f"{name}_rising"] = yesterday(f"{name}_rising")
             known[f"{name}_unusual"] = yesterday(name) - F.avg(name).over(recently)
@@ -59,27 +59,28 @@ def _successive_days(history: DataFrame) -> DataFrame:
 def next_day_pm25_forecast(history: DataFrame, test_from: date) -> DataFrame:
     """Forecast each city's daily PM2.5 from ``test_from`` on, beside the baseline of repeating the day before.
 
-    One model for all cities, trained on the earlier days, predicts the relative change from the baseline:
-    a rise in the evening carries on, an unusual level falls back, and freshening wind clears the air.
-    Nothing in it is specific to a city, so new cities are served too.
+    One model for all cities, trained on the earlier days, predicts the relative change from the typical
+    hour of the day before, which a single spike hardly moves: a rise in the evening carries on, a high level
+    falls back, and freshening wind clears the air. Nothing in it is specific to a city, so it serves new
+    cities too.
     """
     days = materialize(_successive_days(history))
-    actual, baseline = (F.greatest(name, F.lit(0.0)) for name in ("actual", "baseline"))
-    training = days.where(F.col("day") < test_from).withColumn("change", F.log1p(actual) - F.log1p(baseline))
+    change = F.log1p(F.greatest("actual", F.lit(0.0))) - F.col("dust")
+    training = days.where(F.col("day") < test_from).withColumn("change", change)
 
-    forecast = baseline
+    level = F.col("baseline")
     if model := fit_linear(training, _FEATURES, "change", ridge=10):
         # Half the residual variance turns the median of a log-normal error into its mean.
-        change = model.predict() + model.residual_variance / 2
-        bounded = F.greatest(F.least(change, F.lit(MAX_LOG_CHANGE)), F.lit(-MAX_LOG_CHANGE))
-        forecast = F.greatest(F.expm1(F.log1p(baseline) + bounded), F.lit(0.0))
+        expected = model.predict() + model.residual_variance / 2
+        level = F.expm1(F.col("dust") + F.greatest(F.least(expected, F.lit(MAX_LOG_CHANGE)), F.lit(-MAX_LOG_CHANGE)))
     tested = days.where(F.col("day") >= test_from)
-    return tested.select("city", "day", "actual", "baseline", forecast.alias("forecast"))
+    return tested.select("city", "day", "actual", "baseline", F.greatest(level, F.lit(0.0)).alias("forecast"))
 
 
-def forecast_errors(forecasts: DataFrame) -> DataFrame:
-    """One row with the number of forecasts and the root mean squared error of forecast and baseline."""
-    errors = (
-        F.sqrt(F.avg((F.col(name) - F.col("actual")) ** 2)).alias(f"{name}_rmse") for name in ("forecast", "baseline")
-    )
-    return forecasts.agg(F.count("*").alias("forecasts"), *errors)
+def forecast_errors(forecasts: DataFrame, *keys: str) -> DataFrame:
+    """The number of forecasts and the root mean squared error of forecast and baseline, overall or per key."""
+
+    def rmse(guess: str) -> Column:
+        return F.sqrt(F.avg((F.col(guess) - F.col("actual")) ** 2)).alias(f"{guess}_rmse")
+
+    return forecasts.groupBy(*keys).agg(F.count("*").alias("forecasts"), rmse("forecast"), rmse("baseline"))

@@ -7,8 +7,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.stats import COLLINEAR_BELOW, covariance_matrix
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -23,17 +21,20 @@ class LinearModel:
 def fit_linear(rows: DataFrame, features: Sequence[str], target: str, ridge: float = 0.0) -> LinearModel | None:
     """Least squares over rows without nulls, or ``None`` if there are no rows.
 
-    Only the means and covariances are collected. ``ridge`` pulls the slopes towards zero with the weight
-    of that many rows, which steadies a fit on little data and vanishes on much.
+    Only the sums of products are collected. ``ridge`` pulls the slopes towards zero with the weight of
+    that many rows, which steadies a fit on little data and vanishes on much.
     """
-    names = [*features, target]
-    count, means, covariances = rows.agg(F.count("*"), F.array(*map(F.avg, names)), covariance_matrix(names)).first()
+    terms = ["1D", *(f"double(`{name}`)" for name in (*features, target))]
+    upper = np.triu_indices(len(terms))
+    count, *sums = rows.selectExpr(*(f"sum({terms[i]} * {terms[j]})" for i, j in zip(*upper))).first()
     if not count:
         return None
-    means, covariances = np.array(means), np.array(covariances)
-    among, with_target = covariances[:-1, :-1], covariances[:-1, -1]
-    penalty = np.diag(np.diag(among)) * ridge / count
-    slopes = np.linalg.lstsq(among + penalty, with_target, rcond=COLLINEAR_BELOW)[0]
-    unexplained = covariances[-1, -1] - 2 * slopes @ with_target + slopes @ among @ slopes
-    intercept = means[-1] - slopes @ means[:-1]
-    return LinearModel(float(intercept), dict(zip(features, slopes.tolist())), max(float(unexplained), 0.0))
+    products = np.empty((len(terms), len(terms)))
+    products[upper] = products.T[upper] = np.array([count, *sums]) / count
+
+    among, with_target = products[:-1, :-1], products[:-1, -1]
+    variances = np.diag(among) - among[0] ** 2
+    weights = np.linalg.lstsq(among + np.diag(variances) * ridge / count, with_target, rcond=1e-12)[0]
+    unexplained = products[-1, -1] - 2 * weights @ with_target + weights @ among @ weights
+    intercept, *slopes = weights.tolist()
+    return LinearModel(intercept, dict(zip(features, slopes)), max(float(unexplained), 0.0))

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.literals import constant
 from airshed.functions.times import hour_of_day
 from airshed.session import materialize
 
@@ -13,6 +14,11 @@ MAX_PASSES = 1000
 # Centres that move less than this have settled.
 SETTLED_BELOW = 1e-9
 
+# Trials race for this many passes, which decide nearly all of their cost; then only the best goes on.
+RACING_PASSES = 5
+
+_CENTRES_TYPE = "array<array<double>>"
+
 
 def daily_profiles(history: DataFrame) -> DataFrame:
     """Each city's mean PM2.5 at the 24 solar hours, relative to their average. All 24 must be measured."""
@@ -28,24 +34,27 @@ def daily_profiles(history: DataFrame) -> DataFrame:
     )
 
 
-def _literal(values: np.ndarray) -> str:
-    return f"array({', '.join(map(_literal, values))})" if values.ndim else f"{float(values)!r}D"
+def _nearest(centres: Column | np.ndarray) -> Column:
+    """A struct of the ``squared`` distance from ``profile`` to the nearest centre, and its ``cluster``."""
+    if isinstance(centres, np.ndarray):
+        centres = constant(centres.tolist(), _CENTRES_TYPE)
 
+    def candidate(centre: Column, place: Column) -> Column:
+        terms = F.zip_with("profile", centre, lambda own, central: (own - central) ** 2)
+        squared = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        return F.struct(squared.alias("squared"), place.alias("cluster"))
 
-def _nearest(centres: str) -> Column:
-    """A struct of the ``squared`` distance from ``profile`` to the nearest centre and its ``cluster``."""
-    squared = "aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, term) -> sum + term)"
-    return F.expr(f"array_min(transform({centres}, (centre, place) -> struct({squared} AS squared, place AS cluster)))")
+    return F.array_min(F.transform(centres, candidate))
 
 
 def _assign(profiles: DataFrame, trials: dict[int, np.ndarray]) -> DataFrame:
     """Each profile once per trial, with its nearest of that trial's centres."""
-    by_trial = ", ".join(f"{trial}, {_literal(centres)}" for trial, centres in trials.items())
-    tried = profiles.select("*", F.explode(F.expr(f"map({by_trial})")).alias("trial", "centres"))
-    return tried.select("trial", "city", "profile", _nearest("centres").alias("nearest"))
+    listed = [{"trial": trial, "centres": centres.tolist()} for trial, centres in trials.items()]
+    each_trial = F.inline(constant(listed, f"array<struct<trial: int, centres: {_CENTRES_TYPE}>>"))
+    return profiles.select("*", each_trial).withColumn("nearest", _nearest(F.col("centres")))
 
 
-def _seed(profiles: DataFrame, clusters: int, trials: int) -> dict[int, np.ndarray]:
+def seed_centres(profiles: DataFrame, clusters: int, trials: int) -> dict[int, np.ndarray]:
     """k-means++ starts: each further centre is drawn with a chance in proportion to its squared distance."""
     starts: dict[int, np.ndarray] = {}
     for draw in range(clusters):
@@ -62,35 +71,31 @@ def _seed(profiles: DataFrame, clusters: int, trials: int) -> dict[int, np.ndarr
     return starts
 
 
-def _settle(profiles: DataFrame, trials: dict[int, np.ndarray]) -> np.ndarray:
-    """Run Lloyd's iteration for all trials in the same passes; return the best centres that have settled."""
-    settled = []
-    for _ in range(MAX_PASSES):
-        groups = (
-            _assign(profiles, trials)
-            .groupBy("trial", "nearest.cluster")
-            .agg(
-                F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS))})").alias("centre"),
-                F.sum("nearest.squared").alias("cost"),
-            )
-            .collect()
-        )
-        for trial, before in list(trials.items()):
-            own = sorted((group for group in groups if group.trial == trial), key=lambda group: group.cluster)
-            after = trials[trial] = np.array([group.centre for group in own])
-            if len(after) < len(before):
-                trials[trial] = _refill(profiles, after, len(before))
-            elif np.abs(after - before).max() < SETTLED_BELOW:
-                settled.append((sum(group.cost for group in own), trial, trials.pop(trial)))
-        if not trials:
-            return min(settled)[2]
+def settle_centres(profiles: DataFrame, trials: dict[int, np.ndarray]) -> np.ndarray:
+    """Run Lloyd's iteration, all trials in the same passes, until the cheapest has settled; return it."""
+    centre = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS))})").alias("centre")
+    moving, costs = dict(trials), {}
+    for passes in range(1, MAX_PASSES):
+        members = _assign(profiles, moving).groupBy("trial", "nearest.cluster")
+        groups = sorted(members.agg(centre, F.sum("nearest.squared").alias("cost")).collect())
+        for trial, before in list(moving.items()):
+            costs[trial] = sum(group.cost for group in groups if group.trial == trial)
+            means = np.array([group.centre for group in groups if group.trial == trial])
+            trials[trial] = moving[trial] = _refill(profiles, means, len(before))
+            if np.abs(trials[trial] - before).max() < SETTLED_BELOW:
+                del moving[trial]
+        cheapest = min(costs, key=costs.get)
+        if passes >= RACING_PASSES:
+            moving = {trial: centres for trial, centres in moving.items() if trial == cheapest}
+        if not moving:
+            return trials[cheapest]
     raise ArithmeticError(f"the clusters did not settle in {MAX_PASSES} passes")
 
 
 def _refill(profiles: DataFrame, centres: np.ndarray, clusters: int) -> np.ndarray:
     """Replace the centres that lost all members by the profiles furthest from the remaining ones."""
     while len(centres) < clusters:
-        furthest = profiles.agg(F.max_by("profile", _nearest(_literal(centres))["squared"])).first()[0]
+        furthest = profiles.agg(F.max_by("profile", _nearest(centres)["squared"])).first()[0]
         centres = np.vstack([centres, furthest])
     return centres
 
@@ -102,8 +107,8 @@ def city_rhythm_clusters(history: DataFrame, clusters: int = 4, trials: int = 4)
     changes sides. MLlib's k-means promises neither.
     """
     profiles = materialize(daily_profiles(history))
-    starts = _seed(profiles, clusters, trials)
-    centres = _settle(profiles, starts) if starts else np.zeros((1, HOURS))
-    return profiles.withColumn("nearest", _nearest(_literal(centres))).select(
+    starts = seed_centres(profiles, clusters, trials)
+    centres = settle_centres(profiles, starts) if starts else np.zeros((1, HOURS))
+    return profiles.withColumn("nearest", _nearest(centres)).select(
         "city", "profile", "nearest.cluster", F.sqrt("nearest.squared").alias("distance")
     )

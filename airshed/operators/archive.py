@@ -9,6 +9,7 @@ from airshed.functions.json_text import evaluated_once, finite_number, read_obje
 from airshed.functions.times import parse_minute
 from airshed.operators.cleaning import drop_incomplete
 from airshed.operators.polls import AIR, ENDPOINTS, POLL_KEY, WEATHER, calls_by_endpoint, good_body, last_tries
+from airshed.session import materialize
 
 
 def _hourly_block(body: Column | str, *arrays: str) -> Column:
@@ -95,7 +96,7 @@ def fetch_report(responses: DataFrame, config: DataFrame) -> DataFrame:
     fetches = last_tries(calls_by_endpoint(responses, hours=hours)).select(
         *POLL_KEY, F.col(f"{WEATHER}.hours").alias("weather_hours"), F.col(f"{AIR}.hours").alias("air_hours")
     )
-    listed = config.select("city").distinct().withColumn("listed", F.lit(True))
+    listed = materialize(config.select("city").distinct().withColumn("listed", F.lit(True)))
     outcome = (
         F.when(F.col("listed").isNull(), "unknown_city")
         .when(F.col("weather_hours").isNull() | F.col("air_hours").isNull(), "failed")

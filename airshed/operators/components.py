@@ -49,7 +49,7 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def label_components(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
     """Replace the node names in ``column`` by one name per connected component.
 
-    ``links`` has the text columns ``a`` and ``b``. Each pass contracts whatever is connected within a
+    ``links`` has the text columns ``a`` and ``b``. Each pass merges whatever is connected within a
     chunk of the sorted links, so nodes whose names sort close together merge at once. The rest shrinks by
     a constant factor per pass in expectation (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). The links of a hub are split over chunks like any others.

@@ -59,3 +59,8 @@ def assemble_landing(responses: DataFrame, config: DataFrame) -> DataFrame:
     return polls.join(entries, "city", "left").select(
         *schemas.LANDING_RECORD.names, skip_reason.alias("skip_reason")
     )
+
+
+def skipped_polls(assembled: DataFrame) -> DataFrame:
+    """One row per poll and city that :func:`assemble_landing` found unusable."""
+    return assembled.where(F.col("skip_reason").isNotNull()).select(*POLL_KEY, "skip_reason").distinct()

@@ -4,12 +4,14 @@ Inputs have finite ``latitude`` and ``longitude`` columns.
 """
 
 import math
+from collections.abc import Iterable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.geo import AXES, EARTH_RADIUS_KM, cartesian, chord_km, great_circle_km
+from airshed.functions.literals import constant
 from airshed.session import materialize
 
 # Covers the rounding error of the straight-line distances that rule candidates out.
@@ -33,8 +35,8 @@ def _offsets(reach: int) -> list[int]:
     return [sum(move * stride for move, stride in zip(step, _AXIS_STRIDES)) for step in steps]
 
 
-def _each_of(numbers) -> Column:
-    return F.explode(F.expr(f"array({', '.join(f'{number}L' for number in numbers)})"))
+def _each_of(numbers: Iterable[int]) -> Column:
+    return F.explode(constant(list(numbers), "array<bigint>"))
 
 
 def _bounding_box() -> list[Column]:

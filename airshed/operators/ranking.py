@@ -1,11 +1,11 @@
 """Row numbers over a whole table, without bringing it into one task."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.literals import constant
 from airshed.session import materialize
 
 
@@ -27,14 +27,14 @@ def number_rows(
     label = F.col(within) if within else F.lit(0)
     pieces = placed.groupBy("_range", label.alias("_label")).agg(F.min("_place"), F.count("*")).collect()
 
-    numbered, shifts = Counter(), {}
+    rows_before, range_shifts, label_starts = 0, {}, {}
     for piece_range, piece_label, first_place, size in sorted(pieces, key=lambda piece: piece[2]):
-        shift = numbered[piece_label] + 1 - first_place
-        shifts.setdefault(piece_label, []).append(f"{piece_range}, {shift}L")
-        numbered[piece_label] += size
-
-    shift = F.lit(None).cast("long")
-    for piece_label, by_range in shifts.items():
-        lookup = F.expr(f"map({', '.join(by_range)})[_range]")
-        shift = F.when(label.eqNullSafe(piece_label), lookup).otherwise(shift)
-    return placed.select(*rows.columns, (F.col("_place") + shift).alias(name))
+        range_shifts.setdefault(piece_range, rows_before + 1 - first_place)
+        label_starts.setdefault(piece_label, rows_before)
+        rows_before += size
+
+    shifts = [range_shifts.get(number) for number in range(max(range_shifts, default=0) + 1)]
+    position = F.col("_place") + constant(shifts, "array<bigint>")[F.col("_range")]
+    for piece_label, start in label_starts.items():
+        position -= F.when(label.eqNullSafe(piece_label), start).otherwise(0)
+    return placed.select(*rows.columns, position.alias(name))

@@ -87,11 +87,16 @@ def covered_hours(rows: DataFrame) -> DataFrame:
         .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
     )
 
-    def without_neighbour(shifted: Column) -> Column:
-        edges = F.col("bits").bitwiseAND(F.bitwise_not(shifted))
-        places = F.filter(F.sequence(F.lit(0), F.lit(HOURS_PER_WORD - 1)), lambda at: F.getbit(edges, at) == 1)
-        return F.transform(places, lambda at: F.timestamp_seconds((F.col("base") + at) * HOUR))
-
-    starts = without_neighbour(F.shiftleft("bits", 1)).alias("started_at")
-    ends = without_neighbour(F.shiftright("bits", 1)).alias("ended_at")
-    return words.select("city", F.inline(F.arrays_zip(starts, ends)))
+    # Adding one to a number clears exactly the ones at its low end, which gives the length of a run.
+    onward = F.expr("shiftright(bits, bit)")
+    length = F.bit_count(onward.bitwiseAND(F.bitwise_not(onward + 1)))
+    first_hour = F.col("base") + F.col("bit")
+    return (
+        words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WORD - 1))))
+        .where("getbit(bits & ~shiftleft(bits, 1), bit) = 1")
+        .select(
+            "city",
+            F.timestamp_seconds(first_hour * HOUR).alias("started_at"),
+            F.timestamp_seconds((first_hour + length - 1) * HOUR).alias("ended_at"),
+        )
+    )

@@ -15,8 +15,8 @@ from airshed.operators.history import enrich_history
 from airshed.plans.landing import NothingFetched
 from airshed.session import materialize, run_together
 from airshed.sources.city_files import read_city_config, read_city_directory
-from airshed.sources.csv_files import write_csv
-from airshed.sources.history import write_history
+from airshed.sources.files import timed_subfolder
+from airshed.sources.history import write_history, write_history_csv
 from airshed.sources.tables import store
 
 log = logging.getLogger(__name__)
@@ -36,11 +36,11 @@ def backfill_history(
     responses: DataFrame,
     city_list: str,
     directory_csv: str,
-    folder: str,
+    home: str,
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> Backfill:
-    """Replace ``history`` (Parquet) and ``history_csv`` in ``folder``, and write the reports beside them.
+    """Replace ``history`` (Parquet) and ``history_csv`` under ``home``, and add this run's ``reports``.
 
     A failed fetch is reported and costs only its own hours. If no hour results at all, this raises
     :class:`NothingFetched` and the earlier history stays.
@@ -53,16 +53,16 @@ def backfill_history(
     hours = materialize(attach_city(first_readings(wanted), config, directory))
     if hours.isEmpty():
         raise NothingFetched("no archive call gave a usable hour of a listed city")
-    history = write_history(enrich_history(hours), f"{folder}/history")
+    history = write_history(enrich_history(hours), home)
 
-    skipped = fetch_report(responses, config).where(~F.col("outcome").isin("complete", "weather_only"))
-    *reports, _ = run_together(
+    reports, used = timed_subfolder(f"{home}/reports"), F.col("outcome").isin("complete", "weather_only")
+    summary, per_city, skipped, _ = run_together(
         spark,
         history_profile(history).first,
-        lambda: store(rows_per_city(history), f"{folder}/rows_per_city"),
-        lambda: store(skipped, f"{folder}/skipped_fetches"),
-        lambda: write_csv(history, f"{folder}/history_csv"),
+        lambda: store(rows_per_city(history), f"{reports}/rows_per_city"),
+        lambda: store(fetch_report(responses, config).where(~used), f"{reports}/skipped_fetches"),
+        lambda: write_history_csv(history, home),
     )
-    backfill = Backfill(history, *reports)
-    log.info("stored the history in %s: %s", folder, backfill.summary.asDict())
-    return backfill
+    log.info("stored the history: %s", ", ".join(f"{name} {value}" for name, value in summary.asDict().items()))
+    log.info("the rows per city and the skipped fetches are in %s", reports)
+    return Backfill(history, summary, per_city, skipped)

@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,6 +12,7 @@ from airshed.operators.history import Selection, filter_readings, for_reporting
 from airshed.schemas import METRICS
 from airshed.session import materialize, run_together
 from airshed.sources.csv_files import read_csv, write_csv
+from airshed.sources.files import timed_subfolder
 from airshed.sources.tables import store
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ def refresh_dashboard(
     """
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; choose one of {', '.join(METRICS)}")
-    target = f"{folder}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}"
+    target = timed_subfolder(folder)
     hours = panels.as_tallies(filter_readings(history, selection), {metric, "european_aqi", "pm2_5"})
     days = materialize(panels.roll_up(hours, *panels.CITY_KEYS, "day", "aqi_category"))
     pairs = panels.daily_wind_pm25(days)
@@ -69,7 +69,7 @@ def refresh_dashboard(
 
 
 def export_filtered(history: DataFrame, selection: Selection, folder: str) -> DataFrame:
-    """Write the selected rows as CSV and return them as read back."""
+    """Write the selected rows as CSV to a new folder and return them as read back."""
     rows = for_reporting(filter_readings(history, selection))
     write_csv(rows, folder)
     return read_csv(history.sparkSession, folder, rows.schema)

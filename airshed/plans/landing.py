@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.cleaning import rejected_lines
-from airshed.operators.polls import POLL_KEY, assemble_landing
+from airshed.operators.polls import assemble_landing, skipped_polls
 from airshed.session import cached, run_together
 from airshed.sources.landing import write_landing
 from airshed.sources.tables import store
@@ -32,16 +32,15 @@ def land_polls(responses: DataFrame, config: DataFrame, landing_folder: str, ski
         landed = Landed(*polls.agg(F.count_if(usable), F.count_if(~usable)).first())
         if not landed.records:
             raise NothingFetched(f"no landing record: all {landed.skipped} polls of a city were skipped")
-        skipped = polls.where(~usable).select(*POLL_KEY, "skip_reason").distinct()
         run_together(
             responses.sparkSession,
             lambda: write_landing(polls.where(usable), landing_folder),
-            lambda: skipped.write.mode("append").parquet(skipped_folder),
+            lambda: skipped_polls(polls).write.mode("append").parquet(skipped_folder),
         )
     log.info("landed %d records; %d skipped, see %s", landed.records, landed.skipped, skipped_folder)
     return landed
 
 
 def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Replace ``folder`` by the rejected lines, unchanged and with their reason; return them as stored."""
+    """Write the rejected lines, unchanged and with their reason, to a new folder; return them as stored."""
     return store(rejected_lines(lines), folder)

@@ -13,6 +13,7 @@ from airshed.operators.cleaning import valid_readings
 from airshed.operators.incremental import fold_into, refresh, upsert
 from airshed.operators.latest import latest_readings
 from airshed.operators.rollups import daily_readings
+from airshed.sources.files import Folder
 from airshed.sources.processed import read_processed
 from airshed.sources.versioned import VersionedTable
 
@@ -45,7 +46,8 @@ class HistoryMeasures:
 
     def merge(self, responses: DataFrame, config: DataFrame) -> DataFrame:
         """Fill holes and take revisions, nulls included, for the listed cities; return the table."""
-        fetched = first_readings(join_weather_air(responses.join(config, "city", "left_semi")))
+        # The list is joined last: partitioned by city alone, a hot city would be decoded in one task.
+        fetched = first_readings(join_weather_air(responses)).join(config, "city", "left_semi")
         upsert(self.table, fetched, schemas.READING_KEY, F.col("new") != F.col("old"))
         return self.table.read()
 
@@ -73,6 +75,8 @@ def compact_processed(spark: SparkSession, folder: str, new_folder: str) -> Data
 
     ``new_folder`` must not exist. The old store is only read, so switch over once this has returned.
     """
+    if not Folder(spark, folder).exists():
+        raise FileNotFoundError(f"there is no processed store at {folder}")
     before = read_processed(spark, folder)
     day = utc_day("observed_at").alias("day")
     compacted = latest_readings(before).select("*", day)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.analytics import coverage, panels, trend
-from airshed.operators.history import Selection, filter_readings
+from airshed.operators.history import Selection, filter_readings, for_reporting
 from airshed.plans import dashboard
 from airshed.queries import sql
 from airshed.schemas import METRICS
@@ -37,6 +37,27 @@ def _tallies(spark: SparkSession, data_dir: str, metrics=METRICS) -> DataFrame:
     return panels.as_tallies(read_table(spark, data_dir, "hourly_history"), metrics)
 
 
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history as charts take it: with its UTC day, and every metric a double."""
+    return for_reporting(read_table(spark, data_dir, "hourly_history"))
+
+
+LOAD_HISTORY_SQL = f"""
+WITH {sql.HISTORY} SELECT * REPLACE (european_aqi::DOUBLE AS european_aqi), observed_at::DATE AS day FROM history"""
+
+
+def worst_and_cleanest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities with the highest and the lowest mean AQI."""
+    return panels.worst_and_cleanest(_tallies(spark, data_dir, ["european_aqi"]))
+
+
+WORST_AND_CLEANEST_SQL = f"""
+WITH {_PER_CITY}
+SELECT first(city ORDER BY value DESC, city) AS worst_city, max(value) AS worst_aqi,
+    first(city ORDER BY value, city) AS cleanest_city, min(value) AS cleanest_aqi
+FROM per_city WHERE metric = 'european_aqi' AND value IS NOT NULL"""
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every panel for all cities and days, and return the headline figures."""
     history = read_table(spark, data_dir, "hourly_history")
@@ -44,11 +65,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DASHBOARD_REFRESH_SQL = f"""
-WITH {_PER_CITY}
-FROM (SELECT {sql.HEADLINE_FIGURES} FROM history) POSITIONAL JOIN (
-    SELECT first(city ORDER BY value DESC, city) AS worst_city, max(value) AS worst_aqi,
-        first(city ORDER BY value, city) AS cleanest_city, min(value) AS cleanest_aqi
-    FROM per_city WHERE metric = 'european_aqi' AND value IS NOT NULL)"""
+FROM (SELECT {sql.HEADLINE_FIGURES} FROM hourly_history) POSITIONAL JOIN ({WORST_AND_CLEANEST_SQL})"""
 
 
 def export_filtered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from airshed.functions.bands import is_unhealthy
 from airshed.operators import archive, cities, history
 from airshed.plans import backfill
 from airshed.queries import sql
-from airshed.queries.live import export_city_files
+from airshed.queries.inputs import both_city_files
 from airshed.session import new_work_folder
 from airshed.sources.tables import read_table
 
@@ -33,6 +33,14 @@ WITH calls AS (SELECT *, {sql.json_object("body")} AS document FROM archive_resp
 SELECT * EXCLUDE (ingested_at) FROM hours"""
 
 
+def join_weather_air(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours of each fetch, weather beside air, before overlapping fetches are settled."""
+    return archive.join_weather_air(read_table(spark, data_dir, "archive_responses"))
+
+
+JOIN_WEATHER_AIR_SQL = f"WITH {sql.FETCHED} FROM matched"
+
+
 def city_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed city with its country name, population and time zone from the directory."""
     config, directory = (read_table(spark, data_dir, name) for name in ("city_config", "city_directory"))
@@ -46,7 +54,7 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history from the archive calls, store it as Parquet and CSV, and return it as stored."""
     responses = read_table(spark, data_dir, "archive_responses")
     folder = new_work_folder(spark, "backfill")
-    return backfill.backfill_history(responses, *export_city_files(spark, data_dir), folder).history
+    return backfill.backfill_history(responses, *both_city_files(spark, data_dir), folder).history
 
 
 BACKFILL_HISTORY_SQL = f"""
@@ -70,7 +78,7 @@ sized AS (
 fetches AS (
     SELECT city, ingested_at, max(hours) FILTER (endpoint = 'weather') AS weather_hours,
         max(hours) FILTER (endpoint = 'air_quality') AS air_hours
-    FROM (FROM sized UNION ALL BY NAME SELECT city, ingested_at FROM archive_responses) GROUP BY ALL)
+    FROM sized GROUP BY ALL)
 SELECT *, CASE WHEN NOT EXISTS (FROM city_config c WHERE c.city = f.city) THEN 'unknown_city'
     WHEN weather_hours + air_hours IS NULL THEN 'failed' WHEN weather_hours = 0 THEN 'no_weather'
     WHEN air_hours = 0 THEN 'weather_only' ELSE 'complete' END AS outcome

@@ -42,6 +42,12 @@ def next_day_pm25_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts
 
 
+def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the error of the forecast and of repeating today, to see where the model can be trusted."""
+    forecasts = forecast.next_day_pm25_forecast(read_table(spark, data_dir, "hourly_history"), TEST_FROM)
+    return forecast.forecast_errors(forecasts, "city")
+
+
 def exceedance_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each test hour, the chance of breaking the PM2.5 guideline as judged from the weather."""
     return exceedance.exceedance_classifier(read_table(spark, data_dir, "hourly_history"), TEST_FROM)

@@ -3,47 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed import schemas
-from airshed.operators import cleaning, models
+from airshed.operators import cleaning, models, polls
 from airshed.plans import warehouse as steps
 from airshed.plans.landing import land_polls
 from airshed.plans.live_run import LiveRun
 from airshed.queries import sql
-from airshed.session import new_work_folder, run_together
+from airshed.queries.inputs import both_city_files, city_list_file, directory_file, landing_folder, raw_and_cities
+from airshed.session import new_work_folder
 from airshed.sources import city_files, landing
 from airshed.sources.tables import read_table, table_path
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming.cleaning import LandingCleaner
 
 
-def export_city_list(spark: SparkSession, data_dir: str) -> str:
-    """Write the city list in the form in which it is kept by hand, a JSON array, and return its path."""
-    folder = new_work_folder(spark, "city-list")
-    city_files.write_city_config(read_table(spark, data_dir, "city_config"), folder)
-    return folder
+def read_city_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities to poll, as the jobs read them from the JSON array."""
+    return city_files.read_city_config(spark, city_list_file(spark, data_dir)).drop("entry_no")
 
 
-def export_city_directory(spark: SparkSession, data_dir: str) -> str:
-    """Write the directory in the form in which it is kept by hand, headed CSV, and return its path."""
-    folder = new_work_folder(spark, "city-directory")
-    city_files.write_city_directory(read_table(spark, data_dir, "city_directory"), folder)
-    return folder
-
-
-def export_city_files(spark: SparkSession, data_dir: str) -> list[str]:
-    return run_together(
-        spark, lambda: export_city_list(spark, data_dir), lambda: export_city_directory(spark, data_dir)
-    )
-
-
-def raw_and_cities(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two inputs of the warehouse models."""
-    return read_table(spark, data_dir, "processed_readings"), read_table(spark, data_dir, "city_directory")
+READ_CITY_CONFIG_SQL = "SELECT * EXCLUDE (entry_no) FROM city_config"
 
 
 def poll_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the captured polls as nested JSON lines and return the records as read back."""
     home = new_work_folder(spark, "polls")
-    config = city_files.read_city_config(spark, export_city_list(spark, data_dir))
+    config = read_city_config(spark, data_dir)
     land_polls(read_table(spark, data_dir, "poll_responses"), config, f"{home}/landing", f"{home}/skipped")
     return landing.read_landing(spark, f"{home}/landing")
 
@@ -60,6 +44,39 @@ polled AS (
 POLL_TO_LANDING_SQL = f"WITH {_POLLED} FROM polled"
 
 
+def skipped_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities that each poll gives no landing record for, and why."""
+    responses, config = (read_table(spark, data_dir, name) for name in ("poll_responses", "city_config"))
+    return polls.skipped_polls(polls.assemble_landing(responses, config))
+
+
+SKIPPED_POLLS_SQL = f"""
+WITH {sql.last_calls("poll_responses")}
+SELECT city, ingested_at,
+    CASE WHEN (city IN (SELECT city FROM city_config)) IS NOT TRUE THEN 'unknown_city'
+        WHEN count(document) FILTER (endpoint = 'weather') = 0 THEN 'weather_failed'
+        WHEN count(document) FILTER (endpoint = 'air_quality') = 0 THEN 'air_quality_failed' END AS skip_reason
+FROM calls GROUP BY city, ingested_at HAVING skip_reason IS NOT NULL"""
+
+
+def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing files under their nested schema: one record per line that is a JSON object."""
+    return landing.read_landing(spark, landing_folder(spark, data_dir))
+
+
+READ_LANDING_SQL = f"""
+SELECT unnest({sql.json_struct("document", "$", schemas.LANDING_RECORD)})
+FROM (SELECT {sql.json_object("line_text")} AS document FROM landing_lines) WHERE document IS NOT NULL"""
+
+
+def flatten_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landing record flat and typed, before anything is dropped, to see what cleaning starts from."""
+    return cleaning.flatten_readings(read_table(spark, data_dir, "landing_records"))
+
+
+FLATTEN_READINGS_SQL = f"WITH {sql.READINGS} FROM flat"
+
+
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the whole landing backlog in one batch: flat, typed, one row per reading, with its AQI band."""
     return cleaning.clean_readings(read_table(spark, data_dir, "landing_records"))
@@ -71,16 +88,13 @@ CLEAN_READINGS_SQL = f"WITH {sql.READINGS} SELECT *, {sql.AQI_CATEGORY} AS aqi_c
 def stream_clean_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing files into the processed store and return its latest row per reading."""
     home = new_work_folder(spark, "cleaning")
-    landing.restore_landing(read_table(spark, data_dir, "landing_lines"), f"{home}/landing")
     cleaner = LandingCleaner(spark, f"{home}/cleaner", f"{home}/processed")
-    readings = cleaner.catch_up(landing.stream_landing(spark, f"{home}/landing"))
+    readings = cleaner.catch_up(landing.stream_landing(spark, landing_folder(spark, data_dir)))
     return readings.select(*readings.drop("aqi_category").columns, "aqi_category")
 
 
 STREAM_CLEAN_LANDING_SQL = f"""
-WITH documents AS (SELECT {sql.json_object("line_text")} AS document FROM landing_lines),
-records AS (SELECT unnest({sql.json_struct("document", "$", schemas.LANDING_RECORD)}) FROM documents),
-{sql.readings_of("records")}
+WITH records AS ({READ_LANDING_SQL}), {sql.readings_of("records")}
 SELECT *, {sql.AQI_CATEGORY} AS aqi_category FROM readings"""
 
 
@@ -96,7 +110,7 @@ LOAD_RAW_TABLE_SQL = f"WITH {sql.PROCESSED} FROM processed"
 
 def load_city_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the directory from its CSV form into the warehouse and return the staged city view."""
-    return steps.load_cities(Warehouse.scratch(spark), export_city_directory(spark, data_dir))
+    return steps.load_cities(Warehouse.scratch(spark), directory_file(spark, data_dir))
 
 
 LOAD_CITY_DIRECTORY_SQL = """
@@ -162,7 +176,8 @@ FROM ({sql.COUNTRY_MART})"""
 
 def live_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole live chain on the captured polls. The country mart is returned even if checks fail."""
-    chain = LiveRun(new_work_folder(spark, "live"), Warehouse.scratch(spark), *export_city_files(spark, data_dir))
+    home = new_work_folder(spark, "live")
+    chain = LiveRun(home, Warehouse.scratch(spark), *both_city_files(spark, data_dir), retry_delay_s=1)
     result = chain.run(read_table(spark, data_dir, "poll_responses"))
     return result.relations[steps.COUNTRY_MART].drop("position")
 

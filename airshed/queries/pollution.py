@@ -34,6 +34,20 @@ SELECT city, observed_at, count(pm2_5) OVER w AS hours_present,
 FROM history WINDOW w AS (PARTITION BY city ORDER BY observed_at RANGE INTERVAL 23 HOUR PRECEDING)"""
 
 
+def ozone_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city-day's highest 8-hour ozone mean, against the ozone guideline."""
+    return guidelines.ozone_daily_peak(read_table(spark, data_dir, "hourly_history"))
+
+
+OZONE_DAILY_PEAK_SQL = f"""
+WITH {sql.HISTORY}, means AS (
+    SELECT city, observed_at, CASE WHEN count(ozone) OVER w >= 6 THEN avg(ozone) OVER w END AS mean
+    FROM history WINDOW w AS (PARTITION BY city ORDER BY observed_at RANGE INTERVAL 7 HOUR PRECEDING))
+SELECT city, observed_at::DATE AS day, count(mean) AS windows, max(mean) AS peak_8h,
+    (peak_8h > 100 + 1e-9) IS TRUE AS exceeds
+FROM means GROUP BY 1, 2"""
+
+
 def who_annual_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, the population-weighted PM2.5 level and the people living above the annual guideline."""
     return guidelines.who_annual_exposure(read_table(spark, data_dir, "hourly_history"))

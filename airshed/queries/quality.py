@@ -15,7 +15,7 @@ from airshed.plans.landing import quarantine_lines
 from airshed.plans.publishing import PUBLISHED, publish_checked
 from airshed.plans.warehouse import ChecksFailed, check_models, draft_models
 from airshed.queries import sql
-from airshed.queries.live import raw_and_cities
+from airshed.queries.inputs import raw_and_cities
 from airshed.session import new_work_folder
 from airshed.sources.tables import read_table
 from airshed.sources.versioned import VersionedTable

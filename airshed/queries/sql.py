@@ -70,7 +70,8 @@ def json_struct(document: str, path: str, schema) -> str:
             is_number = f"json_type({document}, '{at}') IN ({also}'BIGINT', 'UBIGINT')"
             value = f"CASE WHEN {is_number} THEN try_cast({value} AS {kind}) END"
         elif field.dataType != schemas.TEXT:
-            value = json_struct(document, at, field.dataType)
+            nested = json_struct(document, at, field.dataType)
+            value = f"CASE WHEN json_type({document}, '{at}') = 'OBJECT' THEN {nested} END"
         fields.append(f"'{field.name}': {value}")
     return "{" + ", ".join(fields) + "}"
 
@@ -106,7 +107,7 @@ def last_calls(responses: str) -> str:
     return f"""
 calls AS (
     SELECT * EXCLUDE (body), CASE WHEN status < 400 THEN {json_object("body")} END AS document
-    FROM {responses} WHERE endpoint IN ('weather', 'air_quality')
+    FROM {responses}
     QUALIFY response_id = max(response_id) OVER (PARTITION BY city, ingested_at, endpoint))"""
 
 

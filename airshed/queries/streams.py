@@ -65,10 +65,12 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 # This holds as long as the files arrive in the order in which their records were ingested.
 STREAM_CLOSED_HOURS_SQL = f"""
 WITH {sql.READINGS},
-due AS (SELECT *, date_trunc('hour', observed_at) + INTERVAL 2 HOUR AS deadline FROM valid),
+timely AS (
+    SELECT *, date_trunc('hour', observed_at) + INTERVAL 2 HOUR AS deadline
+    FROM valid WHERE (ingested_at > deadline) IS NOT TRUE),
 closed AS (
-    FROM due WHERE (ingested_at > deadline) IS NOT TRUE
-        AND deadline < (SELECT max(least(observed_at, ingested_at)) FROM valid WHERE ingested_at IS NOT NULL))
+    FROM timely
+    WHERE deadline < (SELECT max(least(observed_at, ingested_at)) FROM timely WHERE ingested_at IS NOT NULL))
 {_HOURLY} FROM ({sql.latest("closed")}) GROUP BY 1, 2"""
 
 

@@ -34,7 +34,7 @@ def write_city_config(config: DataFrame, folder: str, entries_per_file: int = EN
         .orderBy("part")
         .select(F.to_json("entries.fields"))
     )
-    arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder)
+    arrays.write.option("maxRecordsPerFile", 1).text(folder)
 
 
 def read_city_directory(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,11 @@ class AlreadyRunning(RuntimeError):
     """Another run holds the lock."""
 
 
+def timed_subfolder(folder: str) -> str:
+    """A new path under ``folder``; later ones sort after earlier ones."""
+    return f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+
+
 class Folder:
     """A folder on HDFS, an object store or the local disk."""
 
@@ -24,6 +30,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._fs.makeQualified(self._root).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 

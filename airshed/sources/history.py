@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed import schemas
+from airshed.sources.csv_files import write_csv
 from airshed.sources.tables import store
 
 
-def write_history(history: DataFrame, folder: str) -> DataFrame:
-    """Replace the history and return it as stored.
+def write_history(history: DataFrame, home: str) -> DataFrame:
+    """Replace the Parquet folder ``history`` under ``home`` and return it as stored.
 
     It is ordered by city and time, so a scan for some cities skips most row groups and per-city
     aggregates shrink before their shuffle. A range holds only part of a city if that city is large.
     """
-    return store(history.orderBy(*schemas.READING_KEY), folder)
+    return store(history.orderBy(*schemas.READING_KEY), f"{home}/history", mode="overwrite")
+
+
+def write_history_csv(history: DataFrame, home: str) -> None:
+    """Replace the headed CSV copy, ``history_csv`` under ``home``."""
+    write_csv(history, f"{home}/history_csv", mode="overwrite")
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

@@ -35,7 +35,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(file_or_folder)
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace a Parquet folder by ``rows`` and return them as stored."""
-    rows.write.mode("overwrite").parquet(folder)
+def store(rows: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``rows`` as Parquet, by default only to a new folder, and return them as stored."""
+    rows.write.mode(mode).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

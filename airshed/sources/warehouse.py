@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.session import new_work_folder
+from airshed.sources.files import Folder
 
 
 @dataclass(frozen=True)
@@ -23,9 +24,11 @@ class Warehouse:
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table's whole content, creating the namespace if need be; return it as stored."""
-        location = self.folder.replace("'", "\\'")
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION '{location}'")
-        writer = rows.write.mode("overwrite").format("parquet").option("path", f"{self.folder}/{name}")
+        # The catalog would resolve a relative path against its own folder.
+        location = Folder(self.spark, self.folder).uri()
+        quoted = location.replace("'", "\\'")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION '{quoted}'")
+        writer = rows.write.mode("overwrite").format("parquet").option("path", f"{location}/{name}")
         writer.saveAsTable(f"`{self.namespace}`.{name}")
         return self.table(name)
 

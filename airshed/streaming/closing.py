@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.times import HOUR, time_slot
+from airshed.functions.times import DAY, HOUR, time_slot
+from airshed.operators.incremental import fold_into
 from airshed.operators.latest import latest_readings
 from airshed.operators.rollups import hourly_readings
 from airshed.session import cached, run_together
+from airshed.sources.versioned import VersionedTable
 from airshed.streaming.job import has_batch
 from airshed.streaming.readings import ReadingsJob
 
@@ -14,7 +16,7 @@ from airshed.streaming.readings import ReadingsJob
 class ClosedHours(ReadingsJob):
     """Emit each city-hour once, ``allowance_s`` after its end, and divert the records that come later.
 
-    The stream's clock is the latest moment that one record's observation and ingestion time both vouch
+    The stream's clock is the latest moment that a timely record's observation and ingestion time both vouch
     for, so an observation dated ahead of its poll cannot close hours early. A record is late if the clock
     or its own ingestion time has passed its hour's deadline. Only the readings of open hours are kept.
 
@@ -22,19 +24,15 @@ class ClosedHours(ReadingsJob):
     over.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, allowance_s: int = HOUR):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, allowance_s: int = HOUR, period_s: int = DAY):
+        super().__init__(spark, folder, period_s)
         self.allowance_s = allowance_s
+        self._closed, self._late = self.table("closed", "hour_start"), self.table("late", "ingested_at")
 
-    def _emit(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch_id}")
-
-    def _emitted(self, name: str) -> DataFrame:
-        notes = self.table("open").version().notes
-        if not notes:
-            raise FileNotFoundError(f"no batch has been applied to {self.folder}")
-        rows = self.spark.read.parquet(f"{self.folder}/{name}")
-        return rows.where(F.col("batch") <= notes["batch"]).drop("batch")
+    @staticmethod
+    def _emit(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
+        if not has_batch(table, batch_id):
+            fold_into(table, rows, lambda unchanged: unchanged, batch=batch_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         still_open = self.table("open")
@@ -45,28 +43,27 @@ class ClosedHours(ReadingsJob):
         clock_before = F.lit(still_open.version().notes.get("clock")).cast("long")
         is_late = F.coalesce(F.greatest(clock_before, ingested) > deadline, F.lit(False))
 
-        with cached(batch):
-            vouched_for = F.when(ingested.isNotNull(), F.least(ingested, F.unix_seconds("observed_at")))
-            clock = batch.agg(F.greatest(F.max(vouched_for), clock_before)).first()[0]
-            is_closed = F.lit(False) if clock is None else deadline < clock
+        timely = batch.where(~is_late)
+        if still_open.exists():
+            timely = timely.unionByName(still_open.read())
 
-            timely = batch.where(~is_late)
-            if still_open.exists():
-                timely = timely.unionByName(still_open.read())
-            readings = latest_readings(timely)
-            run_together(
+        with cached(latest_readings(timely)) as readings:
+            vouched_for = F.when(ingested.isNotNull(), F.least(ingested, F.unix_seconds("observed_at")))
+            (clock,), _ = run_together(
                 self.spark,
-                lambda: self._emit("closed", hourly_readings(readings.where(is_closed)), batch_id),
-                lambda: self._emit("late", batch.where(is_late), batch_id),
+                readings.agg(F.greatest(F.max(vouched_for), clock_before)).first,
+                lambda: self._emit(self._late, batch.where(is_late), batch_id),
             )
-            # Written last: until then, a replay starts from the same state and emits the same rows again.
+            is_closed = F.lit(False) if clock is None else deadline < clock
+            self._emit(self._closed, hourly_readings(readings.where(is_closed)), batch_id)
+            # Written last, so that a replay starts from the same state and completes what a stop left out.
             still_open.replace(readings.where(~is_closed), batch=batch_id, clock=clock)
 
     def result(self) -> DataFrame:
-        return self._emitted("closed")
+        return self._closed.read()
 
     def late_records(self) -> DataFrame:
-        return self._emitted("late")
+        return self._late.read()
 
     def open_readings(self) -> DataFrame:
         return self.table("open").read()

@@ -1,8 +1,8 @@
 """What all streaming jobs share.
 
-The source checkpoint records which files were seen, and each batch is merged into Parquet tables. Since
-a correction may come at any time, the state has no natural end. Keeping it in tables cut by day, rather
-than in the state store, means that a batch pays only for the days that it touches.
+The checkpoint records which files were seen, and each batch is merged into Parquet tables. Since a
+correction may come at any time, the state of most jobs has no natural end. They keep it in tables cut by
+day rather than in Spark's state store, so that a batch pays only for the days that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -30,6 +30,8 @@ class StreamJob(ABC):
     than with a day. It is a multiple of an hour and stays the same for the life of the folder.
     """
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str, period_s: int = DAY):
         self.spark = spark
         self.folder = folder
@@ -40,7 +42,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The row-by-row part of the job. It runs on the stream, where it can prune the scan."""
+        """The part of the job that runs on the stream itself, where it can prune the scan."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -53,7 +55,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the stream with one of Spark's triggers, such as ``processingTime="5 minutes"``."""
         writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.foreachBatch(self.apply).trigger(**trigger).start()
+        return writer.outputMode(self.output_mode).foreachBatch(self.apply).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all files not seen before, stop, and return the result."""

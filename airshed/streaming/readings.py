@@ -43,18 +43,23 @@ class LateCorrections(ReadingsJob):
         return self.table("readings").read()
 
 
-class CurrentConditions(ReadingsJob):
-    """The newest reading of every city, for a live board. A late, older one never displaces it."""
+class CurrentConditions(StreamJob):
+    """The newest reading of every city, for a live board. A late, older one never displaces it.
 
-    @staticmethod
-    def _newest(rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, ["city"], ["observed_at", *READING_PRECEDENCE])
+    One row per city is all there is to remember, so this state does live in Spark's state store.
+    """
+
+    output_mode = "complete"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        newest = greatest_per_key(valid_readings(stream), ["city"], ["observed_at", *READING_PRECEDENCE])
+        return with_aqi_category(newest)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fold_into(self.table("board"), batch, self._newest)
+        self.table("board").replace(batch)
 
     def result(self) -> DataFrame:
-        return with_aqi_category(self.table("board").read())
+        return self.table("board").read()
 
 
 class HourlyReadings(ReadingsJob):

@@ -1,18 +1,23 @@
 """Helpers to build small inputs and to compare results."""
 
+import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airshed import schemas
+from airshed.sources.files import Folder
 from airshed.sources.tables import TABLE_SCHEMAS
 
 
@@ -55,6 +60,24 @@ def landing_record(city: str | None, time: str | None, ingested_at: str | None,
     }
 
 
+def responses(spark: SparkSession, *calls: tuple) -> DataFrame:
+    """Captured calls in the order made, from tuples of city, poll time, endpoint, status and body."""
+    rows = (
+        (number, city, endpoint, status, json.dumps(body), ingested_at)
+        for number, (city, ingested_at, endpoint, status, body) in enumerate(calls)
+    )
+    return frame(spark, (dict(zip(schemas.RESPONSE.names, row)) for row in rows), schemas.RESPONSE)
+
+
+def write_city_files(folder: Path) -> tuple[str, str]:
+    """A hand-kept city list and directory of two made-up cities, A in XA and B in XB."""
+    entries = [{"city": city, "country": f"X{city}", "latitude": 50.5, "longitude": 10} for city in "AB"]
+    (folder / "cities.json").write_text(json.dumps(entries, indent=2))
+    lines = [",".join(schemas.CITY_FACTS.names), "A,XA,Aldrovia,50,10,1000,Europe/Berlin", "B,XB,Brenmarch,51,11,,"]
+    (folder / "cities.csv").write_text("\r\n".join(lines))
+    return str(folder / "cities.json"), str(folder / "cities.csv")
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
@@ -100,12 +123,42 @@ def assert_same_rows(actual: DataFrame | pa.Table | list, expected: DataFrame |
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """The same column names, types and rows as DuckDB gives."""
 
     def columns(table: pa.Table) -> list[tuple]:
-        return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+        return [(field.name, "instant" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
 
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(statement, data_dir)
     assert columns(actual) == columns(expected), f"\n   got {columns(actual)}\nwanted {columns(expected)}"
     assert_same_rows(actual, expected)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as adapted at run time if the DataFrame has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(folder: Path) -> dict[Path, bytes]:
+    """The content of every part file under a folder."""
+    return {path: path.read_bytes() for path in folder.rglob("part-*")}
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stopped_before_switching(table_name: str) -> Iterator[None]:
+    """Let the named versioned table write its files, but stop before it switches to them."""
+    publish_text = Folder.publish_text
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(f"/{table_name}/versions"):
+            raise Stopped
+        publish_text(folder, name, text)
+
+    with patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(Exception) as stop:
+        yield
+    assert "Stopped" in repr(stop.value) + str(stop.value)
