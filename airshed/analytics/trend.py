@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.keys import city_day_id
 from airshed.functions.stats import correlation
+from airshed.operators.lookup import look_up
 
 MIN_PAIRS = 3
 TREND_POINTS = 50
@@ -48,9 +49,8 @@ def scatter_sample(pairs: DataFrame, per_country: int = 50) -> DataFrame:
     The pairs with the lowest hash are drawn. Spark keeps only that many per country and task ahead of
     the shuffle, so a large country does not pile up in one place.
     """
-    stratum = F.struct("country").alias("stratum")
     draw = F.row_number().over(Window.partitionBy("country").orderBy(city_day_id()))
-    drawn = pairs.withColumn("draw", draw).where(F.col("draw") <= per_country).select("*", stratum)
-    sizes = pairs.groupBy("country").count().select(stratum, "count")
+    drawn = pairs.withColumn("draw", draw).where(F.col("draw") <= per_country)
+    sized = look_up(drawn, pairs.groupBy("country").count(), ["country"], nulls_match=True)
     weight = F.col("count") / F.least("count", F.lit(per_country))
-    return drawn.join(sizes, "stratum").select("country", "city", "day", "wind", "pm25", weight.alias("weight"))
+    return sized.select("country", "city", "day", "wind", "pm25", weight.alias("weight"))

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed import schemas
 from airshed.operators.history import Selection
+from airshed.operators.polls import AIR, WEATHER
 from airshed.plans.backfill import backfill_history
+from airshed.plans.capture import CONNECTIONS, capture_calls
 from airshed.plans.dashboard import export_filtered, refresh_dashboard
 from airshed.plans.landing import NothingFetched
 from airshed.plans.live_run import LiveRun
@@ -18,7 +20,7 @@ from airshed.plans.maintenance import compact_processed
 from airshed.plans.warehouse import COUNTRY_MART
 from airshed.queries.catalog import QUERIES
 from airshed.session import build_session
-from airshed.sources.city_files import read_city_directory
+from airshed.sources.city_files import read_city_config, read_city_directory
 from airshed.sources.files import AlreadyRunning
 from airshed.sources.history import read_history
 from airshed.sources.landing import stream_landing
@@ -39,6 +41,8 @@ STREAMS = {
 STREAMS_WITH_DIRECTORY = {"country-mart": readings.CountryMart, "quality-counters": counters.QualityCounters}
 
 PATHS = {
+    "weather-url": "address of the weather endpoint",
+    "air-url": "address of the air-quality endpoint",
     "responses": "Parquet file or folder of captured calls",
     "city-list": "JSON array of the cities to poll",
     "directory": "headed CSV of city facts",
@@ -59,6 +63,14 @@ def _selection(args: Namespace) -> Selection:
     return Selection(args.country, args.city, args.first_day, args.last_day)
 
 
+def capture(spark: SparkSession, args: Namespace) -> None:
+    """Call the service for every listed city: for current values, or for the hours of a range of days."""
+    days = (args.first_day, args.last_day) if args.first_day else None
+    urls = {WEATHER: args.weather_url, AIR: args.air_url}
+    calls = capture_calls(read_city_config(spark, args.city_list), urls, args.output, days, args.connections)
+    calls.groupBy("endpoint", "status").count().show()
+
+
 def live_run(spark: SparkSession, args: Namespace) -> int:
     """Land, clean, load, model and check captured polls."""
     warehouse = Warehouse(spark, args.namespace, f"{args.home}/warehouse")
@@ -133,6 +145,9 @@ def _parse(argv: Sequence[str] | None) -> Namespace:
             options.add_argument(f"--{end}-day", type=date.fromisoformat, help="UTC date, included")
         return options
 
+    options = with_days(command(capture, "city-list", "weather-url", "air-url", "output"))
+    options.add_argument("--connections", type=int, default=CONNECTIONS, help="most calls open at a time")
+
     options = command(live_run, "responses", "city-list", "directory", "home")
     options.add_argument("--namespace", default="airshed", help="catalog namespace of the tables")
     options.add_argument("--retry-delay", type=float, default=LiveRun.retry_delay_s, help="seconds before a retry")
@@ -159,6 +174,8 @@ def _parse(argv: Sequence[str] | None) -> Namespace:
     args = parser.parse_args(argv)
     if args.action is stream and args.job in STREAMS_WITH_DIRECTORY and not args.directory:
         parser.error(f"{args.job} needs --directory")
+    if args.action is capture and bool(args.first_day) != bool(args.last_day):
+        parser.error("capture needs both days or neither")
     return args
 
 

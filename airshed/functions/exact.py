@@ -2,7 +2,7 @@
 
 A sum of doubles differs in its last bits from run to run, which is enough to flip a published figure
 that lies on a half. Here each double counts as the decimal it prints as, sums are exact, and rounding
-is decided by the remainder of an integer division.
+is decided by an integer division.
 
 A *total* is a struct that can be added up again and again, so it can be stored and merged later.
 """
@@ -43,12 +43,13 @@ def add_up(total: str) -> Column:
 
 
 def _quotient(numerator: str, denominator: str, digits: int, halves: Halves) -> str:
-    step = f"(CAST({denominator} AS DECIMAL(18, 0)) * 1e-{digits}BD)"
+    # Cut towards zero to a whole or half step of the last digit, the quotient is exact as a double. A half
+    # then stands for "on or beyond the half", and only the remainder can tell which.
     half_step = f"(CAST({denominator} AS DECIMAL(18, 0)) * 5e-{digits + 1}BD)"
-    steps, left_over = f"(abs({numerator}) DIV {step})", f"(abs({numerator}) % {step})"
-    half_goes_up = "true" if halves is Halves.AWAY_FROM_ZERO else f"{steps} % 2 = 1"
-    carry = f"IF({left_over} > {half_step} OR ({left_over} = {half_step} AND {half_goes_up}), 1, 0)"
-    return f"IF({numerator} < 0, -1, 1) * ({steps} + {carry}) / 1e{digits}"
+    steps = f"(({numerator}) DIV {half_step}) / 2"
+    if halves is Halves.AWAY_FROM_ZERO:
+        return f"round({steps}) / 1e{digits}"
+    return f"IF(({numerator}) % {half_step} = 0, bround({steps}), round({steps})) / 1e{digits}"
 
 
 def rounded_quotient(numerator: str, denominator: str, digits: int, halves: Halves) -> Column:

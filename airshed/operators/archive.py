@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from airshed import schemas
-from airshed.functions.json_text import evaluated_once, finite_number, read_object
+from airshed.functions.json_text import finite_number, read_object
 from airshed.functions.times import parse_minute
 from airshed.operators.cleaning import drop_incomplete
+from airshed.operators.lookup import mark_listed
 from airshed.operators.polls import AIR, ENDPOINTS, POLL_KEY, WEATHER, calls_by_endpoint, good_body, last_tries
-from airshed.session import materialize
 
 
 def _hourly_block(body: Column | str, *arrays: str) -> Column:
@@ -34,7 +34,7 @@ def _unroll(calls: DataFrame) -> DataFrame:
     side_by_side = F.arrays_zip(*(F.coalesce(f"hourly.{name}", F.array()).alias(name) for name in arrays))
     along_time = F.slice(side_by_side, 1, F.array_size("hourly.time"))
     hours = (
-        calls.select(*kept, evaluated_once(_hourly_block("body", *arrays)).alias("hourly"))
+        calls.select(*kept, _hourly_block("body", *arrays).alias("hourly"))
         .select(*kept, F.posexplode(along_time).alias("position", "hour"))
         .select(*kept, "position", parse_minute("hour.time").alias("observed_at"), "hour.*")
     )
@@ -96,12 +96,11 @@ def fetch_report(responses: DataFrame, config: DataFrame) -> DataFrame:
     fetches = last_tries(calls_by_endpoint(responses, hours=hours)).select(
         *POLL_KEY, F.col(f"{WEATHER}.hours").alias("weather_hours"), F.col(f"{AIR}.hours").alias("air_hours")
     )
-    listed = materialize(config.select("city").distinct().withColumn("listed", F.lit(True)))
     outcome = (
-        F.when(F.col("listed").isNull(), "unknown_city")
+        F.when(~F.col("listed"), "unknown_city")
         .when(F.col("weather_hours").isNull() | F.col("air_hours").isNull(), "failed")
         .when(F.col("weather_hours") == 0, "no_weather")
         .when(F.col("air_hours") == 0, "weather_only")
         .otherwise("complete")
     )
-    return fetches.join(listed, "city", "left").select(*fetches.columns, outcome.alias("outcome"))
+    return mark_listed(fetches, config, "city").select(*fetches.columns, outcome.alias("outcome"))

@@ -12,6 +12,8 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.lookup import mark_listed
+
 Relations = Mapping[str, DataFrame]
 
 
@@ -28,7 +30,7 @@ class Check:
 
 
 class RowCheck(Check):
-    """A rule that can judge each row alone."""
+    """A rule that each row passes or fails on its own."""
 
     def fails(self) -> Column:
         raise NotImplementedError
@@ -38,7 +40,7 @@ class RowCheck(Check):
 
 
 class ValueCheck(Check):
-    """A rule that judges the distinct values of the column."""
+    """A rule about the distinct values of the column."""
 
     def mark(self, values: DataFrame, relations: Relations, failures: str) -> DataFrame:
         """Add to each distinct ``value``, given with its ``occurrences``, its number of failures."""
@@ -92,10 +94,9 @@ class Relationships(ValueCheck):
         return children.join(relations[self.parent].select(self.column), self.column, "left_anti")
 
     def mark(self, values: DataFrame, relations: Relations, failures: str) -> DataFrame:
-        known = relations[self.parent].select(F.col(self.column).alias("value")).distinct()
-        orphan = F.col("value").isNotNull() & F.col("known").isNull()
-        looked_up = values.join(known.withColumn("known", F.lit(True)), "value", "left")
-        return looked_up.withColumn(failures, F.when(orphan, F.col("occurrences"))).drop("known")
+        marked = mark_listed(values, relations[self.parent].select(F.col(self.column).alias("value")), "value")
+        orphan = F.col("value").isNotNull() & ~F.col("listed")
+        return marked.withColumn(failures, F.when(orphan, F.col("occurrences"))).drop("listed")
 
 
 def _count_failures(relations: Relations, checks: Sequence[Check], grouped_by: str | None) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed import schemas
 from airshed.operators.latest import greatest_per_key
+from airshed.operators.lookup import look_up
 
 
 def _last_lines(directory: DataFrame, *facts: str, **aggregates: Column) -> DataFrame:
@@ -26,7 +27,7 @@ def city_reference(config: DataFrame, directory: DataFrame) -> DataFrame:
         "country_name": or_else("country_name", F.col("country")),
         "timezone": or_else("timezone", F.lit("UTC")),
     }
-    completed = config.join(facts, "city", "left").withColumns(defaults)
+    completed = look_up(config, facts, ["city"]).withColumns(defaults)
     return completed.select("entry_no", *schemas.CITY_FACTS.names)
 
 
@@ -38,16 +39,22 @@ def first_entries(config: DataFrame) -> DataFrame:
 
 def attach_city(hours: DataFrame, config: DataFrame, directory: DataFrame) -> DataFrame:
     """Stamp the facts of its city on each row, and drop the rows of cities that are not listed."""
-    return hours.join(city_reference(first_entries(config), directory).drop("entry_no"), "city")
+    stamped = look_up(hours, city_reference(first_entries(config), directory), ["city"])
+    return stamped.where(F.col("entry_no").isNotNull()).drop("entry_no")
 
 
 def city_list_audit(config: DataFrame, directory: DataFrame) -> DataFrame:
     """One row per list entry and ``issue`` that would distort its city's figures."""
     loose_name = F.lower(F.trim("city")).alias("loose_name")
-    first_entry = config.groupBy("city").agg(F.min("entry_no").alias("first_entry_no"))
-    by_name = _last_lines(directory, "population", matches=F.count("*"))
-    by_country = directory.groupBy("city", "country").agg(F.count("*").alias("country_matches"))
-    by_loose_name = directory.groupBy(loose_name).agg(F.count("*").alias("loose_matches"))
+    lookups = [
+        (config.groupBy("city").agg(F.min("entry_no").alias("first_entry_no")), ["city"]),
+        (_last_lines(directory, "population", matches=F.count("*")), ["city"]),
+        (directory.groupBy("city", "country").agg(F.count("*").alias("country_matches")), ["city", "country"]),
+        (directory.groupBy(loose_name).agg(F.count("*").alias("loose_matches")), ["loose_name"]),
+    ]
+    entries = config.select("entry_no", "city", "country", loose_name)
+    for facts, keys in lookups:
+        entries = look_up(entries, facts, keys)
 
     listed = F.col("matches").isNotNull()
     issues = {
@@ -59,11 +66,4 @@ def city_list_audit(config: DataFrame, directory: DataFrame) -> DataFrame:
         "no_population": listed & F.col("population").isNull(),
     }
     found = F.array_compact(F.array(*(F.when(applies, issue) for issue, applies in issues.items())))
-    return (
-        config.select("entry_no", "city", "country", loose_name)
-        .join(first_entry, "city", "left")
-        .join(by_name, "city", "left")
-        .join(by_country, ["city", "country"], "left")
-        .join(by_loose_name, "loose_name", "left")
-        .select("entry_no", F.explode(found).alias("issue"), "city")
-    )
+    return entries.select("entry_no", F.explode(found).alias("issue"), "city")

@@ -59,5 +59,5 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .when(parse_minute("record.weather.time").isNull(), "bad_time")
         .when(F.col("record.weather.temperature_2m").isNull(), "no_temperature")
     )
-    judged = with_record(lines, "line_text").select(*lines.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    checked = with_record(lines, "line_text").select(*lines.columns, reason.alias("reason"))
+    return checked.where(F.col("reason").isNotNull())

@@ -1,0 +1,92 @@
+"""Calling the weather and air-quality endpoints from the executors.
+
+Every answer is kept as it came, failures included, so that the jobs downstream decide what is usable and
+can be run again without calling the service again.
+"""
+
+from collections.abc import Callable, Mapping
+from contextlib import closing
+from datetime import UTC, date, datetime
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.parse import urlencode
+from urllib.request import urlopen
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airshed import schemas
+from airshed.operators.cities import first_entries
+from airshed.operators.polls import AIR, WEATHER
+from airshed.operators.ranking import number_rows
+from airshed.sources.tables import store
+
+# The measures to ask each endpoint for, and the seconds to wait for its answer.
+CURRENT_MEASURES = {WEATHER: schemas.WEATHER_BLOCK.names[1:], AIR: schemas.AIR_BLOCK.names[1:]}
+HOURLY_MEASURES = {WEATHER: schemas.HOURLY_WEATHER.names, AIR: schemas.HOURLY_AIR.names}
+CURRENT_TIMEOUT_S = 20
+HOURLY_TIMEOUT_S = 90
+
+CONNECTIONS = 16
+
+# A task holds the bodies of this many calls at a time.
+CALLS_PER_BATCH = 64
+
+
+def _requests(config: DataFrame, urls: Mapping[str, str], days: tuple[date, date] | None) -> DataFrame:
+    def address(endpoint: str) -> str:
+        if days:
+            asked = {"hourly": ",".join(HOURLY_MEASURES[endpoint]), "start_date": days[0], "end_date": days[1]}
+        else:
+            asked = {"current": ",".join(CURRENT_MEASURES[endpoint])}
+        return urls[endpoint] + ("&" if "?" in urls[endpoint] else "?") + urlencode(asked | {"timezone": "UTC"})
+
+    now = datetime.now(UTC)
+    place = F.format_string("&latitude=%f&longitude=%f", "latitude", "longitude")
+    addresses = (F.concat(F.lit(address(endpoint)), place).alias(endpoint) for endpoint in urls)
+    cities = first_entries(config.dropna(subset="city"))
+    calls = cities.select("city", *addresses).unpivot("city", None, "endpoint", "url")
+    # The time leads the id, so that a later capture has higher ids.
+    return number_rows(calls, ["city", "endpoint"], "response_id").withColumns(
+        {
+            "response_id": F.col("response_id") + (int(now.timestamp()) << 31),
+            "ingested_at": F.lit(f"{now:%Y-%m-%dT%H:%M:%SZ}"),
+        }
+    )
+
+
+def capture_calls(
+    config: DataFrame,
+    urls: Mapping[str, str],
+    folder: str,
+    days: tuple[date, date] | None = None,
+    connections: int = CONNECTIONS,
+    open_url: Callable = urlopen,
+) -> DataFrame:
+    """Call each endpoint in ``urls`` for every listed city, and store the responses in a new folder.
+
+    With a first and last day this asks for hourly values, and otherwise for current ones. At most
+    ``connections`` calls are open at a time, however large the cluster is.
+    """
+    timeout_s = HOURLY_TIMEOUT_S if days else CURRENT_TIMEOUT_S
+
+    # Nested, so that they travel by value and executors need not have this package installed.
+    def answer(url: str) -> tuple[int | None, str | None]:
+        try:
+            with closing(open_url(url, timeout=timeout_s)) as reply:
+                return reply.status, reply.read().decode(errors="replace")
+        except HTTPError as refusal:
+            return refusal.code, str(refusal.reason)
+        except (OSError, HTTPException):
+            return None, None
+
+    def call_all(batches):
+        for batch in batches:
+            for start in range(0, len(batch), CALLS_PER_BATCH):
+                calls = batch.iloc[start : start + CALLS_PER_BATCH]
+                statuses, bodies = zip(*map(answer, calls["url"]))
+                yield calls.drop(columns="url").assign(status=pd.array(statuses, "Int32"), body=bodies)
+
+    requests = _requests(config, urls, days).repartition(connections, "response_id")
+    return store(requests.mapInPandas(call_all, schemas.RESPONSE), folder)

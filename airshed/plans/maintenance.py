@@ -29,7 +29,8 @@ class CurrentReadings:
 
     def merge(self, records: DataFrame) -> DataFrame:
         """Insert new readings and take corrections that were ingested later; return the table."""
-        newer = F.array("new.ingested_at") > F.array("old.ingested_at")
+        new, old = F.col("new.ingested_at"), F.col("old.ingested_at")
+        newer = F.coalesce(new > old, new.isNotNull())
         upsert(self.table, latest_readings(valid_readings(records)), schemas.READING_KEY, newer)
         return self.table.read()
 

@@ -5,35 +5,28 @@ from pyspark.sql import functions as F
 
 from airshed.functions.bands import AQI_LABELS
 from airshed.operators.latest import latest_readings
+from airshed.operators.lookup import look_up, mark_listed
 from airshed.session import cached, materialize
 from airshed.sources.versioned import VersionedTable
 
 PUBLISHED = "published"
 
 
-def judge_readings(processed: DataFrame, directory: DataFrame) -> DataFrame:
+def with_outcome(processed: DataFrame, directory: DataFrame) -> DataFrame:
     """The latest version of each reading with its ``outcome``: the first fault found, or ``published``."""
-    place = F.struct("city", "country").alias("place")
-    names = directory.select("city").distinct().withColumn("known", F.lit(True))
-    matches = directory.groupBy("city", "country").agg(F.count("*").alias("matches"))
+    place = ["city", "country"]
+    matches = directory.groupBy(*place).agg(F.count("*").alias("matches"))
+    places = mark_listed(look_up(processed.select(*place).distinct(), matches, place), directory, "city")
     fault = (
-        F.when(F.col("known").isNull(), "unknown_city")
+        F.when(~F.col("listed"), "unknown_city")
         .when(F.col("matches").isNull(), "wrong_country")
         .when(F.col("matches") > 1, "ambiguous_city")
     )
-    # Each place is judged once. Only the faulty ones, usually few enough to broadcast, meet the readings.
-    faulty = materialize(
-        processed.select("city", "country")
-        .distinct()
-        .join(matches, ["city", "country"], "left")
-        .join(names, "city", "left")
-        .select(place, fault.alias("fault"))
-        .where(F.col("fault").isNotNull())
-    )
+    # Each place is checked once. Only the faulty ones, usually few enough to broadcast, meet the readings.
+    faulty = materialize(places.select(*place, fault.alias("fault")).dropna(subset="fault"))
     label_fault = F.when(~F.col("aqi_category").isin(*AQI_LABELS), "bad_category")
     outcome = F.coalesce("fault", label_fault, F.lit(PUBLISHED)).alias("outcome")
-    readings = latest_readings(processed).select("*", place)
-    return readings.join(faulty, "place", "left").select(*processed.columns, outcome)
+    return look_up(latest_readings(processed), faulty, place, nulls_match=True).select(*processed.columns, outcome)
 
 
 def publish_checked(
@@ -44,6 +37,6 @@ def publish_checked(
     The served table switches in one step, at the very end, so a stop leaves its earlier rows readable.
     """
     passed = F.col("outcome") == PUBLISHED
-    with cached(judge_readings(processed, directory)) as judged:
-        quarantine.replace(judged.where(~passed))
-        served.replace(judged.where(passed).drop("outcome"))
+    with cached(with_outcome(processed, directory)) as checked:
+        quarantine.replace(checked.where(~passed))
+        served.replace(checked.where(passed).drop("outcome"))

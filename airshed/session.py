@@ -49,9 +49,8 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
-    This cuts the lineage in a way that survives lost executors. It also makes an aggregate a good side to
-    join with: Spark sees its true size and broadcasts it only below its threshold, and above that it can
-    split hot keys of the other side, which it cannot do next to an aggregate that is still to be computed.
+    This cuts the lineage in a way that survives lost executors. It also shows the optimizer the true size
+    of the rows before a join is planned, so they are broadcast exactly when they are below its threshold.
     """
     spark = rows.sparkSession
     folder = new_work_folder(spark, "scratch")

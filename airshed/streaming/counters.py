@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.times import DAY, HOUR, hour_start, parse_minute, parse_second, seconds_between
 from airshed.operators.incremental import fold_into
+from airshed.operators.lookup import mark_listed
 from airshed.streaming.job import StreamJob, has_batch
 
 LATE_AFTER_S = HOUR
@@ -44,10 +45,9 @@ class QualityCounters(StreamJob):
         if has_batch(counters, batch_id):
             return
         # Counting per city first leaves a hot city one row per hour to look up in the directory.
-        known = self.directory.select("city").distinct().withColumn("known", F.lit(True))
-        unknown = F.when(F.col("city").isNotNull() & F.col("known").isNull(), F.col("records")).otherwise(0)
-        per_city = _add_up(batch, "city").join(known, "city", "left").withColumn("unknown_city", unknown)
-        fold_into(counters, per_city, _add_up, batch=batch_id)
+        per_city = mark_listed(_add_up(batch, "city"), self.directory, "city")
+        unknown = F.when(F.col("city").isNotNull() & ~F.col("listed"), F.col("records")).otherwise(0)
+        fold_into(counters, per_city.withColumn("unknown_city", unknown), _add_up, batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.table("counters").read()

@@ -86,8 +86,8 @@ class SlidingPm25(ReadingsJob):
 class CountryMart(ReadingsJob):
     """The country air-quality mart, added up from stored totals per city and period.
 
-    Only the totals of touched periods go back to the readings. The directory is joined last, so a change
-    to it applies to all earlier readings too, from the next batch on.
+    Only the totals of touched periods go back to the readings. The directory is joined last, so after a
+    restart with a changed one, the next batch applies it to all earlier readings too.
     """
 
     def __init__(self, spark: SparkSession, folder: str, directory: DataFrame, period_s: int = DAY):

@@ -1,0 +1,64 @@
+"""Capturing calls from a made-up service that lives in the task itself; nothing goes over the network."""
+
+import io
+import json
+from datetime import date
+from urllib.error import HTTPError
+from urllib.parse import parse_qsl, urlsplit
+from urllib.response import addinfourl
+
+import pytest
+
+from airshed import schemas
+from airshed.operators.archive import join_weather_air
+from airshed.operators.polls import assemble_landing
+from airshed.plans.capture import capture_calls
+from tests.support import at, frame, rows_of
+
+URLS = {"weather": "https://weather.invalid/v1", "air_quality": "https://air.invalid/v1?tenant=test"}
+
+
+@pytest.fixture
+def service():
+    """Answers every measure asked for with the latitude, times out on the equator and refuses the south."""
+
+    def open_url(url: str, timeout: float):
+        asked = dict(parse_qsl(urlsplit(url).query))
+        latitude = round(float(asked["latitude"]))
+        if latitude <= 0:
+            raise HTTPError(url, 429, "slow down", None, None) if latitude else TimeoutError
+        if "hourly" in asked:
+            times = [f"{asked[end]}T00:00" for end in ("start_date", "end_date")]
+            body = {"hourly": dict.fromkeys(asked["hourly"].split(","), [latitude] * 2) | {"time": times}}
+        else:
+            body = {"current": dict.fromkeys(asked["current"].split(","), latitude) | {"time": asked["timezone"]}}
+        return addinfourl(io.BytesIO(json.dumps(body).encode()), {}, url, 200)
+
+    return open_url
+
+
+@pytest.fixture
+def config(spark):
+    entries = enumerate([("North", 50.0), ("Equator", 0.0), ("South", -30.0), ("North", 60.0), (None, 1.0)])
+    rows = ({"entry_no": n, "city": city, "latitude": north, "longitude": 1e-5} for n, (city, north) in entries)
+    return frame(spark, rows, schemas.CITY_CONFIG)
+
+
+def test_a_poll_keeps_every_outcome_and_feeds_the_landing(config, service, tmp_path):
+    calls = capture_calls(config, URLS, str(tmp_path / "poll"), connections=2, open_url=service)
+    assert rows_of(calls, "city", "status") == sorted([("Equator", None), ("North", 200), ("South", 429)] * 2)
+    landed = assemble_landing(calls, config.where("entry_no = 0")).where("skip_reason IS NULL")
+    assert rows_of(landed, "city", "weather", "air_quality") == [("North", *("UTC", 50, 50, 50, 50) * 2)]
+
+
+def test_an_archive_fetch_feeds_the_backfill(config, service, tmp_path):
+    days = (date(2025, 6, 1), date(2025, 6, 2))
+    calls = capture_calls(config, URLS, str(tmp_path / "fetch"), days, connections=2, open_url=service)
+    assert calls.select("response_id").distinct().count() == 6
+    hours = join_weather_air(calls).drop("fetch_id")
+    assert rows_of(hours) == [("North", at(day.isoformat()), *[50] * 13) for day in days]
+
+
+def test_an_unreachable_service_gives_calls_without_a_status(config, tmp_path):
+    calls = capture_calls(config, {"weather": (tmp_path / "missing").as_uri()}, str(tmp_path / "poll"), connections=1)
+    assert rows_of(calls, "status", "body") == [(None, None)] * 3

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from airshed import schemas
 from airshed.operators import archive, models, polls
 from airshed.operators.checks import Relationships
-from airshed.plans.publishing import judge_readings
+from airshed.operators.cities import city_reference
+from airshed.plans.publishing import with_outcome
 from airshed.queries.catalog import QUERIES
 from airshed.session import materialize
 from airshed.sources.tables import read_table
@@ -57,7 +58,7 @@ def test_filters_do_not_repeat_the_decoding_of_a_body(plan):
     assert plan("join_weather_air").count("from_json(StructField(hourly") == 1
 
 
-@pytest.mark.parametrize("job", ["fact", "orphans", "publishing", "landing", "fetch report"])
+@pytest.mark.parametrize("job", ["fact", "orphans", "publishing", "landing", "fetch report", "city list"])
 def test_a_hot_city_is_split_where_the_city_table_is_too_large_to_broadcast(spark, sample_dir, configure, job):
     configure(
         {
@@ -78,12 +79,14 @@ def test_a_hot_city_is_split_where_the_city_table_is_too_large_to_broadcast(spar
     if job in ("landing", "fetch report"):
         calls = a_third_in_one_city(schemas.RESPONSE, response_id=number, ingested_at=number)
         joined = (polls.assemble_landing if job == "landing" else archive.fetch_report)(calls, cities)
+    elif job == "city list":
+        joined = city_reference(a_third_in_one_city(schemas.CITY_CONFIG, entry_no=number), cities)
     else:
         raw = a_third_in_one_city(schemas.READING, observed_at=F.timestamp_seconds(number), country=F.lit("XA"))
         joined = {
             "fact": lambda: models.fact_readings(models.stage_weather(raw), cities),
             "orphans": lambda: Relationships("raw", "city", "cities").failing({"raw": raw, "cities": cities}),
-            "publishing": lambda: judge_readings(raw, cities),
+            "publishing": lambda: with_outcome(raw, cities),
         }[job]()
     assert joined.toArrow().num_rows == 30_000
     assert "skew=true" in plan_of(joined)
