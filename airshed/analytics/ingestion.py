@@ -38,8 +38,8 @@ def endpoint_health(responses: DataFrame) -> DataFrame:
 def ingestion_freshness(processed: DataFrame, late_after_s: int = HOUR) -> DataFrame:
     """Per city, how long readings take to first arrive, and how far its newest trails the newest of all.
 
-    The percentiles are exact. They are read off a histogram of whole seconds, so what meets in one task
-    is a city's distinct delays and not its rows.
+    The percentiles are exact. They are read off a histogram of whole seconds, so however often a city is
+    polled, at most one row per second of its longest delay meets in one task.
     """
     first_seen = processed.groupBy(*READING_KEY).agg(F.min("ingested_at").alias("ingested_at"))
     histogram = first_seen.groupBy("city", seconds_between("observed_at", "ingested_at").alias("lag")).agg(

@@ -54,8 +54,9 @@ def neighbour_correlation(
     hours = history.where(F.col("pm2_5").isNotNull()).withColumn("hour", hour_of_day("observed_at"))
     by_hour = F.expr("array(" + ", ".join(f"max(IF(hour = {hour}, pm2_5, NULL))" for hour in range(24)) + ")")
     days = hours.groupBy("city", utc_day("observed_at")).agg(by_hour)
+    measured = city_locations(history, hours=F.count("pm2_5")).where(F.col("hours") >= min_shared_hours)
     return (
-        proximity.pairs_within(city_locations(history), radius_km)
+        proximity.pairs_within(measured, radius_km)
         .join(days.toDF("city_a", "day", "a"), "city_a")
         .join(days.toDF("city_b", "day", "b"), ["city_b", "day"])
         .select("city_a", "city_b", "distance_km", F.inline(F.arrays_zip("a", "b")))

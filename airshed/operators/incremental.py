@@ -1,11 +1,13 @@
 """Updating stored tables at the cost of the periods that change, not of the whole table."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.session import cached
+from airshed.operators.latest import latest_readings
+from airshed.session import cached, materialize
 from airshed.sources.versioned import VersionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -50,21 +52,51 @@ def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str], replaces
         table.replace(merged, periods)
 
 
-def refresh(derived: VersionedTable, source: VersionedTable, derive: Transform, reach: int = 0) -> None:
-    """Recompute the periods of ``derived`` whose input changed since its last refresh.
+@dataclass(frozen=True)
+class Rollup:
+    """Per-city ``figures`` that follow the latest ``readings`` through late arrivals and corrections.
 
-    Both tables have the same period length, and a source row affects derived rows of its own period and
-    of up to ``reach`` later ones. The source version is stored with the result, so a refresh that a stop
-    prevented is made up for by the next one.
+    Figures are recomputed from the readings rather than adjusted, since a corrected maximum cannot be told
+    from the old one. Both tables have the same period length, and a reading affects its city's figures of
+    its own period and of up to ``reach`` later ones.
     """
-    current = source.version()
-    seen = source.version(derived.version().notes.get("source_version", 0))
-    if seen.number == current.number:
-        return
-    changed = {period for period, _ in current.folders.items() ^ seen.folders.items()}
-    stale = {period + step for period in changed for step in range(reach + 1)}
-    needed = {period - step for period in stale for step in range(reach + 1)}
-    rows = derive(source.read(needed))
-    if reach:
-        rows = rows.where(derived.period().isin(list(stale)))
-    derived.replace(rows, stale, source_version=current.number)
+
+    readings: VersionedTable
+    figures: VersionedTable
+    derive: Transform
+    reach: int = 0
+
+    def merge(self, rows: DataFrame) -> None:
+        """Take in readings, new or seen before, and bring the figures up to date.
+
+        Each reading notes the version that last touched it, and the figures the version that they reflect.
+        Whatever a stop between the two writes left undone is thus made up for by the next merge.
+        """
+        version = self.readings.version().number + 1
+        stamped = rows.withColumn("touched_in", F.lit(version).cast("long"))
+        fold_into(self.readings, stamped, lambda all_rows: latest_readings(all_rows, touched_in=F.max("touched_in")))
+        if self.figures.exists():
+            self.figures.replace(*self._refreshed(self.figures.version().notes["reflects"]), reflects=version)
+        else:
+            self.figures.replace(self.derive(self.readings.read()), reflects=version)
+
+    def _refreshed(self, reflected: int) -> tuple[DataFrame, set[int]]:
+        """The new content of the stale periods, in which only touched cities are recomputed, and those periods."""
+        rewritten = self.readings.version().folders.items() - self.readings.version(reflected).folders.items()
+        changed = {period for period, _ in rewritten}
+        news = self.readings.read(changed).where(F.col("touched_in") > reflected)
+        touched = materialize(news.select("city", self.readings.period().alias("_period")).distinct())
+
+        def periods(steps: range) -> set[int]:
+            return {period + step for period in changed for step in steps}
+
+        def against_touched(rows: DataFrame, table: VersionedTable, steps: range, how: str) -> DataFrame:
+            around = F.explode(F.sequence(F.col("_period") + steps[0], F.col("_period") + steps[-1]))
+            dated = rows.withColumn("_period", table.period())
+            return dated.join(touched.withColumn("_period", around), ["city", "_period"], how).select(*rows.columns)
+
+        affected, needed = range(self.reach + 1), range(-self.reach, self.reach + 1)
+        inputs = against_touched(self.readings.read(periods(needed)), self.readings, needed, "left_semi")
+        recomputed = against_touched(self.derive(inputs), self.figures, affected, "left_semi")
+        unaffected = against_touched(self.figures.read(periods(affected)), self.figures, affected, "left_anti")
+        return recomputed.union(unaffected), periods(affected)

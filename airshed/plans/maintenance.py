@@ -10,7 +10,7 @@ from airshed import schemas
 from airshed.functions.times import DAY, utc_day
 from airshed.operators.archive import first_readings, join_weather_air
 from airshed.operators.cleaning import valid_readings
-from airshed.operators.incremental import fold_into, refresh, upsert
+from airshed.operators.incremental import Rollup, upsert
 from airshed.operators.latest import latest_readings
 from airshed.operators.rollups import daily_readings
 from airshed.sources.files import Folder
@@ -54,11 +54,7 @@ class HistoryMeasures:
 
 
 class DailyMart:
-    """Daily figures per city that follow late and corrected readings.
-
-    The winning readings are kept beside the mart and touched days are recomputed from them, since a
-    corrected minimum or maximum cannot be told from the old figures alone.
-    """
+    """Daily figures per city. A load recomputes only the city-days that it touches."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.readings = VersionedTable(spark, f"{folder}/readings", "observed_at")
@@ -66,8 +62,7 @@ class DailyMart:
 
     def merge(self, load: DataFrame) -> DataFrame:
         """Take in a load of processed readings and return the mart. Taking it in again changes nothing."""
-        fold_into(self.readings, load.select(*schemas.READING.names), latest_readings)
-        refresh(self.days, self.readings, daily_readings)
+        Rollup(self.readings, self.days, daily_readings).merge(load.select(*schemas.READING.names))
         return self.days.read()
 
 

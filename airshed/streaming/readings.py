@@ -1,15 +1,16 @@
 """Streams of landing records that keep the current readings and the tables that follow from them."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.times import DAY, time_slot
 from airshed.operators import models
 from airshed.operators.cleaning import valid_readings, with_aqi_category
-from airshed.operators.incremental import fold_into, refresh
+from airshed.operators.incremental import Rollup, fold_into
 from airshed.operators.latest import READING_PRECEDENCE, greatest_per_key, latest_readings
 from airshed.operators.rollups import hourly_readings, sliding_pm25
-from airshed.sources.versioned import VersionedTable
 from airshed.streaming.job import StreamJob, has_batch
 
 
@@ -19,12 +20,6 @@ class ReadingsJob(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_readings(stream)
 
-    def keep_latest(self, batch: DataFrame) -> VersionedTable:
-        """Fold the batch into a table of the winning record per reading; a replay changes no winner."""
-        readings = self.table("readings", "observed_at")
-        fold_into(readings, batch, latest_readings)
-        return readings
-
 
 class LateCorrections(ReadingsJob):
     """The current version of every reading, with how many records it had and when the first came in."""
@@ -63,10 +58,10 @@ class CurrentConditions(StreamJob):
 
 
 class HourlyReadings(ReadingsJob):
-    """Figures per city and hour. Touched hours are recomputed, so a corrected maximum can also fall."""
+    """Figures per city and hour, in which a superseded record leaves no trace."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        refresh(self.table("hours", "hour_start"), self.keep_latest(batch), hourly_readings)
+        Rollup(self.table("readings", "observed_at"), self.table("hours", "hour_start"), hourly_readings).merge(batch)
 
     def result(self) -> DataFrame:
         return self.table("hours").read()
@@ -76,8 +71,8 @@ class SlidingPm25(ReadingsJob):
     """Each city's 24-hour PM2.5 mean at every full hour."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        periods_per_window = -(-DAY // self.period_s)
-        refresh(self.table("windows", "window_end"), self.keep_latest(batch), sliding_pm25, periods_per_window)
+        readings, windows = self.table("readings", "observed_at"), self.table("windows", "window_end")
+        Rollup(readings, windows, sliding_pm25, reach=math.ceil(DAY / self.period_s)).merge(batch)
 
     def result(self) -> DataFrame:
         return self.table("windows").read()
@@ -86,7 +81,7 @@ class SlidingPm25(ReadingsJob):
 class CountryMart(ReadingsJob):
     """The country air-quality mart, added up from stored totals per city and period.
 
-    Only the totals of touched periods go back to the readings. The directory is joined last, so after a
+    Only the totals that a batch touches go back to the readings. The directory is joined last, so after a
     restart with a changed one, the next batch applies it to all earlier readings too.
     """
 
@@ -100,7 +95,7 @@ class CountryMart(ReadingsJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         totals = self.table("totals", "latest_observed_at")
-        refresh(totals, self.keep_latest(batch), self._totals)
+        Rollup(self.table("readings", "observed_at"), totals, self._totals).merge(batch)
         mart = models.air_quality_by_country(models.with_city_facts(totals.read(), self.directory))
         self.table("mart").replace(mart)
 

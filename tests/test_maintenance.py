@@ -5,6 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from airshed import schemas
+from airshed.operators.incremental import Rollup
 from airshed.operators.models import stage_weather
 from airshed.plans import maintenance
 from airshed.plans.publishing import publish_checked
@@ -63,6 +64,20 @@ def test_a_correction_lowers_a_maximum_and_rewrites_only_its_day(spark, tmp_path
         assert [folder[-8:] for folder in stored.superseded_folders()] == ["period=1"]
 
 
+def test_a_rollup_recomputes_only_the_touched_city_days(spark, tmp_path):
+    tables = [VersionedTable(spark, str(tmp_path / name), "observed_at") for name in ("readings", "figures")]
+
+    def merge(load: int, *keys: tuple[str, int]) -> None:
+        rows = ({"city": city, "observed_at": at("2026-06-01", days=day)} for city, day in keys)
+        rollup = Rollup(*tables, lambda readings: readings.select("city", "observed_at", F.lit(load).alias("load")))
+        rollup.merge(frame(spark, rows, schemas.READING))
+
+    merge(1, ("A", 0), ("A", 1), ("B", 0), ("B", 1))
+    merge(2, ("A", 0), ("B", 1))
+    merge(3)
+    assert [load for *_, load in rows_of(tables[1].read())] == [2, 1, 1, 2]
+
+
 def test_compaction_keeps_the_staged_readings_in_one_file_per_day(spark, table, awkward_dir, tmp_path):
     once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
     days = maintenance.compact_processed(spark, table_path(awkward_dir, "processed_readings"), once).count()
