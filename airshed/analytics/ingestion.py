@@ -10,6 +10,7 @@ from airshed.operators.latest import latest_readings
 from airshed.operators.polls import FIRST_ERROR_STATUS, current_block
 from airshed.operators.timeline import look_back
 from airshed.schemas import READING_KEY
+from airshed.session import spread
 
 # A call counts in the first of these classes that applies.
 FAILED_CALLS = ("timeouts", "http_errors", "bad_bodies")
@@ -25,7 +26,7 @@ def endpoint_health(responses: DataFrame) -> DataFrame:
         .when(current_block("body", schemas.struct()).isNull(), "empty_answers")
         .otherwise("good_answers")
     )
-    calls = responses.select(
+    calls = spread(responses, "response_id").select(
         "endpoint", hour_start(parse_second("ingested_at")).alias("hour_start"), "city", went.alias("went")
     )
     return calls.groupBy("endpoint", "hour_start").agg(

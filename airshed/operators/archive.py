@@ -10,6 +10,7 @@ from airshed.functions.times import parse_minute
 from airshed.operators.cleaning import drop_incomplete
 from airshed.operators.lookup import mark_listed
 from airshed.operators.polls import AIR, ENDPOINTS, POLL_KEY, WEATHER, calls_by_endpoint, good_body, last_tries
+from airshed.session import spread
 
 
 def _hourly_block(body: Column | str, *arrays: str) -> Column:
@@ -43,17 +44,17 @@ def _unroll(calls: DataFrame) -> DataFrame:
 
 def explode_hourly(responses: DataFrame) -> DataFrame:
     """Every hour of every successful call, with the response and array position it came from."""
-    return _unroll(responses.select("response_id", "city", "endpoint", good_body().alias("body"))).select(
-        "response_id", "position", "city", "endpoint", "observed_at", *schemas.HOURLY_MEASURES.names
-    )
+    calls = spread(responses, "response_id").select("response_id", "city", "endpoint", good_body().alias("body"))
+    origin = ("response_id", "position", "city", "endpoint")
+    return _unroll(calls).select(*origin, "observed_at", *schemas.HOURLY_MEASURES.names)
 
 
 def join_weather_air(responses: DataFrame) -> DataFrame:
     """The usable weather hours of each fetch, with that fetch's air values for the same time.
 
     A fetch counts only if its last call to both endpoints succeeded, and ``fetch_id`` is the id of that
-    weather call. Where a time repeats within a body, its first usable position counts. The bodies are
-    shuffled once, to bring each fetch together; its hours are then matched where they are unrolled.
+    weather call. Where a time repeats within a body, its first usable position counts. A shuffle brings
+    the two bodies of a fetch together, and its hours are then matched where they are unrolled.
     """
 
     def first_of(endpoint: str, measures: StructType, usable: Column) -> Column:
@@ -61,8 +62,9 @@ def join_weather_air(responses: DataFrame) -> DataFrame:
         return F.min(F.when((F.col("endpoint") == endpoint) & usable, values)).alias(endpoint)
 
     bodies = F.create_map(*(part for name in ENDPOINTS for part in (F.lit(name), F.col(f"{name}.body"))))
+    fetches = last_tries(calls_by_endpoint(responses, body=F.col("body")))
     calls = (
-        last_tries(calls_by_endpoint(responses, body=F.col("body")))
+        spread(fetches, "ingested_at", "city")
         .where(F.col(f"{WEATHER}.body").isNotNull() & F.col(f"{AIR}.body").isNotNull())
         .select(
             *POLL_KEY,

@@ -9,6 +9,7 @@ from airshed.functions.bands import aqi_category
 from airshed.functions.json_text import evaluated_once
 from airshed.functions.times import parse_minute, parse_second
 from airshed.operators.latest import latest_readings
+from airshed.session import spread
 from airshed.sources.landing import with_record
 
 
@@ -59,5 +60,5 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .when(parse_minute("record.weather.time").isNull(), "bad_time")
         .when(F.col("record.weather.temperature_2m").isNull(), "no_temperature")
     )
-    checked = with_record(lines, "line_text").select(*lines.columns, reason.alias("reason"))
+    checked = with_record(spread(lines, *lines.columns), "line_text").select(*lines.columns, reason.alias("reason"))
     return checked.where(F.col("reason").isNotNull())

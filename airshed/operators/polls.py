@@ -6,12 +6,16 @@ from pyspark.sql.types import StructType
 
 from airshed import schemas
 from airshed.functions.json_text import is_json_object, read_object
+from airshed.session import spread
 
 WEATHER, AIR = "weather", "air_quality"
 ENDPOINTS = (WEATHER, AIR)
 POLL_KEY = ("city", "ingested_at")
 FIRST_ERROR_STATUS = 400
 
+# The fields of both endpoints, so that a body is decoded the same way whichever it came from.
+_EITHER_BLOCK = StructType(list(dict.fromkeys([*schemas.WEATHER_BLOCK, *schemas.AIR_BLOCK])))
+
 
 def good_body() -> Column:
     """The body of a call that succeeded; null after a timeout, an HTTP error or a broken body."""
@@ -31,7 +35,17 @@ def calls_by_endpoint(responses: DataFrame, **carried: Column) -> DataFrame:
     """
     call = F.struct("response_id", *(value.alias(name) for name, value in carried.items()))
     sides = (F.when(F.col("endpoint") == name, call).alias(name) for name in ENDPOINTS)
-    return responses.withColumn("body", good_body()).select(*POLL_KEY, *sides)
+    return spread(responses, "response_id").withColumn("body", good_body()).select(*POLL_KEY, *sides)
+
+
+def current_calls(responses: DataFrame, fields: StructType = _EITHER_BLOCK) -> DataFrame:
+    """:func:`calls_by_endpoint` for polls, carrying whether a call ``succeeded`` and its ``current`` fields."""
+    return calls_by_endpoint(responses, succeeded=F.col("body").isNotNull(), current=current_block("body", fields))
+
+
+def succeeded(endpoint: str) -> Column:
+    """Whether a poll's call to the endpoint was made and succeeded."""
+    return F.coalesce(f"{endpoint}.succeeded", F.lit(False))
 
 
 def last_tries(calls: DataFrame) -> DataFrame:
@@ -43,16 +57,13 @@ def assemble_landing(responses: DataFrame, config: DataFrame) -> DataFrame:
     """A landing record per poll and list entry of its city, with a ``skip_reason`` if it is unusable."""
 
     def block(endpoint: str, schema: StructType) -> Column:
-        empty = F.struct(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-        return F.coalesce(current_block(f"{endpoint}.body", schema), empty).alias(endpoint)
+        return F.struct(*(f"{endpoint}.current.{name}" for name in schema.names)).alias(endpoint)
 
-    polls = last_tries(calls_by_endpoint(responses, body=F.col("body"))).select(
+    polls = last_tries(current_calls(responses)).select(
         *POLL_KEY,
         block(WEATHER, schemas.WEATHER_BLOCK),
         block(AIR, schemas.AIR_BLOCK),
-        F.when(F.col(f"{WEATHER}.body").isNull(), "weather_failed")
-        .when(F.col(f"{AIR}.body").isNull(), "air_quality_failed")
-        .alias("failure"),
+        F.coalesce(*(F.when(~succeeded(name), f"{name}_failed") for name in ENDPOINTS)).alias("failure"),
     )
     entries = config.select(*schemas.CITY.names, F.lit(True).alias("listed"))
     skip_reason = F.when(F.col("listed"), F.col("failure")).otherwise("unknown_city")

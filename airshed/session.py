@@ -15,6 +15,12 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Parquet's default size of a row group, the smallest piece of a file that a task can read.
+ROW_GROUP_BYTES = 128 * 2**20
+
+# Unless this is on, a cached result keeps the full shuffle width, and a small one is written as tiny files.
+_COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def build_session(app_name: str = "airshed") -> SparkSession:
     """A session for the command line; master, memory and shuffle width come from ``spark-submit``."""
@@ -61,13 +67,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. The lineage stays, so lost blocks are recomputed."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_COALESCE_CACHED_SETTING)
+    settings.set(_COALESCE_CACHED_SETTING, True)
     rows.persist()
+    settings.set(_COALESCE_CACHED_SETTING, before)
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal a small input out to all cores, ahead of work that costs far more than a shuffle.
+
+    An input with a row group for every core is parallel as it is, and stays untouched.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= cores * ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(cores, *unique_key)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows, or none, as a local relation that Spark reads without starting Python workers."""
     records = [dict(zip(schema.names, row)) for row in rows]

@@ -20,7 +20,9 @@ BEFORE_FIRST_BATCH = -1
 def has_batch(table: VersionedTable, batch_id: int) -> bool:
     """Whether a table that notes its ``batch`` already holds this one, which Spark may replay after a stop."""
     stored = table.version().notes.get("batch")
-    return stored is not None and stored >= batch_id
+    if stored is not None and stored > batch_id:
+        raise RuntimeError(f"{table.path} is ahead of its checkpoint, which must have been lost or replaced")
+    return stored == batch_id
 
 
 class StreamJob(ABC):

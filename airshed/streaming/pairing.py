@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airshed import schemas
 from airshed.functions.times import parse_second
 from airshed.operators.incremental import fold_into
-from airshed.operators.polls import AIR, POLL_KEY, WEATHER, calls_by_endpoint, current_block, last_tries
+from airshed.operators.polls import AIR, POLL_KEY, WEATHER, current_calls, last_tries, succeeded
 from airshed.streaming.job import StreamJob
 
 _SHOWN = schemas.struct(temperature_2m=schemas.DOUBLE, pm2_5=schemas.DOUBLE)
@@ -21,8 +21,7 @@ class EndpointPairs(StreamJob):
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        named = stream.where(F.col("city").isNotNull())
-        return calls_by_endpoint(named, succeeded=F.col("body").isNotNull(), shown=current_block("body", _SHOWN))
+        return current_calls(stream.where(F.col("city").isNotNull()), _SHOWN)
 
     @staticmethod
     def _reduce(calls: DataFrame) -> DataFrame:
@@ -32,13 +31,13 @@ class EndpointPairs(StreamJob):
         fold_into(self.table("polls", "polled_at"), batch, self._reduce)
 
     def result(self) -> DataFrame:
-        complete = F.coalesce(F.col(f"{WEATHER}.succeeded") & F.col(f"{AIR}.succeeded"), F.lit(False))
+        complete = succeeded(WEATHER) & succeeded(AIR)
         polls = self.table("polls").read()
         return polls.select(
             *POLL_KEY,
             F.col(f"{WEATHER}.response_id").alias("weather_response_id"),
             F.col(f"{AIR}.response_id").alias("air_response_id"),
             complete.alias("complete"),
-            F.when(complete, F.col(f"{WEATHER}.shown.temperature_2m")).alias("temperature_2m"),
-            F.when(complete, F.col(f"{AIR}.shown.pm2_5")).alias("pm2_5"),
+            F.when(complete, F.col(f"{WEATHER}.current.temperature_2m")).alias("temperature_2m"),
+            F.when(complete, F.col(f"{AIR}.current.pm2_5")).alias("pm2_5"),
         )

@@ -5,19 +5,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from airshed import schemas
+from airshed import schemas, session
 from airshed.operators import archive, models, polls
 from airshed.operators.checks import Relationships
 from airshed.operators.cities import city_reference
 from airshed.plans.publishing import with_outcome
 from airshed.queries.catalog import QUERIES
-from airshed.session import materialize
 from airshed.sources.tables import read_table
 from tests.support import plan_of
 
 
 @pytest.fixture
-def plan(spark, sample_dir, configure):
+def plan(spark, sample_dir, configure, monkeypatch):
+    """The plan of a query for tables that have a row group for every core."""
+    monkeypatch.setattr(session, "ROW_GROUP_BYTES", 1)
     configure({"spark.sql.maxMetadataStringLength": 2000})
     return lambda name: plan_of(QUERIES[name](spark, sample_dir))
 
@@ -42,6 +43,12 @@ def test_one_scan_and_no_needless_shuffle(plan, name, shuffles):
     assert (plan(name).count("FileScan"), plan(name).count("Exchange")) == (1, shuffles)
 
 
+@pytest.mark.parametrize("name", ["explode_hourly", "join_weather_air"])
+def test_a_single_small_file_is_still_decoded_on_every_core(spark, sample_dir, name):
+    tasks = QUERIES[name](spark, sample_dir).select(F.spark_partition_id()).distinct().count()
+    assert tasks >= min(spark.sparkContext.defaultParallelism, 4)
+
+
 def test_panels_read_only_their_columns(plan):
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan("daily_wind_pm25"))
     assert read == "city:string,observed_at:timestamp,wind_speed_10m:double,pm2_5:double"
@@ -73,7 +80,7 @@ def test_a_hot_city_is_split_where_the_city_table_is_too_large_to_broadcast(spar
     def a_third_in_one_city(schema, **columns):
         columns["city"] = F.expr("IF(id % 3 = 0, 'Hot', string(id % 1000))")
         values = (columns.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema)
-        return materialize(spark.range(30_000).select(*values))
+        return session.materialize(spark.range(30_000).select(*values))
 
     cities, number = read_table(spark, sample_dir, "city_directory"), F.col("id")
     if job in ("landing", "fetch report"):

@@ -109,6 +109,14 @@ def test_a_job_may_start_before_any_file_and_idles_without_writing(spark, tmp_pa
     assert rows_of(feed.deliver(), "records") == [(2,)] and feed.job.table("readings").version() == version
 
 
+def test_a_lost_checkpoint_is_an_error_and_not_a_skipped_batch(spark, tmp_path):
+    job = LateCorrections(spark, str(tmp_path))
+    batch = job.prepare(frame(spark, [record(0)], schemas.LANDING_RECORD))
+    job.apply(batch, 5)
+    with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
+        job.apply(batch, 0)
+
+
 def test_a_late_hit_joins_alerts_across_midnight(spark, tmp_path):
     feed = Feed(UnhealthyAlerts(spark, str(tmp_path / "job")), tmp_path)
     assert feed.deliver(record(1400, european_aqi=61), record(1520, european_aqi=70)).count() == 2
