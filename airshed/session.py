@@ -21,17 +21,22 @@ ROW_GROUP_BYTES = 128 * 2**20
 # Unless this is on, a cached result keeps the full shuffle width, and a small one is written as tiny files.
 _COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+# What the command line sets. No result depends on any of it.
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default type, this one has statistics, so day ranges can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch generates more classes than the default cache holds, and the next one needs them again.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(app_name: str = "airshed") -> SparkSession:
-    """A session for the command line; master, memory and shuffle width come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    """A session for the command line; master, memory and shuffle width come from Spark's own defaults."""
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
