@@ -10,41 +10,56 @@ from pyspark.sql import functions as F
 
 from airshed.functions.bands import PM25_DAILY_LIMIT, above
 from airshed.functions.times import hour_of_day, midnight
+from airshed.session import cached
 
+# For training, each input is rounded to a multiple of its step, which is too fine to matter to the fit.
+STEPS = {"wind": 0.2, "temperature": 2.0, "humidity": 10.0, "wet": 1.0, "size": 1.0, "solar_hour": 1.0}
 
-def _features() -> dict[str, Column]:
-    sun_angle = (hour_of_day("observed_at") + F.col("longitude") / 15) * (math.pi / 12)
+
+def _inputs() -> dict[str, Column]:
     return {
         "wind": F.log1p("wind_speed_10m"),
         "temperature": F.col("temperature_2m"),
         "humidity": F.col("relative_humidity_2m").cast("double"),
         "wet": (F.col("precipitation") > 0).cast("double"),
         "size": F.log1p("population"),
-        # One wave a day follows evening heating, and two a day follow the rush hours.
-        **{f"{wave.__name__}_{times}": wave(times * sun_angle) for times in (1, 2) for wave in (F.sin, F.cos)},
+        "solar_hour": F.pmod(hour_of_day("observed_at") + F.col("longitude") / 15, F.lit(24)),
     }
 
 
+def _features() -> list[Column]:
+    # One wave a day follows evening heating, and two a day follow the rush hours.
+    waves = [wave(F.col("solar_hour") * (times * math.pi / 12)) for times in (1, 2) for wave in (F.sin, F.cos)]
+    return [F.col(name) for name in STEPS if name != "solar_hour"] + waves
+
+
+def _fit(cells: DataFrame) -> Column:
+    """The probability by a model of cells with a ``label`` and a ``count``; a missing feature takes its mean."""
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("count")) / F.sum(F.when(value.isNotNull(), F.col("count")))
+
+    rate, *means = cells.agg(*map(mean, [F.col("label"), *_features()])).first()
+    if rate in (None, 0, 1):
+        return F.lit(0.5 if rate is None else rate)
+    features = [F.coalesce(feature, F.lit(typical or 0.0)) for feature, typical in zip(_features(), means)]
+    examples = cells.withColumn("features", array_to_vector(F.array(*features)))
+    model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(examples)
+    terms = (feature * weight for feature, weight in zip(features, model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def exceedance_classifier(history: DataFrame, test_from: date) -> DataFrame:
     """Score every measured hour from ``test_from`` on by a logistic regression trained on those before.
 
     It uses the weather, the solar time and the city's size, so it applies to places without air data too.
-    A missing input takes its training mean.
+    All training hours are counted once into a grid of their inputs, and the solver iterates over that
+    grid, whose size is set by the range of the weather and not by the length of the history.
     """
-    features = _features()
-    hours = history.where(F.col("pm2_5").isNotNull()).withColumns(
-        features | {"exceeded": above("pm2_5", PM25_DAILY_LIMIT)}
-    )
-    is_training, label = F.col("observed_at") < midnight(test_from), F.col("exceeded").cast("double")
-    rate, *means = hours.where(is_training).agg(F.avg(label), *map(F.avg, features)).first()
-    inputs = [F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(features, means)]
-
-    probability = F.lit(0.5 if rate is None else rate)
-    if rate is not None and 0 < rate < 1:
-        examples = hours.where(is_training).select(
-            label.alias("label"), array_to_vector(F.array(*inputs)).alias("features")
-        )
-        model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples)
-        terms = (value * weight for value, weight in zip(inputs, model.coefficients.toArray().tolist()))
-        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-    return hours.where(~is_training).select("city", "observed_at", "exceeded", probability.alias("probability"))
+    measured = history.where(F.col("pm2_5").isNotNull())
+    hours = measured.withColumns(_inputs() | {"exceeded": above("pm2_5", PM25_DAILY_LIMIT)})
+    is_training = F.col("observed_at") < midnight(test_from)
+    grid = ((F.rint(F.col(name) / step) * step).alias(name) for name, step in STEPS.items())
+    with cached(hours.where(is_training).groupBy(*grid, F.col("exceeded").cast("int").alias("label")).count()) as cells:
+        probability = _fit(cells).alias("probability")
+    return hours.where(~is_training).select("city", "observed_at", "exceeded", probability)

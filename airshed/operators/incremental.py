@@ -1,4 +1,4 @@
-"""Updating stored tables at the cost of the periods that change, not of the whole table."""
+"""Updating stored tables at the cost of the parts that change, not of the whole table."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -23,15 +23,15 @@ def fold_into(table: VersionedTable, rows: DataFrame, reduce: Transform, **notes
         table.replace(reduce(rows), **notes)
         return
     with cached(reduce(rows)) as changes:
-        periods = table.periods_of(changes)
-        table.replace(reduce(table.read(periods).unionByName(changes)), periods, **notes)
+        parts = table.parts_of(changes)
+        table.replace(reduce(table.read(parts).unionByName(changes)), parts, **notes)
 
 
 def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str], replaces: Column) -> None:
     """Insert new keys and replace stored rows where ``replaces`` holds for the structs ``old`` and ``new``.
 
     ``rows`` has one row per key. The table has the same columns and ``action``, which tells what the last
-    merge into a row's period did to it: ``inserted``, ``updated`` or ``kept``.
+    merge into a row's part did to it: ``inserted``, ``updated`` or ``kept``.
     """
     values = [name for name in rows.columns if name not in keys]
     action = (
@@ -40,16 +40,16 @@ def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str], replaces
         .otherwise("kept")
     )
     with cached(rows):
-        periods = table.periods_of(rows)
+        parts = table.parts_of(rows)
         merged = (
-            table.read(periods)
+            table.read(parts)
             .select(*keys, F.struct(*values).alias("old"))
             .join(rows.select(*keys, F.struct(*values).alias("new")), list(keys), "full")
             .withColumn("action", action)
             .withColumn("winner", F.when(F.col("action") == "kept", F.col("old")).otherwise(F.col("new")))
             .select(*(name if name in keys else f"winner.{name}" for name in rows.columns), "action")
         )
-        table.replace(merged, periods)
+        table.replace(merged, parts)
 
 
 @dataclass(frozen=True)
@@ -81,22 +81,22 @@ class Rollup:
             self.figures.replace(self.derive(self.readings.read()), reflects=version)
 
     def _refreshed(self, reflected: int) -> tuple[DataFrame, set[int]]:
-        """The new content of the stale periods, in which only touched cities are recomputed, and those periods."""
+        """The new content of the stale parts, in which only touched cities are recomputed, and those parts."""
         rewritten = self.readings.version().folders.items() - self.readings.version(reflected).folders.items()
         changed = {period for period, _ in rewritten}
         news = self.readings.read(changed).where(F.col("touched_in") > reflected)
-        touched = materialize(news.select("city", self.readings.period().alias("_period")).distinct())
+        touched = materialize(news.select("city", self.readings.part().alias("_part")).distinct())
 
-        def periods(steps: range) -> set[int]:
+        def parts(steps: range) -> set[int]:
             return {period + step for period in changed for step in steps}
 
         def against_touched(rows: DataFrame, table: VersionedTable, steps: range, how: str) -> DataFrame:
-            around = F.explode(F.sequence(F.col("_period") + steps[0], F.col("_period") + steps[-1]))
-            dated = rows.withColumn("_period", table.period())
-            return dated.join(touched.withColumn("_period", around), ["city", "_period"], how).select(*rows.columns)
+            around = F.explode(F.sequence(F.col("_part") + steps[0], F.col("_part") + steps[-1]))
+            dated = rows.withColumn("_part", table.part())
+            return dated.join(touched.withColumn("_part", around), ["city", "_part"], how).select(*rows.columns)
 
         affected, needed = range(self.reach + 1), range(-self.reach, self.reach + 1)
-        inputs = against_touched(self.readings.read(periods(needed)), self.readings, needed, "left_semi")
+        inputs = against_touched(self.readings.read(parts(needed)), self.readings, needed, "left_semi")
         recomputed = against_touched(self.derive(inputs), self.figures, affected, "left_semi")
-        unaffected = against_touched(self.figures.read(periods(affected)), self.figures, affected, "left_anti")
-        return recomputed.union(unaffected), periods(affected)
+        unaffected = against_touched(self.figures.read(parts(affected)), self.figures, affected, "left_anti")
+        return recomputed.union(unaffected), parts(affected)

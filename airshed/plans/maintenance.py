@@ -13,10 +13,20 @@ from airshed.operators.cleaning import valid_readings
 from airshed.operators.incremental import Rollup, upsert
 from airshed.operators.latest import latest_readings
 from airshed.operators.rollups import daily_readings
+from airshed.session import estimated_bytes
 from airshed.sources.files import Folder
 from airshed.sources.processed import read_processed
 from airshed.sources.versioned import VersionedTable
 
+# A table gets a bucket of cities for each so many bytes, so that merging a few cities rewrites little.
+BUCKET_BYTES = 8 * 2**30
+MAX_BUCKETS = 1024
+
+
+def _start(table: VersionedTable, rows: DataFrame) -> None:
+    buckets = min(estimated_bytes(rows) // BUCKET_BYTES + 1, MAX_BUCKETS)
+    table.replace(rows.withColumn("action", F.lit("kept")), buckets=buckets)
+
 
 class CurrentReadings:
     """One row per live reading, into which new landing records are merged."""
@@ -25,7 +35,7 @@ class CurrentReadings:
         self.table = VersionedTable(spark, folder, "observed_at", period_s)
 
     def start_from(self, processed: DataFrame) -> None:
-        self.table.replace(latest_readings(processed.drop("aqi_category")).withColumn("action", F.lit("kept")))
+        _start(self.table, latest_readings(processed.drop("aqi_category")))
 
     def merge(self, records: DataFrame) -> DataFrame:
         """Insert new readings and take corrections that were ingested later; return the table."""
@@ -42,8 +52,7 @@ class HistoryMeasures:
         self.table = VersionedTable(spark, folder, "observed_at", period_s)
 
     def start_from(self, history: DataFrame) -> None:
-        measures = history.select(*schemas.READING_KEY, *schemas.HOURLY_MEASURES.names)
-        self.table.replace(measures.withColumn("action", F.lit("kept")))
+        _start(self.table, history.select(*schemas.READING_KEY, *schemas.HOURLY_MEASURES.names))
 
     def merge(self, responses: DataFrame, config: DataFrame) -> DataFrame:
         """Fill holes and take revisions, nulls included, for the listed cities; return the table."""

@@ -83,13 +83,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a result's size, which it derives from the sizes of the files read."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a small input out to all cores, ahead of work that costs far more than a shuffle.
 
     An input with a row group for every core is parallel as it is, and stays untouched.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= cores * ROW_GROUP_BYTES:
+    if rows.isStreaming or estimated_bytes(rows) >= cores * ROW_GROUP_BYTES:
         return rows
     return rows.repartition(cores, *unique_key)
 

@@ -1,8 +1,8 @@
 """Parquet tables that can be updated in part without ever being seen half written.
 
 Spark's overwrite deletes before it writes, so a stop in between loses rows. Here every write goes to a
-new folder, and a small numbered JSON file, added last, says which folder now holds each period of time.
-Periods that a write does not touch keep their folders and are neither read nor rewritten.
+new folder, and a small numbered JSON file, added last, says which folder now holds each part of the table.
+Parts that a write does not touch keep their folders and are neither read nor rewritten.
 """
 
 import json
@@ -19,8 +19,11 @@ from airshed.functions.times import DAY, time_slot
 from airshed.session import small_frame
 from airshed.sources.files import Folder
 
-# The period of rows without a time; it sorts after all others.
-UNDATED = 2**62
+# The period of rows without a time; it comes after all others.
+UNDATED = 2**39
+
+# A part's number is its period plus its city bucket times this, so the next period is always one higher.
+_BUCKET_STRIDE = 4 * UNDATED
 
 
 @dataclass(frozen=True)
@@ -29,12 +32,17 @@ class Version:
 
     number: int = 0
     schema: dict | None = None
+    period_s: int | None = None
+    buckets: int = 1
     folders: dict[int, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
 class VersionedTable:
-    """A table with one writer at a time, cut into periods of ``period_s`` seconds by ``time_column``."""
+    """A table with one writer at a time.
+
+    Its parts are periods of ``period_s`` seconds by ``time_column``, each optionally cut into buckets of cities.
+    """
 
     def __init__(self, spark: SparkSession, path: str, time_column: str | None = None, period_s: int = DAY):
         self.spark = spark
@@ -59,58 +67,66 @@ class VersionedTable:
         if number == 0:
             return Version()
         stored = json.loads(self._versions.read_text(f"{number}.json"))
-        folders = {int(period): folder for period, folder in stored["folders"].items()}
-        return Version(number, stored["schema"], folders, stored["notes"])
+        return Version(**stored | {"folders": {int(part): folder for part, folder in stored["folders"].items()}})
 
     def exists(self) -> bool:
         return self._versions.holds("1.json")
 
-    def period(self) -> Column:
-        if self.time_column is None:
-            return F.lit(UNDATED)
-        return F.coalesce(time_slot(self.time_column, self.period_s), F.lit(UNDATED))
+    def _part(self, buckets: int) -> Column:
+        period = F.lit(UNDATED)
+        if self.time_column:
+            period = F.coalesce(time_slot(self.time_column, self.period_s), period)
+        return period if buckets == 1 else period + F.pmod(F.xxhash64("city"), F.lit(buckets)) * _BUCKET_STRIDE
+
+    def part(self) -> Column:
+        """The number of the part that a row belongs to."""
+        return self._part(self.version().buckets)
 
-    def periods_of(self, rows: DataFrame) -> set[int]:
-        """The periods that ``rows`` fall in. The calendar bounds their number, not the data's size."""
-        return {row[0] for row in rows.select(self.period()).distinct().collect()}
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that ``rows`` fall in. The calendar and the buckets bound their number."""
+        return {row[0] for row in rows.select(self.part()).distinct().collect()}
 
-    def read(self, periods: Container[int] | None = None) -> DataFrame:
-        """The current rows of some periods, or of all; later writes do not change the result."""
+    def read(self, parts: Container[int] | None = None) -> DataFrame:
+        """The current rows of some parts, or of all; later writes do not change the result."""
         current = self.version()
         if current.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         schema = StructType.fromJson(current.schema)
-        paths = [
-            f"{self.path}/{folder}"
-            for period, folder in current.folders.items()
-            if periods is None or period in periods
-        ]
+        paths = [f"{self.path}/{folder}" for part, folder in current.folders.items() if parts is None or part in parts]
         if not paths:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def replace(self, rows: DataFrame, periods: Container[int] | None = None, **notes) -> None:
-        """Make ``rows`` the whole content of some periods, or of the table, in one step."""
-        before = self.version()
+    def _write(self, rows: DataFrame, buckets: int) -> dict[int, str]:
         target = f"data/{uuid.uuid4().hex}"
-        rows.withColumn("period", self.period()).write.partitionBy("period").parquet(f"{self.path}/{target}")
-        written = {
-            int(name.removeprefix("period=")): f"{target}/{name}"
-            for name in Folder(self.spark, f"{self.path}/{target}").entries()
-            if name.startswith("period=")
-        }
-        kept = {}
-        if periods is not None:
-            if strays := [period for period in written if period not in periods]:
-                raise ValueError(f"rows fall in periods {sorted(strays)}, which are not being replaced")
-            kept = {period: folder for period, folder in before.folders.items() if period not in periods}
-        after = Version(before.number + 1, rows.schema.jsonValue(), kept | written, before.notes | notes)
+        placed = rows.withColumn("part", self._part(buckets))
+        if buckets > 1:
+            # Otherwise every task would add a small file to every bucket.
+            placed = placed.hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(f"{self.path}/{target}")
+        names = Folder(self.spark, f"{self.path}/{target}").entries()
+        return {int(name.removeprefix("part=")): f"{target}/{name}" for name in names if name.startswith("part=")}
+
+    def replace(self, rows: DataFrame, parts: Container[int] | None = None, buckets: int = 1, **notes) -> None:
+        """Make ``rows`` the content of some parts, or of the whole table cut into ``buckets``, in one step."""
+        before = self.version()
+        if parts is None:
+            folders = self._write(rows, buckets)
+        else:
+            if before.period_s != self.period_s:
+                raise ValueError(f"{self.path} has periods of {before.period_s} s, not {self.period_s} s")
+            buckets = before.buckets
+            folders = self._write(rows, buckets)
+            if strays := [part for part in folders if part not in parts]:
+                raise ValueError(f"rows fall in parts {sorted(strays)}, which are not being replaced")
+            folders |= {part: folder for part, folder in before.folders.items() if part not in parts}
+        schema = rows.schema.jsonValue()
+        after = Version(before.number + 1, schema, self.period_s, buckets, folders, before.notes | notes)
         self._versions.publish_text(f"{after.number}.json", json.dumps(asdict(after)))
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that only earlier versions use, for a retention job to expire once readers are done."""
+    def superseded_folders(self, since: int = 1) -> list[str]:
+        """Folders that versions from ``since`` on used and the current one does not, for a retention job."""
         current = self.version()
-        earlier = {
-            folder for number in range(1, current.number) for folder in self.version(number).folders.values()
-        }
-        return sorted(f"{self.path}/{folder}" for folder in earlier - set(current.folders.values()))
+        earlier = (self.version(number) for number in range(since, current.number))
+        unused = {folder for version in earlier for folder in version.folders.values()} - {*current.folders.values()}
+        return sorted(f"{self.path}/{folder}" for folder in unused)

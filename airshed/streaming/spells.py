@@ -61,7 +61,7 @@ class UnhealthyAlerts(StreamJob):
         """A time that an earlier batch counted can still raise the peak, but is no new observation."""
         if not counted.exists():
             return hits.withColumn("observations", F.lit(1))
-        earlier = counted.read(counted.periods_of(hits)).withColumn("observations", F.lit(0))
+        earlier = counted.read(counted.parts_of(hits)).withColumn("observations", F.lit(0))
         return hits.join(earlier, list(READING_KEY), "left").fillna({"observations": 1})
 
     def result(self) -> DataFrame:

@@ -13,7 +13,7 @@ from airshed.queries.catalog import sql_of
 from airshed.sources.processed import read_processed
 from airshed.sources.tables import read_table, table_path
 from airshed.sources.versioned import VersionedTable
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, stopped_before_switching
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, run_sql, stopped_before_switching
 
 
 @pytest.fixture
@@ -41,6 +41,20 @@ def test_a_merge_can_be_stopped_and_repeated(spark, table, awkward_dir, tmp_path
     assert_same_rows(target.merge(*inputs), merged.withColumn("action", F.lit("kept")))
 
 
+def test_in_a_large_history_one_city_rewrites_only_its_bucket(spark, table, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(maintenance, "BUCKET_BYTES", 1)
+    monkeypatch.setattr(maintenance, "MAX_BUCKETS", 8)
+    measures = maintenance.HistoryMeasures(spark, str(tmp_path))
+    measures.start_from(table("hourly_history"))
+    calls, config = table("archive_responses"), table("city_config")
+
+    measures.merge(calls.where("city = 'Åsby'"), config)
+    rewritten = spark.read.option("recursiveFileLookup", True).parquet(*measures.table.superseded_folders())
+    assert 1 <= rewritten.select("city").distinct().count() <= 3
+    expected = run_sql(sql_of("merge_backfill"), awkward_dir).drop("action")
+    assert_same_rows(measures.merge(calls, config).drop("action"), expected)
+
+
 def test_the_daily_mart_ignores_how_loads_are_split_stopped_or_repeated(spark, table, awkward_dir, tmp_path):
     processed, mart = table("processed_readings"), maintenance.DailyMart(spark, str(tmp_path))
     first, second, third = (processed.where(F.pmod(F.hash("ingested_at"), F.lit(3)) == part) for part in range(3))
@@ -61,7 +75,7 @@ def test_a_correction_lowers_a_maximum_and_rewrites_only_its_day(spark, tmp_path
     mart.merge(load(("1970-01-01", 1, 5.0), ("1970-01-02", 1, 99.0)))
     assert rows_of(mart.merge(load(("1970-01-02", 2, 7.0))), "reading_count", "max_temperature_c") == [(1, 5), (1, 7)]
     for stored in (mart.readings, mart.days):
-        assert [folder[-8:] for folder in stored.superseded_folders()] == ["period=1"]
+        assert [folder.rpartition("/")[2] for folder in stored.superseded_folders()] == ["part=1"]
 
 
 def test_a_rollup_recomputes_only_the_touched_city_days(spark, tmp_path):
