@@ -42,6 +42,7 @@ def as_tallies(history: DataFrame, metrics: Collection[str] = METRICS) -> DataFr
 
 
 def roll_up(tallies: DataFrame, *keys: Column | str) -> DataFrame:
+    """Add the tallies up per group; the result is again a table of tallies."""
     figures = (name for name in tallies.columns if name not in _DIMENSIONS)
     sums = ((exact.add_up if name.endswith("_exact") else F.sum)(name).alias(name) for name in figures)
     return tallies.groupBy(*keys).agg(*sums)

@@ -28,6 +28,7 @@ MEAN_TOLERANCE = 1e-9
 
 
 def aqi_category(aqi: str = "european_aqi") -> Column:
+    """The label of an AQI value; a band includes its upper bound."""
     value = F.col(aqi)
     band = F.when(value.isNull(), UNKNOWN)
     for label, highest in AQI_UP_TO.items():
@@ -36,6 +37,7 @@ def aqi_category(aqi: str = "european_aqi") -> Column:
 
 
 def temperature_band(celsius: str = "temperature_2m", missing: str | None = UNKNOWN) -> Column:
+    """The label of a temperature; a band excludes its upper bound."""
     value = F.col(celsius)
     band = F.when(value.isNull(), missing)
     for label, next_start in TEMPERATURE_BELOW.items():

@@ -10,6 +10,7 @@ COLLINEAR_BELOW = 1e-10
 
 
 def percent(part: Column, whole: Column) -> Column:
+    """``part`` in percent of ``whole``, or null if that is zero."""
     return F.try_divide(part * 100.0, whole)
 
 

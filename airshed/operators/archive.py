@@ -63,8 +63,9 @@ def join_weather_air(responses: DataFrame) -> DataFrame:
 
     bodies = F.create_map(*(part for name in ENDPOINTS for part in (F.lit(name), F.col(f"{name}.body"))))
     fetches = last_tries(calls_by_endpoint(responses, body=F.col("body")))
+    # By the key in its own order, Spark would take the spreading for the shuffle just made and skip it.
     calls = (
-        spread(fetches, "ingested_at", "city")
+        spread(fetches, *reversed(POLL_KEY))
         .where(F.col(f"{WEATHER}.body").isNotNull() & F.col(f"{AIR}.body").isNotNull())
         .select(
             *POLL_KEY,

@@ -36,6 +36,7 @@ def stage_weather(raw: DataFrame) -> DataFrame:
 
 
 def stage_cities(directory: DataFrame) -> DataFrame:
+    """Every directory row, with its coordinates named apart from those of the readings."""
     return directory.select(*schemas.CITY_FACTS.names).withColumnsRenamed(
         {"latitude": "city_latitude", "longitude": "city_longitude"}
     )
@@ -53,6 +54,7 @@ def with_city_facts(rows: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def fact_readings(staged: DataFrame, cities: DataFrame) -> DataFrame:
+    """The staged readings with their id, their city's facts and their temperature band."""
     derived = {"reading_id": reading_id(), "temperature_band": temperature_band("temperature_c")}
     return with_city_facts(staged, cities).withColumns(derived).select(*FACT_COLUMNS)
 

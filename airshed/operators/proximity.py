@@ -144,17 +144,20 @@ def nearest_stations(
 
     own_cells = Window.partitionBy(key).orderBy("far_km")
     whole = own_cells.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    walk = targets.select(key, "latitude", "longitude").withColumns(cartesian())
+    # ``sure_km`` is a distance within which a target is known to have enough stations.
+    walk = targets.select(key, "latitude", "longitude").withColumns(cartesian() | {"sure_km": F.lit(math.inf)})
+    in_reach = F.col("near_km") <= F.col("sure_km") + SLACK_KM
     carried = walk.columns
     walk = walk.withColumn("children", F.sequence(F.lit(TREE_FAN_OUT), F.lit(2 * TREE_FAN_OUT - 1)))
     for level in range(1, depth + 1):
         walk = (
             walk.select(*carried, F.explode("children").alias("cell"))
             .join(cells.where(F.col("level") == level), "cell")
-            .withColumn("far_km", _km_to_far_corner())
+            .withColumns({"near_km": _km_to_box(), "far_km": _km_to_far_corner()})
+            .where(in_reach)
             .withColumn("enough", F.sum("size").over(own_cells) >= count)
-            .withColumn("sure_km", F.min(F.when(F.col("enough"), F.col("far_km"))).over(whole))
-            .where(F.col("sure_km").isNull() | (_km_to_box() <= F.col("sure_km") + SLACK_KM))
+            .withColumn("sure_km", F.least("sure_km", F.min(F.when(F.col("enough"), F.col("far_km"))).over(whole)))
+            .where(in_reach)
         )
 
     by_distance = F.row_number().over(Window.partitionBy(key).orderBy("distance_km", "city"))

@@ -8,6 +8,7 @@ from airshed.functions.times import hour_start, utc_day
 
 
 def hourly_readings(readings: DataFrame) -> DataFrame:
+    """Per city and clock hour: the readings, their mean temperature and PM2.5, and their peak wind and AQI."""
     return readings.groupBy("city", hour_start("observed_at").alias("hour_start")).agg(
         F.count("*").alias("readings"),
         *(F.avg(name).alias(f"avg_{name}") for name in ("temperature_2m", "pm2_5")),
@@ -16,6 +17,7 @@ def hourly_readings(readings: DataFrame) -> DataFrame:
 
 
 def daily_readings(readings: DataFrame) -> DataFrame:
+    """Per city and UTC day: the readings, their temperature range and means, and the latest one's time."""
     return readings.groupBy("city", utc_day("observed_at").alias("day")).agg(
         F.count("*").alias("reading_count"),
         F.avg("temperature_2m").alias("avg_temperature_c"),

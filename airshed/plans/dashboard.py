@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -40,31 +39,34 @@ def refresh_dashboard(
     target = timed_subfolder(folder)
     hours = panels.as_tallies(filter_readings(history, selection), {metric, "european_aqi", "pm2_5"})
     days = materialize(panels.roll_up(hours, *panels.CITY_KEYS, "day", "aqi_category"))
-    pairs = panels.daily_wind_pm25(days)
+    stored = {}
 
-    def matrix() -> DataFrame:
+    def deliver(name: str, rows: DataFrame) -> DataFrame:
+        stored[name] = store(rows, f"{target}/{name}")
+        return stored[name]
+
+    def deliver_matrix() -> None:
         months = sorted(month_order(history).collect(), key=lambda month: month.position)
-        return panels.hour_month_matrix(hours, [metric], [month.month_name for month in months])
+        deliver("hour_month_matrix", panels.hour_month_matrix(hours, [metric], [month.month_name for month in months]))
+
+    def deliver_wind() -> None:
+        pairs = deliver("daily_wind_pm25", panels.daily_wind_pm25(days))
+        deliver("wind_pm25_fit", trend.wind_pm25_fit(pairs))
+        deliver("wind_pm25_trend", trend.wind_pm25_trend(pairs))
 
-    outputs = {"headline": lambda: panels.headline(days)}
+    deliveries = [lambda: deliver("headline", panels.headline(days))]
     if days.isEmpty():
         log.warning("nothing in the history matches %s", selection)
     else:
-        outputs |= {
-            "city_ranking": lambda: panels.city_ranking(days, [metric]),
-            "category_mix": lambda: panels.category_mix(days),
-            "daily_series": lambda: panels.daily_series(days, [metric]),
-            "hour_month_matrix": matrix,
-            "population_exposure": lambda: panels.population_exposure(days),
-            "daily_wind_pm25": lambda: pairs,
-            "wind_pm25_fit": lambda: trend.wind_pm25_fit(pairs),
-            "wind_pm25_trend": lambda: trend.wind_pm25_trend(pairs),
-        }
-
-    def deliver(name: str) -> DataFrame:
-        return store(outputs[name](), f"{target}/{name}")
-
-    stored = dict(zip(outputs, run_together(history.sparkSession, *(partial(deliver, name) for name in outputs))))
+        deliveries += [
+            deliver_matrix,
+            deliver_wind,
+            lambda: deliver("city_ranking", panels.city_ranking(days, [metric])),
+            lambda: deliver("category_mix", panels.category_mix(days)),
+            lambda: deliver("daily_series", panels.daily_series(days, [metric])),
+            lambda: deliver("population_exposure", panels.population_exposure(days)),
+        ]
+    run_together(history.sparkSession, *deliveries)
     return Dashboard(target, stored.pop("headline"), stored)
 
 

@@ -21,6 +21,8 @@ class NothingFetched(RuntimeError):
 
 @dataclass(frozen=True)
 class Landed:
+    """How many records were landed, and how many more there would have been if every call had been usable."""
+
     records: int
     skipped: int
 

@@ -95,10 +95,12 @@ def materialize_models(warehouse: Warehouse, raw: DataFrame, cities: DataFrame)
 
 
 def publish_city_mart(warehouse: Warehouse, totals: DataFrame) -> DataFrame:
+    """Replace the city mart and return it as stored."""
     return warehouse.replace_table(CITY_MART, models.weather_by_city(totals).sortWithinPartitions("city"))
 
 
 def publish_country_mart(warehouse: Warehouse, totals: DataFrame) -> DataFrame:
+    """Replace the ranked country mart and return it as stored."""
     return warehouse.replace_table(COUNTRY_MART, models.rank_countries(models.air_quality_by_country(totals)))
 
 

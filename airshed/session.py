@@ -88,15 +88,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal a small input out to all cores, ahead of work that costs far more than a shuffle.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small input out to all cores by its unique ``keys``, ahead of work that costs far more than a shuffle.
 
     An input with a row group for every core is parallel as it is, and stays untouched.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or estimated_bytes(rows) >= cores * ROW_GROUP_BYTES:
         return rows
-    return rows.repartition(cores, *unique_key)
+    return rows.repartition(cores, *keys)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -38,6 +38,7 @@ def write_city_config(config: DataFrame, folder: str, entries_per_file: int = EN
 
 
 def read_city_directory(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the directory under fixed types, repeats included; finding those is the checks' work."""
     return read_csv(spark, path, schemas.CITY_FACTS).select(_place_in_files().alias("line_no"), "*")
 
 

@@ -23,6 +23,7 @@ def _records(lines: DataFrame) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all files; lines that are not JSON objects are passed over."""
     return _records(spark.read.text(folder))
 
 

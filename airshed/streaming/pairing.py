@@ -21,7 +21,7 @@ class EndpointPairs(StreamJob):
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return current_calls(stream.where(F.col("city").isNotNull()), _SHOWN)
+        return current_calls(stream.where(F.col("city").isNotNull() & F.col("endpoint").isin(WEATHER, AIR)), _SHOWN)
 
     @staticmethod
     def _reduce(calls: DataFrame) -> DataFrame:

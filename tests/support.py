@@ -60,6 +60,19 @@ def landing_record(city: str | None, time: str | None, ingested_at: str | None,
     }
 
 
+def poll(city: str, minute: int, aqi: int, air_status: int | None = 200) -> list[tuple]:
+    """Both calls of one made-up poll, which see the observation of the last quarter hour."""
+    ingested_at, time = f"2026-06-01T10:{minute:02}:00Z", f"2026-06-01T10:{minute // 15 * 15:02}"
+    return [
+        (city, ingested_at, "weather", 200, {"current": {"time": time, "temperature_2m": 15.9}}),
+        (city, ingested_at, "air_quality", air_status, {"current": {"european_aqi": aqi}}),
+    ]
+
+
+def archive_call(city: str, fetch: str, endpoint: str, status: int = 200, **hourly: list) -> tuple:
+    return city, fetch, endpoint, status, {"hourly": hourly}
+
+
 def responses(spark: SparkSession, *calls: tuple) -> DataFrame:
     """Captured calls in the order made, from tuples of city, poll time, endpoint, status and body."""
     rows = (

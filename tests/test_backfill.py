@@ -8,24 +8,19 @@ import pytest
 from airshed.plans.backfill import backfill_history
 from airshed.plans.landing import NothingFetched
 from airshed.sources.csv_files import read_csv
-from tests.support import assert_same_rows, at, data_files, responses, rows_of, write_city_files
+from tests.support import archive_call, assert_same_rows, at, data_files, responses, rows_of, write_city_files
 
 LATE, MIDNIGHT, EARLY = "2025-06-01T23:00", "2025-06-02T00:00", "2025-06-02T01:00"
 
-
-def call(city: str, fetch: str, endpoint: str, status: int = 200, **hourly: list) -> tuple:
-    return city, fetch, endpoint, status, {"hourly": hourly}
-
-
 CALLS = [
-    call("B", "first", "weather", time=[MIDNIGHT, LATE, LATE, "soon"], temperature_2m=[1, "n/a", "2.5", 3]),
-    call("B", "first", "air_quality", time=[EARLY, LATE, LATE], european_aqi=[90, 20.5, 70]),
-    call("B", "second", "weather", time=[LATE], temperature_2m=[9]),
-    call("B", "second", "air_quality"),
-    call("A", "first", "weather", time=[LATE], temperature_2m=[4]),
-    call("A", "first", "air_quality", status=500),
-    call("A", "second", "weather", time=[EARLY], temperature_2m=[5]),
-    call("A", "second", "air_quality"),
+    archive_call("B", "first", "weather", time=[MIDNIGHT, LATE, LATE, "soon"], temperature_2m=[1, "n/a", "2.5", 3]),
+    archive_call("B", "first", "air_quality", time=[EARLY, LATE, LATE], european_aqi=[90, 20.5, 70]),
+    archive_call("B", "second", "weather", time=[LATE], temperature_2m=[9]),
+    archive_call("B", "second", "air_quality"),
+    archive_call("A", "first", "weather", time=[LATE], temperature_2m=[4]),
+    archive_call("A", "first", "air_quality", status=500),
+    archive_call("A", "second", "weather", time=[EARLY], temperature_2m=[5]),
+    archive_call("A", "second", "air_quality"),
 ]
 
 

@@ -5,9 +5,7 @@ import pytest
 
 from airshed.cli import main
 from airshed.sources.tables import table_path
-from tests.support import responses, write_city_files
-from tests.test_backfill import CALLS
-from tests.test_live_chain import poll
+from tests.support import archive_call, poll, responses, write_city_files
 
 
 @pytest.fixture
@@ -38,7 +36,9 @@ def test_the_live_run_and_several_streams_share_a_relative_home(airshed, inputs,
 
 
 def test_a_backfill_feeds_the_dashboard_and_the_export(airshed, inputs, tmp_path):
-    assert airshed("backfill", output=tmp_path, **inputs(CALLS)) == 0
+    hour = {"time": ["2025-06-01T00:00"], "temperature_2m": [4], "pm10": [20]}
+    calls = [archive_call(city, "once", endpoint, **hour) for city in "AB" for endpoint in ("weather", "air_quality")]
+    assert airshed("backfill", output=tmp_path, **inputs(calls)) == 0
     assert airshed("dashboard", history=tmp_path / "history", output=tmp_path / "panels", metric="pm10") == 0
     assert len(list(tmp_path.glob("panels/*/*"))) == 9
     assert airshed("export", history=tmp_path / "history", output=tmp_path / "csv", country="Aldrovia") == 0

@@ -24,21 +24,13 @@ from tests.support import (
     data_files,
     frame,
     landing_record,
+    poll,
     responses,
     rows_of,
     write_city_files,
 )
 
 
-def poll(city: str, minute: int, aqi: int, air_status: int | None = 200) -> list[tuple]:
-    """Both calls of one poll, which see the observation of the last quarter hour."""
-    ingested_at, time = f"2026-06-01T10:{minute:02}:00Z", f"2026-06-01T10:{minute // 15 * 15:02}"
-    return [
-        (city, ingested_at, "weather", 200, {"current": {"time": time, "temperature_2m": 15.9}}),
-        (city, ingested_at, "air_quality", air_status, {"current": {"european_aqi": aqi}}),
-    ]
-
-
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "it's a warehouse"))
