@@ -12,9 +12,12 @@ from airshed.sources.versioned import VersionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# A part is compacted once it has been appended to more often than this.
+MAX_APPENDS = 16
+
 
 def fold_into(table: VersionedTable, rows: DataFrame, reduce: Transform, **notes) -> None:
-    """Fold ``rows`` into a table of the same columns.
+    """Fold ``rows`` into a table of the same columns that always has one row per key.
 
     ``reduce`` leaves one row per key and must give the same result whether it is applied to all rows at
     once or to results of its own, as maxima and sums do.
@@ -27,6 +30,16 @@ def fold_into(table: VersionedTable, rows: DataFrame, reduce: Transform, **notes
         table.replace(reduce(table.read(parts).unionByName(changes)), parts, **notes)
 
 
+def append_to(table: VersionedTable, rows: DataFrame, reduce: Transform = lambda rows: rows, **notes) -> None:
+    """Like :func:`fold_into` at the cost of writing only ``rows``, for a table whose keys may repeat.
+
+    Now and then a part is reduced as a whole, which keeps its repeats and its small files bounded.
+    """
+    table.append(reduce(rows), **notes)
+    if crowded := {part for part, names in table.version().folders.items() if len(names) > MAX_APPENDS}:
+        table.replace(reduce(table.read(crowded)), crowded)
+
+
 def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str], replaces: Column) -> None:
     """Insert new keys and replace stored rows where ``replaces`` holds for the structs ``old`` and ``new``.
 
@@ -69,22 +82,23 @@ class Rollup:
     def merge(self, rows: DataFrame) -> None:
         """Take in readings, new or seen before, and bring the figures up to date.
 
-        Each reading notes the version that last touched it, and the figures the version that they reflect.
-        Whatever a stop between the two writes left undone is thus made up for by the next merge.
+        Readings are appended with the version that brought them, and the figures note the version that they
+        reflect. Whatever a stop between the two writes left undone is thus made up for by the next merge.
         """
-        version = self.readings.version().number + 1
-        stamped = rows.withColumn("touched_in", F.lit(version).cast("long"))
-        fold_into(self.readings, stamped, lambda all_rows: latest_readings(all_rows, touched_in=F.max("touched_in")))
+        stamped = rows.withColumn("added_in", F.lit(self.readings.version().number + 1).cast("long"))
+        append_to(self.readings, stamped, lambda versions: latest_readings(versions, added_in=F.max("added_in")))
+        version = self.readings.version().number
         if self.figures.exists():
             self.figures.replace(*self._refreshed(self.figures.version().notes["reflects"]), reflects=version)
         else:
-            self.figures.replace(self.derive(self.readings.read()), reflects=version)
+            stored = self.readings.read()
+            self.figures.replace(self.derive(stored if version == 1 else latest_readings(stored)), reflects=version)
 
     def _refreshed(self, reflected: int) -> tuple[DataFrame, set[int]]:
         """The new content of the stale parts, in which only touched cities are recomputed, and those parts."""
-        rewritten = self.readings.version().folders.items() - self.readings.version(reflected).folders.items()
-        changed = {period for period, _ in rewritten}
-        news = self.readings.read(changed).where(F.col("touched_in") > reflected)
+        then, now = self.readings.version(reflected).folders, self.readings.version().folders
+        changed = {part for part in now if now[part] != then.get(part)}
+        news = self.readings.read(changed).where(F.col("added_in") > reflected)
         touched = materialize(news.select("city", self.readings.part().alias("_part")).distinct())
 
         def parts(steps: range) -> set[int]:
@@ -97,6 +111,6 @@ class Rollup:
 
         affected, needed = range(self.reach + 1), range(-self.reach, self.reach + 1)
         inputs = against_touched(self.readings.read(parts(needed)), self.readings, needed, "left_semi")
-        recomputed = against_touched(self.derive(inputs), self.figures, affected, "left_semi")
+        recomputed = against_touched(self.derive(latest_readings(inputs)), self.figures, affected, "left_semi")
         unaffected = against_touched(self.figures.read(parts(affected)), self.figures, affected, "left_anti")
         return recomputed.union(unaffected), parts(affected)

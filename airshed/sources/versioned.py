@@ -1,7 +1,7 @@
 """Parquet tables that can be updated in part without ever being seen half written.
 
 Spark's overwrite deletes before it writes, so a stop in between loses rows. Here every write goes to a
-new folder, and a small numbered JSON file, added last, says which folder now holds each part of the table.
+new folder, and a small numbered JSON file, added last, says which folders now hold each part of the table.
 Parts that a write does not touch keep their folders and are neither read nor rewritten.
 """
 
@@ -34,9 +34,12 @@ class Version:
     schema: dict | None = None
     period_s: int | None = None
     buckets: int = 1
-    folders: dict[int, str] = field(default_factory=dict)
+    folders: dict[int, list[str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
+    def folders_of(self, parts: Container[int] | None = None) -> set[str]:
+        return {name for part, names in self.folders.items() if parts is None or part in parts for name in names}
+
 
 class VersionedTable:
     """A table with one writer at a time.
@@ -67,7 +70,7 @@ class VersionedTable:
         if number == 0:
             return Version()
         stored = json.loads(self._versions.read_text(f"{number}.json"))
-        return Version(**stored | {"folders": {int(part): folder for part, folder in stored["folders"].items()}})
+        return Version(**stored | {"folders": {int(part): names for part, names in stored["folders"].items()}})
 
     def exists(self) -> bool:
         return self._versions.holds("1.json")
@@ -92,12 +95,12 @@ class VersionedTable:
         if current.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         schema = StructType.fromJson(current.schema)
-        paths = [f"{self.path}/{folder}" for part, folder in current.folders.items() if parts is None or part in parts]
+        paths = [f"{self.path}/{name}" for name in sorted(current.folders_of(parts))]
         if not paths:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _write(self, rows: DataFrame, buckets: int) -> dict[int, str]:
+    def _write(self, rows: DataFrame, buckets: int) -> dict[int, list[str]]:
         target = f"data/{uuid.uuid4().hex}"
         placed = rows.withColumn("part", self._part(buckets))
         if buckets > 1:
@@ -105,28 +108,35 @@ class VersionedTable:
             placed = placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(f"{self.path}/{target}")
         names = Folder(self.spark, f"{self.path}/{target}").entries()
-        return {int(name.removeprefix("part=")): f"{target}/{name}" for name in names if name.startswith("part=")}
+        return {int(name.removeprefix("part=")): [f"{target}/{name}"] for name in names if name.startswith("part=")}
+
+    def _switch(self, before: Version, rows: DataFrame, buckets: int, folders: dict, notes: dict) -> None:
+        if before.period_s not in (None, self.period_s):
+            raise ValueError(f"{self.path} has periods of {before.period_s} s, not {self.period_s} s")
+        schema = rows.schema.jsonValue()
+        after = Version(before.number + 1, schema, self.period_s, buckets, folders, before.notes | notes)
+        self._versions.publish_text(f"{after.number}.json", json.dumps(asdict(after)))
 
     def replace(self, rows: DataFrame, parts: Container[int] | None = None, buckets: int = 1, **notes) -> None:
         """Make ``rows`` the content of some parts, or of the whole table cut into ``buckets``, in one step."""
         before = self.version()
-        if parts is None:
-            folders = self._write(rows, buckets)
-        else:
-            if before.period_s != self.period_s:
-                raise ValueError(f"{self.path} has periods of {before.period_s} s, not {self.period_s} s")
-            buckets = before.buckets
-            folders = self._write(rows, buckets)
+        buckets = buckets if parts is None else before.buckets
+        folders = self._write(rows, buckets)
+        if parts is not None:
             if strays := [part for part in folders if part not in parts]:
                 raise ValueError(f"rows fall in parts {sorted(strays)}, which are not being replaced")
-            folders |= {part: folder for part, folder in before.folders.items() if part not in parts}
-        schema = rows.schema.jsonValue()
-        after = Version(before.number + 1, schema, self.period_s, buckets, folders, before.notes | notes)
-        self._versions.publish_text(f"{after.number}.json", json.dumps(asdict(after)))
+            folders |= {part: names for part, names in before.folders.items() if part not in parts}
+        self._switch(before, rows, buckets, folders, notes)
+
+    def append(self, rows: DataFrame, **notes) -> None:
+        """Add ``rows`` in one step."""
+        before = self.version()
+        added = self._write(rows, before.buckets)
+        grown = {part: before.folders.get(part, []) + names for part, names in added.items()}
+        self._switch(before, rows, before.buckets, before.folders | grown, notes)
 
     def superseded_folders(self, since: int = 1) -> list[str]:
         """Folders that versions from ``since`` on used and the current one does not, for a retention job."""
         current = self.version()
-        earlier = (self.version(number) for number in range(since, current.number))
-        unused = {folder for version in earlier for folder in version.folders.values()} - {*current.folders.values()}
-        return sorted(f"{self.path}/{folder}" for folder in unused)
+        earlier = {name for number in range(since, current.number) for name in self.version(number).folders_of()}
+        return sorted(f"{self.path}/{name}" for name in earlier - current.folders_of())

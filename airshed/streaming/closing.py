@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.times import DAY, HOUR, time_slot
-from airshed.operators.incremental import fold_into
+from airshed.operators.incremental import append_to
 from airshed.operators.latest import latest_readings
 from airshed.operators.rollups import hourly_readings
 from airshed.session import cached, run_together
@@ -32,7 +32,7 @@ class ClosedHours(ReadingsJob):
     @staticmethod
     def _emit(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
         if not has_batch(table, batch_id):
-            fold_into(table, rows, lambda unchanged: unchanged, batch=batch_id)
+            append_to(table, rows, batch=batch_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         still_open = self.table("open")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.bands import is_unhealthy
 from airshed.functions.times import HOUR, MINUTE, parse_minute, parse_second, seconds_between, time_slot
-from airshed.operators.incremental import fold_into
+from airshed.operators.incremental import append_to
 from airshed.operators.timeline import Combine, as_spans, find_spells, merge_spans, with_next
 from airshed.schemas import READING_KEY
 from airshed.session import cached
@@ -54,7 +54,7 @@ class UnhealthyAlerts(StreamJob):
                 spans = as_spans(self._count_new(hits, counted))
                 spells, periods = _extend(alerts, spans, ALERT_GAP_S, observations=F.sum, peak_aqi=F.max)
                 alerts.replace(spells, periods, batch=batch_id)
-            fold_into(counted, hits.select(*READING_KEY), lambda times: times.distinct())
+            append_to(counted, hits.select(*READING_KEY), lambda times: times.distinct())
 
     @staticmethod
     def _count_new(hits: DataFrame, counted: VersionedTable) -> DataFrame:

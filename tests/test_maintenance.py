@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from airshed import schemas
-from airshed.operators.incremental import Rollup
+from airshed.operators import incremental
 from airshed.operators.models import stage_weather
 from airshed.plans import maintenance
 from airshed.plans.publishing import publish_checked
@@ -74,8 +74,17 @@ def test_a_correction_lowers_a_maximum_and_rewrites_only_its_day(spark, tmp_path
     mart = maintenance.DailyMart(spark, str(tmp_path))
     mart.merge(load(("1970-01-01", 1, 5.0), ("1970-01-02", 1, 99.0)))
     assert rows_of(mart.merge(load(("1970-01-02", 2, 7.0))), "reading_count", "max_temperature_c") == [(1, 5), (1, 7)]
-    for stored in (mart.readings, mart.days):
-        assert [folder.rpartition("/")[2] for folder in stored.superseded_folders()] == ["part=1"]
+    assert [folder.rpartition("/")[2] for folder in mart.days.superseded_folders()] == ["part=1"]
+    assert mart.readings.superseded_folders() == []
+
+
+def test_appended_parts_are_compacted_when_crowded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_APPENDS", 2)
+    log, sizes = VersionedTable(spark, str(tmp_path)), []
+    for _ in range(5):
+        incremental.append_to(log, spark.range(1), lambda rows: rows.distinct())
+        sizes.append(log.read().count())
+    assert sizes == [1, 2, 1, 2, 1]
 
 
 def test_a_rollup_recomputes_only_the_touched_city_days(spark, tmp_path):
@@ -83,7 +92,8 @@ def test_a_rollup_recomputes_only_the_touched_city_days(spark, tmp_path):
 
     def merge(load: int, *keys: tuple[str, int]) -> None:
         rows = ({"city": city, "observed_at": at("2026-06-01", days=day)} for city, day in keys)
-        rollup = Rollup(*tables, lambda readings: readings.select("city", "observed_at", F.lit(load).alias("load")))
+        marked = ("city", "observed_at", F.lit(load).alias("load"))
+        rollup = incremental.Rollup(*tables, lambda readings: readings.select(*marked))
         rollup.merge(frame(spark, rows, schemas.READING))
 
     merge(1, ("A", 0), ("A", 1), ("B", 0), ("B", 1))

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from airshed import schemas
 from airshed.functions.times import HOUR
+from airshed.operators import incremental
 from airshed.queries.catalog import sql_of
 from airshed.sources.tables import TABLE_SCHEMAS, read_table, stream_table, table_path
 from airshed.streaming.closing import ClosedHours
@@ -72,8 +73,9 @@ class Feed:
     ],
 )
 def test_any_arrival_order_with_stops_gives_the_batch_result(
-    spark, awkward_dir, tmp_path, query, kind, last_table, period_hours
+    spark, awkward_dir, tmp_path, monkeypatch, query, kind, last_table, period_hours
 ):
+    monkeypatch.setattr(incremental, "MAX_APPENDS", 3)
     table = "poll_responses" if kind is EndpointPairs else "landing_records"
     directory = [read_table(spark, awkward_dir, "city_directory")] if kind in (CountryMart, QualityCounters) else []
     feed = Feed(kind(spark, str(tmp_path / "job"), *directory, period_s=period_hours * HOUR), tmp_path, table)
