@@ -10,6 +10,7 @@ from airshed.functions.stats import correlation
 from airshed.functions.times import hour_of_day, utc_day
 from airshed.operators import proximity
 from airshed.operators.components import label_components
+from airshed.operators.nearest import nearest_stations
 from airshed.session import materialize
 
 NEIGHBOUR_KM = 50.0
@@ -76,7 +77,7 @@ def estimate_unmonitored_cities(directory: DataFrame, history: DataFrame, neighb
     unmonitored = directory.where(is_located()).join(stations, "city", "left_anti")
 
     weight = F.greatest("distance_km", F.lit(1.0)) ** -2
-    nearest = proximity.nearest_stations(unmonitored, "line_no", stations, neighbours)
+    nearest = nearest_stations(unmonitored, "line_no", stations, neighbours)
     estimates = nearest.groupBy("line_no").agg(
         F.count("*").cast("int").alias("stations"),
         F.min(F.struct("distance_km", "city"))["city"].alias("nearest_city"),

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
+# Covers the rounding error of the straight-line distances that rule candidates out.
+SLACK_KM = 1e-6
+
 
 def great_circle_km(a: str, b: str) -> Column:
     """The distance between two structs or table aliases that have ``latitude`` and ``longitude``."""
@@ -42,3 +45,18 @@ def is_located() -> Column:
 def chord_km(surface_km: float) -> float:
     """The straight line through the globe between two points that far apart on its surface."""
     return 2 * EARTH_RADIUS_KM * math.sin(min(surface_km / EARTH_RADIUS_KM, math.pi) / 2)
+
+
+def bounding_box() -> list[Column]:
+    """Aggregates: the lowest and the highest value on each axis."""
+    return [end(axis).alias(f"{axis}_{name}") for axis in AXES for name, end in (("low", F.min), ("high", F.max))]
+
+
+def km_to_box() -> Column:
+    """The straight line from a point to the nearest place in a :func:`bounding_box`."""
+    return F.sqrt(F.expr(" + ".join(f"pow(greatest({a}_low - {a}, {a} - {a}_high, 0D), 2)" for a in AXES)))
+
+
+def km_to_far_corner() -> Column:
+    """The straight line from a point to the furthest place in a :func:`bounding_box`."""
+    return F.sqrt(F.expr(" + ".join(f"pow(greatest({a} - {a}_low, {a}_high - {a}), 2)" for a in AXES)))

@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +26,6 @@ class Check:
     relation: str
     column: str
 
-    def failing(self, relations: Relations) -> DataFrame:
-        raise NotImplementedError
-
 
 class RowCheck(Check):
     """A rule that each row passes or fails on its own."""
@@ -35,19 +33,21 @@ class RowCheck(Check):
     def fails(self) -> Column:
         raise NotImplementedError
 
-    def failing(self, relations: Relations) -> DataFrame:
-        return relations[self.relation].where(self.fails())
-
 
 class ValueCheck(Check):
     """A rule about the distinct values of the column."""
 
+    def failing(self, relations: Relations) -> DataFrame:
+        raise NotImplementedError
+
     def mark(self, values: DataFrame, relations: Relations, failures: str) -> DataFrame:
         """Add to each distinct ``value``, given with its ``occurrences``, its number of failures."""
         raise NotImplementedError
 
 
 class NotNull(RowCheck):
+    """Fails where the value is missing; empty text is a value."""
+
     name = "not_null"
 
     def fails(self) -> Column:
@@ -56,6 +56,8 @@ class NotNull(RowCheck):
 
 @dataclass(frozen=True)
 class AcceptedValues(RowCheck):
+    """Fails for a value that is not exactly one of ``accepted``."""
+
     name = "accepted_values"
     accepted: tuple[str, ...]
 
@@ -63,6 +65,29 @@ class AcceptedValues(RowCheck):
         return ~F.col(self.column).isin(*self.accepted)
 
 
+@dataclass(frozen=True)
+class InRange(RowCheck):
+    """Fails for a value below ``lowest`` or above ``highest``."""
+
+    name = "in_range"
+    lowest: float
+    highest: float
+
+    def fails(self) -> Column:
+        return ~F.col(self.column).between(self.lowest, self.highest)
+
+
+@dataclass(frozen=True)
+class AgreesWith(RowCheck):
+    """Fails for a value that differs from the one in the column ``other``."""
+
+    name = "agrees_with"
+    other: str
+
+    def fails(self) -> Column:
+        return F.col(self.column) != F.col(self.other)
+
+
 class Unique(ValueCheck):
     """Fails once per value that repeats, however often it does."""
 
@@ -99,6 +124,29 @@ class Relationships(ValueCheck):
         return marked.withColumn(failures, F.when(orphan, F.col("occurrences"))).drop("listed")
 
 
+def failing_rows(relations: Relations, checks: Sequence[Check]) -> DataFrame:
+    """What fails each check, stacked by column name and labelled with ``relation`` and ``column_name``.
+
+    All row checks of a relation share one scan, and a row appears once for each check that it fails.
+    """
+    found, row_checks = [], defaultdict(list)
+    for check in checks:
+        if isinstance(check, RowCheck):
+            row_checks[check.relation].append(check)
+        else:
+            found.append((check.relation, check.failing(relations), F.lit(check.column)))
+    for relation, group in row_checks.items():
+        columns = F.array_compact(F.array(*(F.when(check.fails(), check.column) for check in group)))
+        fails_any = reduce(or_, (check.fails() for check in group))
+        found.append((relation, relations[relation].where(fails_any), F.explode(columns)))
+
+    labelled = (
+        rows.select(F.lit(relation).alias("relation"), column.alias("column_name"), "*")
+        for relation, rows, column in found
+    )
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
+
+
 def _count_failures(relations: Relations, checks: Sequence[Check], grouped_by: str | None) -> DataFrame:
     labelled = {f"failures_{place}": check for place, check in enumerate(checks)}
     row_failures = [

@@ -1,4 +1,4 @@
-"""Exact distance searches on the globe, as equi-joins on grid cells.
+"""Exact searches within a radius on the globe, as equi-joins on grid cells.
 
 Inputs have finite ``latitude`` and ``longitude`` columns.
 """
@@ -7,23 +7,15 @@ import math
 from collections.abc import Iterable
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.geo import AXES, EARTH_RADIUS_KM, cartesian, chord_km, great_circle_km
+from airshed.functions.geo import AXES, SLACK_KM, bounding_box, cartesian, chord_km, great_circle_km, km_to_box
 from airshed.functions.literals import constant
-from airshed.session import materialize
-
-# Covers the rounding error of the straight-line distances that rule candidates out.
-SLACK_KM = 1e-6
 
 # A cell number packs its three grid coordinates, so a neighbour's number is a fixed offset away.
 _AXIS_STRIDES = (2**40, 2**20, 1)
 
-# The search tree splits each axis in four per level; cells of the last level are 12 m wide.
-TREE_LEVELS = 10
-TREE_FAN_OUT = 4 ** len(AXES)
-
 
 def grid_cell(side_km: float) -> Column:
     """The number of the cube of that side which holds the point ``x``, ``y``, ``z``."""
@@ -39,18 +31,6 @@ def _each_of(numbers: Iterable[int]) -> Column:
     return F.explode(constant(list(numbers), "array<bigint>"))
 
 
-def _bounding_box() -> list[Column]:
-    return [end(axis).alias(f"{axis}_{name}") for axis in AXES for name, end in (("low", F.min), ("high", F.max))]
-
-
-def _km_to_box() -> Column:
-    return F.sqrt(F.expr(" + ".join(f"pow(greatest({a}_low - {a}, {a} - {a}_high, 0D), 2)" for a in AXES)))
-
-
-def _km_to_far_corner() -> Column:
-    return F.sqrt(F.expr(" + ".join(f"pow(greatest({a} - {a}_low, {a}_high - {a}), 2)" for a in AXES)))
-
-
 def pairs_within(places: DataFrame, radius_km: float, salts: int = 16) -> DataFrame:
     """Each pair of cities at most ``radius_km`` apart, once: ``city_a``, ``city_b`` and ``distance_km``.
 
@@ -90,13 +70,13 @@ def touching_cells(points: DataFrame, radius_km: float) -> DataFrame:
     sites = points.select("cell", "day", "latitude", "longitude", *AXES).dropna().distinct()
     neighbours = (
         sites.groupBy(F.col("cell").alias("other_cell"))
-        .agg(*_bounding_box())
+        .agg(*bounding_box())
         .withColumn("offset", _each_of(offset for offset in _offsets(2) if offset > 0))
         .withColumn("cell", F.col("other_cell") - F.col("offset"))
     )
     seekers = (
         sites.join(neighbours, "cell")
-        .where(_km_to_box() <= chord_km(radius_km) + SLACK_KM)
+        .where(km_to_box() <= chord_km(radius_km) + SLACK_KM)
         .withColumn("other_day", F.explode(F.array(*(F.date_add("day", step) for step in (-1, 0, 1)))))
     )
     found = (
@@ -106,66 +86,3 @@ def touching_cells(points: DataFrame, radius_km: float) -> DataFrame:
     )
     touching = seekers.alias("a").join(sites.alias("b"), found, "left_semi")
     return touching.select("cell", "day", "other_cell", "other_day").distinct()
-
-
-def _tree_leaf() -> Column:
-    """A point's cell on the last level: a 1, then one digit in base 64 for each level from the top."""
-    width = 4**TREE_LEVELS
-    bits = []
-    for place, axis in enumerate(AXES):
-        step = f"floor(({axis} + {EARTH_RADIUS_KM + 1}) / {2 * (EARTH_RADIUS_KM + 1)} * {width})"
-        bits += [f"shiftleft(shiftright({step}, {2 * up}) & 3, {6 * up + 2 * place})" for up in range(TREE_LEVELS)]
-    return F.expr(" + ".join([f"{TREE_FAN_OUT**TREE_LEVELS}L", *bits]))
-
-
-def _tree_cell(level: int | str) -> Column:
-    return F.expr(f"shiftright(leaf, 6 * greatest({TREE_LEVELS} - ({level}), 0))")
-
-
-def nearest_stations(
-    targets: DataFrame, key: str, stations: DataFrame, count: int, leaf_size: int = 64
-) -> DataFrame:
-    """The ``count`` nearest stations of each target, however far; ties go to the ``city`` that sorts first.
-
-    Returns ``key``, which is unique among the targets, the station's columns and ``distance_km``. All
-    targets walk down a tree of occupied cells together, one join per level, each keeping only the cells
-    that could still hold one of its nearest. A remote target thus never meets a whole crowded region.
-    """
-    by_name = F.row_number().over(Window.partitionBy("latitude", "longitude").orderBy("city"))
-    contenders = stations.withColumn("_place", by_name).where(F.col("_place") <= count)
-    placed = materialize(contenders.withColumns(cartesian()).withColumn("leaf", _tree_leaf()))
-    cells = materialize(
-        placed.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(TREE_LEVELS))))
-        .groupBy("level", _tree_cell("level").alias("cell"))
-        .agg(F.count("*").alias("size"), F.collect_set(_tree_cell("level + 1")).alias("children"), *_bounding_box())
-    )
-    fullest = cells.groupBy("level").agg(F.max("size")).collect()
-    depth = min((level for level, size in fullest if size <= leaf_size), default=TREE_LEVELS)
-
-    own_cells = Window.partitionBy(key).orderBy("far_km")
-    whole = own_cells.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # ``sure_km`` is a distance within which a target is known to have enough stations.
-    walk = targets.select(key, "latitude", "longitude").withColumns(cartesian() | {"sure_km": F.lit(math.inf)})
-    in_reach = F.col("near_km") <= F.col("sure_km") + SLACK_KM
-    carried = walk.columns
-    walk = walk.withColumn("children", F.sequence(F.lit(TREE_FAN_OUT), F.lit(2 * TREE_FAN_OUT - 1)))
-    for level in range(1, depth + 1):
-        walk = (
-            walk.select(*carried, F.explode("children").alias("cell"))
-            .join(cells.where(F.col("level") == level), "cell")
-            .withColumns({"near_km": _km_to_box(), "far_km": _km_to_far_corner()})
-            .where(in_reach)
-            .withColumn("enough", F.sum("size").over(own_cells) >= count)
-            .withColumn("sure_km", F.least("sure_km", F.min(F.when(F.col("enough"), F.col("far_km"))).over(whole)))
-            .where(in_reach)
-        )
-
-    by_distance = F.row_number().over(Window.partitionBy(key).orderBy("distance_km", "city"))
-    return (
-        walk.alias("a")
-        .join(placed.withColumn("cell", _tree_cell(depth)).alias("b"), "cell")
-        .select(key, *(f"b.{name}" for name in stations.columns), great_circle_km("a", "b").alias("distance_km"))
-        .withColumn("_place", by_distance)
-        .where(F.col("_place") <= count)
-        .drop("_place")
-    )

@@ -1,16 +1,24 @@
 """Data checks, quarantines and audits."""
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed import schemas
-from airshed.functions.bands import AQI_LABELS
+from airshed.functions.bands import AQI_LABELS, aqi_category
 from airshed.functions.keys import reading_id
 from airshed.operators import cities
-from airshed.operators.checks import AcceptedValues, Check, NotNull, Relationships, Unique
+from airshed.operators.checks import (
+    AcceptedValues,
+    AgreesWith,
+    Check,
+    InRange,
+    NotNull,
+    Relationships,
+    Unique,
+    failing_rows,
+)
 from airshed.plans.landing import quarantine_lines
 from airshed.plans.publishing import PUBLISHED, publish_checked
 from airshed.plans.warehouse import ChecksFailed, check_models, draft_models
@@ -24,15 +32,24 @@ log = logging.getLogger(__name__)
 
 READINGS, DIRECTORY = "processed_readings", "city_directory"
 
+# The least and the greatest value that each live measure can plausibly take anywhere on earth.
+PLAUSIBLE = {
+    "temperature_2m": (-90, 60),
+    "relative_humidity_2m": (0, 100),
+    "wind_speed_10m": (0, 410),
+    "weather_code": (0, 99),
+    "pm10": (0, 10_000),
+    "pm2_5": (0, 10_000),
+    "european_aqi": (0, 10_000),
+    "ozone": (0, 2000),
+}
+
 
 def _failing(spark: SparkSession, data_dir: str, *checks: Check) -> DataFrame:
     readings, directory = raw_and_cities(spark, data_dir)
-    relations = {READINGS: readings.withColumn("reading_id", reading_id()), DIRECTORY: directory}
-    labelled = (
-        check.failing(relations).withColumns({"relation": F.lit(check.relation), "column_name": F.lit(check.column)})
-        for check in checks
-    )
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
+    derived = {"reading_id": reading_id(), "expected_category": aqi_category()}
+    relations = {READINGS: readings.withColumns(derived), DIRECTORY: directory}
+    return failing_rows(relations, checks)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +106,34 @@ WITH {sql.PROCESSED}
 SELECT city, country, observed_at, ingested_at FROM processed ANTI JOIN city_directory USING (city)"""
 
 
+def check_aqi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored readings whose label is not the one that their AQI calls for, with the right one."""
+    failing = _failing(spark, data_dir, AgreesWith(READINGS, "aqi_category", other="expected_category"))
+    return failing.select("city", "observed_at", "ingested_at", "european_aqi", "aqi_category", "expected_category")
+
+
+CHECK_AQI_LABELS_SQL = f"""
+WITH {sql.PROCESSED}
+SELECT city, observed_at, ingested_at, european_aqi, aqi_category, {sql.AQI_CATEGORY} AS expected_category
+FROM processed WHERE aqi_category != expected_category"""
+
+
+def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored measures that cannot be real, such as a placeholder of -99, which the marts would average in."""
+    checks = [InRange(READINGS, measure, *limits) for measure, limits in PLAUSIBLE.items()]
+    value = F.coalesce(*(F.when(F.col("column_name") == measure, F.col(measure)) for measure in PLAUSIBLE))
+    failing = _failing(spark, data_dir, *checks)
+    return failing.select("city", "observed_at", "ingested_at", "column_name", value.alias("value"))
+
+
+CHECK_VALUE_RANGES_SQL = f"WITH {sql.PROCESSED}" + " UNION ALL ".join(
+    f"""
+    SELECT city, observed_at, ingested_at, '{measure}' AS column_name, {measure}::DOUBLE AS value
+    FROM processed WHERE value < {lowest} OR value > {highest}"""
+    for measure, (lowest, highest) in PLAUSIBLE.items()
+)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the seventeen checks on the models. A failed run is logged and shows in ``passed``."""
     try:

@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.times import DAY
+from airshed.functions.times import DAY, HOUR
 from airshed.session import small_frame
 from airshed.sources.versioned import VersionedTable
 
@@ -35,6 +35,8 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, period_s: int = DAY):
+        if period_s <= 0 or period_s % HOUR:
+            raise ValueError(f"a period is a whole number of hours, not {period_s} s")
         self.spark = spark
         self.folder = folder
         self.period_s = period_s

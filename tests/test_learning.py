@@ -137,6 +137,13 @@ class TestForecast:
         assert errors.forecast_rmse == pytest.approx(((rows.forecast - rows.actual) ** 2).mean() ** 0.5)
         assert errors.forecasts > 1000 and errors.forecast_rmse < 0.85 * errors.baseline_rmse
 
+    def test_errors_are_reported_per_city(self, spark, awkward_dir):
+        expected = [
+            (city, len(days), *(((days[guess] - days.actual) ** 2).mean() ** 0.5 for guess in ("forecast", "baseline")))
+            for city, days in local(queries.next_day_pm25_forecast(spark, awkward_dir)).groupby("city")
+        ]
+        assert_same_rows(queries.forecast_errors(spark, awkward_dir), expected)
+
     def test_does_not_see_its_own_day_or_later(self, spark, sample_dir):
         history, changed_from = read_table(spark, sample_dir, "hourly_history"), at("2026-04-15")
         factor = F.when(F.col("observed_at") >= changed_from, 3).otherwise(1)

@@ -15,6 +15,7 @@ from airshed.operators import proximity, timeline
 from airshed.operators.components import label_components
 from airshed.operators.history import order_columns
 from airshed.operators.latest import latest_readings
+from airshed.operators.nearest import nearest_stations
 from airshed.operators.ranking import number_rows
 from tests.support import assert_same_rows, at, frame, rows_of
 
@@ -161,5 +162,5 @@ class TestProximity:
             for station in sorted(stations, key=lambda station: (self.km(target, station), station["city"]))[:3]
         ]
         asked = frame(spark, targets, PLACE).withColumnRenamed("city", "target")
-        found = proximity.nearest_stations(asked, "target", frame(spark, stations, PLACE), 3, leaf_size)
+        found = nearest_stations(asked, "target", frame(spark, stations, PLACE), 3, leaf_size)
         assert_same_rows(found.select("target", "city", "distance_km"), expected)
