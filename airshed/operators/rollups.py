@@ -31,11 +31,14 @@ def daily_readings(readings: DataFrame) -> DataFrame:
 def sliding_pm25(readings: DataFrame) -> DataFrame:
     """The PM2.5 mean of every 24-hour window that starts on a full hour, against the daily guideline.
 
-    Readings are summed per hour first, so it is hours, not readings, that go into 24 windows each.
+    Each city-day is brought together first. Its hours are then summed, put into 24 windows each and summed
+    again within one task, so the second shuffle carries two rows per hour instead of 24.
     """
     hours = (
         readings.where(F.col("pm2_5").isNotNull())
-        .groupBy("city", hour_start("observed_at").alias("hour_start"))
+        .select("city", "pm2_5", utc_day("observed_at").alias("day"), hour_start("observed_at").alias("hour_start"))
+        .repartition("city", "day")
+        .groupBy("city", "day", "hour_start")
         .agg(F.count("*").alias("readings"), F.sum("pm2_5").alias("total"))
     )
     windows = hours.groupBy("city", F.window("hour_start", "24 hours", "1 hour")).agg(

@@ -114,9 +114,10 @@ def local_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOCAL_TIME_PROFILE_SQL = """
-WITH clocks AS (
-    SELECT *, timezone(if(timezone IN (SELECT name FROM pg_timezone_names()), timezone, 'UTC'), observed_at) AS clock
-    FROM hourly_history)
+WITH zoned AS (
+    SELECT *, if(timezone IN (SELECT name FROM pg_timezone_names()), timezone, 'UTC') AS known_zone
+    FROM hourly_history),
+clocks AS (SELECT *, timezone(known_zone, to_timestamp(epoch(observed_at))) AS clock FROM zoned)
 SELECT city, if(isodow(clock) > 5, 'weekend', 'workday') AS day_type, hour(clock)::INT AS local_hour,
     count(*) AS hours, avg(pm2_5) AS avg_pm2_5, avg(nitrogen_dioxide) AS avg_nitrogen_dioxide
 FROM clocks GROUP BY ALL"""
