@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed import schemas
 from airshed.operators.history import Selection
-from airshed.operators.polls import AIR, WEATHER
+from airshed.operators.polls import AIR, WEATHER, good_body
 from airshed.plans.backfill import backfill_history
 from airshed.plans.capture import CONNECTIONS, capture_calls
 from airshed.plans.dashboard import export_filtered, refresh_dashboard
@@ -69,6 +69,8 @@ def capture(spark: SparkSession, args: Namespace) -> None:
     urls = {WEATHER: args.weather_url, AIR: args.air_url}
     calls = capture_calls(read_city_config(spark, args.city_list), urls, args.output, days, args.connections)
     calls.groupBy("endpoint", "status").count().show()
+    if calls.where(good_body().isNotNull()).isEmpty():
+        raise NothingFetched(f"no call succeeded; the failures are in {args.output}")
 
 
 def live_run(spark: SparkSession, args: Namespace) -> int:

@@ -20,5 +20,5 @@ def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a file or folder. A header that differs from ``schema`` is an error, not shifted data."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    """Read a file or folder. A header or value that does not fit ``schema`` is an error, not a silent null."""
+    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
