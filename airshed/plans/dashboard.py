@@ -1,6 +1,7 @@
 """Delivering the dashboard's data and exports for one selection of the history."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,12 +28,17 @@ class Dashboard:
 
 
 def refresh_dashboard(
-    history: DataFrame, folder: str, selection: Selection = Selection(), metric: str = METRICS[0]
+    history: DataFrame,
+    folder: str,
+    selection: Selection = Selection(),
+    metric: str = METRICS[0],
+    months: Sequence[str] | None = None,
 ) -> Dashboard:
     """Store the headline figures and every panel as Parquet. An empty selection has no panels.
 
     Each refresh gets a subfolder named by its time, so panels of different selections never mix. The
-    selection is reduced once to city-days, from which all panels but the hourly matrix follow.
+    selection is reduced once to city-days, from which all panels but the hourly matrix follow. ``months``
+    are that matrix's columns; giving them saves looking through the whole history for their order.
     """
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; choose one of {', '.join(METRICS)}")
@@ -46,8 +52,8 @@ def refresh_dashboard(
         return stored[name]
 
     def deliver_matrix() -> None:
-        months = sorted(month_order(history).collect(), key=lambda month: month.position)
-        deliver("hour_month_matrix", panels.hour_month_matrix(hours, [metric], [month.month_name for month in months]))
+        columns = months or [month.month_name for month in month_order(history).orderBy("position").collect()]
+        deliver("hour_month_matrix", panels.hour_month_matrix(hours, [metric], columns))
 
     def deliver_wind() -> None:
         pairs = deliver("daily_wind_pm25", panels.daily_wind_pm25(days))

@@ -1,4 +1,4 @@
-"""Headed UTF-8 CSV as spreadsheets write it. Only empty text is lost: it reads back as null."""
+"""Headed UTF-8 CSV as spreadsheets write it. Empty text reads back as null, and NUL characters are dropped."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType

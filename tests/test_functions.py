@@ -78,6 +78,24 @@ def test_only_one_complete_standard_object_is_a_json_object(evaluate):
     assert evaluate(json_text.is_json_object("v"), "string", good + bad) == [True] * 3 + [False] * len(bad)
 
 
+def test_json_objects_are_those_that_python_reads(evaluate):
+    def python_reads(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    # One made-up document, damaged in each place in turn.
+    whole = '{"a": {"b": -1.5e2, "c": "x\\n"}, "d": [null, {}]}'
+    texts = [
+        whole[:place] + typo + whole[place + replaced :]
+        for place in range(len(whole) + 1)
+        for typo in ["", *'{}[]",:\\ 0.']
+        for replaced in (0, 1)
+    ]
+    assert evaluate(json_text.is_json_object("v"), "string", texts) == list(map(python_reads, texts))
+
+
 def test_only_finite_decimal_text_is_a_number(evaluate):
     good = {"12.5": 12.5, "-3": -3, "+.5": 0.5, "1E2": 100, " 7. ": 7}
     bad = [None, "", "NaN", "-Infinity", "inf", "1e999", "1d", "2f", "0x1p3", "1,5", "true"]
