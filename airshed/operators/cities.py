@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airshed import schemas
 from airshed.operators.latest import greatest_per_key
 from airshed.operators.lookup import look_up
+from airshed.session import materialize
 
 
 def _last_lines(directory: DataFrame, *facts: str, **aggregates: Column) -> DataFrame:
@@ -39,8 +40,9 @@ def first_entries(config: DataFrame) -> DataFrame:
 
 def attach_city(hours: DataFrame, config: DataFrame, directory: DataFrame) -> DataFrame:
     """Stamp the facts of its city on each row, and drop the rows of cities that are not listed."""
-    stamped = look_up(hours, city_reference(first_entries(config), directory), ["city"])
-    return stamped.where(F.col("entry_no").isNotNull()).drop("entry_no")
+    # Spark estimates a join as the product of its sides, and would not take the unstored one for the small side.
+    reference = materialize(city_reference(first_entries(config), directory).drop("entry_no"))
+    return hours.join(reference, "city")
 
 
 def city_list_audit(config: DataFrame, directory: DataFrame) -> DataFrame:
