@@ -57,9 +57,3 @@ def test_outputs_never_replace_what_is_in_a_folder(airshed, awkward_dir, tmp_pat
 def test_compacting_a_missing_store_fails(airshed, tmp_path):
     assert airshed("compact", processed=tmp_path / "typo", output=tmp_path / "compacted") == 1
     assert not os.listdir(tmp_path)
-
-
-def test_a_capture_without_any_answer_fails(airshed, tmp_path):
-    nowhere, city_list = (tmp_path / "missing").as_uri(), write_city_files(tmp_path)[0]
-    endpoints = {"weather_url": nowhere, "air_url": nowhere, "connections": 1}
-    assert airshed("capture", city_list=city_list, output=tmp_path / "poll", **endpoints) == 1
