@@ -1,22 +1,31 @@
 """Captured archive calls, whose bodies hold one array per measure, turned into hourly rows."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from airshed import schemas
-from airshed.functions.json_text import finite_number, read_object
+from airshed.functions.json_text import evaluated_once, finite_number, read_object
 from airshed.functions.times import parse_minute
 from airshed.operators.cleaning import drop_incomplete
 from airshed.operators.lookup import mark_listed
 from airshed.operators.polls import AIR, ENDPOINTS, POLL_KEY, WEATHER, calls_by_endpoint, good_body, last_tries
-from airshed.session import spread
+
+_ARRAYS = ("time", *schemas.HOURLY_MEASURES.names)
+_SIZES = ("weather_hours", "air_hours")
 
 
-def _hourly_block(body: Column | str, *arrays: str) -> Column:
+def _decode(body: Column, arrays: Sequence[str] = _ARRAYS) -> Column:
     # Elements are read as text: in an array of doubles, a single "n/a" would void the whole array.
     block = schemas.struct(**{name: ArrayType(schemas.TEXT) for name in arrays})
-    return read_object(body, schemas.struct(hourly=block))["hourly"]
+    return read_object(body, schemas.struct(hourly=block))
+
+
+def _hours_in(decoded: str) -> Column:
+    """The length of a body's time array, 0 if it has none, and null if the call failed."""
+    return F.when(F.col(decoded).isNotNull(), F.coalesce(F.array_size(f"{decoded}.hourly.time"), F.lit(0)))
 
 
 def coerce_measures(hours: DataFrame) -> DataFrame:
@@ -28,61 +37,59 @@ def coerce_measures(hours: DataFrame) -> DataFrame:
     return hours.withColumns(numbers)
 
 
-def _unroll(calls: DataFrame) -> DataFrame:
-    """Replace ``body`` by one row per element of its time array, with the measures at that position."""
-    kept = [name for name in calls.columns if name != "body"]
-    arrays = ("time", *schemas.HOURLY_MEASURES.names)
-    side_by_side = F.arrays_zip(*(F.coalesce(f"hourly.{name}", F.array()).alias(name) for name in arrays))
+def _unroll(calls: DataFrame, explode: Callable[[Column], Column]) -> DataFrame:
+    """Replace ``hourly`` by one row per element of its time array, with the measures at that position."""
+    kept = calls.drop("hourly").columns
+    side_by_side = F.arrays_zip(*(F.coalesce(f"hourly.{name}", F.array()).alias(name) for name in _ARRAYS))
     along_time = F.slice(side_by_side, 1, F.array_size("hourly.time"))
-    hours = (
-        calls.select(*kept, _hourly_block("body", *arrays).alias("hourly"))
-        .select(*kept, F.posexplode(along_time).alias("position", "hour"))
-        .select(*kept, "position", parse_minute("hour.time").alias("observed_at"), "hour.*")
-    )
-    return coerce_measures(hours.drop("time"))
+    hours = calls.select(*kept, explode(along_time).alias("position", "hour"))
+    timed = hours.select(*kept, "position", parse_minute("hour.time").alias("observed_at"), "hour.*")
+    return coerce_measures(timed.drop("time"))
 
 
 def explode_hourly(responses: DataFrame) -> DataFrame:
     """Every hour of every successful call, with the response and array position it came from."""
-    calls = spread(responses, "response_id").select("response_id", "city", "endpoint", good_body().alias("body"))
-    origin = ("response_id", "position", "city", "endpoint")
-    return _unroll(calls).select(*origin, "observed_at", *schemas.HOURLY_MEASURES.names)
+    calls = responses.select("response_id", "city", "endpoint", _decode(good_body())["hourly"].alias("hourly"))
+    hours = _unroll(calls, F.posexplode)
+    return hours.select("response_id", "position", "city", "endpoint", "observed_at", *schemas.HOURLY_MEASURES.names)
 
 
-def join_weather_air(responses: DataFrame) -> DataFrame:
-    """The usable weather hours of each fetch, with that fetch's air values for the same time.
+def match_endpoints(responses: DataFrame) -> DataFrame:
+    """Each time of each fetch with what its last call to either endpoint says about it.
 
-    A fetch counts only if its last call to both endpoints succeeded, and ``fetch_id`` is the id of that
-    weather call. Where a time repeats within a body, its first usable position counts. A shuffle brings
-    the two bodies of a fetch together, and its hours are then matched where they are unrolled.
+    A shuffle brings the two bodies of a fetch together, and only they are decoded, once. Its hours are matched
+    where they are unrolled; where a time repeats within a body, its first usable position counts. Every fetch
+    has a row even without any time, and all its rows tell how many hours each call gave. So both
+    :func:`usable_hours` and :func:`fetch_outcomes` follow from this table.
     """
 
     def first_of(endpoint: str, measures: StructType, usable: Column) -> Column:
         values = F.struct("position", *measures.names)
         return F.min(F.when((F.col("endpoint") == endpoint) & usable, values)).alias(endpoint)
 
-    bodies = F.create_map(*(part for name in ENDPOINTS for part in (F.lit(name), F.col(f"{name}.body"))))
-    fetches = last_tries(calls_by_endpoint(responses, body=F.col("body")))
-    # By the key in its own order, Spark would take the spreading for the shuffle just made and skip it.
-    calls = (
-        spread(fetches, *reversed(POLL_KEY))
-        .where(F.col(f"{WEATHER}.body").isNotNull() & F.col(f"{AIR}.body").isNotNull())
-        .select(
-            *POLL_KEY,
-            F.col(f"{WEATHER}.response_id").alias("fetch_id"),
-            F.explode(bodies).alias("endpoint", "body"),
-        )
+    tries = last_tries(calls_by_endpoint(responses, status=F.col("status"), body=F.col("body")))
+    bodies = (_decode(good_body(f"{name}.status", f"{name}.body")).alias(name) for name in ENDPOINTS)
+    fetches = tries.withColumn("bodies", evaluated_once(F.struct(*bodies)))
+    fetches = fetches.select(*POLL_KEY, F.col(f"{WEATHER}.response_id").alias("fetch_id"), "bodies.*")
+    blocks = F.create_map(*(part for name in ENDPOINTS for part in (F.lit(name), F.col(f"{name}.hourly"))))
+    sizes = (_hours_in(name).alias(size) for name, size in zip(ENDPOINTS, _SIZES))
+    calls = fetches.select(*POLL_KEY, "fetch_id", *sizes, F.explode(blocks).alias("endpoint", "hourly"))
+    times = _unroll(calls, F.posexplode_outer).groupBy("fetch_id", "observed_at", *POLL_KEY, *_SIZES)
+    return times.agg(
+        first_of(WEATHER, schemas.HOURLY_WEATHER, F.col("temperature_2m").isNotNull()),
+        first_of(AIR, schemas.HOURLY_AIR, F.lit(True)),
     )
-    matched = (
-        _unroll(calls)
-        .groupBy("fetch_id", "observed_at", *POLL_KEY)
-        .agg(
-            first_of(WEATHER, schemas.HOURLY_WEATHER, F.col("temperature_2m").isNotNull()),
-            first_of(AIR, schemas.HOURLY_AIR, F.lit(True)),
-        )
-        .select(*schemas.READING_KEY, "fetch_id", f"{WEATHER}.*", f"{AIR}.*")
-    )
-    return drop_incomplete(matched.drop("position"))
+
+
+def usable_hours(matched: DataFrame) -> DataFrame:
+    """The weather hours, with their air values, of the fetches in which both last calls succeeded."""
+    hours = matched.dropna(subset=list(_SIZES)).select(*schemas.READING_KEY, "fetch_id", f"{WEATHER}.*", f"{AIR}.*")
+    return drop_incomplete(hours.drop("position"))
+
+
+def join_weather_air(responses: DataFrame) -> DataFrame:
+    """The usable hours of each fetch. ``fetch_id`` is the id of its weather call."""
+    return usable_hours(match_endpoints(responses))
 
 
 def first_readings(hours: DataFrame) -> DataFrame:
@@ -93,12 +100,16 @@ def first_readings(hours: DataFrame) -> DataFrame:
 
 
 def fetch_report(responses: DataFrame, config: DataFrame) -> DataFrame:
+    """:func:`fetch_outcomes` straight from the calls, for which only the time arrays are decoded."""
+    timed = responses.withColumn("body", _decode(good_body(), ["time"]))
+    fetches = last_tries(calls_by_endpoint(timed, hours=_hours_in("body")))
+    sizes = {size: F.col(f"{name}.hours") for name, size in zip(ENDPOINTS, _SIZES)}
+    return fetch_outcomes(fetches.withColumns(sizes), config)
+
+
+def fetch_outcomes(matched: DataFrame, config: DataFrame) -> DataFrame:
     """One row per fetch: the hours each endpoint delivered, and whether the fetch is used or why not."""
-    times = F.array_size(_hourly_block("body", "time")["time"])
-    hours = F.when(F.col("body").isNotNull(), F.coalesce(times, F.lit(0)))
-    fetches = last_tries(calls_by_endpoint(responses, hours=hours)).select(
-        *POLL_KEY, F.col(f"{WEATHER}.hours").alias("weather_hours"), F.col(f"{AIR}.hours").alias("air_hours")
-    )
+    fetches = matched.select(*POLL_KEY, *_SIZES).distinct()
     outcome = (
         F.when(~F.col("listed"), "unknown_city")
         .when(F.col("weather_hours").isNull() | F.col("air_hours").isNull(), "failed")

@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from airshed import schemas
 from airshed.functions.json_text import is_json_object, read_object
-from airshed.session import spread
 
 WEATHER, AIR = "weather", "air_quality"
 ENDPOINTS = (WEATHER, AIR)
@@ -17,9 +16,9 @@ FIRST_ERROR_STATUS = 400
 _EITHER_BLOCK = StructType(list(dict.fromkeys([*schemas.WEATHER_BLOCK, *schemas.AIR_BLOCK])))
 
 
-def good_body() -> Column:
+def good_body(status: str = "status", body: str = "body") -> Column:
     """The body of a call that succeeded; null after a timeout, an HTTP error or a broken body."""
-    return F.when((F.col("status") < FIRST_ERROR_STATUS) & is_json_object("body"), F.col("body"))
+    return F.when((F.col(status) < FIRST_ERROR_STATUS) & is_json_object(body), F.col(body))
 
 
 def current_block(body: Column | str, block: StructType) -> Column:
@@ -30,17 +29,17 @@ def current_block(body: Column | str, block: StructType) -> Column:
 def calls_by_endpoint(responses: DataFrame, **carried: Column) -> DataFrame:
     """One row per call, with a struct of ``response_id`` and ``carried`` in its endpoint's column.
 
-    ``carried`` is computed from ``body``, which by then is null for a failed call. Carry only what is
-    needed, since it goes through the shuffle of :func:`last_tries`.
+    Carry only what is needed, since it goes through the shuffle of :func:`last_tries`.
     """
     call = F.struct("response_id", *(value.alias(name) for name, value in carried.items()))
     sides = (F.when(F.col("endpoint") == name, call).alias(name) for name in ENDPOINTS)
-    return spread(responses, "response_id").withColumn("body", good_body()).select(*POLL_KEY, *sides)
+    return responses.select(*POLL_KEY, *sides)
 
 
 def current_calls(responses: DataFrame, fields: StructType = _EITHER_BLOCK) -> DataFrame:
     """:func:`calls_by_endpoint` for polls, carrying whether a call ``succeeded`` and its ``current`` fields."""
-    return calls_by_endpoint(responses, succeeded=F.col("body").isNotNull(), current=current_block("body", fields))
+    checked = responses.withColumn("body", good_body())
+    return calls_by_endpoint(checked, succeeded=F.col("body").isNotNull(), current=current_block("body", fields))
 
 
 def succeeded(endpoint: str) -> Column:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -13,13 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-# Parquet's default size of a row group, the smallest piece of a file that a task can read.
-ROW_GROUP_BYTES = 128 * 2**20
+from airshed.sources.files import OwnFolders
 
-# Unless this is on, a cached result keeps the full shuffle width, and a small one is written as tiny files.
-_COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # What the command line sets. No result depends on any of it.
 SETTINGS = {
@@ -27,12 +24,16 @@ SETTINGS = {
     # Unlike the default type, this one has statistics, so day ranges can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unless this is on, a cached result keeps the full shuffle width, and a small one is written as tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A batch generates more classes than the default cache holds, and the next one needs them again.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_scratch: ContextVar[OwnFolders | None] = ContextVar("scratch", default=None)
+
 
 def build_session(app_name: str = "airshed") -> SparkSession:
     """A session for the command line; master, memory and shuffle width come from Spark's own defaults."""
@@ -46,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that the whole cluster shares")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="airshed-"))
     return context.getCheckpointDir()
@@ -57,14 +58,26 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/airshed/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Free at the end of the block what :func:`materialize` wrote inside it. Store all results before then."""
+    folders = OwnFolders(spark, f"{shared_folder(spark).rstrip('/')}/airshed")
+    token = _scratch.set(folders)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        folders.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors. It also shows the optimizer the true size
     of the rows before a join is planned, so they are broadcast exactly when they are below its threshold.
     """
-    spark = rows.sparkSession
-    folder = new_work_folder(spark, "scratch")
+    spark, scratch = rows.sparkSession, _scratch.get()
+    folder = f"{scratch.parent}/{scratch.new_name('scratch-')}" if scratch else new_work_folder(spark, "scratch")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -72,33 +85,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. The lineage stays, so lost blocks are recomputed."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_COALESCE_CACHED_SETTING)
-    settings.set(_COALESCE_CACHED_SETTING, True)
     rows.persist()
-    settings.set(_COALESCE_CACHED_SETTING, before)
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a result's size, which it derives from the sizes of the files read."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores by its unique ``keys``, ahead of work that costs far more than a shuffle.
-
-    An input with a row group for every core is parallel as it is, and stays untouched.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(cores, *keys)
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows, or none, as a local relation that Spark reads without starting Python workers."""
     records = [dict(zip(schema.names, row)) for row in rows]
@@ -108,5 +101,5 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

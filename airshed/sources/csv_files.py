@@ -14,9 +14,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write part files that each have the header, by default only to a new folder."""
-    rows.write.mode(mode).options(**_DIALECT).csv(folder)
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write part files that each have the header to a new folder."""
+    rows.write.options(**_DIALECT).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

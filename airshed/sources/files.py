@@ -1,13 +1,23 @@
 """Small control files, on whichever Hadoop file system a path names."""
 
+import json
+import logging
+import threading
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Container, Iterator
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+# A lease is renewed this many times within its length.
+_BEATS_PER_LEASE = 4
+
 
 class AlreadyRunning(RuntimeError):
     """Another run holds the lock."""
@@ -23,6 +33,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -43,6 +54,14 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """The name of each entry. They leave the JVM as one string, however many there are."""
+        if not self.exists():
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._root))
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listed[1:-1]}".split(f",{self.uri()}/")[1:]
+
     def entries(self) -> dict[str, float]:
         """The name of each entry, with the epoch second of its last change."""
         found = self._fs.listStatus(self._root) if self.exists() else []
@@ -65,21 +84,77 @@ class Folder:
 
     @contextmanager
     def lock(self, lease_s: float) -> Iterator[Callable[[], None]]:
-        """Keep other runs out while the block runs, and yield a function that renews the lease.
+        """Keep other runs out while the block runs, and yield a function that raises if one has got in.
 
         Each run adds a marker of its own and then looks for others, so two runs can never both miss
-        each other. The marker of a killed run stops counting once it is older than the lease.
+        each other. A thread keeps the marker fresh however long the block takes. That of a killed run stops
+        counting once it is older than the lease.
         """
-        marker = f"run-{uuid.uuid4().hex}"
+        marker, finished = f"run-{uuid.uuid4().hex}", threading.Event()
 
-        def renew() -> None:
-            self._write_text(marker, "")
+        def ensure_alone() -> None:
             for name, changed_at in self.entries().items():
                 if name != marker and time.time() - changed_at < lease_s:
                     raise AlreadyRunning(f"{self.path} is locked by {name}")
 
+        def keep_fresh() -> None:
+            while not finished.wait(lease_s / _BEATS_PER_LEASE):
+                try:
+                    self._write_text(marker, "")
+                except Py4JJavaError:
+                    log.exception("could not renew the lease on %s", self.path)
+
+        heartbeat = threading.Thread(target=keep_fresh, daemon=True)
+        self._write_text(marker, "")
+        heartbeat.start()
         try:
-            renew()
-            yield renew
+            ensure_alone()
+            yield ensure_alone
         finally:
+            finished.set()
+            heartbeat.join()
             self._fs.delete(self._child(marker), False)
+
+
+class OwnFolders:
+    """Fresh folders under ``parent``. Only one that this very object has named can be removed through it."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.spark = spark
+        self.parent = parent
+        self._names: set[str] = set()
+
+    def new_name(self, prefix: str) -> str:
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._names.add(name)
+        return name
+
+    def remove(self, spared: Container[str] = ()) -> None:
+        if names := {name for name in self._names if name not in spared}:
+            parent = Folder(self.spark, self.parent)
+            for name in names:
+                parent._fs.delete(parent._child(name), True)
+            self._names -= names
+
+
+class VersionLog:
+    """Small JSON files numbered from 1, each of which appears whole or not at all. The last one counts."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def holds(self, number: int) -> bool:
+        return self._folder.holds(f"{number}.json")
+
+    def last_number(self) -> int:
+        # Numbers have no holes, so a few probes find the last one without listing them all.
+        bound = 1
+        while self.holds(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=lambda number: not self.holds(number))
+
+    def read(self, number: int) -> dict:
+        return json.loads(self._folder.read_text(f"{number}.json"))
+
+    def add(self, number: int, entry: dict) -> None:
+        self._folder.publish_text(f"{number}.json", json.dumps(entry))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from airshed import schemas
 from airshed.functions.json_text import evaluated_once, is_json_object, read_object
 from airshed.sources.files import Folder
-from airshed.sources.tables import MAX_BATCH_BYTES
 
 
 def with_record(lines: DataFrame, text: str) -> DataFrame:
@@ -27,10 +26,10 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     return _records(spark.read.text(folder))
 
 
-def stream_landing(spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """The folder as a stream; it is created if no poll has landed yet."""
+def stream_landing(spark: SparkSession, folder: str, **limits: int) -> DataFrame:
+    """The folder as a stream, with any of Spark's batch ``limits``. It is created if no poll has landed yet."""
     Folder(spark, folder).create()
-    return _records(spark.readStream.option("maxBytesPerTrigger", max_batch_bytes).text(folder))
+    return _records(spark.readStream.options(**limits).text(folder))
 
 
 def write_landing(records: DataFrame, folder: str) -> None:

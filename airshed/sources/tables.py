@@ -15,9 +15,6 @@ TABLE_SCHEMAS = {
     "hourly_history": schemas.HISTORY,
 }
 
-# A stream works off a backlog in batches of this size, so a stop loses only one batch of progress.
-MAX_BATCH_BYTES = 256 * 2**30
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -27,15 +24,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream of its files, including those that are added later."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, **limits: int) -> DataFrame:
+    """The table as a stream of its files, later ones included. ``limits`` are Spark's, like ``maxBytesPerTrigger``."""
     # A file stream refuses the path of a single file but takes a glob that matches it.
     file_or_folder = table_path(data_dir, "{" + name + "}")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.parquet(file_or_folder)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**limits).parquet(file_or_folder)
 
 
-def store(rows: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``rows`` as Parquet, by default only to a new folder, and return them as stored."""
-    rows.write.mode(mode).parquet(folder)
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a new folder, and return them as stored."""
+    rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -5,10 +5,7 @@ new folder, and a small numbered JSON file, added last, says which folders now h
 Parts that a write does not touch keep their folders and are neither read nor rewritten.
 """
 
-import json
-import uuid
-from bisect import bisect_left
-from collections.abc import Container
+from collections.abc import Callable, Collection, Container
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from airshed.functions.times import DAY, time_slot
 from airshed.session import small_frame
-from airshed.sources.files import Folder
+from airshed.sources.files import Folder, OwnFolders, VersionLog
 
 # The period of rows without a time; it comes after all others.
 UNDATED = 2**39
@@ -26,6 +23,11 @@ UNDATED = 2**39
 _BUCKET_STRIDE = 4 * UNDATED
 
 
+def times_merged(folder: str) -> int:
+    """How often the rows of one of a table's folders have been merged with those of others."""
+    return int(folder.partition("/")[0].partition("-")[2] or 0)
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table. ``notes`` are stored with the rows, such as the last batch applied."""
@@ -52,28 +54,19 @@ class VersionedTable:
         self.path = path
         self.time_column = time_column
         self.period_s = period_s
-        self._versions = Folder(spark, f"{path}/versions")
-
-    def _last_number(self) -> int:
-        # Numbers have no holes, so a few probes find the last one without listing them all.
-        def missing(number: int) -> bool:
-            return not self._versions.holds(f"{number}.json")
-
-        bound = 1
-        while not missing(bound):
-            bound *= 2
-        return bisect_left(range(1, bound), True, lo=bound // 2, key=missing)
+        self._versions = VersionLog(spark, f"{path}/versions")
+        self._written = OwnFolders(spark, path)
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one; number 0 is the table before its first write."""
-        number = self._last_number() if number is None else number
+        number = self._versions.last_number() if number is None else number
         if number == 0:
             return Version()
-        stored = json.loads(self._versions.read_text(f"{number}.json"))
+        stored = self._versions.read(number)
         return Version(**stored | {"folders": {int(part): names for part, names in stored["folders"].items()}})
 
     def exists(self) -> bool:
-        return self._versions.holds("1.json")
+        return self._versions.holds(1)
 
     def _part(self, buckets: int) -> Column:
         period = F.lit(UNDATED)
@@ -91,23 +84,26 @@ class VersionedTable:
 
     def read(self, parts: Container[int] | None = None) -> DataFrame:
         """The current rows of some parts, or of all; later writes do not change the result."""
+        return self.read_folders(self.version().folders_of(parts))
+
+    def read_folders(self, names: Collection[str]) -> DataFrame:
         current = self.version()
         if current.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         schema = StructType.fromJson(current.schema)
-        paths = [f"{self.path}/{name}" for name in sorted(current.folders_of(parts))]
+        paths = [f"{self.path}/{name}" for name in sorted(names)]
         if not paths:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _write(self, rows: DataFrame, buckets: int) -> dict[int, list[str]]:
-        target = f"data/{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, buckets: int, merges: int = 0) -> dict[int, list[str]]:
+        target = self._written.new_name(f"merged-{merges}/" if merges else "data/")
         placed = rows.withColumn("part", self._part(buckets))
         if buckets > 1:
             # Otherwise every task would add a small file to every bucket.
             placed = placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(f"{self.path}/{target}")
-        names = Folder(self.spark, f"{self.path}/{target}").entries()
+        names = Folder(self.spark, f"{self.path}/{target}").names()
         return {int(name.removeprefix("part=")): [f"{target}/{name}"] for name in names if name.startswith("part=")}
 
     def _switch(self, before: Version, rows: DataFrame, buckets: int, folders: dict, notes: dict) -> None:
@@ -115,7 +111,7 @@ class VersionedTable:
             raise ValueError(f"{self.path} has periods of {before.period_s} s, not {self.period_s} s")
         schema = rows.schema.jsonValue()
         after = Version(before.number + 1, schema, self.period_s, buckets, folders, before.notes | notes)
-        self._versions.publish_text(f"{after.number}.json", json.dumps(asdict(after)))
+        self._versions.add(after.number, asdict(after))
 
     def replace(self, rows: DataFrame, parts: Container[int] | None = None, buckets: int = 1, **notes) -> None:
         """Make ``rows`` the content of some parts, or of the whole table cut into ``buckets``, in one step."""
@@ -135,6 +131,24 @@ class VersionedTable:
         grown = {part: before.folders.get(part, []) + names for part, names in added.items()}
         self._switch(before, rows, before.buckets, before.folders | grown, notes)
 
+    def merge_folders(self, names: Collection[str], reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Put one folder per part, with their reduced rows, in the place of these, in one step."""
+        before, rows = self.version(), reduce(self.read_folders(names))
+        merged = self._write(rows, before.buckets, max(map(times_merged, names)) + 1)
+        folders = {
+            part: [name for name in own if name not in names] + merged.get(part, [])
+            for part, own in before.folders.items()
+        }
+        self._switch(before, rows, before.buckets, folders, {})
+
+    def expire(self, keep_versions: int = 1) -> None:
+        """Remove what this object wrote and none of the last versions uses. Earlier runs' folders are left alone."""
+        if keep_versions < 1:
+            raise ValueError("the current version cannot be expired")
+        kept = range(self._versions.last_number(), 0, -1)[:keep_versions]
+        in_use = {name for number in kept for name in self.version(number).folders_of()}
+        self._written.remove(spared={name.rpartition("/")[0] for name in in_use})
+
     def superseded_folders(self, since: int = 1) -> list[str]:
         """Folders that versions from ``since`` on used and the current one does not, for a retention job."""
         current = self.version()

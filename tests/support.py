@@ -93,8 +93,9 @@ def write_city_files(folder: Path) -> tuple[str, str]:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -158,6 +159,11 @@ def data_files(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in folder.rglob("part-*")}
 
 
+def rows_written(folder: Path) -> int:
+    """The rows of every Parquet file under a folder, superseded or not."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
 class Stopped(Exception):
     """Stands for the process being killed."""
 
