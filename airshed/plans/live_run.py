@@ -2,22 +2,24 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from airshed.functions.times import HOUR, MINUTE
+from airshed.functions.times import MINUTE
 from airshed.operators.checks import Relations
 from airshed.plans.landing import land_polls
 from airshed.plans.warehouse import (
     CITIES,
+    MODEL_CHECKS,
     RAW,
     ChecksFailed,
     check_models,
     load_cities,
     load_raw,
     materialize_models,
+    open_relations,
 )
 from airshed.sources.city_files import read_city_config
 from airshed.sources.files import Folder
@@ -27,6 +29,8 @@ from airshed.streaming.cleaning import LandingCleaner
 
 log = logging.getLogger(__name__)
 
+STEPS = ("land", "clean", "load-readings", "load-directory", "build-models", "check")
+
 
 @dataclass(frozen=True)
 class LiveResult:
@@ -43,39 +47,47 @@ class LiveRun:
 
     Every step can be repeated: polls that land twice collapse into one reading, the cleaner resumes from
     its checkpoint, and the later steps replace what they write. After a stop, simply run again.
-    ``lease_s`` is how long a killed run keeps others out, and must exceed the longest step.
+    ``directory`` is a CSV file or its rows. ``lease_s`` is how long a killed run keeps others out.
     """
 
     home: str
     warehouse: Warehouse
-    city_list: str
-    directory_csv: str
+    city_list: str | None = None
+    directory: DataFrame | str | None = None
     retries: int = 1
     retry_delay_s: float = MINUTE
-    lease_s: float = HOUR
+    lease_s: float = 10 * MINUTE
+
+    def run(self, responses: DataFrame | None = None, steps: Collection[str] = STEPS) -> LiveResult | None:
+        """Run all six steps in order, or only some; there is a result if the checks are among them.
 
-    def run(self, responses: DataFrame) -> LiveResult:
-        """Run the six steps in order. A step that fails twice stops the run; failed checks only mark it."""
-        with Folder(self.warehouse.spark, f"{self.home}/lock").lock(self.lease_s) as renew_lease:
+        A step that fails twice stops the run; failed checks only mark it. ``responses`` and the city list are
+        needed only for landing, and the directory only for loading it.
+        """
+        if unknown := set(steps) - set(STEPS):
+            raise ValueError(f"there is no step {', '.join(sorted(unknown))}; choose from {', '.join(STEPS)}")
+        with Folder(self.warehouse.spark, f"{self.home}/lock").lock(self.lease_s) as ensure_alone:
 
-            def step(action: Callable, *arguments):
+            def step(name: str, action: Callable, *arguments):
+                if name not in steps:
+                    return None
                 for tries_left in range(self.retries, -1, -1):
-                    renew_lease()
-                    log.info("step %s", action.__name__)
+                    ensure_alone()
+                    log.info("step %s", name)
                     try:
                         return action(*arguments)
                     except Exception:
                         if not tries_left:
                             raise
-                        log.exception("step %s failed and will be tried again", action.__name__)
+                        log.exception("step %s failed and will be tried again", name)
                         time.sleep(self.retry_delay_s)
 
-            step(self.land, responses)
-            step(self.clean)
-            step(self.load_readings)
-            step(self.load_directory)
-            relations = step(self.build_models)
-            return step(self.check, relations)
+            step("land", self.land, responses)
+            step("clean", self.clean)
+            step("load-readings", self.load_readings)
+            step("load-directory", self.load_directory)
+            relations = step("build-models", self.build_models)
+            return step("check", self.check, relations)
 
     def land(self, responses: DataFrame) -> None:
         config = read_city_config(self.warehouse.spark, self.city_list)
@@ -90,12 +102,16 @@ class LiveRun:
         load_raw(self.warehouse, f"{self.home}/processed")
 
     def load_directory(self) -> None:
-        load_cities(self.warehouse, self.directory_csv)
+        load_cities(self.warehouse, self.directory)
 
     def build_models(self) -> Relations:
         return materialize_models(self.warehouse, self.warehouse.table(RAW), self.warehouse.table(CITIES))
 
-    def check(self, relations: Relations) -> LiveResult:
+    def check(self, relations: Relations | None = None) -> LiveResult:
+        """Check the relations just built, or else the stored ones."""
+        relations = relations or open_relations(self.warehouse)
+        if missing := {check.relation for check in MODEL_CHECKS} - set(relations):
+            raise FileNotFoundError(f"{self.warehouse.folder} does not hold {', '.join(sorted(missing))} yet")
         try:
             return LiveResult(relations, check_models(relations), passed=True)
         except ChecksFailed as failure:

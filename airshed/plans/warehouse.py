@@ -9,7 +9,7 @@ from airshed import schemas
 from airshed.functions.bands import AQI_LABELS
 from airshed.operators import models
 from airshed.operators.checks import AcceptedValues, NotNull, Relations, Relationships, Unique, run_checks
-from airshed.session import run_together, small_frame
+from airshed.session import run_together, scratch_space, small_frame
 from airshed.sources.city_files import read_city_directory
 from airshed.sources.processed import read_processed
 from airshed.sources.warehouse import Warehouse
@@ -49,6 +49,17 @@ class ChecksFailed(RuntimeError):
         self.report = report
 
 
+def open_relations(warehouse: Warehouse) -> Relations:
+    """Make the stored tables, and the staged views over them, known to this session; return them by name."""
+    tables = filter(warehouse.has_table, (RAW, CITIES, FACT, CITY_MART, COUNTRY_MART))
+    relations = {name: warehouse.table(name) for name in tables}
+    views = ((STAGED_WEATHER, RAW, models.stage_weather), (STAGED_CITIES, CITIES, models.stage_cities))
+    for name, source, stage in views:
+        if source in relations:
+            relations[name] = warehouse.publish_view(name, stage(relations[source]))
+    return relations
+
+
 def load_raw(warehouse: Warehouse, processed_folder: str) -> int:
     """Replace the raw table by the processed store and return the row count.
 
@@ -66,9 +77,9 @@ def load_raw(warehouse: Warehouse, processed_folder: str) -> int:
     return loaded.get["rows"]
 
 
-def load_cities(warehouse: Warehouse, directory_csv: str) -> DataFrame:
-    """Replace the city table by the directory file, and publish and return the staged view of it."""
-    lines = read_city_directory(warehouse.spark, directory_csv)
+def load_cities(warehouse: Warehouse, directory: DataFrame | str) -> DataFrame:
+    """Replace the city table by the directory's rows or CSV file, and publish and return the staged view of it."""
+    lines = read_city_directory(warehouse.spark, directory) if isinstance(directory, str) else directory
     cities = warehouse.replace_table(CITIES, lines.drop("line_no"))
     return warehouse.publish_view(STAGED_CITIES, models.stage_cities(cities))
 
@@ -101,7 +112,8 @@ def publish_city_mart(warehouse: Warehouse, totals: DataFrame) -> DataFrame:
 
 def publish_country_mart(warehouse: Warehouse, totals: DataFrame) -> DataFrame:
     """Replace the ranked country mart and return it as stored."""
-    return warehouse.replace_table(COUNTRY_MART, models.rank_countries(models.air_quality_by_country(totals)))
+    with scratch_space(warehouse.spark):
+        return warehouse.replace_table(COUNTRY_MART, models.rank_countries(models.air_quality_by_country(totals)))
 
 
 def mart_totals(raw: DataFrame, cities: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from airshed.plans import warehouse as steps
 from airshed.plans.landing import land_polls
 from airshed.plans.live_run import LiveRun
 from airshed.queries import sql
-from airshed.queries.inputs import both_city_files, city_list_file, directory_file, landing_folder, raw_and_cities
+from airshed.queries.inputs import city_list_file, directory_file, landing_folder, raw_and_cities
 from airshed.session import new_work_folder
 from airshed.sources import city_files, landing
 from airshed.sources.tables import read_table, table_path
@@ -176,13 +176,13 @@ FROM ({sql.COUNTRY_MART})"""
 
 def live_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole live chain on the captured polls. The country mart is returned even if checks fail."""
-    home = new_work_folder(spark, "live")
-    chain = LiveRun(home, Warehouse.scratch(spark), *both_city_files(spark, data_dir), retry_delay_s=1)
+    home, directory = new_work_folder(spark, "live"), read_table(spark, data_dir, "city_directory")
+    chain = LiveRun(home, Warehouse.scratch(spark), city_list_file(spark, data_dir), directory, retry_delay_s=1)
     result = chain.run(read_table(spark, data_dir, "poll_responses"))
     return result.relations[steps.COUNTRY_MART].drop("position")
 
 
 LIVE_RUN_END_TO_END_SQL = f"""
 WITH {_POLLED}, {sql.readings_of("polled")},
-fact AS (FROM readings LEFT JOIN ({LOAD_CITY_DIRECTORY_SQL}) USING (city, country))
+fact AS (FROM readings LEFT JOIN city_directory USING (city, country))
 {sql.COUNTRY_MART}"""

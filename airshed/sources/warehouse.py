@@ -4,14 +4,23 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from airshed.session import new_work_folder
+from airshed.sources.editions import Editions
 from airshed.sources.files import Folder
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables are ``<namespace>.<name>``, stored under ``folder``; views are ``<namespace>_<name>``."""
+    """Tables are ``<namespace>.<name>``, stored under ``folder``; views are ``<namespace>_<name>``.
+
+    What is in ``folder`` decides which tables there are, so the catalog may be one that ends with the session.
+    """
 
     spark: SparkSession
     namespace: str
@@ -22,15 +31,29 @@ class Warehouse:
         """A warehouse in the shared scratch folder that no other run uses."""
         return cls(spark, f"airshed_{uuid.uuid4().hex}", new_work_folder(spark, "warehouse"))
 
-    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table's whole content, creating the namespace if need be; return it as stored."""
+    def _editions(self, name: str) -> Editions:
+        return Editions(self.spark, f"{self.folder}/{name}")
+
+    def _location(self, folder: str) -> str:
         # The catalog would resolve a relative path against its own folder.
-        location = Folder(self.spark, self.folder).uri()
-        quoted = location.replace("'", "\\'")
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION '{quoted}'")
-        writer = rows.write.mode("overwrite").format("parquet").option("path", f"{location}/{name}")
-        writer.saveAsTable(f"`{self.namespace}`.{name}")
-        return self.table(name)
+        return f"LOCATION {_sql_text(Folder(self.spark, folder).uri())}"
+
+    def _register(self, name: str, folder: str, schema: StructType) -> DataFrame:
+        table, catalog = f"`{self.namespace}`.{name}", self.spark.catalog
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` {self._location(self.folder)}")
+        if not catalog.tableExists(table):
+            catalog.createTable(table, Folder(self.spark, folder).uri(), "parquet", schema.toNullable())
+        elif self.spark.table(table).schema.simpleString() == schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {table} SET {self._location(folder)}")
+        else:
+            raise ValueError(f"the catalog has other columns for {table} than are stored; drop its entry")
+        return self.spark.table(table)
+
+    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the table's whole content, or on failure none of it, and return it as stored."""
+        with self._editions(name).replacing() as folder:
+            rows.write.parquet(folder)
+        return self._register(name, folder, rows.schema)
 
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a view that lasts as long as the session."""
@@ -38,10 +61,12 @@ class Warehouse:
         return self.view(name)
 
     def has_table(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"`{self.namespace}`.{name}")
+        return self._editions(name).exists()
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(f"`{self.namespace}`.{name}")
+        """The table as stored now, by whichever process. From here on the catalog knows it too."""
+        folder = self._editions(name).current()
+        return self._register(name, folder, self.spark.read.parquet(folder).schema)
 
     def view(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.namespace}_{name}")

@@ -5,6 +5,7 @@ from dataclasses import replace
 from unittest.mock import DEFAULT, patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from airshed import schemas
 from airshed.plans import live_run
@@ -116,6 +117,34 @@ def test_raw_load_replaces_everything_unless_there_is_nothing(spark, warehouse,
     assert_same_rows(warehouse.table(steps.RAW), new)
 
 
+def with_fresh_catalog(warehouse: Warehouse) -> Warehouse:
+    """The same folder as another process sees it, with no table or view registered."""
+    return Warehouse(warehouse.spark.newSession(), f"test_{uuid.uuid4().hex}", warehouse.folder)
+
+
+def test_an_empty_load_in_a_new_process_keeps_the_stored_table(spark, warehouse, tmp_path):
+    warehouse.replace_table(steps.RAW, frame(spark, [READING], schemas.READING))
+    reopened = with_fresh_catalog(warehouse)
+    assert steps.load_raw(reopened, str(tmp_path / "missing")) == 0
+    assert rows_of(reopened.table(steps.RAW), "city") == [("A",)]
+
+
+def test_failed_replacements_leave_every_relation_for_a_new_process_to_open_by_name(spark, warehouse):
+    raw = warehouse.replace_table(steps.RAW, frame(spark, [READING], schemas.READING))
+    steps.load_cities(warehouse, frame(spark, [CITY], schemas.CITY_FACTS))
+    built = steps.materialize_models(warehouse, raw, warehouse.table(steps.CITIES)) | {steps.RAW: raw}
+    before = {name: rows_of(rows) for name, rows in built.items()}
+    for name in (steps.RAW, steps.FACT, steps.CITY_MART, steps.COUNTRY_MART):
+        with pytest.raises(Exception, match="lost"):
+            warehouse.replace_table(name, built[name].withColumn("country", F.raise_error("lost").cast("string")))
+
+    reopened = with_fresh_catalog(warehouse)
+    assert steps.open_relations(reopened).keys() == before.keys()
+    for name, rows in before.items():
+        separator = "_" if name.startswith("stg_") else "."
+        assert rows and rows_of(reopened.spark.sql(f"SELECT * FROM {reopened.namespace}{separator}{name}")) == rows
+
+
 @pytest.mark.parametrize(
     ("reading", "more_cities", "failures"),
     [
@@ -164,10 +193,20 @@ class TestLiveRun:
 
     def test_failed_checks_mark_the_run_and_leave_the_mart(self, spark, chain, tmp_path):
         (tmp_path / "short.csv").write_text(",".join(schemas.CITY_FACTS.names) + "\nA,XA,Aldrovia,50,10,1000,UTC\n")
-        result = replace(chain, directory_csv=str(tmp_path / "short.csv")).run(responses(spark, *self.FIRST))
+        result = replace(chain, directory=str(tmp_path / "short.csv")).run(responses(spark, *self.FIRST))
         assert not result.passed
         assert self.mart(result) == [("XA", "Aldrovia", 1, 20.0, 2), ("XB", None, 1, 70.0, 1)]
 
+        mended = replace(chain, warehouse=with_fresh_catalog(chain.warehouse), city_list=None)
+        assert not mended.run(steps=["check"]).passed
+        assert mended.run(steps=["load-directory"]) is mended.run(steps=["build-models"]) is None
+        assert mended.run(steps=["check"]).passed
+
+    def test_an_empty_country_name_keeps_its_own_row(self, spark, chain):
+        lines = [{"city": "B", "country": "XB", "country_name": name} for name in ("", None)]
+        result = replace(chain, directory=frame(spark, lines, schemas.CITY_FACTS)).run(responses(spark, *self.FIRST))
+        assert {row[:2] for row in self.mart(result)} == {("XA", None), ("XB", ""), ("XB", None)}
+
     def test_one_run_at_a_time(self, spark, chain, tmp_path):
         with Folder(spark, f"{chain.home}/lock").lock(chain.lease_s), pytest.raises(AlreadyRunning):
             chain.run(responses(spark, *self.FIRST))
