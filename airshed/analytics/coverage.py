@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from airshed.functions.stats import percent
 from airshed.functions.times import HOUR, add_seconds, seconds_between, utc_day
-from airshed.operators.history import cities_of
 from airshed.operators.ranking import number_rows
 from airshed.operators.timeline import covered_hours, look_back, with_next
 from airshed.schemas import REQUIRED
@@ -46,15 +45,20 @@ def month_order(history: DataFrame) -> DataFrame:
     )
 
 
-def filter_domains(history: DataFrame, countries: Sequence[str]) -> DataFrame:
-    """The choices of the dashboard's filters, each ``domain`` numbered in ascending order of ``value``."""
-    all_countries = history.select(F.lit("country"), "country_name").distinct()
-    cities = cities_of(history, countries).select(F.lit("city"), "city")
-    span = history.agg(
+def filter_domains(history: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
+    """The choices of the dashboard's filters, each ``domain`` numbered in ascending order of ``value``.
+
+    They are all countries, the cities of the chosen ``countries``, and the first and last day, in one scan.
+    """
+    chosen = F.lit(True) if countries is None else F.col("country_name").isin(list(countries))
+    places = history.groupBy(F.col("country_name").alias("country"), F.when(chosen, F.col("city")).alias("city")).agg(
         utc_day(F.min("observed_at")).cast("string").alias("first_day"),
         utc_day(F.max("observed_at")).cast("string").alias("last_day"),
-    ).unpivot([], None, "domain", "value")
-    return number_rows(span.union(all_countries).union(cities).dropna(), ["value"], within="domain")
+    )
+    name = F.when(F.col("domain").isin("country", "city"), F.col("value")).alias("name")
+    value = F.when(F.col("domain") == "last_day", F.max("value")).otherwise(F.min("value"))
+    choices = places.unpivot([], None, "domain", "value").groupBy("domain", name).agg(value.alias("value"))
+    return number_rows(choices.drop("name").dropna(), ["value"], within="domain")
 
 
 def history_gaps(history: DataFrame) -> DataFrame:

@@ -13,14 +13,15 @@ from airshed.operators.history import Selection
 from airshed.plans.backfill import backfill_history
 from airshed.plans.dashboard import export_filtered, refresh_dashboard
 from airshed.plans.landing import NothingFetched
-from airshed.plans.live_run import LiveRun
+from airshed.plans.live_run import STEPS, LiveRun
 from airshed.plans.maintenance import compact_processed
-from airshed.plans.warehouse import COUNTRY_MART
+from airshed.plans.warehouse import COUNTRY_MART, open_relations
 from airshed.queries.catalog import QUERIES
 from airshed.session import build_session
 from airshed.sources.city_files import read_city_directory
+from airshed.sources.editions import Editions
 from airshed.sources.files import AlreadyRunning
-from airshed.sources.history import read_history
+from airshed.sources.history import StoredHistory, read_history
 from airshed.sources.landing import stream_landing
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming import closing, counters, readings, spells
@@ -38,12 +39,14 @@ STREAMS = {
 }
 STREAMS_WITH_DIRECTORY = {"country-mart": readings.CountryMart, "quality-counters": counters.QualityCounters}
 
+STEP_INPUTS = {"land": ("responses", "city-list"), "load-directory": ("directory",)}
+
 PATHS = {
     "responses": "Parquet file or folder of captured calls",
     "city-list": "JSON array of the cities to poll",
     "directory": "headed CSV of city facts",
     "home": "folder for the job's own files, the same in every run",
-    "history": "Parquet file or folder of the hourly history",
+    "history": "output folder of a backfill, or any Parquet table of the hourly history",
     "landing": "folder of JSON lines",
     "processed": "folder of the processed store",
     "data-dir": "folder of input tables, each named <table>.parquet",
@@ -59,16 +62,35 @@ def _selection(args: Namespace) -> Selection:
     return Selection(args.country, args.city, args.first_day, args.last_day)
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.namespace, f"{args.home}/warehouse")
+
+
+def _history_and_outline(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame | None]:
+    if not Editions(spark, args.history).exists():
+        return read_history(spark, args.history), None
+    stored = StoredHistory.current(spark, args.history)
+    return stored.months_around(args.first_day, args.last_day), stored.outline()
+
+
 def live_run(spark: SparkSession, args: Namespace) -> int:
-    """Land, clean, load, model and check captured polls."""
-    warehouse = Warehouse(spark, args.namespace, f"{args.home}/warehouse")
-    chain = LiveRun(args.home, warehouse, args.city_list, args.directory, retry_delay_s=args.retry_delay)
-    result = chain.run(_responses(spark, args))
+    """Land, clean, load, model and check captured polls, or take only some of these steps."""
+    timing = {"retry_delay_s": args.retry_delay, "lease_s": args.lease}
+    chain = LiveRun(args.home, _warehouse(spark, args), args.city_list, args.directory, **timing)
+    result = chain.run(args.responses and _responses(spark, args), args.step or STEPS)
+    if result is None:
+        return 0
     result.relations[COUNTRY_MART].orderBy("position").show(truncate=False)
     result.report.show(truncate=False)
     return 0 if result.passed else 1
 
 
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a statement over the tables and views that live runs have published."""
+    open_relations(_warehouse(spark, args))
+    spark.sql(args.statement).show(args.rows, truncate=False)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Build the hourly history from captured archive calls."""
     built = backfill_history(
@@ -79,14 +101,16 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Store the data of every dashboard panel for a selection."""
-    refreshed = refresh_dashboard(read_history(spark, args.history), args.output, _selection(args), args.metric)
+    history, outline = _history_and_outline(spark, args)
+    refreshed = refresh_dashboard(history, args.output, _selection(args), args.metric, outline)
     refreshed.headline.show(truncate=False, vertical=True)
     log.info("%d panels are in %s", len(refreshed.panels), refreshed.folder)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write a selection of the history as CSV to a new folder."""
-    export_filtered(read_history(spark, args.history), _selection(args), args.output)
+    history, outline = _history_and_outline(spark, args)
+    export_filtered(history, _selection(args), args.output, outline)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -101,11 +125,13 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         job = STREAMS[args.job](spark, folder)
     else:
         job = STREAMS_WITH_DIRECTORY[args.job](spark, folder, read_city_directory(spark, args.directory))
-    records = stream_landing(spark, args.landing)
+    limits = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
+    records = stream_landing(spark, args.landing, **limits)
+    result = job.catch_up(records)
     if args.every:
-        job.start(records, processingTime=args.every).awaitTermination()
+        job.start(records, args.keep_versions, processingTime=args.every).awaitTermination()
     else:
-        job.catch_up(records).show()
+        result.show()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -133,8 +159,20 @@ def _parse(argv: Sequence[str] | None) -> Namespace:
             options.add_argument(f"--{end}-day", type=date.fromisoformat, help="UTC date, included")
         return options
 
-    options = command(live_run, "responses", "city-list", "directory", "home")
-    options.add_argument("--namespace", default="airshed", help="catalog namespace of the tables")
+    def with_namespace(options: ArgumentParser) -> ArgumentParser:
+        options.add_argument("--namespace", default="airshed", help="catalog namespace of the tables")
+        return options
+
+    options = with_namespace(command(sql, "home"))
+    options.add_argument("statement", help="tables are <namespace>.<name>, and views <namespace>_<name>")
+    options.add_argument("--rows", type=int, default=20, help="most rows to show")
+
+    options = with_namespace(command(live_run, "home"))
+    options.add_argument("--step", action="append", choices=STEPS, help="repeat for more, omit for all")
+    for step, paths in STEP_INPUTS.items():
+        for path in paths:
+            options.add_argument(f"--{path}", help=f"{PATHS[path]}, for the step {step}")
+    options.add_argument("--lease", type=float, default=LiveRun.lease_s, help="seconds that a killed run blocks others")
     options.add_argument("--retry-delay", type=float, default=LiveRun.retry_delay_s, help="seconds before a retry")
 
     with_days(command(backfill, "responses", "city-list", "directory", "output"))
@@ -151,6 +189,8 @@ def _parse(argv: Sequence[str] | None) -> Namespace:
     options.add_argument("job", choices=[*STREAMS, *STREAMS_WITH_DIRECTORY])
     options.add_argument("--directory", help=PATHS["directory"])
     options.add_argument("--every", help='keep running at an interval like "5 minutes" instead of stopping')
+    options.add_argument("--batch-bytes", type=int, help="work off a backlog in batches of this size")
+    options.add_argument("--keep-versions", type=int, help="with --every, remove this run's files of older versions")
 
     options = command(query, "data-dir")
     options.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
@@ -159,6 +199,10 @@ def _parse(argv: Sequence[str] | None) -> Namespace:
     args = parser.parse_args(argv)
     if args.action is stream and args.job in STREAMS_WITH_DIRECTORY and not args.directory:
         parser.error(f"{args.job} needs --directory")
+    for step in (args.step or STEPS) if args.action is live_run else ():
+        for path in STEP_INPUTS.get(step, ()):
+            if not getattr(args, path.replace("-", "_")):
+                parser.error(f"the step {step} needs --{path}")
     return args
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airshed import schemas
 from airshed.functions.bands import aqi_category, temperature_band, who_flags
-from airshed.functions.times import calendar_columns, utc_day, within_days
+from airshed.functions.times import calendar_columns, month_start, utc_day, within_days
 from airshed.session import materialize
 
 # The columns of the published history, in order.
@@ -62,18 +62,29 @@ class Selection:
     last_day: date | None = None
 
 
+def outline_of(history: DataFrame) -> DataFrame:
+    """The first and last hour of each city, country and month: all that filters and axes need of a history."""
+    months = history.groupBy("city", "country_name", month_start("observed_at"))
+    ends = months.agg(F.array(F.min("observed_at"), F.max("observed_at")).alias("ends"))
+    return ends.select("city", "country_name", F.explode("ends").alias("observed_at"))
+
+
 def cities_of(history: DataFrame, countries: Sequence[str]) -> DataFrame:
     """The cities that have a row in one of the countries."""
     return history.where(F.col("country_name").isin(list(countries))).select("city").distinct()
 
 
-def filter_readings(history: DataFrame, selection: Selection) -> DataFrame:
-    """The selected rows. A country selects its cities whole, also rows stored under another name."""
+def filter_readings(history: DataFrame, selection: Selection, outline: DataFrame | None = None) -> DataFrame:
+    """The selected rows. A country selects its cities whole, also rows stored under another name.
+
+    Those cities are looked up in the history's ``outline`` if there is one.
+    """
     if selection.cities is not None:
         history = history.where(F.col("city").isin(list(selection.cities)))
     if selection.countries is not None:
         # Once stored, the city list has a known size, so a short one spares the history its shuffle.
-        history = history.join(materialize(cities_of(history, selection.countries)), "city", "left_semi")
+        cities = materialize(cities_of(history if outline is None else outline, selection.countries))
+        history = history.join(cities, "city", "left_semi")
     if selection.first_day and selection.last_day:
         history = history.where(within_days("observed_at", selection.first_day, selection.last_day))
     return history

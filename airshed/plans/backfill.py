@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from airshed.analytics.coverage import history_profile, rows_per_city
 from airshed.functions.times import within_days
-from airshed.operators.archive import fetch_report, first_readings, join_weather_air
+from airshed.operators.archive import fetch_outcomes, first_readings, match_endpoints, usable_hours
 from airshed.operators.cities import attach_city
 from airshed.operators.history import enrich_history
 from airshed.plans.landing import NothingFetched
-from airshed.session import materialize, run_together
+from airshed.session import materialize, run_together, scratch_space
 from airshed.sources.city_files import read_city_config, read_city_directory
-from airshed.sources.files import timed_subfolder
-from airshed.sources.history import write_history, write_history_csv
+from airshed.sources.editions import Editions
+from airshed.sources.history import StoredHistory
 from airshed.sources.tables import store
 
 log = logging.getLogger(__name__)
@@ -24,8 +24,9 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Backfill:
-    """The stored history, its validation summary and the two stored reports."""
+    """Where the new edition lies, its history, its validation summary and the two stored reports."""
 
+    folder: str
     history: DataFrame
     summary: Row
     rows_per_city: DataFrame
@@ -40,29 +41,31 @@ def backfill_history(
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> Backfill:
-    """Replace ``history`` (Parquet) and ``history_csv`` under ``home``, and add this run's ``reports``.
+    """Replace the :class:`StoredHistory` under ``home`` by a new edition, which also holds this run's reports.
 
     A failed fetch is reported and costs only its own hours. If no hour results at all, this raises
-    :class:`NothingFetched` and the earlier history stays.
+    :class:`NothingFetched` and writes nothing. After any failure, the earlier edition stays.
     """
     spark = responses.sparkSession
     config, directory = read_city_config(spark, city_list), read_city_directory(spark, directory_csv)
 
-    wanted = join_weather_air(responses).where(within_days("observed_at", first_day, last_day))
-    # Stored once, or the emptiness test and the sampling for the sort would each decode all bodies again.
-    hours = materialize(attach_city(first_readings(wanted), config, directory))
-    if hours.isEmpty():
-        raise NothingFetched("no archive call gave a usable hour of a listed city")
-    history = write_history(enrich_history(hours), home)
+    with scratch_space(spark), Editions(spark, home).replacing() as folder:
+        # Stored, so that one decoding of the bodies serves the history and the report.
+        matched = materialize(match_endpoints(responses))
+        wanted = usable_hours(matched).where(within_days("observed_at", first_day, last_day))
+        if wanted.select("city").distinct().join(config, "city", "left_semi").isEmpty():
+            raise NothingFetched("no archive call gave a usable hour of a listed city")
+        edition = StoredHistory(spark, folder)
+        history = edition.write_ordered(enrich_history(attach_city(first_readings(wanted), config, directory)))
 
-    reports, used = timed_subfolder(f"{home}/reports"), F.col("outcome").isin("complete", "weather_only")
-    summary, per_city, skipped, _ = run_together(
-        spark,
-        history_profile(history).first,
-        lambda: store(rows_per_city(history), f"{reports}/rows_per_city"),
-        lambda: store(fetch_report(responses, config).where(~used), f"{reports}/skipped_fetches"),
-        lambda: write_history_csv(history, home),
-    )
+        used = F.col("outcome").isin("complete", "weather_only")
+        summary, per_city, skipped, _ = run_together(
+            spark,
+            history_profile(history).first,
+            lambda: store(rows_per_city(history), f"{folder}/rows_per_city"),
+            lambda: store(fetch_outcomes(matched, config).where(~used), f"{folder}/skipped_fetches"),
+            lambda: edition.write_copies(history),
+        )
     log.info("stored the history: %s", ", ".join(f"{name} {value}" for name, value in summary.asDict().items()))
-    log.info("the rows per city and the skipped fetches are in %s", reports)
-    return Backfill(history, summary, per_city, skipped)
+    log.info("the history, its rows per city and the skipped fetches are in %s", folder)
+    return Backfill(folder, history, summary, per_city, skipped)

@@ -1,16 +1,17 @@
 """Delivering the dashboard's data and exports for one selection of the history."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airshed.analytics import panels, trend
-from airshed.analytics.coverage import month_order
-from airshed.operators.history import Selection, filter_readings, for_reporting
+from airshed.analytics.coverage import filter_domains, month_order
+from airshed.functions.times import DAY
+from airshed.operators.history import Selection, filter_readings, for_reporting, outline_of
 from airshed.schemas import METRICS
-from airshed.session import materialize, run_together
+from airshed.session import materialize, run_together, scratch_space
 from airshed.sources.csv_files import read_csv, write_csv
 from airshed.sources.files import timed_subfolder
 from airshed.sources.tables import store
@@ -20,10 +21,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Dashboard:
-    """One refresh: where it lies, its one row of headline figures and its panels by name."""
+    """One refresh: where it lies, its one row of headline figures, the filters' choices and its panels by name."""
 
     folder: str
     headline: DataFrame
+    filter_domains: DataFrame
     panels: dict[str, DataFrame]
 
 
@@ -32,19 +34,31 @@ def refresh_dashboard(
     folder: str,
     selection: Selection = Selection(),
     metric: str = METRICS[0],
-    months: Sequence[str] | None = None,
+    outline: DataFrame | None = None,
 ) -> Dashboard:
-    """Store the headline figures and every panel as Parquet. An empty selection has no panels.
+    """Store the headline figures, filter choices and every panel as Parquet. An empty selection has no panels.
 
     Each refresh gets a subfolder named by its time, so panels of different selections never mix. The
-    selection is reduced once to city-days, from which all panels but the hourly matrix follow. ``months``
-    are that matrix's columns; giving them saves looking through the whole history for their order.
+    selection is reduced once to city-days, from which all panels but the hourly matrix follow. With the
+    ``outline`` of a stored history, only the selection is read, and ``history`` need hold no more than that.
     """
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; choose one of {', '.join(METRICS)}")
     target = timed_subfolder(folder)
-    hours = panels.as_tallies(filter_readings(history, selection), {metric, "european_aqi", "pm2_5"})
+    with scratch_space(history.sparkSession):
+        stored = _store_tables(history, target, selection, metric, outline)
+    return Dashboard(target, stored.pop("headline"), stored.pop("filter_domains"), stored)
+
+
+def _store_tables(
+    history: DataFrame, target: str, selection: Selection, metric: str, outline: DataFrame | None
+) -> dict[str, DataFrame]:
+    if outline is None and selection != Selection():
+        outline = materialize(outline_of(history))
+    hours = panels.as_tallies(filter_readings(history, selection, outline), {metric, "european_aqi", "pm2_5"})
     days = materialize(panels.roll_up(hours, *panels.CITY_KEYS, "day", "aqi_category"))
+    if outline is None:
+        outline = days.withColumn("observed_at", F.timestamp_seconds(F.unix_date("day").cast("long") * DAY))
     stored = {}
 
     def deliver(name: str, rows: DataFrame) -> DataFrame:
@@ -52,7 +66,7 @@ def refresh_dashboard(
         return stored[name]
 
     def deliver_matrix() -> None:
-        columns = months or [month.month_name for month in month_order(history).orderBy("position").collect()]
+        columns = [month.month_name for month in month_order(outline).orderBy("position").collect()]
         deliver("hour_month_matrix", panels.hour_month_matrix(hours, [metric], columns))
 
     def deliver_wind() -> None:
@@ -60,7 +74,10 @@ def refresh_dashboard(
         deliver("wind_pm25_fit", trend.wind_pm25_fit(pairs))
         deliver("wind_pm25_trend", trend.wind_pm25_trend(pairs))
 
-    deliveries = [lambda: deliver("headline", panels.headline(days))]
+    deliveries = [
+        lambda: deliver("headline", panels.headline(days)),
+        lambda: deliver("filter_domains", filter_domains(outline, selection.countries)),
+    ]
     if days.isEmpty():
         log.warning("nothing in the history matches %s", selection)
     else:
@@ -73,11 +90,14 @@ def refresh_dashboard(
             lambda: deliver("population_exposure", panels.population_exposure(days)),
         ]
     run_together(history.sparkSession, *deliveries)
-    return Dashboard(target, stored.pop("headline"), stored)
+    return stored
 
 
-def export_filtered(history: DataFrame, selection: Selection, folder: str) -> DataFrame:
+def export_filtered(
+    history: DataFrame, selection: Selection, folder: str, outline: DataFrame | None = None
+) -> DataFrame:
     """Write the selected rows as CSV to a new folder and return them as read back."""
-    rows = for_reporting(filter_readings(history, selection))
-    write_csv(rows, folder)
+    with scratch_space(history.sparkSession):
+        rows = for_reporting(filter_readings(history, selection, outline))
+        write_csv(rows, folder)
     return read_csv(history.sparkSession, folder, rows.schema)

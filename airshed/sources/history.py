@@ -1,26 +1,64 @@
 """The stored hourly history."""
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed import schemas
+from airshed.functions.times import month_start
+from airshed.operators.history import outline_of
+from airshed.session import run_together
 from airshed.sources.csv_files import write_csv
+from airshed.sources.editions import Editions
 from airshed.sources.tables import store
 
 
-def write_history(history: DataFrame, home: str) -> DataFrame:
-    """Replace the Parquet folder ``history`` under ``home`` and return it as stored.
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """City facts, times and measures; derived columns are cheaper to compute again than to read."""
+    return spark.read.schema(schemas.HISTORY).parquet(path)
+
+
+@dataclass(frozen=True)
+class StoredHistory:
+    """One edition of the history. Its ``folder`` holds four tables, which are replaced together or not at all:
 
-    It is ordered by city and time, so a scan for some cities skips most row groups and per-city
-    aggregates shrink before their shuffle. A range holds only part of a city if that city is large.
+    - ``history``: Parquet ordered by city and time, so a scan for some cities skips most row groups.
+    - ``history_csv``: a headed copy.
+    - ``by_month``: the measures partitioned by month, so a range of days opens only its own files.
+    - ``outline``: which cities, countries and months there are.
     """
-    return store(history.orderBy(*schemas.READING_KEY), f"{home}/history", mode="overwrite")
 
+    spark: SparkSession
+    folder: str
 
-def write_history_csv(history: DataFrame, home: str) -> None:
-    """Replace the headed CSV copy, ``history_csv`` under ``home``."""
-    write_csv(history, f"{home}/history_csv", mode="overwrite")
+    @classmethod
+    def current(cls, spark: SparkSession, home: str) -> "StoredHistory":
+        """The last complete edition under ``home``."""
+        return cls(spark, Editions(spark, home).current())
 
+    def write_ordered(self, history: DataFrame) -> DataFrame:
+        """Store ``history`` and return it as stored. A range holds only part of a city if that city is large."""
+        return store(history.orderBy(*schemas.READING_KEY), f"{self.folder}/history")
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """City facts, times and measures; derived columns are cheaper to compute again than to read."""
-    return spark.read.schema(schemas.HISTORY).parquet(path)
+    def write_copies(self, ordered: DataFrame) -> None:
+        """Derive the other three tables."""
+        by_month = ordered.select(*schemas.HISTORY.names, month_start("observed_at").alias("month_start"))
+        by_month = by_month.hint("rebalance", "month_start").sortWithinPartitions("month_start", *schemas.READING_KEY)
+        run_together(
+            self.spark,
+            lambda: write_csv(ordered, f"{self.folder}/history_csv"),
+            lambda: by_month.write.partitionBy("month_start").parquet(f"{self.folder}/by_month"),
+            lambda: outline_of(ordered).write.parquet(f"{self.folder}/outline"),
+        )
+
+    def outline(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/outline")
+
+    def months_around(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """The hours of the months that a range of days touches; unless both days are given, all hours."""
+        if not (first_day and last_day):
+            return read_history(self.spark, f"{self.folder}/history")
+        in_range = F.col("month_start").between(first_day.replace(day=1), last_day)
+        return read_history(self.spark, f"{self.folder}/by_month").where(in_range).drop("month_start")

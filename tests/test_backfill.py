@@ -1,14 +1,30 @@
 """The history backfill. All archive calls are made up."""
 
 from datetime import date
+from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from airshed.operators.history import Selection
 from airshed.plans.backfill import backfill_history
+from airshed.plans.dashboard import refresh_dashboard
 from airshed.plans.landing import NothingFetched
 from airshed.sources.csv_files import read_csv
-from tests.support import archive_call, assert_same_rows, at, data_files, responses, rows_of, write_city_files
+from airshed.sources.history import StoredHistory
+from tests.support import (
+    Stopped,
+    archive_call,
+    assert_same_rows,
+    at,
+    data_files,
+    plan_of,
+    responses,
+    rows_of,
+    write_city_files,
+)
 
 LATE, MIDNIGHT, EARLY = "2025-06-01T23:00", "2025-06-02T00:00", "2025-06-02T01:00"
 
@@ -30,17 +46,17 @@ def run(spark, tmp_path):
     return lambda calls, **days: backfill_history(responses(spark, *calls), *files, str(tmp_path / "out"), **days)
 
 
-def test_history_is_stored_twice_in_order_with_its_reports(spark, scattered, run, tmp_path):
+def test_history_is_stored_twice_in_order_with_its_reports(spark, scattered, run):
     built = run(CALLS)
     assert rows_of(built.history, "city", "observed_at", "temperature_2m", "european_aqi", "latitude", "timezone") == [
         ("A", at(EARLY), 5.0, None, 50.5, "Europe/Berlin"),
         ("B", at(LATE), 2.5, 20, 50.5, "UTC"),
         ("B", at(MIDNIGHT), 1.0, None, 50.5, "UTC"),
     ]
-    parts = (pq.read_table(path).to_pylist() for path in sorted(data_files(tmp_path / "out" / "history")))
+    parts = (pq.read_table(path).to_pylist() for path in sorted(data_files(Path(built.folder, "history"))))
     keys = [(row["city"], row["observed_at"]) for part in parts for row in part]
     assert keys == sorted(keys)
-    assert_same_rows(read_csv(spark, str(tmp_path / "out" / "history_csv"), built.history.schema), built.history)
+    assert_same_rows(read_csv(spark, f"{built.folder}/history_csv", built.history.schema), built.history)
 
     assert (built.summary.row_count, built.summary.city_count, built.summary.key_nulls) == (3, 2, 0)
     assert rows_of(built.rows_per_city) == [("A", 1), ("B", 2)]
@@ -54,3 +70,42 @@ def test_days_limit_the_history_and_an_empty_one_replaces_nothing(run, tmp_path)
     with pytest.raises(NothingFetched):
         run(CALLS, first_day=date(2025, 6, 3))
     assert data_files(tmp_path / "out") == stored
+
+
+def test_a_failed_run_leaves_the_earlier_edition(spark, run, tmp_path):
+    earlier = run(CALLS)
+    with patch.object(StoredHistory, "write_copies", side_effect=Stopped), pytest.raises(Stopped):
+        run(CALLS, last_day=date(2025, 6, 1))
+    stored = StoredHistory.current(spark, str(tmp_path / "out"))
+    assert stored.folder == earlier.folder and stored.months_around().count() == 3
+
+
+def test_one_decoding_feeds_the_history_and_the_report(spark, tmp_path):
+    responses(spark, *CALLS).write.parquet(str(tmp_path / "calls"))
+    calls = spark.read.parquet(str(tmp_path / "calls"))
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        backfill_history(calls, *write_city_files(tmp_path), str(tmp_path / "out"))
+    assert sum("body#" in plan_of(call.args[0]._df) for call in write.call_args_list) == 1
+
+
+def test_a_refresh_of_one_month_needs_no_other_files_and_gives_the_filter_choices(spark, run, tmp_path):
+    hours = {"time": [LATE, "2025-07-31T23:00", "2025-08-01T00:00"], "temperature_2m": [4] * 3, "european_aqi": [7] * 3}
+    calls = [archive_call(city, "once", endpoint, **hours) for city in "AB" for endpoint in ("weather", "air_quality")]
+    stored = StoredHistory(spark, run(calls).folder)
+    # These files are ruined on purpose, so that opening any of them fails.
+    for path in data_files(Path(stored.folder)):
+        if path.parent.name not in ("outline", "month_start=2025-07-01"):
+            path.write_bytes(b"not to be read")
+
+    july = Selection(countries=["Aldrovia"], first_day=date(2025, 7, 2), last_day=date(2025, 7, 31))
+    history = stored.months_around(july.first_day, july.last_day)
+    shown = refresh_dashboard(history, str(tmp_path / "panels"), july, outline=stored.outline())
+    assert rows_of(shown.headline, "readings", "worst_city") == [(1, "A")]
+    assert shown.panels["hour_month_matrix"].columns[2:] == ["Jun", "Jul", "Aug"]
+    assert rows_of(shown.filter_domains) == [
+        ("city", "A", 1),
+        ("country", "Aldrovia", 1),
+        ("country", "Brenmarch", 2),
+        ("first_day", "2025-06-01", 1),
+        ("last_day", "2025-08-01", 1),
+    ]

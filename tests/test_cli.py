@@ -28,7 +28,15 @@ def inputs(spark, tmp_path):
 def test_the_live_run_and_several_streams_share_a_relative_home(airshed, inputs, tmp_path, capsys):
     home, calls = os.path.relpath(tmp_path / "home"), [*poll("A", 0, 70), *poll("A", 30, 90)]
     assert airshed("live-run", home=home, namespace=f"test_{uuid.uuid4().hex}", **inputs(calls)) == 0
-    assert "Aldrovia" in capsys.readouterr().out and list(tmp_path.glob("home/warehouse/fct_weather_readings/part-*"))
+    assert "Aldrovia" in capsys.readouterr().out
+    assert list(tmp_path.glob("home/warehouse/fct_weather_readings/editions/*/part-*"))
+
+    later = {"home": home, "namespace": f"test_{uuid.uuid4().hex}"}
+    assert airshed("sql", f"SELECT sum(european_aqi) FROM {later['namespace']}_stg_weather", **later) == 0
+    assert "|160 " in capsys.readouterr().out
+    assert airshed("live-run", step="check", **later) == 0
+    with pytest.raises(SystemExit):
+        airshed("live-run", step="load-directory", **later)
 
     for job, shown in (("poll-outages", " 1800|"), ("unhealthy-alerts", " 90|")):
         assert airshed("stream", job, landing=f"{home}/landing", home=home) == 0
@@ -39,9 +47,9 @@ def test_a_backfill_feeds_the_dashboard_and_the_export(airshed, inputs, tmp_path
     hour = {"time": ["2025-06-01T00:00"], "temperature_2m": [4], "pm10": [20]}
     calls = [archive_call(city, "once", endpoint, **hour) for city in "AB" for endpoint in ("weather", "air_quality")]
     assert airshed("backfill", output=tmp_path, **inputs(calls)) == 0
-    assert airshed("dashboard", history=tmp_path / "history", output=tmp_path / "panels", metric="pm10") == 0
-    assert len(list(tmp_path.glob("panels/*/*"))) == 9
-    assert airshed("export", history=tmp_path / "history", output=tmp_path / "csv", country="Aldrovia") == 0
+    assert airshed("dashboard", history=tmp_path, output=tmp_path / "panels", metric="pm10") == 0
+    assert len(list(tmp_path.glob("panels/*/*"))) == 10
+    assert airshed("export", history=tmp_path, output=tmp_path / "csv", country="Aldrovia") == 0
     (exported,) = tmp_path.glob("csv/part-*")
     assert [line.split(",")[0] for line in exported.read_text().splitlines()] == ["city", "A"]
 

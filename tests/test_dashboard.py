@@ -71,7 +71,7 @@ def test_panels_from_the_shared_summary_equal_those_from_the_hours(spark, awkwar
 def test_an_empty_selection_is_reported_and_has_no_panels(history, tmp_path, caplog):
     dashboard = refresh_dashboard(history, str(tmp_path), Selection(cities=[]))
     assert rows_of(dashboard.headline) == [(0, 0, None, None, 0, None, None, None, None)]
-    assert not dashboard.panels and os.listdir(dashboard.folder) == ["headline"]
+    assert not dashboard.panels and sorted(os.listdir(dashboard.folder)) == ["filter_domains", "headline"]
     assert "nothing in the history matches" in caplog.text
 
 
