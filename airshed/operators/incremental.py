@@ -1,23 +1,25 @@
-"""Updating stored tables at the cost of the parts that change, not of the whole table."""
+"""Updating stored tables at the cost of what changes, not of the whole table."""
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.functions.times import HOUR, time_slot
 from airshed.operators.latest import latest_readings
 from airshed.session import cached, materialize
-from airshed.sources.versioned import VersionedTable
+from airshed.sources.versioned import VersionedTable, times_merged
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# A part is compacted once it has been appended to more often than this.
-MAX_APPENDS = 16
+# A part may have this many folders that were merged equally often. With one more, they are merged again.
+MAX_APPENDS = 7
 
 
 def fold_into(table: VersionedTable, rows: DataFrame, reduce: Transform, **notes) -> None:
-    """Fold ``rows`` into a table of the same columns that always has one row per key.
+    """Fold ``rows`` into a small table of the same columns that always has one row per key.
 
     ``reduce`` leaves one row per key and must give the same result whether it is applied to all rows at
     once or to results of its own, as maxima and sums do.
@@ -30,21 +32,40 @@ def fold_into(table: VersionedTable, rows: DataFrame, reduce: Transform, **notes
         table.replace(reduce(table.read(parts).unionByName(changes)), parts, **notes)
 
 
+def _crowded_tiers(folders: list[str]) -> list[str]:
+    tiers = Counter(map(times_merged, folders))
+    return [name for name in folders if tiers[times_merged(name)] > MAX_APPENDS]
+
+
 def append_to(table: VersionedTable, rows: DataFrame, reduce: Transform = lambda rows: rows, **notes) -> None:
-    """Like :func:`fold_into` at the cost of writing only ``rows``, for a table whose keys may repeat.
+    """Like :func:`fold_into` at the cost of writing only ``rows``, which are reduced already.
 
-    Now and then a part is reduced as a whole, which keeps its repeats and its small files bounded.
+    Keys then repeat across a part's folders, which :func:`read_reduced` makes up for. Folders are merged as a
+    counter carries, so both their number and how often a row is rewritten grow with the logarithm of the appends.
     """
-    table.append(reduce(rows), **notes)
-    if crowded := {part for part, names in table.version().folders.items() if len(names) > MAX_APPENDS}:
-        table.replace(reduce(table.read(crowded)), crowded)
+    table.append(rows, **notes)
+    while crowded := {name for names in table.version().folders.values() for name in _crowded_tiers(names)}:
+        table.merge_folders(crowded, reduce)
+
+
+def read_reduced(table: VersionedTable, reduce: Transform, parts: Container[int] | None = None) -> DataFrame:
+    """The rows of an appended table, one per key. A part that lies in a single folder needs no shuffle."""
+    version = table.version()
+    mixed = version.folders_of(parts) - {names[0] for names in version.folders.values() if len(names) == 1}
+    settled = table.read_folders(version.folders_of(parts) - mixed)
+    return settled.unionByName(reduce(table.read_folders(mixed))) if mixed else settled
+
 
+def start_upserts(table: VersionedTable, rows: DataFrame, buckets: int = 1) -> None:
+    """Make ``rows`` the content of a table that :func:`upsert` will maintain."""
+    table.replace(rows.withColumns({"action": F.lit("kept"), "revision": F.lit(0)}), buckets=buckets)
 
-def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str], replaces: Column) -> None:
+
+def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str], replaces: Column) -> DataFrame:
     """Insert new keys and replace stored rows where ``replaces`` holds for the structs ``old`` and ``new``.
 
-    ``rows`` has one row per key. The table has the same columns and ``action``, which tells what the last
-    merge into a row's part did to it: ``inserted``, ``updated`` or ``kept``.
+    ``rows`` has one row per key. The whole table is returned, with what this merge did to each row as its
+    ``action``: ``inserted``, ``updated`` or ``kept``.
     """
     values = [name for name in rows.columns if name not in keys]
     action = (
@@ -62,55 +83,67 @@ def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str], replaces
             .withColumn("winner", F.when(F.col("action") == "kept", F.col("old")).otherwise(F.col("new")))
             .select(*(name if name in keys else f"winner.{name}" for name in rows.columns), "action")
         )
-        table.replace(merged, parts)
+        revision = table.version().number + 1
+        table.replace(merged.withColumn("revision", F.lit(revision)), parts)
+    # A part that this merge did not rewrite still holds the actions of an earlier one.
+    latest_action = F.when(F.col("revision") == revision, F.col("action")).otherwise("kept")
+    return table.read().withColumn("action", latest_action).drop("revision")
 
 
-@dataclass(frozen=True)
-class Rollup:
-    """Per-city ``figures`` that follow the latest ``readings`` through late arrivals and corrections.
+def _last_revisions(rows: DataFrame) -> DataFrame:
+    age = F.rank().over(Window.partitionBy("city", "slot").orderBy(F.desc("revision")))
+    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    Figures are recomputed from the readings rather than adjusted, since a corrected maximum cannot be told
-    from the old one. Both tables have the same period length, and a reading affects its city's figures of
-    its own period and of up to ``reach`` later ones.
-    """
 
-    readings: VersionedTable
-    figures: VersionedTable
-    derive: Transform
-    reach: int = 0
+@dataclass(frozen=True)
+class SlotTable:
+    """Rows by city and time slot, appended with the table version, or ``revision``, that brought them.
 
-    def merge(self, rows: DataFrame) -> None:
-        """Take in readings, new or seen before, and bring the figures up to date.
+    ``current`` picks the rows that count: by default, for each city and slot, those of the last revision.
+    The table's periods are whole numbers of slots.
+    """
 
-        Readings are appended with the version that brought them, and the figures note the version that they
-        reflect. Whatever a stop between the two writes left undone is thus made up for by the next merge.
+    table: VersionedTable
+    slot_s: int
+    current: Transform = _last_revisions
+
+    @classmethod
+    def of_readings(cls, table: VersionedTable) -> "SlotTable":
+        """Live readings, of which the latest ingestion counts whenever it arrived."""
+        return cls(table, HOUR, lambda versions: latest_readings(versions, revision=F.max("revision")))
+
+    def add(self, rows: DataFrame, **notes) -> None:
+        revision = F.lit(self.table.version().number + 1)
+        stamped = rows.withColumns({"slot": time_slot(self.table.time_column, self.slot_s), "revision": revision})
+        append_to(self.table, stamped, self.current, **notes)
+
+    def read(self, parts: Container[int] | None = None) -> DataFrame:
+        return read_reduced(self.table, self.current, parts).drop("slot", "revision")
+
+    def changes_since(self, number: int) -> DataFrame:
+        """The ``city`` and ``slot`` of each row added after that version. Only newer folders are read."""
+        folders = self.table.version().folders_of() - self.table.version(number).folders_of()
+        return self.table.read_folders(folders).where(F.col("revision") > number).select("city", "slot")
+
+    def read_slots(self, wanted: DataFrame, width: int = 1) -> DataFrame:
+        """The current rows of each wanted ``city`` and ``slot``, and of the run of ``width`` slots that it lies in."""
+        run = F.floor(F.col("slot") / width).alias("_run")
+        wanted = materialize(wanted.select("city", run).distinct())
+        # The calendar bounds the slots. As a filter, they let the scan skip the files of all other hours.
+        slots = [row[0] * width + step for row in wanted.select("_run").distinct().collect() for step in range(width)]
+        stored = self.table.read({slot * self.slot_s // self.table.period_s for slot in slots})
+        rows = stored.where(F.col("slot").isin(slots)).select("*", run).join(wanted, ["city", "_run"], "left_semi")
+        return self.current(rows.select(stored.columns)).drop("slot", "revision")
+
+    def follow(self, source: "SlotTable", derive: Transform) -> None:
+        """Derive again each city's slots in which the finer table ``source`` has changed since the last call.
+
+        Figures are recomputed rather than adjusted, since a corrected maximum cannot be told from the old one.
+        They note the version that they reflect, so the next call makes up for what a stop left undone.
         """
-        stamped = rows.withColumn("added_in", F.lit(self.readings.version().number + 1).cast("long"))
-        append_to(self.readings, stamped, lambda versions: latest_readings(versions, added_in=F.max("added_in")))
-        version = self.readings.version().number
-        if self.figures.exists():
-            self.figures.replace(*self._refreshed(self.figures.version().notes["reflects"]), reflects=version)
+        version = source.table.version().number
+        if self.table.exists():
+            changes = source.changes_since(self.table.version().notes["reflects"])
+            self.add(derive(source.read_slots(changes, self.slot_s // source.slot_s)), reflects=version)
         else:
-            stored = self.readings.read()
-            self.figures.replace(self.derive(stored if version == 1 else latest_readings(stored)), reflects=version)
-
-    def _refreshed(self, reflected: int) -> tuple[DataFrame, set[int]]:
-        """The new content of the stale parts, in which only touched cities are recomputed, and those parts."""
-        then, now = self.readings.version(reflected).folders, self.readings.version().folders
-        changed = {part for part in now if now[part] != then.get(part)}
-        news = self.readings.read(changed).where(F.col("added_in") > reflected)
-        touched = materialize(news.select("city", self.readings.part().alias("_part")).distinct())
-
-        def parts(steps: range) -> set[int]:
-            return {period + step for period in changed for step in steps}
-
-        def against_touched(rows: DataFrame, table: VersionedTable, steps: range, how: str) -> DataFrame:
-            around = F.explode(F.sequence(F.col("_part") + steps[0], F.col("_part") + steps[-1]))
-            dated = rows.withColumn("_part", table.part())
-            return dated.join(touched.withColumn("_part", around), ["city", "_part"], how).select(*rows.columns)
-
-        affected, needed = range(self.reach + 1), range(-self.reach, self.reach + 1)
-        inputs = against_touched(self.readings.read(parts(needed)), self.readings, needed, "left_semi")
-        recomputed = against_touched(self.derive(latest_readings(inputs)), self.figures, affected, "left_semi")
-        unaffected = against_touched(self.figures.read(parts(affected)), self.figures, affected, "left_anti")
-        return recomputed.union(unaffected), parts(affected)
+            self.add(derive(source.read()), reflects=version)

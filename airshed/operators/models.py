@@ -59,7 +59,7 @@ def fact_readings(staged: DataFrame, cities: DataFrame) -> DataFrame:
     return with_city_facts(staged, cities).withColumns(derived).select(*FACT_COLUMNS)
 
 
-def _roll_up(totals: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+def add_up_totals(totals: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return totals.groupBy(*keys).agg(
         F.sum("reading_count").alias("reading_count"),
         *(exact.add_up(name).alias(name) for name in WEATHER_DIGITS | AIR_DIGITS),
@@ -79,7 +79,7 @@ def city_totals(readings: DataFrame, *finer_keys: Column | str) -> DataFrame:
         "warmest": F.col("temperature_c"),
         "latest_observed_at": F.col("observed_at"),
     }
-    return _roll_up(readings.withColumns(single), ["city", "country", *finer_keys])
+    return add_up_totals(readings.withColumns(single), ["city", "country", *finer_keys])
 
 
 def _means(digits: dict[str, int]) -> list[Column]:
@@ -92,7 +92,7 @@ def _means(digits: dict[str, int]) -> list[Column]:
 def weather_by_city(totals: DataFrame) -> DataFrame:
     """The city mart, from :func:`city_totals`."""
     avg_temperature, avg_humidity = _means(WEATHER_DIGITS)
-    return _roll_up(totals, ["city", "country"]).select(
+    return add_up_totals(totals, ["city", "country"]).select(
         "city",
         "country",
         "reading_count",
@@ -108,7 +108,7 @@ def weather_by_city(totals: DataFrame) -> DataFrame:
 def air_quality_by_country(totals: DataFrame) -> DataFrame:
     """The country mart, from :func:`city_totals` with a ``country_name``. Each reading weighs the same."""
     keys = ["country", "country_name"]
-    return _roll_up(totals, keys).select(*keys, "reading_count", *_means(AIR_DIGITS), "latest_observed_at")
+    return add_up_totals(totals, keys).select(*keys, "reading_count", *_means(AIR_DIGITS), "latest_observed_at")
 
 
 def rank_countries(mart: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from airshed.functions.bands import PM25_DAILY_LIMIT, mean_above
 from airshed.functions.times import hour_start, utc_day
 
+WINDOW_HOURS = 24
+
 
 def hourly_readings(readings: DataFrame) -> DataFrame:
     """Per city and clock hour: the readings, their mean temperature and PM2.5, and their peak wind and AQI."""
@@ -28,21 +30,22 @@ def daily_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def sliding_pm25(readings: DataFrame) -> DataFrame:
-    """The PM2.5 mean of every 24-hour window that starts on a full hour, against the daily guideline.
+def hourly_pm25(readings: DataFrame) -> DataFrame:
+    """Per city and clock hour: how many ``readings`` have a PM2.5 value, possibly none, and their ``total``."""
+    return readings.groupBy("city", hour_start("observed_at").alias("hour_start")).agg(
+        F.count("pm2_5").alias("readings"), F.sum("pm2_5").alias("total")
+    )
+
+
+def sliding_pm25(hours: DataFrame) -> DataFrame:
+    """From :func:`hourly_pm25`, the mean of every 24-hour window that holds an hour, against the daily guideline.
 
-    Each city-day is brought together first. Its hours are then summed, put into 24 windows each and summed
-    again within one task, so the second shuffle carries two rows per hour instead of 24.
+    Each city-day is brought together first. Its hours are then put into 24 windows each and summed within
+    one task, so the second shuffle carries two rows per hour instead of 24.
     """
-    hours = (
-        readings.where(F.col("pm2_5").isNotNull())
-        .select("city", "pm2_5", utc_day("observed_at").alias("day"), hour_start("observed_at").alias("hour_start"))
-        .repartition("city", "day")
-        .groupBy("city", "day", "hour_start")
-        .agg(F.count("*").alias("readings"), F.sum("pm2_5").alias("total"))
-    )
-    windows = hours.groupBy("city", F.window("hour_start", "24 hours", "1 hour")).agg(
-        F.sum("readings").alias("readings"), (F.sum("total") / F.sum("readings")).alias("avg_pm2_5")
+    by_day = hours.repartition("city", utc_day("hour_start"))
+    windows = by_day.groupBy("city", F.window("hour_start", f"{WINDOW_HOURS} hours", "1 hour")).agg(
+        F.sum("readings").alias("readings"), F.try_divide(F.sum("total"), F.sum("readings")).alias("avg_pm2_5")
     )
     exceeds = mean_above("avg_pm2_5", PM25_DAILY_LIMIT).alias("exceeds")
     return windows.select("city", F.col("window.end").alias("window_end"), "readings", "avg_pm2_5", exceeds)

@@ -1,6 +1,8 @@
 """Keeping stored readings current and compact without reloading them.
 
 The merges switch a table to its new rows in one step, so a stop loses nothing and a rerun completes them.
+Each period of a table can be cut into ``buckets`` of cities, so that merging a few cities rewrites little.
+About one bucket per gigabyte of a period works well; no result depends on their number.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,23 +12,14 @@ from airshed import schemas
 from airshed.functions.times import DAY, utc_day
 from airshed.operators.archive import first_readings, join_weather_air
 from airshed.operators.cleaning import valid_readings
-from airshed.operators.incremental import Rollup, upsert
+from airshed.operators.incremental import SlotTable, start_upserts, upsert
 from airshed.operators.latest import latest_readings
 from airshed.operators.rollups import daily_readings
-from airshed.session import estimated_bytes
+from airshed.session import scratch_space
 from airshed.sources.files import Folder
 from airshed.sources.processed import read_processed
 from airshed.sources.versioned import VersionedTable
 
-# A table gets a bucket of cities for each so many bytes, so that merging a few cities rewrites little.
-BUCKET_BYTES = 8 * 2**30
-MAX_BUCKETS = 1024
-
-
-def _start(table: VersionedTable, rows: DataFrame) -> None:
-    buckets = min(estimated_bytes(rows) // BUCKET_BYTES + 1, MAX_BUCKETS)
-    table.replace(rows.withColumn("action", F.lit("kept")), buckets=buckets)
-
 
 class CurrentReadings:
     """One row per live reading, into which new landing records are merged."""
@@ -34,15 +27,14 @@ class CurrentReadings:
     def __init__(self, spark: SparkSession, folder: str, period_s: int = DAY):
         self.table = VersionedTable(spark, folder, "observed_at", period_s)
 
-    def start_from(self, processed: DataFrame) -> None:
-        _start(self.table, latest_readings(processed.drop("aqi_category")))
+    def start_from(self, processed: DataFrame, buckets: int = 1) -> None:
+        start_upserts(self.table, latest_readings(processed.drop("aqi_category")), buckets)
 
     def merge(self, records: DataFrame) -> DataFrame:
         """Insert new readings and take corrections that were ingested later; return the table."""
         new, old = F.col("new.ingested_at"), F.col("old.ingested_at")
         newer = F.coalesce(new > old, new.isNotNull())
-        upsert(self.table, latest_readings(valid_readings(records)), schemas.READING_KEY, newer)
-        return self.table.read()
+        return upsert(self.table, latest_readings(valid_readings(records)), schemas.READING_KEY, newer)
 
 
 class HistoryMeasures:
@@ -51,27 +43,28 @@ class HistoryMeasures:
     def __init__(self, spark: SparkSession, folder: str, period_s: int = 30 * DAY):
         self.table = VersionedTable(spark, folder, "observed_at", period_s)
 
-    def start_from(self, history: DataFrame) -> None:
-        _start(self.table, history.select(*schemas.READING_KEY, *schemas.HOURLY_MEASURES.names))
+    def start_from(self, history: DataFrame, buckets: int = 1) -> None:
+        start_upserts(self.table, history.select(*schemas.READING_KEY, *schemas.HOURLY_MEASURES.names), buckets)
 
     def merge(self, responses: DataFrame, config: DataFrame) -> DataFrame:
         """Fill holes and take revisions, nulls included, for the listed cities; return the table."""
         # The list is joined last: partitioned by city alone, a hot city would be decoded in one task.
         fetched = first_readings(join_weather_air(responses)).join(config, "city", "left_semi")
-        upsert(self.table, fetched, schemas.READING_KEY, F.col("new") != F.col("old"))
-        return self.table.read()
+        return upsert(self.table, fetched, schemas.READING_KEY, F.col("new") != F.col("old"))
 
 
 class DailyMart:
     """Daily figures per city. A load recomputes only the city-days that it touches."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.readings = VersionedTable(spark, f"{folder}/readings", "observed_at")
-        self.days = VersionedTable(spark, f"{folder}/days", "latest_observed_at")
+        self.readings = SlotTable.of_readings(VersionedTable(spark, f"{folder}/readings", "observed_at"))
+        self.days = SlotTable(VersionedTable(spark, f"{folder}/days", "latest_observed_at"), DAY)
 
     def merge(self, load: DataFrame) -> DataFrame:
         """Take in a load of processed readings and return the mart. Taking it in again changes nothing."""
-        Rollup(self.readings, self.days, daily_readings).merge(load.select(*schemas.READING.names))
+        self.readings.add(latest_readings(load.select(*schemas.READING.names)))
+        with scratch_space(load.sparkSession):
+            self.days.follow(self.readings, daily_readings)
         return self.days.read()
 
 

@@ -62,16 +62,17 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return _over_landing(spark, data_dir, ClosedHours)
 
 
-# This holds as long as the files arrive in the order in which their records were ingested.
+# This holds for a backlog that one run catches up with, in however many batches.
 STREAM_CLOSED_HOURS_SQL = f"""
 WITH {sql.READINGS},
 timely AS (
-    SELECT *, date_trunc('hour', observed_at) + INTERVAL 2 HOUR AS deadline
-    FROM valid WHERE (ingested_at > deadline) IS NOT TRUE),
-closed AS (
-    FROM timely
-    WHERE deadline < (SELECT max(least(observed_at, ingested_at)) FROM timely WHERE ingested_at IS NOT NULL))
-{_HOURLY} FROM ({sql.latest("closed")}) GROUP BY 1, 2"""
+    SELECT *, date_trunc('hour', observed_at) + INTERVAL 2 HOUR AS deadline FROM valid
+    WHERE (ingested_at > deadline OR observed_at > ingested_at + INTERVAL 24 HOUR) IS NOT TRUE),
+kept AS ({sql.latest("timely")}),
+vouched AS (SELECT DISTINCT city, least(observed_at, ingested_at) AS moment FROM kept WHERE ingested_at IS NOT NULL),
+backed AS (FROM vouched QUALIFY moment <= lag(moment) OVER (PARTITION BY city ORDER BY moment) + INTERVAL 24 HOUR),
+clocks AS (SELECT city, max(moment) AS clock FROM backed GROUP BY city)
+{_HOURLY} FROM kept JOIN clocks USING (city) WHERE deadline < clock GROUP BY 1, 2"""
 
 
 def stream_sliding_pm25(spark: SparkSession, data_dir: str) -> DataFrame:

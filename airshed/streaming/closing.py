@@ -1,69 +1,115 @@
 """Final hourly figures with bounded state."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.times import DAY, HOUR, time_slot
+from airshed.functions.times import DAY, HOUR, add_seconds, hour_start, seconds_between
 from airshed.operators.incremental import append_to
 from airshed.operators.latest import latest_readings
 from airshed.operators.rollups import hourly_readings
-from airshed.session import cached, run_together
+from airshed.operators.timeline import with_next
+from airshed.session import cached, materialize, run_together, scratch_space, small_frame
 from airshed.sources.versioned import VersionedTable
-from airshed.streaming.job import has_batch
+from airshed.streaming.job import BEFORE_FIRST_BATCH, has_batch
 from airshed.streaming.readings import ReadingsJob
 
 
+def _holds(condition: Column) -> Column:
+    return F.coalesce(condition, F.lit(False))
+
+
 class ClosedHours(ReadingsJob):
     """Emit each city-hour once, ``allowance_s`` after its end, and divert the records that come later.
 
-    The stream's clock is the latest moment that a timely record's observation and ingestion time both vouch
-    for, so an observation dated ahead of its poll cannot close hours early. A record is late if the clock
-    or its own ingestion time has passed its hour's deadline. Only the readings of open hours are kept.
+    Each city has its own clock: the latest moment that a reading's observation and ingestion time both vouch
+    for, if another reading came at most ``max_lead_s`` before it. So a lone misdated record moves no clock, and
+    a poller with a wrong date affects no other city. A city that falls silent keeps its last hours open.
 
-    A watermark would close hours in the same way, but it discards late records instead of handing them
-    over.
+    A record is late if its city's clock or its own ingestion time has passed its hour's deadline. It is also
+    diverted if it lies more than ``max_lead_s`` ahead of its poll, or of a clock that has moved on since it came.
+    Only the readings of open hours are kept. A watermark would discard late records instead of handing them over.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, allowance_s: int = HOUR, period_s: int = DAY):
+    def __init__(
+        self, spark: SparkSession, folder: str, allowance_s: int = HOUR, max_lead_s: int = DAY, period_s: int = DAY
+    ):
         super().__init__(spark, folder, period_s)
-        self.allowance_s = allowance_s
+        self.allowance_s, self.max_lead_s = allowance_s, max_lead_s
+        self._open = self.table("open")
         self._closed, self._late = self.table("closed", "hour_start"), self.table("late", "ingested_at")
+        self._draining = False
 
-    @staticmethod
-    def _emit(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
-        if not has_batch(table, batch_id):
-            append_to(table, rows, batch=batch_id)
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Take in the backlog with all clocks held still, so that it does not matter how it is cut into batches."""
+        self._draining = True
+        try:
+            self.start(stream, availableNow=True).awaitTermination()
+        finally:
+            self._draining = False
+        with scratch_space(self.spark):
+            if not self._open.exists():
+                self.apply(small_frame(self.spark, [], self.prepare(stream).schema), BEFORE_FIRST_BATCH)
+            self._settle()
+        return self.result()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        still_open = self.table("open")
-        if has_batch(still_open, batch_id):
+        if not has_batch(self._open, batch_id):
+            last = self._open.version().notes.get("batch")
+            # What a stop left half emitted must be completed from the same records, before any are added.
+            if last is not None and (has_batch(self._late, last) or has_batch(self._closed, last)):
+                self._settle()
+            arrivals = batch.withColumns({"new": F.lit(True), "clock": F.lit(None).cast("timestamp")})
+            self._open.append(arrivals, batch=batch_id)
+        if not self._draining:
+            self._settle()
+
+    def _clocks(self, readings: DataFrame) -> DataFrame:
+        timed = readings.dropna(subset="ingested_at")
+        vouched = timed.select("city", F.least("observed_at", "ingested_at").alias("at"))
+        steps = with_next(vouched.distinct(), "at", "next").where(seconds_between("at", "next") <= self.max_lead_s)
+        return steps.groupBy("city").agg(F.max("next").alias("reached"))
+
+    def _settle(self) -> None:
+        """Sort out the new records, move the clocks and emit the hours that they have passed."""
+        notes = self._open.version().notes
+        if notes.get("settled") == notes["batch"]:
             return
-        deadline = (time_slot("observed_at", HOUR) + 1) * HOUR + self.allowance_s
-        ingested = F.unix_seconds("ingested_at")
-        clock_before = F.lit(still_open.version().notes.get("clock")).cast("long")
-        is_late = F.coalesce(F.greatest(clock_before, ingested) > deadline, F.lit(False))
-
-        timely = batch.where(~is_late)
-        if still_open.exists():
-            timely = timely.unionByName(still_open.read())
-
-        with cached(latest_readings(timely)) as readings:
-            vouched_for = F.when(ingested.isNotNull(), F.least(ingested, F.unix_seconds("observed_at")))
-            (clock,), _ = run_together(
+
+        def emit(table: VersionedTable, rows: DataFrame) -> None:
+            if not has_batch(table, notes["batch"]):
+                append_to(table, rows, batch=notes["batch"])
+
+        def far_ahead_of(moment: str) -> Column:
+            return seconds_between(moment, "observed_at") > self.max_lead_s
+
+        stored = self._open.read()
+        columns = stored.drop("new", "clock").columns
+        records = stored.drop("clock").join(stored.select("city", "clock").dropna().distinct(), "city", "left")
+        deadline = add_seconds(hour_start("observed_at"), HOUR + self.allowance_s)
+        is_unfit = _holds((F.greatest("clock", "ingested_at") > deadline) | far_ahead_of("ingested_at"))
+
+        with cached(latest_readings(records.where(~is_unfit), new=F.min("new"))) as timely:
+            moved = F.col("reached").isNotNull() & ~_holds(F.col("reached") <= F.col("clock"))
+            readings = timely.join(materialize(self._clocks(timely)), "city", "left").withColumns(
+                {"stray": moved & ~F.col("new") & far_ahead_of("reached"), "clock": F.greatest("clock", "reached")}
+            )
+            is_closed = _holds(F.col("clock") > deadline)
+            diverted = records.where(is_unfit).select(columns).union(readings.where("stray").select(columns))
+            run_together(
                 self.spark,
-                readings.agg(F.greatest(F.max(vouched_for), clock_before)).first,
-                lambda: self._emit(self._late, batch.where(is_late), batch_id),
+                lambda: emit(self._late, diverted),
+                lambda: emit(self._closed, hourly_readings(readings.where(is_closed))),
             )
-            is_closed = F.lit(False) if clock is None else deadline < clock
-            self._emit(self._closed, hourly_readings(readings.where(is_closed)), batch_id)
             # Written last, so that a replay starts from the same state and completes what a stop left out.
-            still_open.replace(readings.where(~is_closed), batch=batch_id, clock=clock)
+            still_open = readings.where(~is_closed & ~F.col("stray")).withColumn("new", F.lit(False))
+            self._open.replace(still_open.select(stored.columns), settled=notes["batch"])
 
     def result(self) -> DataFrame:
         return self._closed.read()
 
     def late_records(self) -> DataFrame:
+        """The diverted records: late ones, and those dated far ahead."""
         return self._late.read()
 
     def open_readings(self) -> DataFrame:
-        return self.table("open").read()
+        return self._open.read().drop("new", "clock")

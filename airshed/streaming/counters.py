@@ -50,4 +50,4 @@ class QualityCounters(StreamJob):
         fold_into(counters, per_city.withColumn("unknown_city", unknown), _add_up, batch=batch_id)
 
     def result(self) -> DataFrame:
-        return self.table("counters").read()
+        return self.table("counters", "hour_start").read()

@@ -1,17 +1,19 @@
 """What all streaming jobs share.
 
 The checkpoint records which files were seen, and each batch is merged into Parquet tables. Since a
-correction may come at any time, the state of most jobs has no natural end. They keep it in tables cut by
-day rather than in Spark's state store, so that a batch pays only for the days that it touches.
+correction may come at any time, the state of most jobs has no natural end. They keep it in tables rather
+than in Spark's state store. A batch appends what it changes, and a read resolves the keys.
 """
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.times import DAY, HOUR
-from airshed.session import small_frame
+from airshed.operators.incremental import SlotTable
+from airshed.session import scratch_space, small_frame
 from airshed.sources.versioned import VersionedTable
 
 BEFORE_FIRST_BATCH = -1
@@ -28,8 +30,8 @@ def has_batch(table: VersionedTable, batch_id: int) -> bool:
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie together in ``folder``.
 
-    ``period_s`` is how much time is rewritten when one row changes. Busy streams do better with an hour
-    than with a day. It is a multiple of an hour and stays the same for the life of the folder.
+    ``period_s`` is how much time a part of a table spans. It is a multiple of an hour and stays the same for
+    the life of the folder.
     """
 
     output_mode = "append"
@@ -40,9 +42,17 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.period_s = period_s
+        self._tables: dict[str, VersionedTable] = {}
 
-    def table(self, name: str, time_column: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", time_column, self.period_s)
+    def table(self, name: str, time_column: str | None = None, slot_s: int = HOUR) -> VersionedTable:
+        """One of the job's tables. The first call for a name says how it is cut."""
+        if name not in self._tables:
+            period_s = math.lcm(self.period_s, slot_s)
+            self._tables[name] = VersionedTable(self.spark, f"{self.folder}/{name}", time_column, period_s)
+        return self._tables[name]
+
+    def slots(self, name: str, time_column: str, slot_s: int = HOUR) -> SlotTable:
+        return SlotTable(self.table(name, time_column, slot_s), slot_s)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -56,10 +66,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as it is stored now."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start the stream with one of Spark's triggers, such as ``processingTime="5 minutes"``."""
+    def start(self, stream: DataFrame, keep_versions: int | None = None, **trigger) -> StreamingQuery:
+        """Start the stream with one of Spark's triggers, such as ``processingTime="5 minutes"``.
+
+        With ``keep_versions``, the files that this run wrote are removed once they are that many versions out of date.
+        """
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            with scratch_space(self.spark):
+                self.apply(batch, batch_id)
+            if keep_versions is not None:
+                for table in self._tables.values():
+                    table.expire(keep_versions)
+
         writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.outputMode(self.output_mode).foreachBatch(self.apply).trigger(**trigger).start()
+        return writer.outputMode(self.output_mode).foreachBatch(store).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all files not seen before, stop, and return the result."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed import schemas
 from airshed.functions.times import parse_second
-from airshed.operators.incremental import fold_into
+from airshed.operators.incremental import append_to, read_reduced
 from airshed.operators.polls import AIR, POLL_KEY, WEATHER, current_calls, last_tries, succeeded
 from airshed.streaming.job import StreamJob
 
@@ -28,11 +28,11 @@ class EndpointPairs(StreamJob):
         return last_tries(calls).withColumn("polled_at", parse_second("ingested_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fold_into(self.table("polls", "polled_at"), batch, self._reduce)
+        append_to(self.table("polls", "polled_at"), self._reduce(batch), self._reduce)
 
     def result(self) -> DataFrame:
         complete = succeeded(WEATHER) & succeeded(AIR)
-        polls = self.table("polls").read()
+        polls = read_reduced(self.table("polls", "polled_at"), self._reduce)
         return polls.select(
             *POLL_KEY,
             F.col(f"{WEATHER}.response_id").alias("weather_response_id"),

@@ -1,16 +1,17 @@
 """Streams of landing records that keep the current readings and the tables that follow from them."""
 
-import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.times import DAY, time_slot
+from airshed.functions.times import DAY, HOUR, time_slot
 from airshed.operators import models
 from airshed.operators.cleaning import valid_readings, with_aqi_category
-from airshed.operators.incremental import Rollup, fold_into
+from airshed.operators.incremental import SlotTable, append_to, read_reduced
 from airshed.operators.latest import READING_PRECEDENCE, greatest_per_key, latest_readings
-from airshed.operators.rollups import hourly_readings, sliding_pm25
+from airshed.operators.rollups import WINDOW_HOURS, hourly_pm25, hourly_readings, sliding_pm25
+from airshed.sources.versioned import UNDATED
 from airshed.streaming.job import StreamJob, has_batch
 
 
@@ -20,6 +21,11 @@ class ReadingsJob(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_readings(stream)
 
+    def store_readings(self, batch: DataFrame) -> SlotTable:
+        readings = SlotTable.of_readings(self.table("readings", "observed_at"))
+        readings.add(latest_readings(batch))
+        return readings
+
 
 class LateCorrections(ReadingsJob):
     """The current version of every reading, with how many records it had and when the first came in."""
@@ -32,10 +38,10 @@ class LateCorrections(ReadingsJob):
         readings = self.table("readings", "observed_at")
         if not has_batch(readings, batch_id):
             counted = batch.withColumns({"first_ingested_at": F.col("ingested_at"), "records": F.lit(1)})
-            fold_into(readings, counted, self._reduce, batch=batch_id)
+            append_to(readings, self._reduce(counted), self._reduce, batch=batch_id)
 
     def result(self) -> DataFrame:
-        return self.table("readings").read()
+        return read_reduced(self.table("readings", "observed_at"), self._reduce)
 
 
 class CurrentConditions(StreamJob):
@@ -61,41 +67,78 @@ class HourlyReadings(ReadingsJob):
     """Figures per city and hour, in which a superseded record leaves no trace."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        Rollup(self.table("readings", "observed_at"), self.table("hours", "hour_start"), hourly_readings).merge(batch)
+        self.slots("hours", "hour_start").follow(self.store_readings(batch), hourly_readings)
 
     def result(self) -> DataFrame:
-        return self.table("hours").read()
+        return self.slots("hours", "hour_start").read()
 
 
 class SlidingPm25(ReadingsJob):
-    """Each city's 24-hour PM2.5 mean at every full hour."""
+    """Each city's 24-hour PM2.5 mean at every full hour, from stored hourly sums.
+
+    Windows are stored up to the ``horizon``, the end of the latest hour with a reading. The 23 beyond it would
+    change with every record, so they are added up from the last day's hours when the result is read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, period_s: int = DAY):
+        super().__init__(spark, folder, period_s)
+        self._hours, self._windows = self.slots("hours", "hour_start"), self.slots("windows", "window_end")
+
+    @staticmethod
+    def _shifted(slots: DataFrame, first: int, last: int) -> DataFrame:
+        return slots.withColumn("slot", F.explode(F.sequence(F.col("slot") + first, F.col("slot") + last)))
+
+    def _hours_reaching_past(self, horizon: int) -> DataFrame:
+        first = horizon + 1 - WINDOW_HOURS
+        recent = self._hours.read(range(first * HOUR // self.period_s, UNDATED))
+        return recent.where(time_slot("hour_start", HOUR) >= first)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        readings, windows = self.table("readings", "observed_at"), self.table("windows", "window_end")
-        Rollup(readings, windows, sliding_pm25, reach=math.ceil(DAY / self.period_s)).merge(batch)
+        self._hours.follow(self.store_readings(batch), hourly_pm25)
+        before = {"reflects": 0, "horizon": -UNDATED} | self._windows.table.version().notes
+        changes = self._hours.changes_since(before["reflects"])
+        horizon = changes.agg(F.greatest(F.max("slot") + 1, F.lit(before["horizon"]))).first()[0]
+        end = time_slot("window_end", HOUR)
+        if self._windows.table.exists():
+            leading = self._hours_reaching_past(before["horizon"]).select("city", time_slot("hour_start", HOUR))
+            due = self._shifted(leading.toDF("city", "slot"), 1, WINDOW_HOURS).where(F.col("slot") > before["horizon"])
+            stale = self._shifted(changes, 1, WINDOW_HOURS).union(due).where(F.col("slot") <= horizon).distinct()
+            windows = sliding_pm25(self._hours.read_slots(self._shifted(stale, -WINDOW_HOURS, -1)))
+            windows = windows.withColumn("slot", end).join(stale, ["city", "slot"], "left_semi").drop("slot")
+        else:
+            windows = sliding_pm25(self._hours.read()).where(end <= horizon)
+        self._windows.add(windows, reflects=self._hours.table.version().number, horizon=horizon)
 
     def result(self) -> DataFrame:
-        return self.table("windows").read()
+        stored, horizon = self._windows.read(), self._windows.table.version().notes["horizon"]
+        leading = sliding_pm25(self._hours_reaching_past(horizon)).where(time_slot("window_end", HOUR) > horizon)
+        return stored.unionByName(leading).where(F.col("readings") > 0)
 
 
 class CountryMart(ReadingsJob):
-    """The country air-quality mart, added up from stored totals per city and period.
+    """The country air-quality mart, added up from stored totals per city.
 
-    Only the totals that a batch touches go back to the readings. The directory is joined last, so after a
-    restart with a changed one, the next batch applies it to all earlier readings too.
+    A batch derives again the totals of the hours that it touches, then those of their days and months, and
+    the mart adds up the months. The directory is joined last, so after a restart with a changed one, the
+    next batch applies it to all earlier readings too.
     """
 
     def __init__(self, spark: SparkSession, folder: str, directory: DataFrame, period_s: int = DAY):
         super().__init__(spark, folder, period_s)
         self.directory = directory
 
-    def _totals(self, readings: DataFrame) -> DataFrame:
+    @staticmethod
+    def _hourly_totals(readings: DataFrame) -> DataFrame:
         staged = readings.withColumnsRenamed(models.STAGED_NAMES)
-        return models.city_totals(staged, time_slot("observed_at", self.period_s).alias("slot"))
+        return models.city_totals(staged, time_slot("observed_at", HOUR).alias("slot"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        totals = self.table("totals", "latest_observed_at")
-        Rollup(self.table("readings", "observed_at"), totals, self._totals).merge(batch)
+        totals = self.slots("hours", "latest_observed_at")
+        totals.follow(self.store_readings(batch), self._hourly_totals)
+        for name, slot_s in (("days", DAY), ("months", 30 * DAY)):
+            finer, totals = totals, self.slots(name, "latest_observed_at", slot_s)
+            keys = ["city", "country", time_slot("latest_observed_at", slot_s).alias("slot")]
+            totals.follow(finer, partial(models.add_up_totals, keys=keys))
         mart = models.air_quality_by_country(models.with_city_facts(totals.read(), self.directory))
         self.table("mart").replace(mart)
 

@@ -1,10 +1,10 @@
 """Streams that keep spells of time per city: unhealthy air, and polling without a break.
 
-A new record can only affect spells that end shortly before it or later. Spells are therefore stored by
-their end, and a batch rewrites the periods from its earliest record on, however long ago a spell began.
+A batch appends the spells of its own records and rewrites none, however late a record is. Pieces that
+touch are joined when a period's folders are merged, and across periods when the result is read.
 """
 
-from collections.abc import Container
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,28 +12,18 @@ from pyspark.sql import functions as F
 from airshed.functions.bands import is_unhealthy
 from airshed.functions.times import HOUR, MINUTE, parse_minute, parse_second, seconds_between, time_slot
 from airshed.operators.incremental import append_to
-from airshed.operators.timeline import Combine, as_spans, find_spells, merge_spans, with_next
+from airshed.operators.timeline import as_spans, find_spells, merge_spans, with_next
 from airshed.schemas import READING_KEY
 from airshed.session import cached
-from airshed.sources.versioned import UNDATED, VersionedTable
+from airshed.sources.versioned import VersionedTable
 from airshed.streaming.job import StreamJob, has_batch
 
 ALERT_GAP_S = HOUR
 POLL_INTERVAL_S = 5 * MINUTE
 OUTAGE_AFTER_S = 3 * POLL_INTERVAL_S
 
-
-def _extend(
-    stored: VersionedTable, spans: DataFrame, max_gap_s: int, **combine: Combine
-) -> tuple[DataFrame, Container[int] | None]:
-    """The spells that new ``spans`` form with the stored ones in reach, and the periods that they replace."""
-    spells = find_spells(spans, ["city"], max_gap_s, **combine)
-    if not stored.exists():
-        return spells, None
-    earliest = spans.agg(F.unix_seconds(F.min("started_at"))).first()[0]
-    periods = () if earliest is None else range((earliest - max_gap_s) // stored.period_s, UNDATED + 1)
-    in_reach = stored.read(periods).select(*spells.columns)
-    return merge_spans(spells.union(in_reach), ["city"], max_gap_s, **combine), periods
+_ALERTS = {"keys": ["city"], "max_gap_s": ALERT_GAP_S, "observations": F.sum, "peak_aqi": F.max}
+_POLLING = {"keys": ["city"], "max_gap_s": OUTAGE_AFTER_S}
 
 
 class UnhealthyAlerts(StreamJob):
@@ -51,9 +41,8 @@ class UnhealthyAlerts(StreamJob):
         alerts, counted = self.table("alerts", "ended_at"), self.table("counted", "observed_at")
         with cached(batch.groupBy(*READING_KEY).agg(F.max("european_aqi").alias("peak_aqi"))) as hits:
             if not has_batch(alerts, batch_id):
-                spans = as_spans(self._count_new(hits, counted))
-                spells, periods = _extend(alerts, spans, ALERT_GAP_S, observations=F.sum, peak_aqi=F.max)
-                alerts.replace(spells, periods, batch=batch_id)
+                pieces = find_spells(as_spans(self._count_new(hits, counted)), **_ALERTS)
+                append_to(alerts, pieces, partial(merge_spans, **_ALERTS), batch=batch_id)
             append_to(counted, hits.select(*READING_KEY), lambda times: times.distinct())
 
     @staticmethod
@@ -65,13 +54,13 @@ class UnhealthyAlerts(StreamJob):
         return hits.join(earlier, list(READING_KEY), "left").fillna({"observations": 1})
 
     def result(self) -> DataFrame:
-        return self.table("alerts").read()
+        return merge_spans(self.table("alerts", "ended_at").read(), **_ALERTS)
 
 
 class PollOutages(StreamJob):
     """The silences of more than three poll intervals between two polls of a city.
 
-    The state is one row per unbroken spell of polling, not per poll. A late record splits or removes the
+    The state is the unbroken spells of polling, not the polls. A late record splits or removes the
     outage that it falls in.
     """
 
@@ -79,17 +68,15 @@ class PollOutages(StreamJob):
         return stream.select("city", parse_second("ingested_at").alias("polled_at")).dropna()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        polling = self.table("polling", "resumed_at")
         # No outage fits inside a slot of this length, so only its first and last poll matter.
         slots = batch.groupBy("city", time_slot("polled_at", OUTAGE_AFTER_S).alias("slot")).agg(
             F.min("polled_at").alias("started_at"), F.max("polled_at").alias("ended_at")
         )
-        with cached(slots):
-            spells, periods = _extend(polling, slots, OUTAGE_AFTER_S)
-            polling.replace(with_next(spells, "started_at", "resumed_at"), periods)
+        append_to(self.table("polling", "ended_at"), find_spells(slots, **_POLLING), partial(merge_spans, **_POLLING))
 
     def result(self) -> DataFrame:
-        interrupted = self.table("polling").read().where(F.col("resumed_at").isNotNull())
+        spells = merge_spans(self.table("polling", "ended_at").read(), **_POLLING)
+        interrupted = with_next(spells, "started_at", "resumed_at").where(F.col("resumed_at").isNotNull())
         return interrupted.select(
             "city",
             F.col("ended_at").alias("last_seen_at"),

@@ -5,6 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from airshed import schemas
+from airshed.functions.times import DAY
 from airshed.operators import incremental
 from airshed.operators.models import stage_weather
 from airshed.plans import maintenance
@@ -13,7 +14,17 @@ from airshed.queries.catalog import sql_of
 from airshed.sources.processed import read_processed
 from airshed.sources.tables import read_table, table_path
 from airshed.sources.versioned import VersionedTable
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, run_sql, stopped_before_switching
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    landing_record,
+    rows_of,
+    rows_written,
+    run_sql,
+    stopped_before_switching,
+)
 
 
 @pytest.fixture
@@ -41,11 +52,22 @@ def test_a_merge_can_be_stopped_and_repeated(spark, table, awkward_dir, tmp_path
     assert_same_rows(target.merge(*inputs), merged.withColumn("action", F.lit("kept")))
 
 
-def test_in_a_large_history_one_city_rewrites_only_its_bucket(spark, table, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(maintenance, "BUCKET_BYTES", 1)
-    monkeypatch.setattr(maintenance, "MAX_BUCKETS", 8)
+@pytest.mark.parametrize("buckets", [1, 8])
+def test_actions_describe_the_last_merge_alone(spark, tmp_path, buckets):
+    def merge(polled: int, *keys: tuple[str, int]):
+        records = (landing_record(city, f"2026-06-0{day}T10:00", f"2026-06-0{polled}T11:00:00Z") for city, day in keys)
+        return current.merge(frame(spark, records, schemas.LANDING_RECORD))
+
+    current = maintenance.CurrentReadings(spark, str(tmp_path))
+    current.start_from(frame(spark, [], schemas.READING), buckets)
+    merge(2, ("A", 1), ("B", 1), ("C", 1), ("D", 2))
+    actions = dict(rows_of(merge(3, ("A", 1), ("E", 1)), "city", "action"))
+    assert actions == {"A": "updated", "B": "kept", "C": "kept", "D": "kept", "E": "inserted"}
+
+
+def test_in_a_large_history_one_city_rewrites_only_its_bucket(spark, table, awkward_dir, tmp_path):
     measures = maintenance.HistoryMeasures(spark, str(tmp_path))
-    measures.start_from(table("hourly_history"))
+    measures.start_from(table("hourly_history"), buckets=8)
     calls, config = table("archive_responses"), table("city_config")
 
     measures.merge(calls.where("city = 'Åsby'"), config)
@@ -65,7 +87,7 @@ def test_the_daily_mart_ignores_how_loads_are_split_stopped_or_repeated(spark, t
     assert_matches_sql(mart.merge(first), sql_of("incremental_daily_mart"), awkward_dir)
 
 
-def test_a_correction_lowers_a_maximum_and_rewrites_only_its_day(spark, tmp_path):
+def test_a_correction_lowers_a_maximum_and_writes_only_its_own_rows(spark, tmp_path):
     def load(*readings: tuple):
         names = ("observed_at", "ingested_at", "temperature_2m")
         rows = ({"city": "A"} | dict(zip(names, (at(day), at(day, hours=h), t))) for day, h, t in readings)
@@ -74,32 +96,32 @@ def test_a_correction_lowers_a_maximum_and_rewrites_only_its_day(spark, tmp_path
     mart = maintenance.DailyMart(spark, str(tmp_path))
     mart.merge(load(("1970-01-01", 1, 5.0), ("1970-01-02", 1, 99.0)))
     assert rows_of(mart.merge(load(("1970-01-02", 2, 7.0))), "reading_count", "max_temperature_c") == [(1, 5), (1, 7)]
-    assert [folder.rpartition("/")[2] for folder in mart.days.superseded_folders()] == ["part=1"]
-    assert mart.readings.superseded_folders() == []
+    assert rows_written(tmp_path / "readings") == rows_written(tmp_path / "days") == 3
 
 
-def test_appended_parts_are_compacted_when_crowded(spark, tmp_path, monkeypatch):
+def test_appended_parts_are_merged_as_a_counter_carries(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(incremental, "MAX_APPENDS", 2)
     log, sizes = VersionedTable(spark, str(tmp_path)), []
-    for _ in range(5):
+    for _ in range(9):
         incremental.append_to(log, spark.range(1), lambda rows: rows.distinct())
         sizes.append(log.read().count())
-    assert sizes == [1, 2, 1, 2, 1]
+    assert sizes == [1, 2, 1, 2, 3, 2, 3, 4, 1]
 
 
 def test_a_rollup_recomputes_only_the_touched_city_days(spark, tmp_path):
     tables = [VersionedTable(spark, str(tmp_path / name), "observed_at") for name in ("readings", "figures")]
+    readings, figures = incremental.SlotTable.of_readings(tables[0]), incremental.SlotTable(tables[1], DAY)
 
     def merge(load: int, *keys: tuple[str, int]) -> None:
         rows = ({"city": city, "observed_at": at("2026-06-01", days=day)} for city, day in keys)
         marked = ("city", "observed_at", F.lit(load).alias("load"))
-        rollup = incremental.Rollup(*tables, lambda readings: readings.select(*marked))
-        rollup.merge(frame(spark, rows, schemas.READING))
+        readings.add(frame(spark, rows, schemas.READING))
+        figures.follow(readings, lambda touched: touched.select(*marked))
 
     merge(1, ("A", 0), ("A", 1), ("B", 0), ("B", 1))
     merge(2, ("A", 0), ("B", 1))
     merge(3)
-    assert [load for *_, load in rows_of(tables[1].read())] == [2, 1, 1, 2]
+    assert [load for *_, load in rows_of(figures.read())] == [2, 1, 1, 2]
 
 
 def test_compaction_keeps_the_staged_readings_in_one_file_per_day(spark, table, awkward_dir, tmp_path):

@@ -1,6 +1,7 @@
 """The streaming jobs under late files, restarts and stops in the middle of a batch."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
@@ -29,6 +30,7 @@ from tests.support import (
     frame,
     landing_record,
     rows_of,
+    rows_written,
     stopped_before_switching,
 )
 
@@ -65,7 +67,7 @@ class Feed:
         ("stream_current_conditions", CurrentConditions, "board", 24),
         ("stream_hourly_readings", HourlyReadings, "hours", 24),
         ("stream_sliding_pm25", SlidingPm25, "windows", 7),
-        ("stream_country_mart", CountryMart, "totals", 24),
+        ("stream_country_mart", CountryMart, "days", 24),
         ("stream_unhealthy_alerts", UnhealthyAlerts, "counted", 24),
         ("stream_poll_outages", PollOutages, "polling", 24),
         ("stream_quality_counters", QualityCounters, "counters", 24),
@@ -93,10 +95,10 @@ def test_any_arrival_order_with_stops_gives_the_batch_result(
     assert_matches_sql(feed.deliver(*deliveries[2]), sql_of(query), awkward_dir)
 
 
-def record(minute: int, polled: int | None = None, **values) -> dict:
-    """A made-up record of city A, observed and polled that many minutes after the start of 1970."""
+def record(minute: int, polled: int | None = None, city: str = "A", **values) -> dict:
+    """A made-up record, observed and polled that many minutes after the start of 1970."""
     observed_at, ingested_at = (moment(minute), moment(minute if polled is None else polled))
-    return landing_record("A", f"{observed_at:%Y-%m-%dT%H:%M}", f"{ingested_at:%Y-%m-%dT%H:%M:%SZ}", **values)
+    return landing_record(city, f"{observed_at:%Y-%m-%dT%H:%M}", f"{ingested_at:%Y-%m-%dT%H:%M:%SZ}", **values)
 
 
 def moment(minute: int):
@@ -160,15 +162,57 @@ def test_hours_close_once_and_later_records_are_diverted(spark, tmp_path):
     assert feed.deliver(record(0), record(15), ahead_of_its_poll).isEmpty()
 
     correction, too_slow = record(0, polled=120, temperature_2m=20.0), record(30, polled=121)
-    with stopped_before_switching("open"):
+    with stopped_before_switching("late"):
         feed.deliver(correction, too_slow, record(121))
     first_hour = (moment(0), 2, 15.0)
-    for before_and_after_replay in (job.result(), feed.deliver()):
+    for before_and_after_replay in (job.result(), feed.deliver(record(121))):
         assert rows_of(before_and_after_replay, "hour_start", "readings", "avg_temperature_2m") == [first_hour]
 
     held_up_on_the_way = record(45)
     feed.deliver_and_stop_before_the_checkpoint(held_up_on_the_way, record(600))
     closed = rows_of(feed.deliver(), "hour_start", "readings", "avg_temperature_2m")
     assert closed == [first_hour, (moment(120), 1, 10.0)]
-    assert rows_of(job.late_records(), "observed_at") == [(moment(30),), (moment(45),)]
-    assert rows_of(job.open_readings(), "observed_at") == [(moment(600),), (moment(9000),)]
+    assert rows_of(job.late_records(), "observed_at") == [(moment(30),), (moment(45),), (moment(9000),)]
+    assert rows_of(job.open_readings(), "observed_at") == [(moment(600),)]
+
+
+def test_a_backlog_closes_the_same_hours_in_one_batch_or_four(spark, sample_dir, tmp_path):
+    records = read_table(spark, sample_dir, "landing_records")
+    records.repartition(4).write.parquet(table_path(str(tmp_path), "landing_records"))
+    file_by_file = stream_table(spark, str(tmp_path), "landing_records", maxFilesPerTrigger=1)
+    job = ClosedHours(spark, str(tmp_path / "job"))
+    assert_matches_sql(job.catch_up(file_by_file), sql_of("stream_closed_hours"), sample_dir)
+    assert job.table("open").version().notes["batch"] == 3
+
+
+def test_a_misdated_record_moves_no_clock_and_leaves_the_open_state(spark, tmp_path):
+    job, decades_ahead = ClosedHours(spark, str(tmp_path / "job")), 92 * 365 * 1440
+    feed = Feed(job, tmp_path)
+    feed.deliver(record(0), record(decades_ahead), *(record(decades_ahead + step, city="Adrift") for step in (0, 15)))
+    closed = feed.deliver(*(record(minute, city=city) for city in "AB" for minute in (30, 150)))
+    assert rows_of(closed, "city", "hour_start", "readings") == [("A", moment(0), 2), ("B", moment(0), 1)]
+    assert rows_of(job.late_records(), "city", "observed_at") == [("A", moment(decades_ahead))]
+    assert rows_of(job.open_readings().where("city != 'Adrift'"), "observed_at") == [(moment(150),)] * 2
+
+
+def test_a_batch_writes_no_more_for_the_rows_that_its_day_holds_already(spark, tmp_path):
+    directory = frame(spark, [], schemas.CITY_FACTS)
+
+    def polls(kind: type, minutes):
+        if kind is EndpointPairs:
+            calls = ({"city": "A", "endpoint": "weather", "ingested_at": record(at)["ingested_at"]} for at in minutes)
+            return frame(spark, calls, schemas.RESPONSE)
+        return frame(spark, (record(minute, pm2_5=9.0, european_aqi=70) for minute in minutes), schemas.LANDING_RECORD)
+
+    def cost(kind: type, first_minute: int) -> int:
+        folder = tmp_path / f"{kind.__name__}-{first_minute}"
+        job = kind(spark, str(folder), *[directory] * (kind is CountryMart))
+        job.apply(job.prepare(polls(kind, range(first_minute, 1351, 90))), 0)
+        before, late, timely = rows_written(folder), 1200, 1410
+        job.apply(job.prepare(polls(kind, [late, timely])), 1)
+        return rows_written(folder) - before
+
+    kinds = [LateCorrections, EndpointPairs, HourlyReadings, SlidingPm25, CountryMart, UnhealthyAlerts, PollOutages]
+    with ThreadPoolExecutor(len(kinds)) as pool:
+        full_day, nearly_empty_day = (list(pool.map(cost, kinds, [first] * len(kinds))) for first in (0, 1350))
+    assert full_day == nearly_empty_day == [2, 2, 4, 8, 7, 4, 2]
