@@ -12,6 +12,9 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# From here on, a mean in half steps of its second decimal would not fit a 64-bit integer.
+MAX_MEASURE = 1e16
+
 
 class Halves(Enum):
     """Where a value exactly between two roundings goes."""
@@ -24,32 +27,33 @@ def as_total(column: str) -> Column:
     """One value, or a null, as a total.
 
     Nearly all measures have at most two decimals and are added as whole ``hundredths``, several times
-    faster than as decimals. The ``rest`` are added as decimals, and ``huge`` ones as plain doubles.
+    faster than as decimals. The ``rest`` are added as decimals. A value that no measure can have,
+    such as infinity, is an error.
     """
     value = f"CAST(`{column}` AS DOUBLE)"
     short = f"abs({value}) < 1e4 AND rint({value} * 100) / 100 = {value}"
-    fits = f"abs({value}) < 1e13"
+    checked = f"IF(abs({value}) < {MAX_MEASURE}, {value}, raise_error('too large to add exactly: ' || {value}))"
     return F.expr(f"""named_struct(
         'count', IF({value} IS NULL, 0L, 1L),
         'hundredths', IF({short}, CAST(rint({value} * 100) AS BIGINT), 0L),
-        'rest', IF(NOT ({short}) AND {fits}, CAST({value} AS DECIMAL(38, 18)), NULL),
-        'huge', IF({fits}, NULL, {value}))""")
+        'rest', IF(NOT ({short}), CAST({checked} AS DECIMAL(38, 18)), NULL))""")
 
 
 def add_up(total: str) -> Column:
     """Aggregate: the total of a column of totals."""
-    parts = ("count", "hundredths", "rest", "huge")
+    parts = ("count", "hundredths", "rest")
     return F.expr("struct(" + ", ".join(f"sum(`{total}`.{part}) AS {part}" for part in parts) + ")")
 
 
 def _quotient(numerator: str, denominator: str, digits: int, halves: Halves) -> str:
-    # Cut towards zero to a whole or half step of the last digit, the quotient is exact as a double. A half
-    # then stands for "on or beyond the half", and only the remainder can tell which.
+    # The quotient is cut towards zero to whole halves of the last digit. An odd half then stands for "on or
+    # beyond the half", and only the remainder can tell which.
     half_step = f"(CAST({denominator} AS DECIMAL(18, 0)) * 5e-{digits + 1}BD)"
-    steps = f"(({numerator}) DIV {half_step}) / 2"
-    if halves is Halves.AWAY_FROM_ZERO:
-        return f"round({steps}) / 1e{digits}"
-    return f"IF(({numerator}) % {half_step} = 0, bround({steps}), round({steps})) / 1e{digits}"
+    cut = f"(({numerator}) DIV {half_step})"
+    odd_half = f"{cut} % 2"
+    if halves is Halves.TO_EVEN:
+        odd_half = f"IF(({numerator}) % {half_step} = 0, {cut} % 4 DIV 3, {odd_half})"
+    return f"CAST(({cut} DIV 2 + {odd_half}) * 1e-{digits}BD AS DOUBLE)"
 
 
 def rounded_quotient(numerator: str, denominator: str, digits: int, halves: Halves) -> Column:
@@ -59,12 +63,10 @@ def rounded_quotient(numerator: str, denominator: str, digits: int, halves: Halv
 
 def rounded_mean(total: str, digits: int, halves: Halves) -> Column:
     """The mean of the values in a total, rounded; null if it holds none."""
-    count, huge = f"`{total}`.count", f"`{total}`.huge"
+    count = f"`{total}`.count"
     # Adding two DECIMAL(38, 18) would cost a decimal place, so both operands leave one digit spare.
     exact_sum = (
         f"(CAST(`{total}`.hundredths * 0.01 AS DECIMAL(37, 18))"
         f" + CAST(coalesce(`{total}`.rest, 0) AS DECIMAL(37, 18)))"
     )
-    return F.expr(f"""CASE
-        WHEN {huge} IS NOT NULL THEN round(({huge} + {exact_sum}) / {count}, {digits})
-        WHEN {count} > 0 THEN {_quotient(exact_sum, count, digits, halves)} END""")
+    return F.expr(f"CASE WHEN {count} > 0 THEN {_quotient(exact_sum, count, digits, halves)} END")

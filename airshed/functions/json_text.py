@@ -13,12 +13,15 @@ def is_json_object(text: Column | str) -> Column:
     """Whether the whole text is one well-formed JSON object; false for null.
 
     Spark's parsers stop after the first value and overlook what follows it. Putting the text into an
-    array, ahead of a null, makes them read to its end.
+    array makes them read on to a marker behind it. The marker holds a hash of the text, so the text cannot
+    close the array early with a marker of its own.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    shape = F.from_json(wrapped, "array<struct<>>", _STANDARD_JSON)
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end_of_text":"'), seal, F.lit('"}]'))
+    shape = F.from_json(wrapped, "array<struct<_end_of_text: string>>", _STANDARD_JSON)
+    sealed = F.array(*(F.struct(mark.alias("_end_of_text")) for mark in (F.lit(None).cast("string"), seal)))
     closed = F.btrim(text, F.lit(_JSON_SPACE)).endswith("}")
-    return F.coalesce(closed & (shape == F.array(F.struct(), F.lit(None))), F.lit(False))
+    return F.coalesce(closed & (shape == sealed), F.lit(False))
 
 
 def read_object(text: Column | str, schema: StructType) -> Column:

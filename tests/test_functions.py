@@ -75,6 +75,7 @@ def test_only_one_complete_standard_object_is_a_json_object(evaluate):
     # Made-up texts, broken on purpose.
     good = ["{}", ' {"a": [1, {"b": "}"}], "a": 2}\r\n', json.dumps({"long": "x" * 100_000})]
     bad = [None, *NOT_OBJECTS, "{},{}", "{},null]", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\\x"}']
+    bad += ["{},null]}", "{},null] junk {}", '{},{"_end_of_text":"0"}]{}', "{},{}]}"]
     assert evaluate(json_text.is_json_object("v"), "string", good + bad) == [True] * 3 + [False] * len(bad)
 
 
@@ -110,6 +111,7 @@ def test_only_finite_decimal_text_is_a_number(evaluate):
 def test_rounded_mean_equals_decimal_arithmetic(spark, scattered, halves, mode, digits):
     draw = random.Random(digits)
     groups = [[1.005], [-2.675], [0.1, 0.2], [0.05, 1e-18], [0.05, 0.049999999999999996], [-0.001], [4e15, 2e15]]
+    groups += [[size, size + step] for size in (1e12, 1e13, -1e13, 1e14) for step in (0.25, 0.5, 1, 3)]
     groups += [[draw.randint(-999, 999) / draw.choice([2, 20, 200]) for _ in range(size)] for size in [1, 2, 4] * 200]
     rows = ({"group": number, "v": value} for number, values in enumerate(groups) for value in [*values, None])
     totals = frame(spark, rows, "group int, v double").select("group", exact.as_total("v").alias("v"))
@@ -122,11 +124,16 @@ def test_rounded_mean_equals_decimal_arithmetic(spark, scattered, halves, mode,
     assert [actual[number] for number in range(len(groups))] == expected
 
 
-@pytest.mark.parametrize(("values", "mean"), [([], None), ([None], None), ([1.0, math.inf], math.inf)])
-def test_rounded_mean_of_nothing_and_of_infinity(spark, values, mean):
-    totals = frame(spark, ({"v": value} for value in values), "v double").select(exact.as_total("v").alias("v"))
-    total = totals.agg(exact.add_up("v").alias("v"))
-    assert total.select(exact.rounded_mean("v", 1, exact.Halves.TO_EVEN)).first()[0] == mean
+def test_rounded_mean_of_nothing_is_null_and_of_an_impossible_value_an_error(spark):
+    def mean(*values):
+        totals = frame(spark, ({"v": value} for value in values), "v double").select(exact.as_total("v").alias("v"))
+        total = totals.agg(exact.add_up("v").alias("v"))
+        return total.select(exact.rounded_mean("v", 1, exact.Halves.TO_EVEN)).first()[0]
+
+    assert mean() is None and mean(None) is None
+    for impossible in (math.inf, math.nan, -exact.MAX_MEASURE):
+        with pytest.raises(Exception, match="too large to add exactly"):
+            mean(1.0, impossible)
 
 
 def test_great_circle_distance_crosses_longitude_180_and_the_pole(spark):
