@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.analytics.guidelines import daily_levels
 from airshed.functions.bands import PM25_DAILY_LIMIT, mean_above
-from airshed.functions.geo import is_located
+from airshed.functions.geo import great_circle_km, is_located
 from airshed.functions.stats import correlation
 from airshed.functions.times import hour_of_day, utc_day
 from airshed.operators import proximity
@@ -15,6 +15,9 @@ from airshed.session import materialize
 
 NEIGHBOUR_KM = 50.0
 
+# A city's hours travel in one row for this many days.
+SEASON_DAYS = 92
+
 
 def city_locations(history: DataFrame, **aggregates: Column) -> DataFrame:
     """One location per city that has any: its least latitude and its least longitude."""
@@ -45,22 +48,33 @@ def pollution_map_grid(history: DataFrame) -> DataFrame:
 
 
 def neighbour_correlation(
-    history: DataFrame, radius_km: float = NEIGHBOUR_KM, min_shared_hours: int = 48
+    history: DataFrame, radius_km: float = NEIGHBOUR_KM, min_shared_hours: int = 48, tile_cities: int = 32
 ) -> DataFrame:
     """For every two cities within ``radius_km``, the correlation of their PM2.5 over the hours both have.
 
-    Each city-day travels through the joins as one array of 24 hours, which is unpacked only inside the
-    task that aggregates it.
+    A city's hours are sent once to each tile of pairs that it is in, not once to each partner. The task that
+    joins a tile also sums it up, so what it shuffles is at most one row of moments per pair and season.
     """
     hours = history.where(F.col("pm2_5").isNotNull()).withColumn("hour", hour_of_day("observed_at"))
     by_hour = F.expr("array(" + ", ".join(f"max(IF(hour = {hour}, pm2_5, NULL))" for hour in range(24)) + ")")
-    days = hours.groupBy("city", utc_day("observed_at")).agg(by_hour)
-    measured = city_locations(history, hours=F.count("pm2_5")).where(F.col("hours") >= min_shared_hours)
+    days = hours.groupBy("city", F.unix_date(utc_day("observed_at")).alias("day")).agg(by_hour.alias("hours"))
+    by_day = F.map_from_entries(F.collect_list(F.struct("day", "hours"))).alias("days")
+    seasons = days.groupBy("city", F.floor(F.col("day") / SEASON_DAYS).alias("season")).agg(by_day)
+    measured = materialize(city_locations(history, hours=F.count("pm2_5")).where(F.col("hours") >= min_shared_hours))
+    routes = materialize(proximity.tiles_of_pairs(measured, radius_km, tile_cities).join(measured, "city"))
+
+    def side(name: str) -> DataFrame:
+        place = F.struct("city", "latitude", "longitude", "days").alias(name)
+        return seasons.join(routes, "city").select(F.explode(f"city_{name}_tiles").alias("tile"), "season", place)
+
+    pairs = side("a").join(side("b"), ["tile", "season"])
+    pair = {"city_a": F.col("a.city"), "city_b": F.col("b.city"), "distance_km": great_circle_km("a", "b")}
+    both_days = F.map_zip_with("a.days", "b.days", lambda _, a, b: F.struct(a.alias("a"), b.alias("b")))
     return (
-        proximity.pairs_within(measured, radius_km)
-        .join(days.toDF("city_a", "day", "a"), "city_a")
-        .join(days.toDF("city_b", "day", "b"), ["city_b", "day"])
-        .select("city_a", "city_b", "distance_km", F.inline(F.arrays_zip("a", "b")))
+        pairs.withColumns(pair)
+        .where((F.col("city_a") < F.col("city_b")) & (F.col("distance_km") <= radius_km))
+        .select(*pair, F.inline(F.map_values(both_days)))
+        .select(*pair, F.inline(F.arrays_zip("a", "b")))
         .dropna(subset=["a", "b"])
         .groupBy("city_a", "city_b", "distance_km")
         .agg(F.count("*").alias("shared_hours"), correlation("a", "b").alias("correlation"))

@@ -61,28 +61,56 @@ def with_tight_cell(points: DataFrame, radius_km: float) -> DataFrame:
     return points.withColumns(cartesian()).withColumn("cell", grid_cell(side_km))
 
 
-def touching_cells(points: DataFrame, radius_km: float) -> DataFrame:
+def tiles_of_pairs(places: DataFrame, radius_km: float, tile_cities: int) -> DataFrame:
+    """Divide the pairs within ``radius_km`` into tiles: each ``city`` with the tiles that it is on either side of.
+
+    The cities of a grid cell are dealt into blocks of about ``tile_cities``, and a tile is two blocks. A city is
+    sent to no more tiles than it has partners, and in a crowd to ``tile_cities`` times fewer.
+    """
+    gridded = places.withColumns(cartesian()).select("city", grid_cell(max(2 * radius_km, 0.1)).alias("cell"))
+    sizes = gridded.groupBy("cell").agg(F.ceil(F.count("*") / tile_cities).alias("blocks"))
+    block = F.struct("cell", F.pmod(F.xxhash64("city"), "blocks").alias("salt"))
+    blocks = gridded.join(sizes, "cell").select("city", block)
+    pairs = pairs_within(places, radius_km).join(blocks.toDF("city_a", "a"), "city_a")
+    pairs = pairs.join(blocks.toDF("city_b", "b"), "city_b").withColumn("tile", F.struct("a", "b"))
+    sides = ("city_a", "city_b")
+    tiles = (F.collect_set(F.when(F.col("side") == side, F.col("tile"))).alias(f"{side}_tiles") for side in sides)
+    return pairs.unpivot("tile", list(sides), "side", "city").groupBy("city").agg(*tiles)
+
+
+def touching_cells(points: DataFrame, radius_km: float, sites_per_key: int = 256) -> DataFrame:
     """Pairs of different tight cells with points within ``radius_km`` on the same or successive days.
 
     Takes dated points from :func:`with_tight_cell` and returns ``cell``, ``day``, ``other_cell`` and
-    ``other_day``. One close pair is proof enough, so this is a semi join and lists no pairs of points.
+    ``other_day``.
+    """
+    touching = sites_near_other_cells(points, radius_km, sites_per_key)
+    return touching.select("cell", "day", "other_cell", "other_day").distinct()
+
+
+def sites_near_other_cells(points: DataFrame, radius_km: float, sites_per_key: int) -> DataFrame:
+    """Each dated site with each ``other_cell`` and ``other_day`` in which it has a partner.
+
+    Only sites in reach of the other cell's bounding box are compared. A crowded cell is spread over join keys
+    of about ``sites_per_key`` sites, and one partner is proof enough, so no pairs of sites are listed.
     """
     sites = points.select("cell", "day", "latitude", "longitude", *AXES).dropna().distinct()
-    neighbours = (
-        sites.groupBy(F.col("cell").alias("other_cell"))
-        .agg(*bounding_box())
-        .withColumn("offset", _each_of(offset for offset in _offsets(2) if offset > 0))
-        .withColumn("cell", F.col("other_cell") - F.col("offset"))
-    )
-    seekers = (
-        sites.join(neighbours, "cell")
-        .where(km_to_box() <= chord_km(radius_km) + SLACK_KM)
-        .withColumn("other_day", F.explode(F.array(*(F.date_add("day", step) for step in (-1, 0, 1)))))
-    )
-    found = (
-        (F.col("a.other_cell") == F.col("b.cell"))
-        & (F.col("a.other_day") == F.col("b.day"))
-        & (great_circle_km("a", "b") <= radius_km)
+    salts = F.ceil(F.count("*") / sites_per_key).alias("salts")
+    cells = sites.drop("day").distinct().groupBy("cell").agg(F.struct(*bounding_box()).alias("box"), salts)
+    adjacent = (
+        cells.withColumn("offset", _each_of(offset for offset in _offsets(2) if offset > 0))
+        .withColumn("other_cell", F.col("cell") + F.col("offset"))
+        .join(cells.drop("salts").toDF("other_cell", "other_box"), "other_cell")
     )
-    touching = seekers.alias("a").join(sites.alias("b"), found, "left_semi")
-    return touching.select("cell", "day", "other_cell", "other_day").distinct()
+
+    def facing(own_cell: str, box: str) -> DataFrame:
+        near = sites.withColumnRenamed("cell", own_cell).join(adjacent, own_cell).select("*", f"{box}.*")
+        return near.where(km_to_box() <= chord_km(radius_km) + SLACK_KM)
+
+    seekers = facing("cell", "other_box").withColumn("salt", F.pmod(F.xxhash64(*AXES), "salts"))
+    seekers = seekers.withColumn("other_day", F.explode(F.array(*(F.date_add("day", step) for step in (-1, 0, 1)))))
+    residents = facing("other_cell", "box").withColumnRenamed("day", "other_day")
+    residents = residents.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    same_key = [F.col(f"a.{key}") == F.col(f"b.{key}") for key in ("cell", "other_cell", "other_day", "salt")]
+    is_close = great_circle_km("a", "b") <= radius_km
+    return seekers.alias("a").join(residents.alias("b"), [*same_key, is_close], "left_semi")

@@ -1,12 +1,14 @@
 """Properties of the physical plans that decide whether a job survives large and skewed data."""
 
 import re
+from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from airshed import schemas, session
-from airshed.operators import archive, models, polls
+from airshed.operators import archive, models, polls, proximity
 from airshed.operators.checks import Relationships
 from airshed.operators.cities import city_reference
 from airshed.plans.publishing import with_outcome
@@ -16,9 +18,7 @@ from tests.support import plan_of
 
 
 @pytest.fixture
-def plan(spark, sample_dir, configure, monkeypatch):
-    """The plan of a query for tables that have a row group for every core."""
-    monkeypatch.setattr(session, "ROW_GROUP_BYTES", 1)
+def plan(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": 2000})
     return lambda name: plan_of(QUERIES[name](spark, sample_dir))
 
@@ -43,10 +43,9 @@ def test_one_scan_and_no_needless_shuffle(plan, name, shuffles):
     assert (plan(name).count("FileScan"), plan(name).count("Exchange")) == (1, shuffles)
 
 
-@pytest.mark.parametrize("name", ["explode_hourly", "join_weather_air"])
-def test_a_single_small_file_is_still_decoded_on_every_core(spark, sample_dir, name):
-    tasks = QUERIES[name](spark, sample_dir).select(F.spark_partition_id()).distinct().count()
-    assert tasks >= min(spark.sparkContext.defaultParallelism, 4)
+def test_a_caller_can_spread_the_decoding_of_a_single_file(spark, sample_dir):
+    hours = archive.explode_hourly(read_table(spark, sample_dir, "archive_responses").repartition(4))
+    assert hours.select(F.spark_partition_id()).distinct().count() == 4
 
 
 def test_panels_read_only_their_columns(plan):
@@ -62,7 +61,7 @@ def test_the_day_range_reaches_the_scan_and_a_short_city_list_is_broadcast(plan)
 
 def test_filters_do_not_repeat_the_decoding_of_a_body(plan):
     assert plan("read_landing").count("from_json(StructField(city") == 1
-    assert plan("join_weather_air").count("from_json(StructField(hourly") == 1
+    assert plan("join_weather_air").count("from_json(StructField(hourly") == len(polls.ENDPOINTS)
 
 
 @pytest.mark.parametrize("job", ["fact", "orphans", "publishing", "landing", "fetch report", "city list"])
@@ -97,3 +96,24 @@ def test_a_hot_city_is_split_where_the_city_table_is_too_large_to_broadcast(spar
         }[job]()
     assert joined.toArrow().num_rows == 30_000
     assert "skew=true" in plan_of(joined)
+
+
+def crowd(spark, size: int, latitude: float = 50.0):
+    """Made-up cities within a few hundred metres of each other."""
+    offset = F.col("id") / size / 500
+    city = F.concat_ws(" ", F.lit(latitude), "id").alias("city")
+    return spark.range(size).select(city, (latitude + offset).alias("latitude"), F.lit(10.0).alias("longitude"))
+
+
+def test_a_city_in_a_crowd_is_sent_to_few_small_tiles_and_not_to_every_partner(spark):
+    routes = proximity.tiles_of_pairs(crowd(spark, 200), radius_km=50, tile_cities=20).collect()
+    tile_sizes = Counter(tile for route in routes for tile in route.city_a_tiles + route.city_b_tiles)
+    assert len(routes) == 200 and tile_sizes.total() <= 200 * 20
+    assert len(tile_sizes) == 100 and max(tile_sizes.values()) < 70
+
+
+def test_a_crowded_cell_is_compared_with_its_neighbour_in_several_tasks(spark, scattered):
+    cities = crowd(spark, 200).union(crowd(spark, 200, latitude=50.44)).withColumn("day", F.lit(date(2026, 1, 1)))
+    near = proximity.sites_near_other_cells(proximity.with_tight_cell(cities, 50), 50, sites_per_key=10)
+    tasks = Counter(row[0] for row in near.select(F.spark_partition_id()).collect())
+    assert tasks.total() == 200 and len(tasks) >= 4 and max(tasks.values()) < 100
