@@ -1,6 +1,7 @@
 """The chance that an hour breaks the PM2.5 guideline, judged without any air measure."""
 
 import math
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -49,17 +50,18 @@ def _fit(cells: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def exceedance_classifier(history: DataFrame, test_from: date) -> DataFrame:
+def exceedance_classifier(history: DataFrame, test_from: date, steps: Mapping[str, float] = STEPS) -> DataFrame:
     """Score every measured hour from ``test_from`` on by a logistic regression trained on those before.
 
     It uses the weather, the solar time and the city's size, so it applies to places without air data too.
     All training hours are counted once into a grid of their inputs, and the solver iterates over that
-    grid, whose size is set by the range of the weather and not by the length of the history.
+    grid, whose size is set by the range of the weather and not by the length of the history. ``steps`` sets
+    the grid's spacing for any of the inputs.
     """
     measured = history.where(F.col("pm2_5").isNotNull())
     hours = measured.withColumns(_inputs() | {"exceeded": above("pm2_5", PM25_DAILY_LIMIT)})
     is_training = F.col("observed_at") < midnight(test_from)
-    grid = ((F.rint(F.col(name) / step) * step).alias(name) for name, step in STEPS.items())
+    grid = ((F.rint(F.col(name) / step) * step).alias(name) for name, step in {**STEPS, **steps}.items())
     with cached(hours.where(is_training).groupBy(*grid, F.col("exceeded").cast("int").alias("label")).count()) as cells:
         probability = _fit(cells).alias("probability")
     return hours.where(~is_training).select("city", "observed_at", "exceeded", probability)

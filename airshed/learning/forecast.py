@@ -17,9 +17,6 @@ USUAL_DAYS = 28
 # In the evening's figures, an hour counts less by a factor of e for every this many hours before midnight.
 EVENING_FADE_HOURS = 3.0
 
-# No forecast is further from the day before than a factor of e to this power.
-MAX_LOG_CHANGE = 3.0
-
 _FEATURES = ("dust", "dust_rising", "dust_unusual", "wind_rising", "wind_unusual")
 
 
@@ -56,13 +53,13 @@ def _successive_days(history: DataFrame) -> DataFrame:
     )
 
 
-def next_day_pm25_forecast(history: DataFrame, test_from: date) -> DataFrame:
+def next_day_pm25_forecast(history: DataFrame, test_from: date, max_log_change: float = 3.0) -> DataFrame:
     """Forecast each city's daily PM2.5 from ``test_from`` on, beside the baseline of repeating the day before.
 
     One model for all cities, trained on the earlier days, predicts the relative change from the typical
     hour of the day before, which a single spike hardly moves: a rise in the evening carries on, a high level
     falls back, and freshening wind clears the air. Nothing in it is specific to a city, so it serves new
-    cities too.
+    cities too. No forecast is further from the day before than a factor of e to the ``max_log_change``.
     """
     days = materialize(_successive_days(history))
     change = F.log1p(F.greatest("actual", F.lit(0.0))) - F.col("dust")
@@ -72,7 +69,7 @@ def next_day_pm25_forecast(history: DataFrame, test_from: date) -> DataFrame:
     if model := fit_linear(training, _FEATURES, "change", ridge=10):
         # Half the residual variance turns the median of a log-normal error into its mean.
         expected = model.predict() + model.residual_variance / 2
-        level = F.expm1(F.col("dust") + F.greatest(F.least(expected, F.lit(MAX_LOG_CHANGE)), F.lit(-MAX_LOG_CHANGE)))
+        level = F.expm1(F.col("dust") + F.greatest(F.least(expected, F.lit(max_log_change)), F.lit(-max_log_change)))
     tested = days.where(F.col("day") >= test_from)
     return tested.select("city", "day", "actual", "baseline", F.greatest(level, F.lit(0.0)).alias("forecast"))
 

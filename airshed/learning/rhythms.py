@@ -14,9 +14,6 @@ MAX_PASSES = 1000
 # Centres that move less than this have settled.
 SETTLED_BELOW = 1e-9
 
-# Trials race for this many passes, which decide nearly all of their cost; then only the best goes on.
-RACING_PASSES = 5
-
 _CENTRES_TYPE = "array<array<double>>"
 
 
@@ -72,10 +69,10 @@ def seed_centres(profiles: DataFrame, clusters: int, trials: int) -> dict[int, n
 
 
 def settle_centres(profiles: DataFrame, trials: dict[int, np.ndarray]) -> np.ndarray:
-    """Run Lloyd's iteration, all trials in the same passes, until the cheapest has settled; return it."""
+    """Run Lloyd's iteration, all trials in the same passes, until all have settled; return the cheapest."""
     centre = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS))})").alias("centre")
     moving, costs = dict(trials), {}
-    for passes in range(1, MAX_PASSES):
+    for _ in range(MAX_PASSES):
         members = _assign(profiles, moving).groupBy("trial", "nearest.cluster")
         groups = sorted(members.agg(centre, F.sum("nearest.squared").alias("cost")).collect())
         for trial, before in list(moving.items()):
@@ -84,11 +81,8 @@ def settle_centres(profiles: DataFrame, trials: dict[int, np.ndarray]) -> np.nda
             trials[trial] = moving[trial] = _refill(profiles, means, len(before))
             if np.abs(trials[trial] - before).max() < SETTLED_BELOW:
                 del moving[trial]
-        cheapest = min(costs, key=costs.get)
-        if passes >= RACING_PASSES:
-            moving = {trial: centres for trial, centres in moving.items() if trial == cheapest}
         if not moving:
-            return trials[cheapest]
+            return trials[min(costs, key=costs.get)]
     raise ArithmeticError(f"the clusters did not settle in {MAX_PASSES} passes")
 
 
