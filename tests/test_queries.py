@@ -2,8 +2,10 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from airshed.plans.landing import NothingFetched
 from airshed.queries.catalog import QUERIES, sql_of
@@ -22,14 +24,23 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dir):
-    """The rows and plan of each selected query. Small queries mostly wait, so several run at a time."""
+    """The rows of each selected query, and the plans of its result and of all that it stores on the way.
+
+    Small queries mostly wait, so several run at a time.
+    """
+    context, write_parquet, plans = spark.sparkContext, DataFrameWriter.parquet, {name: [] for name in QUERIES}
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans[context.getLocalProperty("query")].append(plan_of(writer._df))
+        write_parquet(writer, *arguments, **options)
 
     def run(name: str):
+        context.setLocalProperty("query", name)
         result = QUERIES[name](spark, data_dir)
-        return result.toArrow(), plan_of(result)
+        return result.toArrow(), "\n".join([*plans[name], plan_of(result)])
 
     selected = {item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames}
-    with ThreadPoolExecutor(6) as pool:
+    with patch.object(DataFrameWriter, "parquet", record_and_write), ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(run, name) for name in QUERIES if name in selected}
         pool.shutdown(cancel_futures=True)
 
