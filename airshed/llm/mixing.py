@@ -8,7 +8,7 @@ the documents in a seeded order, in lots of bounded size, so a large source is s
 
 import math
 from collections import defaultdict, deque
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import cycle, pairwise
@@ -133,21 +133,37 @@ def route_words(
     return {pattern: [network.flow[source][pattern] for source in pattern] for pattern in sizes}
 
 
-def _fill(sizes: Sequence[int], used: np.ndarray, budget: float, max_passes: int) -> np.ndarray:
-    """Copies of documents whose words come closest to ``budget``: the least used first, then in the given order."""
-    copies, filled = np.zeros_like(used), np.asarray(sizes) > 0
+def _best_swap(taken: np.ndarray, skipped: np.ndarray, missing: int) -> tuple[int, int]:
+    """Which of the ascending sizes ``taken`` to give up for which of ``skipped``, to gain about ``missing``."""
+    around = (np.searchsorted(taken, skipped - missing) + [[-1], [0]]).clip(0, len(taken) - 1)
+    side, incoming = np.unravel_index(np.abs(skipped - taken[around] - missing).argmin(), around.shape)
+    return around[side, incoming], incoming
+
+
+def _pick(sizes: np.ndarray, budget: int) -> np.ndarray:
+    """Take what fits the budget, in order, and then make the one exchange that comes closest to it."""
+    # An empty document on each side lets that exchange also be a plain addition, or none at all.
+    sizes, picked = np.append(sizes, [0, 0]), np.zeros(len(sizes) + 2, bool)
+    for row, size in enumerate(sizes[:-1].tolist()):
+        if size <= budget:
+            picked[row], budget = True, budget - size
+    taken, skipped = np.flatnonzero(picked), np.flatnonzero(~picked)
+    taken = taken[np.argsort(sizes[taken], stable=True)]
+    outgoing, incoming = _best_swap(sizes[taken], sizes[skipped], budget)
+    picked[taken[outgoing]], picked[skipped[incoming]] = False, True
+    return picked[:-2]
+
+
+def _fill(sizes: np.ndarray, used: np.ndarray, budget: int, max_passes: int) -> np.ndarray:
+    """Further copies of documents, worth about ``budget`` words. None gets one while another has been used less."""
+    copies = np.zeros_like(used)
     for level in range(max_passes):
-        skipped = []
-        for row in np.flatnonzero(filled & (used + copies == level)).tolist():
-            if sizes[row] <= budget:
-                copies[row] += 1
-                budget -= sizes[row]
-            else:
-                skipped.append(row)
-        if skipped:
-            smallest = min(skipped, key=sizes.__getitem__)
-            copies[smallest] += sizes[smallest] < 2 * budget
+        rows = np.flatnonzero((sizes > 0) & (used + copies == level))
+        if sizes[rows].sum() > budget:
+            copies[rows] += _pick(sizes[rows], budget)
             break
+        copies[rows] += 1
+        budget -= sizes[rows].sum()
     return copies
 
 
@@ -157,7 +173,7 @@ def _choose_in_lot(max_passes: int, lot: pa.Table) -> pa.Table:
     passes = lot["passes"][0].as_py()
     copies = np.zeros((len(lot), len(passes)), np.int64)
     for place, share in enumerate(passes):
-        copies[:, place] = _fill(sizes.tolist(), copies.sum(axis=1), round(share * sizes.sum()), max_passes)
+        copies[:, place] = _fill(sizes, copies.sum(axis=1), round(share * sizes.sum()), max_passes)
     return lot.select(_CHOICE.names[:-1]).append_column(_CHOICE.names[-1], pa.array(copies.tolist())).cast(_CHOICE)
 
 
@@ -202,7 +218,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe, sources: str = "source") -> DataFr
 
     Each row gives a ``doc_id``, its ``size`` in words, its ``copies``, and as ``credits`` each of its sources
     with that source's size, target and share of the copies. Documents are taken whole, so a lot misses its
-    share by up to half of a document that it leaves out. Where overlapping sources cannot all be served
+    share by at most half of a document that it leaves out. Where overlapping sources cannot all be served
     within ``max_passes``, as many words as possible are.
 
     A null source, or an empty array, is a source of its own. Null and empty texts have size 0 and are not
