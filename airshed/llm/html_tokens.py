@@ -168,8 +168,12 @@ def _classify(elements: list[_Element]) -> None:
         element.container = element if element.name in _CONTAINERS else parent.container
 
 
-def _focus(elements: list[_Element]) -> tuple[_Element, bool]:
-    """The wordiest marked article, or failing that the container with the most prose in and just below it."""
+def _focus(elements: list[_Element]) -> tuple[set[_Element], bool]:
+    """Where the article seems to be, and whether the page marks that itself.
+
+    It is the wordiest marked article. Failing that, it is the container with the most prose in and just below
+    it, together with similar siblings that have a good share of prose themselves.
+    """
     prose = [element for element in elements if element.words and element.kind in ("word", "heading")]
     for element in prose:
         if element.article:
@@ -177,13 +181,15 @@ def _focus(elements: list[_Element]) -> tuple[_Element, bool]:
     article = max(elements, key=lambda element: element.weight)
     # An article element that is small and has no title is a teaser for some other page.
     if article.weight and (article.holds_title or 3 * article.weight > sum(element.words for element in prose)):
-        return article, True
+        return {article}, True
     weights = Counter({elements[0]: 0})
     for element in prose:
         weights[element.container] += 2 * element.words
         if element.container.parent:
             weights[element.container.parent.container] += element.words
-    return weights.most_common(1)[0][0], False
+    top = max(weights, key=weights.get)
+    siblings = (element for element in weights if element.parent is top.parent and element.name == top.name)
+    return {element for element in siblings if 4 * weights[element] >= weights[top]}, False
 
 
 def tokenize(html: str) -> Page:
@@ -199,7 +205,7 @@ def tokenize(html: str) -> Page:
     _classify(elements)
     focus, marked = _focus(elements)
     for element in elements:
-        element.in_focus = element is focus or element.parent is not None and element.parent.in_focus
+        element.in_focus = element in focus or element.parent is not None and element.parent.in_focus
 
     zones, tokens = ("beside article", "article") if marked else ("beside prose", "prose"), []
     for (element, tag, text), count in zip(events, counts):
