@@ -118,7 +118,7 @@ def _char_chances(state: _State, key: int) -> np.ndarray:
     return weights / weights.sum()
 
 
-def infer_automaton(examples: Iterable[str], significance: float = 0.001) -> Automaton:
+def infer_automaton(examples: Iterable[str], significance: float = 0.05) -> Automaton:
     """The automaton of the distinct ``examples``, which are spelt in ``ALPHABET``.
 
     The lower the ``significance``, the more states merge, and the further the format is generalised.

@@ -1,12 +1,13 @@
 """Finding credentials in text: by three fixed patterns, and by formats inferred from labelled credentials.
 
 Every long run of credential characters is a candidate. It is reported if the automaton of some format makes it
-far likelier than ordinary text does, ordinary text being the character pairs of the whole corpus. So a key is
-found by its shape, also where nothing like ``password =`` announces it.
+far likelier than ordinary text does, ordinary text being the character pairs of the whole corpus outside the
+patterns' matches. So a key is found by its shape, also where nothing like ``password =`` announces it.
 """
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from airshed.llm.automata import ALPHABET, Automaton, infer_automaton
 from airshed.llm.columns import whole_text
 from airshed.llm.tasks import Batches, map_batches, map_texts, text_slices
-from airshed.llm.texts import bounds_of
+from airshed.llm.texts import bounds_of, ranges
 
 # Kind: a pattern whose last group is the secret, and the fewest characters of that group.
 BASE_PATTERNS = {
@@ -64,15 +65,6 @@ class SecretModel:
     scanning: Scanning
 
 
-def _ascii(texts: list[str]) -> bytes:
-    """The texts with a line break around each, and one byte for every code point."""
-    return "\n".join(["", *texts, ""]).encode("ascii", "replace")
-
-
-def _pairs(codes: np.ndarray) -> np.ndarray:
-    return (codes[:-1].astype(np.uint16) << 7) | codes[1:]
-
-
 def _base_spans(texts: pa.Array) -> list[list[tuple[int, int, str]]]:
     spans = [[] for _ in range(len(texts))]
     for kind, (pattern, min_length) in BASE_PATTERNS.items():
@@ -83,6 +75,20 @@ def _base_spans(texts: pa.Array) -> list[list[tuple[int, int, str]]]:
     return spans
 
 
+class _Joined:
+    """Texts with a line break around each and one ASCII byte per code point, and what the fixed patterns cover."""
+
+    def __init__(self, texts: pa.Array):
+        self.text = "\n".join(["", *texts.to_pylist(), ""]).encode("ascii", "replace")
+        self.codes = np.frombuffer(self.text, np.uint8)
+        self.pairs = (self.codes[:-1].astype(np.uint16) << 7) | self.codes[1:]
+        self.origins = bounds_of(pc.utf8_length(texts).to_numpy() + 1) + 1
+        self.spans, self.covered = _base_spans(texts), np.zeros(len(self.codes), bool)
+        for origin, own in zip(self.origins, self.spans):
+            for start, end, _ in own:
+                self.covered[origin + start : origin + end] = True
+
+
 def _candidates(text: bytes, min_length: int) -> tuple[np.ndarray, np.ndarray]:
     runs = set()
     for table in _MEMBERSHIP_TABLES:
@@ -95,24 +101,25 @@ def _candidates(text: bytes, min_length: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(sorted(runs), np.int64).reshape(-1, 2).T
 
 
+def _likely_candidates(model: SecretModel, joined: _Joined) -> Iterator[tuple[int, int, str, float]]:
+    """The start, end, best format and likelihood ratio of each candidate that passes, the likeliest first."""
+    starts, ends = _candidates(joined.text, model.scanning.min_length)
+    ordinary = model.ordinary.take(joined.pairs[ranges(starts - 1, ends - starts)])
+    ratios = np.array([automaton.log_likelihood(joined.codes, starts, ends) for automaton in model.formats.values()])
+    ratios -= np.add.reduceat(ordinary, bounds_of(ends - starts)[:-1])
+    bits, names = ratios.max(axis=0), list(model.formats)
+    for place in sorted(np.flatnonzero(bits >= model.scanning.min_bits), key=lambda place: -bits[place]):
+        yield starts[place], ends[place], names[ratios[:, place].argmax()], bits[place]
+
+
 def find_secrets(model: SecretModel, texts: pa.Array) -> pa.Array:
-    spans = [[(*span, None, None) for span in own] for own in _base_spans(texts)]
-    if model.formats:
-        text, origins = _ascii(texts.to_pylist()), bounds_of(pc.utf8_length(texts).to_numpy() + 1) + 1
-        codes, (starts, ends) = np.frombuffer(text, np.uint8), _candidates(text, model.scanning.min_length)
-        ordinary = np.concatenate([[0], model.ordinary.take(_pairs(codes)).cumsum()])
-        ratios = np.array([automaton.log_likelihood(codes, starts, ends) for automaton in model.formats.values()])
-        ratios -= ordinary[ends - 1] - ordinary[starts - 1]
-        bits, covered = ratios.max(axis=0).round(3), np.zeros(len(codes), bool)
-        for origin, own in zip(origins, spans):
-            for start, end, *_ in own:
-                covered[origin + start : origin + end] = True
-        for place in sorted(np.flatnonzero(bits >= model.scanning.min_bits), key=lambda place: -bits[place]):
-            start, end, row = starts[place], ends[place], origins.searchsorted(starts[place], "right") - 1
-            if not covered[start:end].all():
-                covered[start:end] = True
-                like = list(model.formats)[ratios[:, place].argmax()]
-                spans[row].append((start - origins[row], end - origins[row], INFERRED, like, bits[place]))
+    joined = _Joined(texts)
+    spans = [[(*span, None, None) for span in own] for own in joined.spans]
+    for start, end, like, bits in _likely_candidates(model, joined) if model.formats else ():
+        if not joined.covered[start:end].all():
+            joined.covered[start:end] = True
+            row = joined.origins.searchsorted(start, "right") - 1
+            spans[row].append((start - joined.origins[row], end - joined.origins[row], INFERRED, like, bits))
     return pa.array([sorted(own, key=lambda span: (span[0], KINDS.index(span[2]), span[1])) for own in spans], SPANS)
 
 
@@ -131,8 +138,8 @@ def _ordinary_pairs(batches: Batches) -> Batches:
     counts = np.zeros(128 * 128, np.int64)
     for batch in batches:
         for part in text_slices(batch["text"]):
-            codes = np.frombuffer(_ascii(batch["text"][part].to_pylist()), np.uint8)
-            counts += np.bincount(_pairs(codes), minlength=len(counts))
+            joined = _Joined(batch["text"][part])
+            counts += np.bincount(joined.pairs[~joined.covered[1:]], minlength=len(counts))
     yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], _PAIR_COUNT)
 
 
