@@ -7,7 +7,7 @@ level up (Navarro and Baeza-Yates, "Very fast and simple approximate string matc
 of neighbouring pieces has fewer edits than pieces. No match within the budget is lost.
 
 Texts are compared in lower case, with each run of characters other than letters and digits as one space.
-The corpus is never shuffled: the items go to the tasks, in blocks of bounded size.
+The search needs no shuffle: the items go to the tasks, in blocks of bounded size.
 """
 
 from collections import defaultdict
@@ -21,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from airshed.llm.columns import whole_text
+from airshed.llm.columns import unused_name, whole_text
 from airshed.llm.tasks import map_texts, slices_by_size
 from airshed.llm.texts import CharClass, bounds_of, class_of_code_point, code_points, ranges
 from airshed.session import materialize
@@ -221,6 +222,18 @@ def _leaks_by_block(items: DataFrame, matching: Matching) -> Iterator[Column]:
         yield map_texts("text", lambda texts, matcher=shared: matcher.value(texts), LEAKS)
 
 
+def _with_leaks(docs: DataFrame, items: DataFrame, matching: Matching, name: str) -> DataFrame:
+    """The last block is searched as the rows stream by. Each earlier one has a pass that stores only its finds."""
+    *earlier, leaks = list(_leaks_by_block(items, matching)) or [F.array().cast(from_arrow_type(LEAKS))]
+    if not earlier:
+        return docs.withColumn(name, F.sort_array(leaks))
+    content, key, stored = F.sha2(whole_text("text"), 256), unused_name(docs, "key"), unused_name(docs, "stored")
+    passes = (materialize(docs.select(content.alias(key), F.explode(own).alias("leak"))) for own in earlier)
+    finds = materialize(reduce(DataFrame.union, passes).groupBy(key).agg(F.collect_set("leak").alias(stored)))
+    joined = docs.withColumn(key, content).join(finds, key, "left")
+    return joined.withColumn(name, F.sort_array(F.concat(F.coalesce(stored, F.array()), leaks))).drop(key, stored)
+
+
 def mark_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add ``leaks``: for each of ``items`` (``item_id``, ``text``) that a text holds, its closest passage.
 
@@ -229,17 +242,10 @@ def mark_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     has any text if there are no items. Texts are searched whole, repeated rows are each marked, a repeated
     item counts once, and an existing ``leaks`` column is replaced.
     """
-    none = F.array().cast("array<struct<item_id: bigint, distance: int, start: bigint, end: bigint>>")
-    marked = docs.withColumn("leaks", none)
-    for number, leaks in enumerate(_leaks_by_block(items, matching)):
-        # Storing the rows between two blocks keeps a task from holding more than one index.
-        marked = materialize(marked) if number else marked
-        marked = marked.withColumn("leaks", F.sort_array(F.concat("leaks", leaks)))
-    return marked
+    return _with_leaks(docs, items, matching, "leaks")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``mark_leaks`` finds nothing."""
-    for number, leaks in enumerate(_leaks_by_block(items, matching)):
-        docs = (materialize(docs) if number else docs).where(F.size(leaks) == 0)
-    return docs
+    leaks = unused_name(docs, "leaks")
+    return _with_leaks(docs, items, matching, leaks).where(F.size(leaks) == 0).drop(leaks)
