@@ -112,7 +112,8 @@ def language_references(docs: DataFrame, limits: Limits = Limits()) -> list[Refe
     """The reference of each ``lang``, null included, that has ``min_reference_docs`` documents passing the counts.
 
     Every word of the corpus is counted, summed within each task first. A language's common words are those
-    that most of its documents hold, ties in code point order.
+    that most of its documents hold, ties in code point order. Copies count each time, so where junk copies
+    dominate a corpus, take the references from a deduplicated or trusted one.
     """
     texts = docs.select(F.col("lang").cast("string"), whole_text("text").alias("text"))
     tallies = map_batches(texts, partial(_tally, limits), _TALLY)
@@ -148,13 +149,13 @@ def _compare(counts: np.ndarray, reference: list[int], limit: float, min_sample:
 
 def _judge(references: list[Reference], limits: Limits, texts: pa.Array) -> pa.Array:
     batch = TextBatch(texts)
-    ids, words = _plain_words(batch)
+    (ids, words), class_counts = _plain_words(batch), batch.class_counts
     closest, distances = np.full(len(batch), None), np.full((2, len(batch)), np.nan)
     least_strain, fits = np.full(len(batch), np.inf), np.full(len(batch), not references)
     for reference in references:
         bins = pc.index_in(words, pa.array(reference.words, pa.string())).fill_null(len(reference.words)).to_numpy()
         word_counts = batch.histograms(batch.words.owners, bins[ids], len(reference.word_counts))
-        by_chars = _compare(batch.class_counts, reference.class_counts, limits.max_char_distance, limits.min_char_sample)
+        by_chars = _compare(class_counts, reference.class_counts, limits.max_char_distance, limits.min_char_sample)
         by_words = _compare(word_counts, reference.word_counts, limits.max_word_distance, limits.min_word_sample)
         own_distances, strains = np.stack([by_chars, by_words], axis=1)
         fits |= strains.max(axis=0) <= 1

@@ -7,6 +7,7 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id,
 import os
 from datetime import UTC, datetime
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +98,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, rules, domains).drop("url")
 
 
+URL_VERDICTS_SQL = f"""
+WITH rules(host, path, verdict) AS (VALUES {", ".join(map(repr, URL_RULES))}),
+urls AS (
+    SELECT page_id, regexp_extract(url, '://[^/?#]*([^?#]*)', 1) AS path,
+        translate(regexp_extract(url, '://([^/?#]*)', 1), '{ascii_uppercase}', '{ascii_lowercase}') AS host
+    FROM (SELECT page_id, coalesce(url, '') AS url FROM pages)),
+listed AS (
+    SELECT urls.page_id FROM urls JOIN (SELECT unnest({BLOCKED_DOMAINS}) AS domain)
+    ON regexp_matches(host, '(^|[.@])' || regexp_escape(domain) || '[.]?(:[0-9]*)?$'))
+SELECT page_id, urls.host, urls.path, rules.host || rules.path AS rule,
+    coalesce(verdict, IF(page_id IN (SELECT page_id FROM listed), 'block', 'allow')) AS verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id in its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), NEAR_DUPLICATES)
