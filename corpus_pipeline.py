@@ -9,7 +9,7 @@ says, and no rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.llm import decontamination, mixing, quality_classifier, queries, simhash
-from airshed.session import new_work_folder
+from airshed.session import new_work_folder, scratch_space
 from airshed.sources.tables import store
 
 
@@ -51,5 +51,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored in the shared folder and read by the next stage."""
     docs, folder = queries.read_table(spark, sf_dir, "documents"), new_work_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with scratch_space(spark):
+            docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
