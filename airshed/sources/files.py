@@ -71,14 +71,14 @@ class Folder:
         with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def _write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         with closing(self._fs.create(self._child(name), True)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
 
     def publish_text(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all; an existing one is never replaced."""
         draft = f"_draft-{uuid.uuid4().hex}"
-        self._write_text(draft, text)
+        self.write_bytes(draft, text.encode())
         if self.holds(name) or not self._fs.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
@@ -100,12 +100,12 @@ class Folder:
         def keep_fresh() -> None:
             while not finished.wait(lease_s / _BEATS_PER_LEASE):
                 try:
-                    self._write_text(marker, "")
+                    self.write_bytes(marker, b"")
                 except Py4JJavaError:
                     log.exception("could not renew the lease on %s", self.path)
 
         heartbeat = threading.Thread(target=keep_fresh, daemon=True)
-        self._write_text(marker, "")
+        self.write_bytes(marker, b"")
         heartbeat.start()
         try:
             ensure_alone()
