@@ -1,6 +1,7 @@
 """Running vectorised text functions inside Spark tasks, a slice of bounded size at a time."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -15,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from airshed.llm import storage
 from airshed.llm.columns import whole_text
 from airshed.session import new_work_folder
+from airshed.sources.files import Folder
 
 # Working arrays take a few dozen bytes per character, so a slice needs some tens of megabytes.
 SLICE_BYTES = 2**20
@@ -40,11 +41,9 @@ def _ship_package(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for path, source in _source_files(resources.files(package), package):
             archive.writestr(path, source)
-    folder = storage.create_folder(spark, new_work_folder(spark, "code"))
-    uri = f"{folder}/{folder.rpartition('/')[2]}.zip"
-    with storage.create_file(uri) as file:
-        file.write(content.getvalue())
-    context.addPyFile(uri)
+    folder, name = Folder(spark, new_work_folder(spark, "code")), f"{package}-{uuid.uuid4().hex}.zip"
+    folder.write_bytes(name, content.getvalue())
+    context.addPyFile(f"{folder.uri()}/{name}")
 
 
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
