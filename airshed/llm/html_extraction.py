@@ -26,13 +26,13 @@ Feature = tuple[str, str]
 _COUNT = pa.schema({"zone": pa.string(), "kind": pa.string(), "inside": pa.int64(), "total": pa.int64()})
 # The chance of being content, by zone, for tokens of a kind that no labelled page has shown.
 _PRIOR = {"article": 0.99, "beside article": 0.01, "prose": 0.97, "beside prose": 0.2}
-# Where no article is marked, links are rather menus, and headings beside the prose rather its title.
+# On unmarked pages links are rather menus. Beside the prose, words are rather remarks and headings its title.
 _PRIOR_OF_FEATURE = {
     ("prose", "link"): 0.05,
+    ("beside prose", "word"): 0.04,
     ("beside prose", "link"): 0.01,
     ("beside prose", "heading"): 0.9,
     ("beside prose", "<h1>"): 0.97,
-    ("beside prose", "<p>"): 0.8,
     ("beside prose", "<inline>"): 0.8,
 }
 _PRIOR_TOKENS = 20

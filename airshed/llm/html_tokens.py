@@ -60,6 +60,7 @@ class _Element:
     name: str
     role: str
     parent: "_Element | None"
+    attributes: str = ""
     words: int = 0
     weight: float = 0
     holds_main: bool = False
@@ -125,7 +126,7 @@ def _parse(html: str) -> tuple[list[tuple[_Element, str, str]], list[_Element]]:
                     close_from(depth)
                 elif stack[depth].name in _BLOCKS:
                     break
-        elements.append(_Element(name, _role(name, attributes), stack[-1]))
+        elements.append(_Element(name, _role(name, attributes), stack[-1], attributes))
         events.append((elements[-1], name, ""))
         if name not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
             stack.append(elements[-1])
@@ -168,11 +169,17 @@ def _classify(elements: list[_Element]) -> None:
         element.container = element if element.name in _CONTAINERS else parent.container
 
 
+def _continues(element: _Element, other: _Element) -> bool:
+    """Whether two elements are sections of the same parent, or siblings that the page styles alike."""
+    alike = element.name == "section" or element.attributes == other.attributes != ""
+    return element.parent is other.parent and element.name == other.name and alike
+
+
 def _focus(elements: list[_Element]) -> tuple[set[_Element], bool]:
     """Where the article seems to be, and whether the page marks that itself.
 
     It is the wordiest marked article. Failing that, it is the container with the most prose in and just below
-    it, together with similar siblings that have a good share of prose themselves.
+    it, where prose beside a title counts most, together with the siblings that continue it.
     """
     prose = [element for element in elements if element.words and element.kind in ("word", "heading")]
     for element in prose:
@@ -182,14 +189,13 @@ def _focus(elements: list[_Element]) -> tuple[set[_Element], bool]:
     # An article element that is small and has no title is a teaser for some other page.
     if article.weight and (article.holds_title or 3 * article.weight > sum(element.words for element in prose)):
         return {article}, True
-    weights = Counter({elements[0]: 0})
+    weights, titled = Counter({elements[0]: 0}), {element.container for element in elements if element.name == "h1"}
     for element in prose:
-        weights[element.container] += 2 * element.words
+        weights[element.container] += (6 if element.container in titled else 2) * element.words
         if element.container.parent:
             weights[element.container.parent.container] += element.words
     top = max(weights, key=weights.get)
-    siblings = (element for element in weights if element.parent is top.parent and element.name == top.name)
-    return {element for element in siblings if 4 * weights[element] >= weights[top]}, False
+    return {element for element in weights if element is top or _continues(element, top)}, False
 
 
 def tokenize(html: str) -> Page:

@@ -27,6 +27,10 @@ LAYOUTS = {
     "named": f"<div id=cookieNotice>{OTHER}</div><div class='site-header'>{OTHER}</div><div class='post has-sidebar'>"
     f"{BODY}</div><div class=comments><p>{FIRST}<p>{SECOND}<p>{FIRST}</div><div class='left sidebar'>{OTHER}</div>",
     "nameless": f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>{REMARKS}</div><div>© 2026</div>",
+    "longer remarks": f"<div class=q>{OTHER}</div><div class=x1>{BODY}</div><div class=x2><h3>Four remarks</h3>"
+    f"{f'<div class=x3><b>someone</b><p>{SECOND} {FIRST}</p></div>' * 4}</div><div class=x4><p>{SECOND}</p></div>",
+    "title outside": f"{LINKS}<div><h1>{TITLE}</h1><div class=text><p>{FIRST}</div><div class=ad>{OTHER}</div>"
+    f"<div class=text><p>{SECOND}<p>End.</div></div><div>{OTHER}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>{LINKS}</table>",
     "insets": f"<article><header><h1>{TITLE}</h1><p>By someone</p></header><div class=ad>{FIRST}</div><p>{FIRST}</p>"
     f"<form><label>{OTHER}</label><input></form><p hidden>{OTHER}<p>{SECOND}<aside>{LINKS}</aside><p>End."
