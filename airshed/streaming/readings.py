@@ -50,17 +50,20 @@ class CurrentConditions(StreamJob):
     One row per city is all there is to remember, so this state does live in Spark's state store.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
+
+    @staticmethod
+    def _newest(readings: DataFrame) -> DataFrame:
+        return greatest_per_key(readings, ["city"], ["observed_at", *READING_PRECEDENCE])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        newest = greatest_per_key(valid_readings(stream), ["city"], ["observed_at", *READING_PRECEDENCE])
-        return with_aqi_category(newest)
+        return self._newest(valid_readings(stream))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table("board").replace(batch)
+        append_to(self.table("board"), batch, self._newest)
 
     def result(self) -> DataFrame:
-        return self.table("board").read()
+        return with_aqi_category(read_reduced(self.table("board"), self._newest))
 
 
 class HourlyReadings(ReadingsJob):

@@ -3,7 +3,7 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
-from itertools import count
+from itertools import batched, count, repeat
 from pathlib import Path
 from unittest.mock import patch
 
@@ -195,24 +195,39 @@ def test_a_misdated_record_moves_no_clock_and_leaves_the_open_state(spark, tmp_p
     assert rows_of(job.open_readings().where("city != 'Adrift'"), "observed_at") == [(moment(150),)] * 2
 
 
-def test_a_batch_writes_no_more_for_the_rows_that_its_day_holds_already(spark, tmp_path):
-    directory = frame(spark, [], schemas.CITY_FACTS)
+APPENDERS = [LateCorrections, EndpointPairs, HourlyReadings, SlidingPm25, CountryMart, UnhealthyAlerts, PollOutages]
+
+
+def rows_written_by(spark, kind: type, folder: Path, batches: list[list[int]]) -> list[int]:
+    """The rows that a job has written after each batch. A batch is the minutes of its made-up polls."""
+    job, written = kind(spark, str(folder), *[frame(spark, [], schemas.CITY_FACTS)] * (kind is CountryMart)), []
+    for number, minutes in enumerate(batches):
+        rows = [record(minute, pm2_5=9.0, european_aqi=70) | {"endpoint": "weather"} for minute in minutes]
+        schema = schemas.RESPONSE if kind is EndpointPairs else schemas.LANDING_RECORD
+        job.apply(job.prepare(frame(spark, rows, schema)), number)
+        written.append(rows_written(folder))
+    return written
 
-    def polls(kind: type, minutes):
-        if kind is EndpointPairs:
-            calls = ({"city": "A", "endpoint": "weather", "ingested_at": record(at)["ingested_at"]} for at in minutes)
-            return frame(spark, calls, schemas.RESPONSE)
-        return frame(spark, (record(minute, pm2_5=9.0, european_aqi=70) for minute in minutes), schemas.LANDING_RECORD)
 
+def test_a_batch_writes_no_more_for_the_rows_that_its_day_holds_already(spark, tmp_path):
     def cost(kind: type, first_minute: int) -> int:
-        folder = tmp_path / f"{kind.__name__}-{first_minute}"
-        job = kind(spark, str(folder), *[directory] * (kind is CountryMart))
-        job.apply(job.prepare(polls(kind, range(first_minute, 1351, 90))), 0)
-        before, late, timely = rows_written(folder), 1200, 1410
-        job.apply(job.prepare(polls(kind, [late, timely])), 1)
-        return rows_written(folder) - before
-
-    kinds = [LateCorrections, EndpointPairs, HourlyReadings, SlidingPm25, CountryMart, UnhealthyAlerts, PollOutages]
-    with ThreadPoolExecutor(len(kinds)) as pool:
-        full_day, nearly_empty_day = (list(pool.map(cost, kinds, [first] * len(kinds))) for first in (0, 1350))
+        batches = [range(first_minute, 1351, 90), [1200, 1410]]
+        before, after = rows_written_by(spark, kind, tmp_path / f"{kind.__name__}-{first_minute}", batches)
+        return after - before
+
+    with ThreadPoolExecutor(7) as pool:
+        full_day, nearly_empty_day = (list(pool.map(cost, APPENDERS, repeat(first))) for first in (0, 1350))
     assert full_day == nearly_empty_day == [2, 2, 4, 8, 7, 4, 2]
+
+
+def test_a_day_is_written_at_most_twice_in_12_batches_or_in_48(spark, tmp_path):
+    # One day of polls in order of arrival; every twentieth comes three hours late.
+    arrivals = sorted(range(0, 1440, 5), key=lambda minute: minute + 180 * (minute % 100 == 0))
+
+    def total(n_batches: int) -> int:
+        batches = list(batched(arrivals, len(arrivals) // n_batches))
+        return rows_written_by(spark, LateCorrections, tmp_path / str(n_batches), batches)[-1]
+
+    with ThreadPoolExecutor(2) as pool:
+        in_few, in_many = pool.map(total, (12, 48))
+    assert len(arrivals) <= in_few <= in_many <= 2 * len(arrivals)
