@@ -1,5 +1,7 @@
 """Connected components of a graph that is too large for one machine."""
 
+import math
+from collections.abc import Callable
 from itertools import batched
 
 import numpy as np
@@ -12,8 +14,11 @@ from airshed.session import materialize
 # A task looks at this many Arrow batches at a time, which bounds its memory whatever a partition holds.
 BATCHES_PER_CHUNK = 100
 
+# Once the first pass has shrunk the graph, each task gets about this many links, so that it can merge many.
+LINKS_PER_TASK = 500_000
 
-def _representatives(links: DataFrame, seed: int) -> DataFrame:
+
+def _representatives(links: DataFrame, seed: int, narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Give each node, as ``label``, the node of lowest pseudo-random rank that it is seen connected to."""
 
     # Nested, so that it travels by value and executors need not have this package installed.
@@ -37,8 +42,9 @@ def _representatives(links: DataFrame, seed: int) -> DataFrame:
             yield pd.DataFrame({"node": nodes[by_rank[own]], "label": nodes[chosen], "rank": ranks[chosen]})
 
     both_ways = links.toDF("node", "other").union(links.select("b", "a"))
-    labelled = both_ways.orderBy("node", "other").mapInPandas(label_chunks, "node string, label string, rank long")
-    return labelled.groupBy("node").agg(F.min_by("label", "rank").alias("label"))
+    in_order = narrowed(both_ways.orderBy("node", "other"))
+    labelled = in_order.mapInPandas(label_chunks, "node string, label string, rank long")
+    return narrowed(labelled.groupBy("node").agg(F.min_by("label", "rank").alias("label")))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -55,12 +61,17 @@ def label_components(rows: DataFrame, column: str, links: DataFrame) -> DataFram
     analysis", 2020). The links of a hub are split over chunks like any others.
     """
     contractions = []
+
+    def narrowed(shuffled: DataFrame) -> DataFrame:
+        return shuffled.coalesce(math.ceil(n_links / LINKS_PER_TASK)) if contractions else shuffled
+
     links = materialize(links.select("a", "b").where(F.col("a") != F.col("b")))
-    while not links.isEmpty():
-        labels = materialize(_representatives(links, seed=len(contractions)))
-        contractions.append(labels)
+    while n_links := links.count():
+        labels = materialize(_representatives(links, len(contractions), narrowed))
         moved = _relabel(_relabel(links, "a", labels), "b", labels).where(F.col("a") != F.col("b"))
-        links = materialize(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        links = materialize(narrowed(moved.select(*ends).distinct()))
+        contractions.append(labels)
 
     if not contractions:
         return rows

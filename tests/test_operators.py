@@ -99,7 +99,8 @@ class TestTimeline:
         assert_same_rows(timeline.look_back(points, 50 * HOUR, recent, block_s=DAY), expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_loners(spark, configure):
+def test_components_of_a_long_chain_a_hub_and_loners(spark, configure, monkeypatch):
+    monkeypatch.setattr("airshed.operators.components.LINKS_PER_TASK", 200)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
     names = [f"n{number}" for number in random.Random(3).sample(range(10_000), 1500)]
     chain, star, ring, loners = names[:700], names[700:1400], names[1400:1490], names[1490:]
