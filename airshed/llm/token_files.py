@@ -10,6 +10,7 @@ The Parquet table ``manifest`` lists the shards with their ``base``, the prefix
 them, so ``base + offset`` is a document's place in the corpus. It is written last, which commits the set.
 """
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -62,6 +63,8 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
+        # A task has one core, whereas the library would start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -80,14 +83,23 @@ class Encoder:
             encoded.append(pa.array([encoding.ids for encoding in encodings], id_lists))
         return pa.concat_arrays(encoded)
 
-    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
-        words, n_known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._known_words)
-        numbered = pc.dictionary_encode(pa.chunked_array([self._known_words, words.flatten()])).chunks[-1]
-        known_ids = pa.concat_arrays([self._known_ids, self._encode_each(numbered.dictionary[n_known:])])
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct ``words``. They are hashed rather than the cache, which is much larger."""
+        places, entries = pc.index_in(self._known_words, words), np.full(len(words), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._known_words) + np.arange(len(new))
+        known_words = pa.concat_arrays([self._known_words, words.take(new)])
+        known_ids = pa.concat_arrays([self._known_ids, self._encode_each(words.take(new))])
         # Frequent words tend to be met first, so a full cache keeps its older half.
         kept = slice(_CACHED_WORDS // 2 if len(known_ids) > _CACHED_WORDS else None)
-        self._known_words, self._known_ids = numbered.dictionary[kept], known_ids[kept]
-        by_word = known_ids.take(numbered.indices)
+        self._known_words, self._known_ids = known_words[kept], known_ids[kept]
+        return known_ids.take(entries)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        numbered = pc.dictionary_encode(words.flatten())
+        by_word = self._look_up(numbered.dictionary).take(numbered.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +118,7 @@ def _encoded_slices(encoder: Encoder, batches: Batches) -> Iterator[tuple[np.nda
         doc_ids = batch["doc_id"].fill_null(NO_DOC_ID).to_numpy()
         for part in text_slices(batch["text"], _SLICE_BYTES):
             yield doc_ids[part], *encoder.encode(batch["text"][part])
+            pa.default_memory_pool().release_unused()
 
 
 def _write_shards(vocabulary: Vocabulary, folder: str, shard_tokens: int, batches: Batches) -> Batches:
