@@ -154,19 +154,19 @@ def link_fingerprints(fingerprints: DataFrame, similarity: Similarity = Similari
     return map_groups(cells, ["depth", "cell"], partial(_links_in_cell, similarity), LINK).distinct()
 
 
-def _smallest_in_component(rows: DataFrame, value: str, similarity: Similarity) -> DataFrame:
-    """Each distinct ``fingerprint`` with the ``smallest`` value among the rows that it is connected to."""
+def _components(rows: DataFrame, value: str, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The component ``label`` of each distinct ``fingerprint``, and the ``smallest`` value under each label."""
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(value).alias("own")))
     links = link_fingerprints(distinct, similarity).select(as_hex("a").alias("a"), as_hex("b").alias("b"))
     labelled = materialize(label_components(distinct.withColumn("label", as_hex("fingerprint")), "label", links))
-    smallest = materialize(labelled.groupBy("label").agg(F.min("own").alias("smallest")))
-    return labelled.join(smallest, "label").select("fingerprint", "smallest")
+    return labelled, materialize(labelled.groupBy("label").agg(F.min("own").alias("smallest")))
 
 
 def group_fingerprints(rows: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id`` and ``fingerprint`` of each row, and as ``component_id`` the smallest id that it can reach."""
     rows = materialize(rows.select("doc_id", "fingerprint"))
-    components = rows.join(_smallest_in_component(rows, "doc_id", similarity), "fingerprint")
+    labelled, smallest = _components(rows, "doc_id", similarity)
+    components = rows.join(labelled.join(smallest, "label"), "fingerprint")
     return components.select("doc_id", "fingerprint", F.col("smallest").alias("component_id"))
 
 
@@ -186,8 +186,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows that share an id are told apart by their text, and of rows equal in both, one stays.
     """
-    name = unused_name(docs, "identity")
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")).alias(name)
-    rows = materialize(docs.select(identity, simhash("text", similarity.shingle_words).alias("fingerprint")))
-    keepers = _smallest_in_component(rows, name, similarity).select(F.col("smallest").alias(name)).distinct()
-    return docs.select("*", identity).dropDuplicates([name]).join(keepers, name, "left_semi").drop(name)
+    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    fingerprint, key = simhash("text", similarity.shingle_words), unused_name(docs, "identity")
+    rows = docs.select(identity.alias("identity"), fingerprint.alias("fingerprint"))
+    keepers = _components(rows, "identity", similarity)[1].select(F.to_json("smallest").alias(key))
+    # With a flat key, the join reuses the shuffle that removes repeats, so the texts move only once.
+    return docs.withColumn(key, F.to_json(identity)).dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
