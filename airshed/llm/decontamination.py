@@ -6,10 +6,14 @@ Myers' bit-parallel edit distance. Most hits are chance. They are thinned out by
 level up (Navarro and Baeza-Yates, "Very fast and simple approximate string matching", 1999): some group
 of neighbouring pieces has fewer edits than pieces. No match within the budget is lost.
 
+A long item is searched as overlapping passages, each with its own share of the budget. That also finds a
+document that quotes only part of it, and keeps the cost of verifying a hit independent of the item's length.
+
 Texts are compared in lower case, with each run of characters other than letters and digits as one space.
 The search needs no shuffle: the items go to the tasks, in blocks of bounded size.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -42,16 +46,20 @@ class Matching:
     """How close a passage must be to an item, and how many items a task holds.
 
     Items shorter than ``min_item_chars`` after normalising, null and empty ones included, match nothing:
-    any text may hold them by chance. Each ``block_chars`` of items take one pass over the corpus.
+    any text may hold them by chance. Longer ones than ``passage_chars`` are cut by ``passages_of``. Each
+    ``block_chars`` of items take one pass over the corpus.
     """
 
     error_rate: float = 0.1
     min_item_chars: int = 20
     block_chars: int = 4_000_000
+    passage_chars: int = 400
 
     def __post_init__(self):
         if not 0 <= self.error_rate <= 0.25 or self.min_item_chars < 1:
             raise ValueError("error_rate must lie between 0 and 0.25, and min_item_chars be positive")
+        if self.passage_chars < 2 * self.min_item_chars:
+            raise ValueError("passage_chars must be at least twice min_item_chars")
 
 
 @cache
@@ -76,6 +84,17 @@ def normalise(text: str) -> str:
     return _normal_codes(text)[0].tobytes().decode("utf-32-le").strip()
 
 
+def passages_of(item: str, longest: int) -> list[str]:
+    """An item as distinct passages of at most ``longest`` characters, each overlapping the next by half.
+
+    Every second passage tiles the item, so where the whole is within its budget, some passage is within its own.
+    Any excerpt of one and a half times ``longest`` holds a whole passage.
+    """
+    n_halves = 2 * math.ceil(len(item) / longest)
+    cuts = [len(item) * half // n_halves for half in range(n_halves + 1)]
+    return list(dict.fromkeys(item[start:end] for start, end in zip(cuts, cuts[2:])))
+
+
 def myers_distances(matches: Iterable, length):
     """After each text character, the fewest edits that turn the pattern into a passage ending there.
 
@@ -106,11 +125,11 @@ def closest_end(pattern: str, text: str) -> tuple[int, int]:
 
 
 class _PieceIndex:
-    """The pieces of a block of items, with the group of neighbouring pieces that each belongs to."""
+    """The pieces of a block of patterns, with the group of neighbouring pieces that each belongs to."""
 
     def __init__(self, patterns: list[str], budgets: np.ndarray):
         uses, groups, masks = defaultdict(list), [], []
-        for item, (pattern, budget) in enumerate(zip(patterns, budgets.tolist())):
+        for owner, (pattern, budget) in enumerate(zip(patterns, budgets.tolist())):
             cuts = [len(pattern) * piece // (budget + 1) for piece in range(budget + 2)]
             for first, stop in pairwise([*range(0, max(budget, 1), 2), budget + 1]):
                 for start, end in pairwise(cuts[first : stop + 1]):
@@ -119,7 +138,7 @@ class _PieceIndex:
                 head = code_points(pattern[cuts[first] : cuts[stop]][:_WORD_BITS])
                 masks.append(np.zeros(_FOLDED_CODES, np.uint64))
                 np.bitwise_or.at(masks[-1], head % _FOLDED_CODES, 1 << np.arange(len(head), dtype=np.uint64))
-                groups.append((item, cuts[first], len(head), stop - first - 1))
+                groups.append((owner, cuts[first], len(head), stop - first - 1))
 
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, piece in enumerate(uses):
@@ -128,7 +147,7 @@ class _PieceIndex:
         self._n_uses = np.array([len(own) for own in uses.values()])
         self._first_use = bounds_of(self._n_uses)
         self._use_group, self._use_end = np.array(list(chain.from_iterable(uses.values()))).T
-        self._item, self._offset, self._length, self._budget = np.array(groups).T
+        self._owner, self._offset, self._length, self._budget = np.array(groups).T
         self._masks = np.concatenate(masks)
 
     def _group_fits(self, groups: np.ndarray, starts: np.ndarray, folded: np.ndarray) -> np.ndarray:
@@ -139,7 +158,7 @@ class _PieceIndex:
         return reduce(np.minimum, myers_distances(matches, lengths.astype(np.uint64))) <= budgets
 
     def candidates(self, text: str, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """For each piece hit whose group fits: the item, the hit's last place, and where the item would start."""
+        """For each piece hit whose group fits: its pattern, its last place, and where the pattern would start."""
         places, pieces = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int64).reshape(-1, 2).T
         folded = codes.astype(np.uint8) % _FOLDED_CODES
         for part in slices_by_size(self._n_uses[pieces], _HITS_AT_ONCE):
@@ -147,7 +166,7 @@ class _PieceIndex:
             uses, hits = ranges(self._first_use[pieces[part]], n_uses), np.repeat(places[part], n_uses)
             groups, starts = self._use_group[uses], hits + 1 - self._use_end[uses]
             fits = self._group_fits(groups, starts, folded)
-            yield from np.column_stack([self._item[groups], hits, starts - self._offset[groups]])[fits].tolist()
+            yield from np.column_stack([self._owner[groups], hits, starts - self._offset[groups]])[fits].tolist()
 
 
 def _merged(windows: Iterable[tuple[int, int]]) -> list[list[int]]:
@@ -163,17 +182,22 @@ def _merged(windows: Iterable[tuple[int, int]]) -> list[list[int]]:
 class ItemMatcher:
     """Finds a block of normalised items in texts. The index is built where it is first used."""
 
-    def __init__(self, items: list[tuple[int | None, str]], error_rate: float):
-        self.item_ids, self.patterns = map(list, zip(*items))
+    def __init__(
+        self, items: list[tuple[int | None, str]], error_rate: float, passage_chars: int = Matching.passage_chars
+    ):
+        self.item_ids = [item_id for item_id, _ in items]
+        passages = [passages_of(text, passage_chars) for _, text in items]
+        self.patterns = list(chain.from_iterable(passages))
+        self.item_of = np.repeat(np.arange(len(items)), list(map(len, passages)))
         self.budgets = np.array([int(error_rate * len(pattern)) for pattern in self.patterns])
 
     @cached_property
     def _index(self) -> _PieceIndex:
         return _PieceIndex(self.patterns, self.budgets)
 
-    def _closest(self, item: int, text: str, start: int, end: int) -> tuple[int, int, int]:
-        """The distance, start and end of the passage in a window that is closest to the item."""
-        pattern = self.patterns[item]
+    def _closest(self, number: int, text: str, start: int, end: int) -> tuple[int, int, int]:
+        """The distance, start and end of the passage in a window that is closest to a pattern."""
+        pattern = self.patterns[number]
         distance, reach = closest_end(pattern, text[start:end])
         length = closest_end(pattern[::-1], text[start : start + reach][::-1])[1] if distance else len(pattern)
         return distance, start + reach - length, start + reach
@@ -186,17 +210,23 @@ class ItemMatcher:
         bounds = np.searchsorted(places, origins)
 
         windows = defaultdict(set)
-        for item, hit, start in self._index.candidates(joined, codes):
-            row, slack = bounds.searchsorted(hit, "right") - 1, self.budgets[item]
-            end = start + len(self.patterns[item])
-            windows[row, item].add((max(start - slack, bounds[row]), min(end + slack, bounds[row + 1])))
+        for number, hit, start in self._index.candidates(joined, codes):
+            row, slack = bounds.searchsorted(hit, "right") - 1, self.budgets[number]
+            end = start + len(self.patterns[number])
+            windows[row, number].add((max(start - slack, bounds[row]), min(end + slack, bounds[row + 1])))
+
+        matches = defaultdict(list)
+        for (row, number), near in sorted(windows.items()):
+            distance, start, end = min(self._closest(number, joined, *window) for window in _merged(near))
+            if distance <= self.budgets[number]:
+                matches[row, self.item_of[number]].append((distance, start, end))
 
         leaks = [[] for _ in originals]
-        for (row, item), near in sorted(windows.items()):
-            distance, start, end = min(self._closest(item, joined, *window) for window in _merged(near))
-            if distance <= self.budgets[item]:
-                first, last = places[[start, end - 1]] - origins[row]
-                leaks[row].append((self.item_ids[item], distance, first, min(last + 1, len(originals[row]))))
+        for (row, item), own in matches.items():
+            distance, closest_start, _ = min(own)
+            start, end = next(span for span in _merged(match[1:] for match in own) if closest_start < span[1])
+            first, last = places[[start, end - 1]] - origins[row]
+            leaks[row].append((self.item_ids[item], distance, first, min(last + 1, len(originals[row]))))
         return pa.array(leaks, LEAKS)
 
 
@@ -217,8 +247,9 @@ def _item_blocks(items: DataFrame, matching: Matching) -> Iterator[list[tuple[in
 
 
 def _leaks_by_block(items: DataFrame, matching: Matching) -> Iterator[Column]:
+    context = items.sparkSession.sparkContext
     for block in _item_blocks(items, matching):
-        shared = items.sparkSession.sparkContext.broadcast(ItemMatcher(block, matching.error_rate))
+        shared = context.broadcast(ItemMatcher(block, matching.error_rate, matching.passage_chars))
         yield map_texts("text", lambda texts, matcher=shared: matcher.value(texts), LEAKS)
 
 
@@ -238,9 +269,12 @@ def mark_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     """Add ``leaks``: for each of ``items`` (``item_id``, ``text``) that a text holds, its closest passage.
 
     A leak has the ``item_id``, the edit ``distance`` and the passage's ``start`` and ``end`` in code points of
-    the original text; of equally close passages, the first. Null and empty texts have none, and neither
-    has any text if there are no items. Texts are searched whole, repeated rows are each marked, a repeated
-    item counts once, and an existing ``leaks`` column is replaced.
+    the original text; of equally close passages, the first. For a long item, the span runs on over those of its
+    other passages that adjoin the closest one.
+
+    Null and empty texts have no leak, and neither has any text if there are no items. Texts and items are
+    searched whole, repeated rows are each marked, a repeated item counts once, and an existing ``leaks`` column
+    is replaced.
     """
     return _with_leaks(docs, items, matching, "leaks")
 

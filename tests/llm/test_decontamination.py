@@ -60,6 +60,24 @@ def test_every_match_within_the_budget_is_found_and_no_other(error_rate, alphabe
     assert any(found)
 
 
+def test_cutting_an_item_into_passages_loses_no_match_of_the_whole():
+    draw = random.Random(2)
+    item = "".join(draw.choices("abcdef", k=173))
+    texts = [edited(item, draw.randint(14, 26), draw, "abcdef") for _ in range(80)]
+    close = [text for text in texts if passage_distance(item, text) <= 17]
+    found = ItemMatcher([(0, item)], 0.1, passage_chars=40)(pa.array(close)).to_pylist()
+    assert len(close) > 20 and [len(leaks) for leaks in found] == [1] * len(close)
+
+
+def test_a_very_long_item_is_found_whole_and_by_any_long_excerpt(spark):
+    item = normalise(prose(1, 20_000))
+    excerpts = [f"{prose(2)} {item[start : start + 600]} {prose(3)}" for start in (0, 12_345, len(item) - 600)]
+    texts = [item, *excerpts, item[5000:5100], prose(4, 2000)]
+    marked = by_id(mark_leaks(documents(spark, texts), items(spark, item)).drop("text"))
+    assert [len(marked[row].leaks) for row in range(6)] == [1, 1, 1, 1, 0, 0]
+    assert tuple(marked[0].leaks[0]) == (0, 0, 0, len(item))
+
+
 def test_a_match_never_reaches_into_a_neighbouring_text():
     pattern = normalise(prose(1, 30))
     halves = pa.array([pattern[: len(pattern) // 2], pattern[len(pattern) // 2 :]])
