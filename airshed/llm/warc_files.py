@@ -180,8 +180,9 @@ def _read_archives(with_payloads: bool, batches: Batches) -> Batches:
 def read_archives(archives: DataFrame, with_payloads: bool = False) -> DataFrame:
     """One ``RECORD`` for each record of each ``file``, plain or gzipped. Each file is streamed by one task.
 
-    ``content_fields`` are the HTTP headers, or the content of a metadata record. A payload is the body as
-    stored, and its size and digest are computed from the bytes read. A damaged file fails the job by name.
+    ``content_fields`` are the HTTP headers, or the content of a metadata record. A payload is the body with
+    its chunks joined but any content encoding kept, as the standard defines it. Its size and digest are computed
+    from the bytes read. A damaged file fails the job by name.
     """
     files = storage.one_task_each(archives.select("file"), "file")
     return map_batches(files, partial(_read_archives, with_payloads), RECORD)

@@ -3,12 +3,27 @@
 import base64
 import hashlib
 import io
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 
 _GZIP = 16 + zlib.MAX_WBITS
 _READ_BYTES = 2**13
+_END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
+_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
+
+
+def _unchunked(body: bytes) -> bytes:
+    """The content of a chunked body. Some crawlers undo the chunks but keep the header, so any other body stays."""
+    chunks, done = [], 0
+    while announced := _CHUNK_SIZE.match(body, done):
+        if not (size := int(announced[1], 16)):
+            return b"".join(chunks)
+        done = announced.end() + size
+        chunks.append(body[announced.end() : done])
+    return body
 
 
 class Record(NamedTuple):
@@ -19,11 +34,12 @@ class Record(NamedTuple):
     block: bytes
 
     def http_message(self) -> tuple[bytes, bytes]:
-        """The HTTP head and the payload. A block that is no HTTP message is all payload."""
+        """The HTTP head and the payload, without the framing of chunks. A block that is no HTTP message is all payload."""
         if not self.fields.get("content-type", "").lower().startswith("application/http"):
             return b"", self.block
-        head, _, payload = self.block.partition(b"\r\n\r\n")
-        return head, payload
+        gap = _END_OF_HEAD.search(self.block)
+        head, body = self.block[: gap.start()], self.block[gap.end() :]
+        return head, _unchunked(body) if _CHUNKED.search(head) else body
 
 
 def base32_sha1(content: bytes) -> str:
