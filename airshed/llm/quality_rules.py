@@ -3,7 +3,8 @@
 A language's reference is two histograms over the whole corpus: its character classes, and its most common
 words with one more bin for all others. A document is held against them by Jensen-Shannon distance.
 Plain counts come first: a document that is too short or mostly repetition fails whatever its distances,
-and takes no part in the references.
+and takes no part in the references. A crowd of copies is counted at a lower weight, so that it cannot make
+itself the norm of its language.
 """
 
 import math
@@ -13,12 +14,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.columns import whole_text
 from airshed.llm.tasks import SLICE_BYTES, Batches, map_batches, map_texts, text_slices
-from airshed.llm.texts import CharClass, TextBatch
+from airshed.llm.texts import CharClass, TextBatch, smallest_window_hashes
+from airshed.operators.lookup import look_up
+from airshed.session import materialize, scratch_space
 
 VERDICT = pa.struct(
     {
@@ -32,6 +35,11 @@ VERDICT = pa.struct(
 _TALLY = pa.schema({"lang": pa.string(), "kind": pa.int8(), "key": pa.string(), "n": pa.int64(), "n_docs": pa.int64()})
 _ALL_WORDS, _CLASS, _WORD = range(3)
 _AROUND_WORDS = ".,;:!?\"'()"
+# The weight of a document outside any crowd. Weights are integers, so sums do not depend on their order.
+_FULL_WEIGHT = 1000
+
+# The weight of each document of a crowd, by language and smallest window hash.
+CrowdWeights = dict[tuple[str | None, int], int]
 
 
 @dataclass(frozen=True)
@@ -40,6 +48,7 @@ class Limits:
 
     The two distance limits hold for a long text; a shorter one may also differ by what chance explains. A
     histogram of fewer than ``min_char_sample`` characters or ``min_word_sample`` words is not judged at all.
+    In a reference, the copies of one text together weigh about ``max_crowd_share`` of its documents at most.
     """
 
     min_words: int = 50
@@ -51,6 +60,7 @@ class Limits:
     common_words: int = 16
     min_reference_docs: int = 5
     max_languages: int = 2000
+    max_crowd_share: float = 0.01
 
     def base_failed(self, batch: TextBatch) -> np.ndarray:
         repetitive = 100 * batch.n_repeat_words > self.max_repeat_percent * batch.n_words
@@ -83,40 +93,63 @@ def _plain_words(batch: TextBatch) -> tuple[np.ndarray, pa.Array]:
     return plain.indices.to_numpy()[batch.words.ids], plain.dictionary
 
 
-def _tally_texts(limits: Limits, lang: pa.Scalar, texts: pa.Array) -> Batches:
-    batch = TextBatch(texts)
-    sound, owners = ~limits.base_failed(batch), batch.words.owners
-    ids, words = _plain_words(batch)
-    ids, owners = ids[sound[owners]], owners[sound[owners]]
-    once_per_text = pc.unique(owners * len(words) + ids).to_numpy() % len(words)
+def _collect_bounded(rows: DataFrame, per_language: int, limits: Limits) -> list[Row]:
+    found = rows.limit(per_language * limits.max_languages + 1).collect()
+    if len(found) > per_language * limits.max_languages:
+        raise ValueError(f"more than {limits.max_languages} languages; check the lang column or raise max_languages")
+    return found
+
+
+def _crowd_weights(texts: DataFrame, limits: Limits) -> CrowdWeights:
+    """The groups that exceed ``max_crowd_share`` of their language, which has room for ``1 / share`` of them."""
+    keyed = texts.select("lang", map_texts("text", smallest_window_hashes, pa.int64()).alias("key"))
+    allowed = F.greatest(F.sum("n") * limits.max_crowd_share, F.lit(limits.min_reference_docs)).alias("allowed")
+    with scratch_space(texts.sparkSession):
+        groups = materialize(keyed.groupBy("lang", "key").agg(F.count("*").alias("n")))
+        repeated = groups.where(F.col("n") > limits.min_reference_docs)
+        crowds = look_up(repeated, groups.groupBy("lang").agg(allowed), ["lang"], nulls_match=True).where("n > allowed")
+        found = _collect_bounded(crowds, math.ceil(1 / limits.max_crowd_share), limits)
+    return {(crowd.lang, crowd.key): math.ceil(_FULL_WEIGHT * crowd.allowed / crowd.n) for crowd in found}
+
+
+def _tally_texts(limits: Limits, crowds: CrowdWeights, lang: pa.Scalar, texts: pa.Array) -> Batches:
+    batch, name = TextBatch(texts), lang.as_py()
+    weights = np.array([crowds.get((name, key), _FULL_WEIGHT) for key in smallest_window_hashes(texts).to_pylist()])
+    weights[limits.base_failed(batch)] = 0
+    (ids, words), owners = _plain_words(batch), batch.words.owners
+    once_per_text = np.divmod(pc.unique(owners * len(words) + ids).to_numpy(), len(words))
+
+    def by_word(rows: np.ndarray, word_ids: np.ndarray) -> np.ndarray:
+        return np.bincount(word_ids, weights[rows], len(words)).astype(np.int64)
+
     tallies = {
-        _ALL_WORDS: ([""], [len(ids)], [sound.sum()]),
-        _CLASS: (list(CharClass.__members__), batch.class_counts[sound].sum(axis=0), [sound.sum()] * len(CharClass)),
-        _WORD: (words, np.bincount(ids, minlength=len(words)), np.bincount(once_per_text, minlength=len(words))),
+        _ALL_WORDS: ([""], [weights @ batch.n_words], [weights.sum()]),
+        _CLASS: (list(CharClass.__members__), weights @ batch.class_counts, [weights.sum()] * len(CharClass)),
+        _WORD: (words, by_word(owners, ids), by_word(*once_per_text)),
     }
     for kind, (keys, counts, n_docs) in tallies.items():
         labels = [pa.repeat(lang, len(keys)), np.full(len(keys), kind, np.int8)]
         yield pa.record_batch([*labels, keys, counts, n_docs], _TALLY).filter(pa.array(np.asarray(counts) > 0))
 
 
-def _tally(limits: Limits, batches: Batches) -> Batches:
+def _tally(limits: Limits, crowds: CrowdWeights, batches: Batches) -> Batches:
     for batch in batches:
         langs = pc.dictionary_encode(batch["lang"], null_encoding="encode")
         for number, lang in enumerate(langs.dictionary):
             texts = batch["text"].filter(pc.equal(langs.indices, number))
             for part in text_slices(texts, 4 * SLICE_BYTES):
-                yield from _tally_texts(limits, lang, texts[part])
+                yield from _tally_texts(limits, crowds, lang, texts[part])
 
 
 def language_references(docs: DataFrame, limits: Limits = Limits()) -> list[Reference]:
     """The reference of each ``lang``, null included, that has ``min_reference_docs`` documents passing the counts.
 
     Every word of the corpus is counted, summed within each task first. A language's common words are those
-    that most of its documents hold, ties in code point order. Copies count each time, so where junk copies
-    dominate a corpus, take the references from a deduplicated or trusted one.
+    that most of its documents hold, ties in code point order. Copies count each time, but at a lower weight
+    where they exceed both ``max_crowd_share`` of their language and ``min_reference_docs``.
     """
     texts = docs.select(F.col("lang").cast("string"), whole_text("text").alias("text"))
-    tallies = map_batches(texts, partial(_tally, limits), _TALLY)
+    tallies = map_batches(texts, partial(_tally, limits, _crowd_weights(texts, limits)), _TALLY)
     totals = tallies.groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
     # Spark applies a limit on this rank in each task before the shuffle, so no task gets a whole vocabulary.
     rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n_docs"), "key"))
@@ -124,13 +157,13 @@ def language_references(docs: DataFrame, limits: Limits = Limits()) -> list[Refe
     languages = leading.groupBy("lang").agg(
         F.max("n_docs").alias("n_docs"), F.sort_array(F.collect_list(F.struct("rank", "kind", "key", "n")))
     )
-    found = languages.where(F.col("n_docs") >= limits.min_reference_docs).limit(limits.max_languages + 1).collect()
-    if len(found) > limits.max_languages:
-        raise ValueError(f"more than {limits.max_languages} languages; check the lang column or raise max_languages")
+    found = _collect_bounded(languages.where(F.col("n_docs") >= limits.min_reference_docs * _FULL_WEIGHT), 1, limits)
 
     references = []
     for lang, _, rows in sorted(found, key=lambda row: (row.lang is None, row.lang)):
-        total, classes, words = ({row.key: row.n for row in rows if row.kind == kind} for kind in range(3))
+        total, classes, words = (
+            {row.key: row.n // _FULL_WEIGHT for row in rows if row.kind == kind} for kind in range(3)
+        )
         common = list(words)[: limits.common_words]
         counts = [words[word] for word in common]
         class_counts = [classes.get(name, 0) for name in CharClass.__members__]

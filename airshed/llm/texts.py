@@ -39,6 +39,9 @@ _MEMBERS_OF_CLASS = {
     CharClass.EXCLAMATION: "!?",
     CharClass.SYMBOL: "#*$%&|<>",
 }
+_WINDOW_BYTES = 32
+# 2**64 divided by the golden ratio, the usual multiplier for hashing a machine word.
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def code_points(text: str) -> np.ndarray:
@@ -71,6 +74,18 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
 
 
+def smallest_window_hashes(texts: pa.Array) -> pa.Array:
+    """For each text, the smallest hash of the 32 bytes from any word on. Its copies and most near copies share it."""
+    padded = [b" %b%b" % (text, bytes(_WINDOW_BYTES)) for text in texts.cast(pa.binary()).to_pylist()]
+    joined = b"".join(padded)
+    starts = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" "))
+    eight_bytes, hashes = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,)), np.zeros(len(starts), np.uint64)
+    for step in range(0, _WINDOW_BYTES, 8):
+        hashes = (hashes ^ (hashes >> 32) ^ eight_bytes[starts + step]) * _GOLDEN_RATIO
+    first_of_text = starts.searchsorted(bounds_of(list(map(len, padded)))[:-1])
+    return pa.array(np.minimum.reduceat(hashes, first_of_text).view(np.int64))
+
+
 class Parts(NamedTuple):
     """The words or lines of several texts: the text of each, and its place in a list of distinct values."""
 

@@ -124,6 +124,17 @@ def test_divergent_documents_go_and_clean_ones_stay_whatever_their_length_or_lab
     assert [row.closest_lang for row in judged[:6:2]] == ["en", "en", "de"] and judged[-1].char_distance is None
 
 
+def test_a_crowd_of_junk_copies_does_not_become_the_norm_of_its_language(spark):
+    copies = [junk(0)] * 200 + [f"{junk(0)} offer {number}" for number in range(200)]
+    docs = documents(spark, [*map(prose, range(200)), *copies, *ODD_TEXTS], lang=[None] * 607).repartition(3)
+
+    def kept(limits: Limits) -> set[int]:
+        return set(by_id(judge_documents(docs, language_references(docs, limits)).where("kept").select("doc_id")))
+
+    assert kept(Limits()) == set(range(200))
+    assert kept(Limits(max_crowd_share=1)) >= set(range(200, 600))
+
+
 def test_guards_abstain_and_the_counts_decide_on_their_exact_limit(spark):
     half_repeated = " ".join(["x"] * 25 + [f"w{number}" for number in range(25)])
     docs = documents(spark, [junk(0), half_repeated, "x " + half_repeated])
