@@ -1,9 +1,12 @@
 """The processed store: cleaned readings as append-only Parquet, in which a key may repeat."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airshed import schemas
+from airshed.functions.times import within_days
 from airshed.session import small_frame
 from airshed.sources.files import Folder
 
@@ -16,8 +19,25 @@ def append_processed(readings: DataFrame, folder: str) -> int:
     return written.get["rows"]
 
 
-def read_processed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of the store, compacted by day or appended since; a missing store has no rows."""
-    if not Folder(spark, folder).exists():
+def _paths_of_days(store: Folder, first_day: date | None, last_day: date | None) -> list[str]:
+    """The store, less the folders that compaction made for other days."""
+    names = store.names() if first_day or last_day else []
+    first, last = f"day={first_day or date.min}", f"day={last_day or date.max}"
+    other_days = {name for name in names if name.startswith("day=") and not first <= name <= last}
+    if not other_days:
+        return [store.path] if store.exists() else []
+    return [f"{store.path}/{name}" for name in names if name not in other_days and not name.startswith(("_", "."))]
+
+
+def read_processed(
+    spark: SparkSession, folder: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """The readings of the store, compacted by day or appended since; a missing store has no rows.
+
+    Given a range of UTC days, ends included, the compacted files of other days are not even listed.
+    """
+    paths = _paths_of_days(Folder(spark, folder), first_day, last_day)
+    if not paths:
         return small_frame(spark, [], schemas.READING)
-    return spark.read.schema(schemas.READING).option("recursiveFileLookup", True).parquet(folder)
+    stored = spark.read.schema(schemas.READING).option("recursiveFileLookup", True).parquet(*paths)
+    return stored.where(within_days("observed_at", first_day, last_day))

@@ -11,7 +11,7 @@ from airshed.operators.models import stage_weather
 from airshed.plans import maintenance
 from airshed.plans.publishing import publish_checked
 from airshed.queries.catalog import sql_of
-from airshed.sources.processed import read_processed
+from airshed.sources.processed import append_processed, read_processed
 from airshed.sources.tables import read_table, table_path
 from airshed.sources.versioned import VersionedTable
 from tests.support import (
@@ -136,6 +136,23 @@ def test_compaction_keeps_the_staged_readings_in_one_file_per_day(spark, table,
         maintenance.compact_processed(spark, once, once)
 
 
+def test_a_range_of_days_opens_only_its_own_folders_and_what_was_appended_since(spark, tmp_path):
+    def readings(city: str):
+        times = (at("2026-06-01T23:59", days=number) for number in range(3))
+        return frame(spark, ({"city": city, "observed_at": time} for time in times), schemas.READING)
+
+    old, new, day = str(tmp_path / "old"), str(tmp_path / "new"), at("2026-06-02").date()
+    append_processed(readings("A"), old)
+    maintenance.compact_processed(spark, old, new)
+    assert read_processed(spark, new, first_day=day.replace(month=7)).isEmpty()
+
+    append_processed(readings("B"), new)
+    one_day = read_processed(spark, new, day, day)
+    assert rows_of(one_day, "city", "observed_at") == [(city, at("2026-06-02T23:59")) for city in "AB"]
+    assert [path.split("/")[-2] for path in one_day.inputFiles() if "day=" in path] == ["day=2026-06-02"]
+    assert (read_processed(spark, new, last_day=day).count(), read_processed(spark, new).count()) == (4, 6)
+
+
 def test_a_stopped_publication_leaves_the_served_table(spark, table, tmp_path):
     processed, directory = table("processed_readings"), table("city_directory")
     served, quarantine = (VersionedTable(spark, str(tmp_path / name)) for name in ("served", "quarantine"))
