@@ -34,7 +34,7 @@ class Record(NamedTuple):
     block: bytes
 
     def http_message(self) -> tuple[bytes, bytes]:
-        """The HTTP head and the payload, without the framing of chunks. A block that is no HTTP message is all payload."""
+        """The HTTP head and the payload, its chunks joined. A block that is no HTTP message is all payload."""
         if not self.fields.get("content-type", "").lower().startswith("application/http"):
             return b"", self.block
         gap = _END_OF_HEAD.search(self.block)
