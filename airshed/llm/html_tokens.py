@@ -16,6 +16,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits already lie beyond Unicode, and Python refuses to convert a few thousand.
+_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -62,9 +64,11 @@ class _Element:
     parent: "_Element | None"
     attributes: str = ""
     words: int = 0
+    words_within: int = 0
     weight: float = 0
     holds_main: bool = False
     holds_title: bool = False
+    holds_headline: bool = False
     kind: str = "word"
     in_focus: bool = False
     article: "_Element | None" = None
@@ -76,11 +80,11 @@ def _named_role(names: str) -> str:
     """What the words of a class or id say. Names like ``has-sidebar`` describe something else, and do not count."""
     own = re.sub(r"(?<![\w-])(?:has|with|no|tag|category)[-_]\S*", "", names)
     words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", own)}
-    return "furniture" if words & _FURNITURE_WORDS else "header" if "header" in words else ""
+    return "named furniture" if words & _FURNITURE_WORDS else "header" if "header" in words else ""
 
 
 def _role(name: str, attributes: str) -> str:
-    """``furniture``, ``header``, ``article``, ``main`` or nothing."""
+    """``furniture``, ``named furniture``, ``header``, ``article``, ``main`` or nothing."""
     if name == "header":
         return name
     if name in _FURNITURE:
@@ -96,18 +100,24 @@ def _role(name: str, attributes: str) -> str:
     return name if name in ("article", "main") else ""
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _parse(html: str) -> tuple[list[tuple[_Element, str, str]], list[_Element]]:
     """Each tag and text run as (element, tag name, text), and all elements, parents first."""
     elements = [_Element("html", "", None)]
-    events, stack, n_open, done = [], elements[:], Counter(), 0
+    events, stack, block_depths, n_open, done = [], elements[:], [], Counter(), 0
 
     def close_from(depth: int) -> None:
         while len(stack) > depth:
             n_open[stack.pop().name] -= 1
+        while block_depths and block_depths[-1] >= depth:
+            block_depths.pop()
 
     for found in _MARKUP.finditer(html):
         if found.start() > done:
-            events.append((stack[-1], "", unescape(html[done : found.start()])))
+            events.append((stack[-1], "", _decoded(html[done : found.start()])))
         done = found.end()
         _, closing, name, attributes = found.groups()
         if name is None:
@@ -121,42 +131,46 @@ def _parse(html: str) -> tuple[list[tuple[_Element, str, str]], list[_Element]]:
             continue
         if name in _BLOCKS and name != "br":
             ended = {"p", *_ENDED_BY.get(name, ())}
-            for depth in range(len(stack) - 1, 0, -1) if any(n_open[each] for each in ended) else ():
-                if stack[depth].name in ended:
-                    close_from(depth)
-                elif stack[depth].name in _BLOCKS:
-                    break
+            while block_depths and stack[block_depths[-1]].name in ended:
+                close_from(block_depths[-1])
         elements.append(_Element(name, _role(name, attributes), stack[-1], attributes))
         events.append((elements[-1], name, ""))
         if name not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
+            if name in _BLOCKS:
+                block_depths.append(len(stack))
             stack.append(elements[-1])
             n_open[name] += 1
     if done < len(html):
-        events.append((stack[-1], "", unescape(html[done:])))
+        events.append((stack[-1], "", _decoded(html[done:])))
     return events, elements
 
 
+def _measure(elements: list[_Element]) -> None:
+    """Note on each element what lies within it, at any depth."""
+    for element in reversed(elements):
+        element.words_within += element.words
+        if parent := element.parent:
+            parent.words_within += element.words_within
+            parent.holds_main |= element.holds_main or element.role == "main"
+            parent.holds_title |= element.holds_title or element.name == "h1"
+            parent.holds_headline |= element.holds_headline or element.name in ("h1", "h2")
+
+
 def _classify(elements: list[_Element]) -> None:
     """Give each element the ``kind`` of its words, its article and its nearest container.
 
     What is named like furniture but holds the main element, or the title and most words, only wraps the page.
     A header is furniture, except for the headings of one within an article or the main element.
     """
-    totals = {element: element.words for element in elements}
-    for element in reversed(elements[1:]):
-        totals[element.parent] += totals[element]
-        element.parent.holds_main |= element.holds_main or element.role == "main"
-        element.parent.holds_title |= element.holds_title or element.name == "h1"
-
     root, in_content = elements[0], set()
     root.container = root
     for element in elements[1:]:
         parent, kind = element.parent, element.parent.kind
-        wraps_page = element.holds_main or element.holds_title and 2 * totals[element] > totals[root]
+        wraps_page = element.holds_main or element.holds_title and 2 * element.words_within > root.words_within
         is_comment = element.name == "article" and parent.article is not None and parent.article.name == "article"
         if parent in in_content or element.role in ("article", "main"):
             in_content.add(element)
-        if kind == "furniture" or (element.role == "furniture" or is_comment) and not wraps_page:
+        if kind == "furniture" or (element.role in ("furniture", "named furniture") or is_comment) and not wraps_page:
             kind = "furniture"
         elif element.role == "header" and not wraps_page:
             kind = "header" if element in in_content else "furniture"
@@ -169,6 +183,24 @@ def _classify(elements: list[_Element]) -> None:
         element.container = element if element.name in _CONTAINERS else parent.container
 
 
+def _misnamed_article(elements: list[_Element]) -> list[_Element]:
+    """An article and its ancestors, if only names like ``content-sidebar-wrap`` make furniture of it; else nothing.
+
+    The page must have no other article or title, and this one a headline and more words than all the prose left.
+    """
+    left = [element for element in elements if element.kind != "furniture"]
+    if any(element.role == "article" or element.name == "h1" for element in left):
+        return []
+    articles = (element for element in elements if element.name == "article" and element.holds_headline)
+    article = max(articles, key=lambda element: element.words_within, default=None)
+    if article is None or article.words_within <= sum(element.words for element in left):
+        return []
+    lineage = [article]
+    while lineage[-1].parent:
+        lineage.append(lineage[-1].parent)
+    return [] if any(element.role == "furniture" for element in lineage) else lineage
+
+
 def _continues(element: _Element, other: _Element) -> bool:
     """Whether two elements are sections of the same parent, or siblings that the page styles alike."""
     alike = element.name == "section" or element.attributes == other.attributes != ""
@@ -208,7 +240,12 @@ def tokenize(html: str) -> Page:
     counts = [len(text.split()) for _, _, text in events]
     for (element, _, _), count in zip(events, counts):
         element.words += count
+    _measure(elements)
     _classify(elements)
+    if lineage := _misnamed_article(elements):
+        for element in lineage:
+            element.role = "article" if element is lineage[0] else ""
+        _classify(elements)
     focus, marked = _focus(elements)
     for element in elements:
         element.in_focus = element in focus or element.parent is not None and element.parent.in_focus

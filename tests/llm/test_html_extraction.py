@@ -36,6 +36,9 @@ LAYOUTS = {
     f"<form><label>{OTHER}</label><input></form><p hidden>{OTHER}<p>{SECOND}<aside>{LINKS}</aside><p>End."
     f"<article>{OTHER}</article></article>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div></form>",
+    "misnamed article": f"<main><article class='post comments-open'>{BODY}</article></main><aside>{FIRST * 3}</aside>",
+    "misnamed wrapper": f"<div class=content-sidebar-wrap><article>{BODY.replace('h1', 'h2')}</article>"
+    f"<div class=sidebar>{FIRST}</div><div class=comments><article><h2>someone</h2>{SECOND}</article></div></div>",
     "teasers": f"<article><p>{OTHER}</p></article><div>{LINKS}</div><div>{BODY}</div>",
     "sections": f"<nav>{LINKS}</nav><main><h1>{TITLE}</h1><section><p>{FIRST}</p></section>"
     f"<section><p>{SECOND}</p><p>End.</p></section></main><div>{OTHER}</div>",
@@ -90,6 +93,21 @@ def test_hostile_markup_takes_linear_time(unit):
     assert text_of(f"<article><p>{FIRST}</p></article><footer>{unit * 50_000}") == FIRST
 
 
+def test_list_items_under_deep_inline_markup_take_linear_time():
+    assert text_of(f"<article>{FIRST}</article><footer><li><div>{'<b>' * 50_000}{'<li>' * 50_000}") == FIRST
+
+
+def test_character_references_of_any_length_are_decoded():
+    assert text_of(f"<article>&#{'1' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};") == "\ufffd A \ufffd"
+
+
+@pytest.mark.parametrize("own", ["<h1>Brief</h1>", "<article>Brief</article>"])
+def test_a_long_article_among_furniture_does_not_replace_a_brief_one(own):
+    other = f"<article><h2>{TITLE}</h2><p>{FIRST}</p></article>"
+    assert text_of(f"{own}<div class=related>{other}</div>") == "Brief"
+    assert text_of(f"<aside>{other}</aside>") == ""
+
+
 def test_words_stay_positive_and_tags_negative_and_labels_move_the_weights(spark, learnt):
     assert all((learnt.score(feature) < 0) == feature[1].startswith("<") for feature in learnt.counts)
     assert learnt.score(("article", "<p>")) > Weights().score(("article", "<p>"))
