@@ -58,8 +58,9 @@ class Vocabulary:
 class Encoder:
     """Encodes texts as the tokenizer does without special tokens, padding or truncation.
 
-    Where a tokenizer drops white space, a text's ids are those of its words in a row. Each distinct word
-    then goes through the tokenizer once and is looked up afterwards, which is several times faster.
+    Where a tokenizer drops white space and has no added token that holds some, a text's ids are those of its words
+    in a row. Each distinct word then goes through the tokenizer once and is looked up afterwards, which is several
+    times faster.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -71,7 +72,8 @@ class Encoder:
         self._end_id = vocabulary.end_id
         self.dtype = np.dtype("<u2" if max(self._end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
         whole, by_word = (self._encode_each(pa.array(parts)) for parts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
-        self._drops_white_space = whole.flatten().equals(by_word.flatten())
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._drops_white_space = whole.flatten().equals(by_word.flatten()) and not any(map(str.isspace, added))
         self._known_words = pa.array([""])
         self._known_ids = self._encode_each(self._known_words)
 

@@ -43,6 +43,13 @@ def test_encoding_by_word_equals_encoding_whole_texts_even_when_the_cache_overfl
     check()
 
 
+def test_an_added_token_may_span_words():
+    tokenizer = Tokenizer.from_str(vocabulary().definition)
+    tokenizer.add_tokens(["fine dust"])
+    words, texts = Vocabulary(tokenizer.to_str(), 1), ["less fine dust today"]
+    assert [Encoder(words).encode(pa.array(texts))[0].tolist()] == plain_ids(words, texts)
+
+
 @pytest.mark.parametrize(
     ("name", "end_id", "dtype"), [(queries.TOKENIZER_FILE, 1, "<u2"), ("byte_bpe_50k.json", 70_000, "<u4")]
 )
