@@ -56,8 +56,27 @@ def _companions_by_capture(records: DataFrame, per_row: int) -> DataFrame:
     return companions.groupBy("capture_id", part).agg(*lists)
 
 
+def _with_ids_of_originals(responses: DataFrame) -> DataFrame:
+    """Fill in ``refers_to`` where a revisit names its original only by URI and date; of several, the smallest id."""
+
+    def place(uri: Column, date: Column) -> Column:
+        # Writers of WARC 1.0 may put a URI in angle brackets.
+        return F.concat(date, F.lit(" "), F.btrim(uri, F.lit("<>"))).alias("place")
+
+    uri, date = (F.try_element_at("other_fields", F.lit(f"warc-refers-to-{name}")) for name in ("target-uri", "date"))
+    is_revisit = F.col("record_type") == "revisit"
+    names_place = is_revisit & F.isnull("refers_to") & uri.isNotNull() & date.isNotNull()
+    revisits = responses.where(names_place).select("*", place(uri, date)).drop("refers_to")
+    if revisits.isEmpty():
+        return responses
+    by_place = responses.where(~is_revisit).groupBy(place(F.col("target_uri"), F.col("date")))
+    originals = materialize(by_place.agg(F.min("record_id").alias("refers_to")))
+    return responses.where(~names_place).unionByName(revisits.join(originals, "place", "left").drop("place"))
+
+
 def _resolved_responses(records: DataFrame) -> DataFrame:
-    responses = records.where(F.col("record_type").isin(RESPONSE_TYPES)).select(F.struct("*").alias("response"))
+    responses = _with_ids_of_originals(records.where(F.col("record_type").isin(RESPONSE_TYPES)))
+    responses = responses.select(F.struct("*").alias("response"))
     is_revisit = F.col("response.record_type") == "revisit"
     refers = is_revisit & F.isnotnull("response.refers_to")
     originals = responses.where(~is_revisit).toDF("original")
@@ -71,8 +90,8 @@ def assemble_captures(records: DataFrame, companions_per_row: int = COMPANIONS_P
 
     A row has the ``response`` (or revisit, or resource), whose id is the ``capture_id``, and the arrays
     ``requests`` and ``metadata`` in order of record id. A revisit also has the ``original`` that it refers to,
-    and ``payload_bytes`` and ``payload_digest`` are always those of the full payload; they are null if the
-    original is not among the records.
+    by id or else by URI and date. ``payload_bytes`` and ``payload_digest`` are always those of the full payload;
+    they are null if the original is not among the records.
 
     Companions whose response is missing form a capture without one, under the id that they name. Records
     with the same id count once, one without an id is named by its place, and other record types are left out.

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 
 _GZIP = 16 + zlib.MAX_WBITS
-_READ_BYTES = 2**13
+_READ_BYTES, _BLOCK_PIECE_BYTES = 2**13, 2**24
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
@@ -99,6 +99,15 @@ class _Members(io.RawIOBase):
         return len(content)
 
 
+def _read_up_to(stream: BinaryIO, length: int) -> bytes:
+    """Read in pieces, so that a damaged length takes no more memory than the file has content."""
+    pieces = []
+    while length and (piece := stream.read(min(length, _BLOCK_PIECE_BYTES))):
+        pieces.append(piece)
+        length -= len(piece)
+    return b"".join(pieces)
+
+
 def _plain_records(stream: BinaryIO, member_offset: int | None) -> Iterator[Record]:
     for version in stream:
         if version.isspace():
@@ -110,7 +119,7 @@ def _plain_records(stream: BinaryIO, member_offset: int | None) -> Iterator[Reco
         fields = parse_fields(b"".join(lines))
         if not version.startswith(b"WARC/") or not fields.get("content-length", "").isdecimal():
             raise ValueError(f"no WARC record at byte {offset}")
-        block = stream.read(length := int(fields["content-length"]))
+        block = _read_up_to(stream, length := int(fields["content-length"]))
         if len(block) < length:
             raise ValueError(f"the record at byte {offset} is cut off")
         yield Record(offset, fields, block)
