@@ -62,12 +62,15 @@ def quality_model(docs: DataFrame, data_dir: str) -> AdditiveModel:
     return quality_classifier.train_quality_model(docs, labels.where(~is_held_out()))
 
 
+def vocabulary(tokenizer_dir: str | None = None) -> token_files.Vocabulary:
+    return token_files.Vocabulary.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+
+
 def stored_token_index(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Write ``docs`` as token files in the shared folder, and give each one's place and checksum as stored."""
     spark = docs.sparkSession
-    vocabulary = token_files.Vocabulary.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
     folder = new_work_folder(spark, "tokens")
-    token_files.write_token_files(docs, folder, vocabulary)
+    token_files.write_token_files(docs, folder, vocabulary(tokenizer_dir))
     stored = token_files.read_token_files(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -6,10 +6,15 @@ extra ones included. Nulls, empty and long texts, ties and repeated rows are tre
 says, and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.llm import decontamination, mixing, quality_classifier, queries, simhash
-from airshed.session import new_work_folder, scratch_space
+from airshed.llm import decontamination, mixing, quality_classifier, queries, simhash, storage, token_files
+from airshed.session import build_session, new_work_folder, scratch_space
+from airshed.sources.editions import Editions
+from airshed.sources.files import Folder
 from airshed.sources.tables import store
 
 
@@ -54,3 +59,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_space(spark):
             docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, home: str) -> str:
+    """Like :func:`run`, but keep each result under ``home``, and return the folder of the token files.
+
+    A stage counts only once it is stored in full. Called again after a stop, this goes on from the first stage
+    that is missing, so the tables must not have changed. A ``home`` begun from another folder is refused.
+    """
+    vocabulary, notes, tables = queries.vocabulary(), Folder(spark, home), storage.full_uri(spark, sf_dir)
+    if not notes.holds("tables.txt"):
+        notes.publish_text("tables.txt", tables)
+    if (begun_from := notes.read_text("tables.txt")) != tables:
+        raise ValueError(f"{home} was begun from {begun_from}, not from {tables}")
+
+    def stored(name: str, write: Callable[[str], None]) -> str:
+        editions = Editions(spark, f"{home}/{name}")
+        if not editions.exists():
+            with scratch_space(spark), editions.replacing() as folder:
+                write(folder)
+        return editions.current()
+
+    *selections, (last_name, _) = STAGES
+    docs = queries.read_table(spark, sf_dir, "documents")
+    for name, stage in selections:
+        docs = spark.read.parquet(stored(name, lambda folder: stage(spark, docs, sf_dir).write.parquet(folder)))
+    return stored(last_name, lambda folder: token_files.write_token_files(docs, folder, vocabulary))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data-dir", required=True, help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("--home", required=True, help="where the stages are kept; give it again to resume")
+    arguments = parser.parse_args()
+    print(build(build_session("corpus"), arguments.data_dir, arguments.home))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,13 +1,15 @@
 """The five stages together, on planted cases and on odd and empty tables."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
 import corpus_pipeline
+from airshed.llm import token_files
 from airshed.session import materialize
 from tests.llm.support import ODD_TEXTS, documents, junk, prose, with_clashes
-from tests.support import frame
+from tests.support import Stopped, frame, rows_of
 
 ITEM = prose(1000, 40)
 
@@ -48,3 +50,22 @@ def test_a_run_takes_nulls_repeats_and_no_rows(spark, tmp_path, texts):
     stored = corpus_pipeline.run(spark, write_tables(tmp_path, docs.union(docs), labelled=0)).sort("start").collect()
     assert {row.doc_id for row in stored} == ({3, 4, 5, 6, None} if texts else set())
     assert [row.start for row in stored[1:]] == [row.start + row.n_tokens for row in stored[:-1]]
+
+
+def test_a_stopped_build_goes_on_from_the_first_missing_stage(spark, tmp_path):
+    data_dir = write_tables(tmp_path, documents(spark, [prose(1), prose(2), prose(1), ITEM]), labelled=0)
+    home, write = str(tmp_path / "corpus"), token_files.write_token_files
+
+    def write_some_and_stop(docs, folder, vocabulary):
+        write(docs.limit(1), folder, vocabulary)
+        raise Stopped
+
+    with patch.object(token_files, "write_token_files", write_some_and_stop), pytest.raises(Stopped):
+        corpus_pipeline.build(spark, data_dir, home)
+    with patch.object(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES]):
+        tokens = corpus_pipeline.build(spark, data_dir, home)
+        assert corpus_pipeline.build(spark, data_dir, home) == tokens
+    stored = rows_of(token_files.read_token_files(spark, tokens), "doc_id")
+    assert len(stored) == 3 and set(stored) == {(0,), (1,)}
+    with pytest.raises(ValueError, match="begun from"):
+        corpus_pipeline.build(spark, str(tmp_path / "other tables"), home)
