@@ -71,8 +71,10 @@ timely AS (
 kept AS ({sql.latest("timely")}),
 vouched AS (SELECT DISTINCT city, least(observed_at, ingested_at) AS moment FROM kept WHERE ingested_at IS NOT NULL),
 backed AS (FROM vouched QUALIFY moment <= lag(moment) OVER (PARTITION BY city ORDER BY moment) + INTERVAL 24 HOUR),
-clocks AS (SELECT city, max(moment) AS clock FROM backed GROUP BY city)
-{_HOURLY} FROM kept JOIN clocks USING (city) WHERE deadline < clock GROUP BY 1, 2"""
+clocks AS (SELECT city, max(moment) AS clock FROM backed GROUP BY city),
+shared AS (SELECT date_trunc('hour', quantile_disc(clock, 0.5)) AS clock FROM clocks HAVING count(*) >= 3)
+{_HOURLY} FROM kept LEFT JOIN clocks USING (city)
+WHERE deadline < clock OR deadline < (SELECT shared.clock - INTERVAL 24 HOUR FROM shared) GROUP BY 1, 2"""
 
 
 def stream_sliding_pm25(spark: SparkSession, data_dir: str) -> DataFrame:

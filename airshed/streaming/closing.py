@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.times import DAY, HOUR, add_seconds, hour_start, seconds_between
+from airshed.functions.times import DAY, HOUR, add_seconds, hour_start, seconds_between, time_slot
 from airshed.operators.incremental import append_to
 from airshed.operators.latest import latest_readings
 from airshed.operators.rollups import hourly_readings
@@ -13,28 +13,51 @@ from airshed.sources.versioned import VersionedTable
 from airshed.streaming.job import BEFORE_FIRST_BATCH, has_batch
 from airshed.streaming.readings import ReadingsJob
 
+# With fewer clocks than this, a wrong one could not be outvoted.
+MIN_VOTING_CITIES = 3
+
 
 def _holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def _instant(epoch_s: int | None) -> Column:
+    return F.timestamp_seconds(F.lit(epoch_s).cast("long"))
+
+
+def _shared_clock(readings: DataFrame, before_s: int | None) -> int | None:
+    """The latest full hour that more than half of the cities' clocks have reached. It never goes back."""
+    hours = readings.select("city", time_slot("clock", HOUR).alias("hour")).dropna().distinct()
+    n_cities, hour = hours.agg(F.count("*"), F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hour)")).first()
+    if n_cities < MIN_VOTING_CITIES or (before_s is not None and hour * HOUR < before_s):
+        return before_s
+    return int(hour) * HOUR
+
+
 class ClosedHours(ReadingsJob):
     """Emit each city-hour once, ``allowance_s`` after its end, and divert the records that come later.
 
     Each city has its own clock: the latest moment that a reading's observation and ingestion time both vouch
     for, if another reading came at most ``max_lead_s`` before it. So a lone misdated record moves no clock, and
-    a poller with a wrong date affects no other city. A city that falls silent keeps its last hours open.
+    a poller with a wrong date affects no other city. The last hours of a city that falls silent are closed by a
+    shared clock, the hour that most cities have reached, once that is ``idle_s`` past their deadline.
 
-    A record is late if its city's clock or its own ingestion time has passed its hour's deadline. It is also
+    A record is late if its hour is closed, or its own ingestion time has passed that hour's deadline. It is also
     diverted if it lies more than ``max_lead_s`` ahead of its poll, or of a clock that has moved on since it came.
     Only the readings of open hours are kept. A watermark would discard late records instead of handing them over.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, allowance_s: int = HOUR, max_lead_s: int = DAY, period_s: int = DAY
+        self,
+        spark: SparkSession,
+        folder: str,
+        allowance_s: int = HOUR,
+        max_lead_s: int = DAY,
+        period_s: int = DAY,
+        idle_s: int = DAY,
     ):
         super().__init__(spark, folder, period_s)
-        self.allowance_s, self.max_lead_s = allowance_s, max_lead_s
+        self.allowance_s, self.max_lead_s, self.idle_s = allowance_s, max_lead_s, idle_s
         self._open = self.table("open")
         self._closed, self._late = self.table("closed", "hour_start"), self.table("late", "ingested_at")
         self._draining = False
@@ -79,30 +102,35 @@ class ClosedHours(ReadingsJob):
             if not has_batch(table, notes["batch"]):
                 append_to(table, rows, batch=notes["batch"])
 
-        def far_ahead_of(moment: str) -> Column:
+        def far_ahead_of(moment: Column | str) -> Column:
             return seconds_between(moment, "observed_at") > self.max_lead_s
 
-        stored = self._open.read()
+        def is_over(shared_s: int | None) -> Column:
+            return _holds(F.greatest("clock", add_seconds(_instant(shared_s), -self.idle_s)) > deadline)
+
+        stored, shared_before = self._open.read(), notes.get("shared_clock")
         columns = stored.drop("new", "clock").columns
         records = stored.drop("clock").join(stored.select("city", "clock").dropna().distinct(), "city", "left")
         deadline = add_seconds(hour_start("observed_at"), HOUR + self.allowance_s)
-        is_unfit = _holds((F.greatest("clock", "ingested_at") > deadline) | far_ahead_of("ingested_at"))
+        is_unfit = is_over(shared_before) | _holds((F.col("ingested_at") > deadline) | far_ahead_of("ingested_at"))
 
         with cached(latest_readings(records.where(~is_unfit), new=F.min("new"))) as timely:
             moved = F.col("reached").isNotNull() & ~_holds(F.col("reached") <= F.col("clock"))
             readings = timely.join(materialize(self._clocks(timely)), "city", "left").withColumns(
-                {"stray": moved & ~F.col("new") & far_ahead_of("reached"), "clock": F.greatest("clock", "reached")}
+                {"moved": moved, "clock": F.greatest("clock", "reached")}
             )
-            is_closed = _holds(F.col("clock") > deadline)
-            diverted = records.where(is_unfit).select(columns).union(readings.where("stray").select(columns))
+            shared = _shared_clock(readings, shared_before)
+            waited = ~F.col("new") & (F.col("moved") | F.lit(shared != shared_before))
+            is_stray, is_closed = waited & _holds(far_ahead_of(F.greatest("clock", _instant(shared)))), is_over(shared)
+            diverted = records.where(is_unfit).select(columns).union(readings.where(is_stray).select(columns))
             run_together(
                 self.spark,
                 lambda: emit(self._late, diverted),
                 lambda: emit(self._closed, hourly_readings(readings.where(is_closed))),
             )
             # Written last, so that a replay starts from the same state and completes what a stop left out.
-            still_open = readings.where(~is_closed & ~F.col("stray")).withColumn("new", F.lit(False))
-            self._open.replace(still_open.select(stored.columns), settled=notes["batch"])
+            still_open = readings.where(~is_closed & ~is_stray).withColumn("new", F.lit(False))
+            self._open.replace(still_open.select(stored.columns), settled=notes["batch"], shared_clock=shared)
 
     def result(self) -> DataFrame:
         return self._closed.read()

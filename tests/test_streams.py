@@ -195,6 +195,23 @@ def test_a_misdated_record_moves_no_clock_and_leaves_the_open_state(spark, tmp_p
     assert rows_of(job.open_readings().where("city != 'Adrift'"), "observed_at") == [(moment(150),)] * 2
 
 
+def test_a_silent_city_is_closed_once_by_the_clock_that_most_cities_share(spark, tmp_path):
+    job, days_later, decades_ahead = ClosedHours(spark, str(tmp_path / "job")), 2 * 1440, 92 * 365 * 1440
+    feed = Feed(job, tmp_path)
+
+    def polls(start: int, *cities: str) -> list[dict]:
+        return [record(start + step, city=city) for city in cities for step in (0, 15)]
+
+    misdated = [*polls(decades_ahead, "Adrift"), record(decades_ahead, city="Lone")]
+    assert feed.deliver(*polls(0, "A", "Silent"), *misdated).isEmpty()
+    first_hours = [("A", moment(0), 2), ("Silent", moment(0), 2)]
+    for records in (polls(days_later, "A", "B"), [record(30, city="Silent")]):
+        assert rows_of(feed.deliver(*records), "city", "hour_start", "readings") == first_hours
+    diverted = rows_of(job.late_records(), "city", "observed_at")
+    assert diverted == [("Lone", moment(decades_ahead)), ("Silent", moment(30))]
+    assert set(rows_of(job.open_readings(), "city")) == {("A",), ("Adrift",), ("B",)}
+
+
 APPENDERS = [LateCorrections, EndpointPairs, HourlyReadings, SlidingPm25, CountryMart, UnhealthyAlerts, PollOutages]
 
 
