@@ -38,9 +38,9 @@ class ClosedHours(ReadingsJob):
     """Emit each city-hour once, ``allowance_s`` after its end, and divert the records that come later.
 
     Each city has its own clock: the latest moment that a reading's observation and ingestion time both vouch
-    for, if another reading came at most ``max_lead_s`` before it. So a lone misdated record moves no clock, and
-    a poller with a wrong date affects no other city. The last hours of a city that falls silent are closed by a
-    shared clock, the hour that most cities have reached, once that is ``idle_s`` past their deadline.
+    for, if another reading came at most ``max_lead_s`` before it. So a lone misdated record moves no clock.
+    The last hours of a city that falls silent are closed by a shared clock, the hour that most cities have reached,
+    once that is ``idle_s`` past their deadline. Wrong dates affect other cities only if most clocks have them.
 
     A record is late if its hour is closed, or its own ingestion time has passed that hour's deadline. It is also
     diverted if it lies more than ``max_lead_s`` ahead of its poll, or of a clock that has moved on since it came.
