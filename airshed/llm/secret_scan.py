@@ -22,7 +22,7 @@ from airshed.llm.columns import whole_text
 from airshed.llm.tasks import Batches, map_batches, map_texts, text_slices
 from airshed.llm.texts import bounds_of, ranges
 
-# Kind: a pattern whose last group is the secret, and the fewest characters of that group.
+# Kind: a pattern that ends with the secret's value as its only group, and the fewest characters of that value.
 BASE_PATTERNS = {
     "assign": (r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12),
     "access": (r"(AKIA[A-Z0-9]+)", 18),
@@ -32,7 +32,16 @@ INFERRED = "format"
 KINDS = [*BASE_PATTERNS, INFERRED]
 
 SPANS = pa.list_(
-    pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "like": pa.string(), "bits": pa.float64()})
+    pa.struct(
+        {
+            "start": pa.int64(),
+            "end": pa.int64(),
+            "kind": pa.string(),
+            "like": pa.string(),
+            "bits": pa.float64(),
+            "value_start": pa.int64(),
+        }
+    )
 )
 
 _CREDENTIALS = pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()}))
@@ -65,18 +74,19 @@ class SecretModel:
     scanning: Scanning
 
 
-def _base_spans(texts: pa.Array) -> list[list[tuple[int, int, str]]]:
+def _base_spans(texts: pa.Array) -> list[list[tuple[int, int, str, int]]]:
+    """For each text, the start, end and kind of every match of the fixed patterns, and where its value starts."""
     spans = [[] for _ in range(len(texts))]
     for kind, (pattern, min_length) in BASE_PATTERNS.items():
         # Arrow's matcher is much faster, but gives no positions, so it picks the few texts worth a closer look.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             found = re.finditer(pattern, texts[row].as_py(), re.ASCII)
-            spans[row].extend((*match.span(1), kind) for match in found if len(match[1]) >= min_length)
+            spans[row].extend((*match.span(), kind, match.start(1)) for match in found if len(match[1]) >= min_length)
     return spans
 
 
 class _Joined:
-    """Texts with a line break around each and one ASCII byte per code point, and what the fixed patterns cover."""
+    """Texts with a line break around each and one ASCII byte per code point, and what the matched values cover."""
 
     def __init__(self, texts: pa.Array):
         self.text = "\n".join(["", *texts.to_pylist(), ""]).encode("ascii", "replace")
@@ -85,8 +95,8 @@ class _Joined:
         self.origins = bounds_of(pc.utf8_length(texts).to_numpy() + 1) + 1
         self.spans, self.covered = _base_spans(texts), np.zeros(len(self.codes), bool)
         for origin, own in zip(self.origins, self.spans):
-            for start, end, _ in own:
-                self.covered[origin + start : origin + end] = True
+            for _, end, _, value_start in own:
+                self.covered[origin + value_start : origin + end] = True
 
 
 def _candidates(text: bytes, min_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,18 +124,19 @@ def _likely_candidates(model: SecretModel, joined: _Joined) -> Iterator[tuple[in
 
 def find_secrets(model: SecretModel, texts: pa.Array) -> pa.Array:
     joined = _Joined(texts)
-    spans = [[(*span, None, None) for span in own] for own in joined.spans]
+    spans = [[(*span, None, None, value_start) for *span, value_start in own] for own in joined.spans]
     for start, end, like, bits in _likely_candidates(model, joined) if model.formats else ():
         if not joined.covered[start:end].all():
             joined.covered[start:end] = True
             row = joined.origins.searchsorted(start, "right") - 1
-            spans[row].append((start - joined.origins[row], end - joined.origins[row], INFERRED, like, bits))
+            origin = joined.origins[row]
+            spans[row].append((start - origin, end - origin, INFERRED, like, bits, start - origin))
     return pa.array([sorted(own, key=lambda span: (span[0], KINDS.index(span[2]), span[1])) for own in spans], SPANS)
 
 
 def _credentials(texts: pa.Array) -> pa.Array:
     found = zip(texts.to_pylist(), _base_spans(texts))
-    values = [[(kind, text[start:end]) for start, end, kind in spans if kind != "hex"] for text, spans in found]
+    values = [[(kind, text[start:end]) for _, end, kind, start in spans if kind != "hex"] for text, spans in found]
     return pa.array(values, _CREDENTIALS)
 
 
@@ -180,8 +191,10 @@ def learn_secret_model(docs: DataFrame, credentials: DataFrame, scanning: Scanni
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Add or replace ``secrets``: spans in code points, end exclusive, by start and then in the order of ``KINDS``.
 
-    Each fixed pattern gives its leftmost matches that do not overlap. An inferred span is added unless others
-    cover it already, with the format that it is ``like`` and its likelihood ratio in ``bits``. Null and empty
-    texts have no spans. Texts are scanned whole, repeated rows too, in one pass without a shuffle.
+    Each fixed pattern gives its leftmost matches that do not overlap. A span is the whole match, so that of an
+    assignment starts at its keyword; in every span, the secret alone runs from ``value_start`` to ``end``.
+    An inferred span is added unless the values of others cover it already, with the format that it is ``like``
+    and its likelihood ratio in ``bits``. Null and empty texts have no spans. Texts are scanned whole, repeated
+    rows too, in one pass without a shuffle.
     """
     return docs.withColumn("secrets", map_texts("text", partial(find_secrets, model), SPANS))
