Shuffle four rows per fingerprint in near_duplicates

Symptom: near_duplicates shuffled 43 MB for 0.10 GB of documents but 331 MB for 0.51 GB, a growth power of 1.27.
Evidence: A fingerprint was sent once for every way to flip two of the leading bits that pick its cell, and more data needs more such bits: 56 rows each, then 79. Those 18.6 million rows were 302 of the 331 MB.
Fix: Fingerprints in range agree on one of four blocks of bits, so their variants now meet under a block that they leave alone. The whole ball is still spelt out, crowded cells are still cut, and the stage keeps the session's shuffle width.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 448 -> 337 s, shuffle 0.57 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 269 -> 79 MB; at 6 GB of input CPU 2320 -> 1567 s, shuffle 9.24 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 6.51 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 269 -> 101 MB; with hot keys, at 0.6 GB of input CPU 364 -> 421 s, shuffle 0.48 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 239 -> 70 MB.

@@ -7,6 +7,10 @@ variants meet in a shuffle.
 The shuffle is keyed by a variant's leading bits, its cell. All variants of one fingerprint in one cell
 travel as a single row and are spelt out on arrival. A crowded cell is cut again by further bits, down to
 single variants if need be, so no task holds more than ``cell_variants`` of them however dense a group is.
+
+More data needs more leading bits, and every way to flip those costs a row. But two fingerprints in range agree
+on one of ``radius + 1`` blocks of bits, as do the variants between them. So each block takes a turn at the front,
+with only variants that leave it alone, and a ball travels as one row per block until the cells outgrow a block.
 """
 
 import math
@@ -51,6 +55,11 @@ class Similarity:
     def half_radius(self) -> int:
         return math.ceil(self.radius / 2)
 
+    @property
+    def block_bits(self) -> int:
+        """The width of the blocks that take turns, or 0 for none: a wider radius would repeat too many variants."""
+        return BITS // (self.radius + 1) if 1 <= self.radius <= 3 else 0
+
 
 def _shingle_hashes(text: bytes, width: int) -> np.ndarray:
     """XXH64 of every shingle. Fewer words than ``width`` are a single shingle."""
@@ -85,39 +94,74 @@ def _flips(first: int, stop: int, most: int) -> np.ndarray:
     return np.array(masks, np.uint64).view(np.int64)
 
 
-def _bits_apart(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _bits_apart(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     return np.bitwise_count((left ^ right).view(np.uint64))
 
 
+def _part(masks: np.ndarray, first: int, stop: int) -> np.ndarray:
+    return masks & np.bitwise_or.reduce(_flips(first, stop, 1))
+
+
+@cache
+def _flips_left(similarity: Similarity, block: int, first: int, stop: int) -> list[np.ndarray]:
+    """The masks among places ``first`` to ``stop`` that spare the leading ``block`` bits, by flips used so far."""
+    ball = _flips(block, BITS, similarity.half_radius)
+    if block:
+        # In some turn, a pair agrees on the leading block and differs in the next. The side that needs more flips
+        # can always make that one, so its other variants are left to the other turns.
+        ball = ball[(_bits_apart(ball, 0) <= similarity.radius // 2) | (_part(ball, block, 2 * block) != 0)]
+    flips_used = _bits_apart(_part(ball, 0, first), 0)
+    return [np.unique(_part(ball[flips_used == used], first, stop)) for used in range(similarity.half_radius + 1)]
+
+
 def _flips_used() -> Column:
     return F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("variant")))
 
 
-def _vary(rows: DataFrame, first: int, stop: int, half: int) -> DataFrame:
-    """Vary places ``first`` to ``stop`` in every way that a row's remaining flips allow."""
-    masks = constant([_flips(first, stop, half - used).tolist() for used in range(half + 1)], "array<array<bigint>>")
-    varied = rows.select("fingerprint", "variant", F.explode(masks[_flips_used()]).alias("mask"))
+def _turns(block: int) -> list[int]:
+    return list(range(0, BITS - block + 1, block)) if block else [0]
+
+
+def _in_turns(fingerprints: DataFrame, block: int) -> DataFrame:
+    """Each fingerprint once per block, rotated left by ``turn`` bits so that this block leads."""
+    turns = fingerprints.select(F.explode(F.lit(_turns(block))).alias("turn"), "fingerprint")
+    rotated = F.expr(f"shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, {BITS} - turn)")
+    return turns.withColumn("fingerprint", rotated)
+
+
+def _turned_back(fingerprints: np.ndarray, turn: int) -> np.ndarray:
+    bits = fingerprints.view(np.uint64)
+    return ((bits >> turn) | (bits << (BITS - turn))).view(np.int64)
+
+
+def _vary(rows: DataFrame, flips: list[np.ndarray], depth: int) -> DataFrame:
+    """Vary the places up to ``depth`` in every way that a row's remaining ``flips`` allow."""
+    masks = constant([allowed.tolist() for allowed in flips], "array<array<bigint>>")
+    varied = rows.withColumn("mask", F.explode(masks[_flips_used()]))
     variant = F.col("variant").bitwiseXOR(F.col("mask"))
-    cell = F.shiftrightunsigned(variant, BITS - stop)
-    return varied.select("fingerprint", variant.alias("variant"), F.lit(stop).alias("depth"), cell.alias("cell"))
+    cell = F.shiftrightunsigned(variant, BITS - depth)
+    return varied.withColumns({"variant": variant, "depth": F.lit(depth), "cell": cell}).drop("mask")
 
 
-def variant_cells(fingerprints: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each fingerprint with every cell that its ball reaches: the ``depth`` leading bits of those variants."""
-    half = similarity.half_radius
-    n_cells = _HEADROOM * fingerprints.count() * len(_flips(0, BITS, half)) / similarity.cell_variants
-    depth = min(math.ceil(math.log2(max(n_cells, 2))), BITS)
-    rows, settled = _vary(fingerprints.withColumn("variant", F.col("fingerprint")), 0, depth, half), []
+def variant_cells(fingerprints: DataFrame, similarity: Similarity, block: int = 0) -> DataFrame:
+    """Each fingerprint with every cell that its ball reaches: the ``depth`` leading bits of those variants.
+
+    The leading ``block`` bits are not varied. Rows that differ in a further column, such as the turn, share no cell.
+    """
+    flips, further = partial(_flips_left, similarity, block), fingerprints.drop("fingerprint").columns
+    key, variants_of_turn = [*further, "cell"], fingerprints.count() / len(_turns(block)) * len(flips(0, BITS)[0])
+    depth = min(math.ceil(math.log2(max(_HEADROOM * variants_of_turn / similarity.cell_variants, 2))), BITS)
+    rows, settled = _vary(fingerprints.withColumn("variant", F.col("fingerprint")), flips(0, depth), depth), []
     while depth < BITS:
-        variants_of_row = F.lit([len(_flips(depth, BITS, half - used)) for used in range(half + 1)])[_flips_used()]
-        loads = rows.groupBy("cell").agg(F.sum(variants_of_row).alias("load"))
-        crowded = materialize(loads.where(F.col("load") > similarity.cell_variants).select("cell"))
+        variants_of_row = F.lit([len(masks) for masks in flips(depth, BITS)])[_flips_used()]
+        loads = rows.groupBy(*key).agg(F.sum(variants_of_row).alias("load"))
+        crowded = materialize(loads.where(F.col("load") > similarity.cell_variants).select(*key))
         if crowded.isEmpty():
             break
-        settled.append(rows.join(crowded, "cell", "left_anti"))
+        settled.append(rows.join(crowded, key, "left_anti"))
         deeper = min(depth + _BITS_PER_CUT, BITS)
-        rows, depth = _vary(materialize(rows.join(crowded, "cell", "left_semi")), depth, deeper, half), deeper
-    return reduce(DataFrame.unionByName, settled, rows).select("depth", "cell", "fingerprint")
+        rows, depth = _vary(materialize(rows.join(crowded, key, "left_semi")), flips(depth, deeper), deeper), deeper
+    return reduce(DataFrame.unionByName, settled, rows).select(*further, "depth", "cell", "fingerprint")
 
 
 def _links_in_cell(similarity: Similarity, rows: pa.Table) -> pa.Table:
@@ -126,12 +170,11 @@ def _links_in_cell(similarity: Similarity, rows: pa.Table) -> pa.Table:
     Any two fingerprints in range share a variant within ``radius // 2`` of one of them. The closest emitter
     is then in range of both, so these stars connect whatever all pairs would.
     """
-    half, depth = similarity.half_radius, rows["depth"][0].as_py()
+    turn, depth = rows["turn"][0].as_py(), rows["depth"][0].as_py()
     fingerprints = rows["fingerprint"].to_numpy()
     stems = (rows["cell"].to_numpy() << (BITS - depth)) | (fingerprints & ((1 << (BITS - depth)) - 1))
     flips_used, variants, emitters = _bits_apart(stems, fingerprints), [], []
-    for used in range(half + 1):
-        masks = _flips(depth, BITS, half - used)
+    for used, masks in enumerate(_flips_left(similarity, similarity.block_bits, depth, BITS)):
         variants.append((stems[flips_used == used, None] ^ masks).ravel())
         emitters.append(np.repeat(fingerprints[flips_used == used], len(masks)))
     variants, emitters = np.concatenate(variants), np.concatenate(emitters)
@@ -141,7 +184,8 @@ def _links_in_cell(similarity: Similarity, rows: pa.Table) -> pa.Table:
     colliding = order[np.append(same_as_next, False) | np.append(False, same_as_next)]
     variants, emitters = variants[colliding], emitters[colliding]
 
-    emitters = emitters[np.lexsort([emitters, _bits_apart(variants, emitters), variants])]
+    distances, emitters = _bits_apart(variants, emitters), _turned_back(emitters, turn)
+    emitters = emitters[np.lexsort([emitters, distances, variants])]
     hubs = emitters[np.searchsorted(variants, variants)]
     verified = (hubs != emitters) & (_bits_apart(hubs, emitters) <= similarity.radius)
     ends = [np.minimum(hubs, emitters)[verified], np.maximum(hubs, emitters)[verified]]
@@ -150,8 +194,10 @@ def _links_in_cell(similarity: Similarity, rows: pa.Table) -> pa.Table:
 
 def link_fingerprints(fingerprints: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Verified links ``(a, b)`` among distinct ``fingerprint`` values that connect all those in range."""
-    cells = variant_cells(fingerprints.select("fingerprint"), similarity)
-    return map_groups(cells, ["depth", "cell"], partial(_links_in_cell, similarity), LINK).distinct()
+    cells = variant_cells(_in_turns(fingerprints, similarity.block_bits), similarity, similarity.block_bits)
+    # A row stands for hundreds of variants, so merging partitions by their bytes would leave a few long tasks.
+    key, n_tasks = ["turn", "depth", "cell"], int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return map_groups(cells.repartition(n_tasks, *key), key, partial(_links_in_cell, similarity), LINK).distinct()
 
 
 def _components(rows: DataFrame, value: str, similarity: Similarity) -> tuple[DataFrame, DataFrame]:

@@ -2,9 +2,12 @@
 
 import random
 import re
+from itertools import combinations_with_replacement
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from airshed.llm import queries, simhash
@@ -66,6 +69,40 @@ def test_a_crowd_is_cut_until_no_cell_is_too_full_and_every_variant_is_still_emi
     assert max(loads.values()) <= 10_000 and total == 40 * 2081 and len({depth for depth, _ in loads}) > 2
 
 
+@pytest.mark.parametrize("size", [1000, 100_000])
+def test_a_ball_crosses_the_shuffle_as_one_row_per_block_in_small_and_large_corpora(spark, size):
+    with patch.object(simhash, "map_groups", wraps=simhash.map_groups) as meeting:
+        simhash.link_fingerprints(spark.range(size).select(F.xxhash64("id").alias("fingerprint")))
+    shuffled = meeting.call_args.args[0]
+    assert shuffled.count() == 4 * size
+    assert shuffled.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize(("radius", "cell_variants"), [(1, 2**20), (2, 2**20), (3, 2**20), (3, 600), (4, 2**20)])
+def test_a_lone_pair_is_linked_wherever_its_bits_differ(spark, radius, cell_variants):
+    draw, values, wanted = random.Random(radius), [], []
+    for n_bits in range(1, radius + 2):
+        for starts in combinations_with_replacement(range(0, 64, 16), n_bits):
+            mask = sum(flipped(0, starts.count(start), draw, places=16) << start for start in set(starts))
+            values += [one := draw.getrandbits(64), one ^ mask]
+            if n_bits <= radius:
+                wanted.append(sorted(np.array(values[-2:], np.uint64).view(np.int64).tolist()))
+    links = simhash.link_fingerprints(table(spark, values), Similarity(radius=radius, cell_variants=cell_variants))
+    assert rows_of(links) == rows_of(wanted)
+
+
+def test_the_turns_together_spell_out_the_whole_ball():
+    masks = simhash._flips_left(Similarity(), 16, 0, 64)[0]
+    ball = np.unique([simhash._turned_back(masks, turn) for turn in simhash._turns(16)])
+    assert len(ball) == 2081 and np.bitwise_count(ball.view(np.uint64)).max() == 2
+
+
+def test_null_and_repeated_ids_and_texts_keep_their_rows(spark):
+    docs = documents(spark, [prose(1), prose(1), prose(1), prose(2), None, ""], doc_id=[7, 7, None, None, 3, 4])
+    groups = rows_of(simhash.near_duplicate_groups(docs), "doc_id", "component_id")
+    assert groups == rows_of([(7, 7), (7, 7), (None, 7), (None, None), (3, 3), (4, 3)])
+
+
 def test_odd_long_and_tied_texts(spark):
     long = prose(1, 200_000)
     texts = [*ODD_TEXTS, "a tie of shingles", "TWO words", long, long.upper() + " more", prose(2)]
