Merge polls into spans earlier in stream_poll_outages

Symptom: stream_poll_outages wrote and read 63 MB of shuffle for 44 MB of landing records.
Evidence: About a million rows, one per city and quarter hour, crossed two shuffles (26 and 34 MB) before they were merged into 28,654 spells.
Fix: Group polls by city and two hours, keeping each quarter hour's first and last poll, and join those into unbroken spans before the spells are stitched. Repeated polls of a busy city still collapse before the shuffle, and the stored table is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 279 -> 294 s, shuffle 0.69 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 235 -> 138 MB; at 6 GB of input CPU 1081 -> 799 s, shuffle 4.23 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 329 -> 315 s, shuffle 0.71 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 235 -> 151 MB.

@@ -4,9 +4,10 @@ A batch appends the spells of its own records and rewrites none, however late a
 touch are joined when a period's folders are merged, and across periods when the result is read.
 """
 
+import math
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.bands import is_unhealthy
@@ -25,6 +26,10 @@ OUTAGE_AFTER_S = 3 * POLL_INTERVAL_S
 _ALERTS = {"keys": ["city"], "max_gap_s": ALERT_GAP_S, "observations": F.sum, "peak_aqi": F.max}
 _POLLING = {"keys": ["city"], "max_gap_s": OUTAGE_AFTER_S}
 
+# Polls are shuffled as one row per city and stretch, which must divide a day. A longer one makes every row wider,
+# even in a batch of a few minutes.
+_STRETCH_S = 2 * HOUR
+
 
 class UnhealthyAlerts(StreamJob):
     """One alert per spell in which a city's records show Poor or worse air at least once an hour.
@@ -68,11 +73,29 @@ class PollOutages(StreamJob):
         return stream.select("city", parse_second("ingested_at").alias("polled_at")).dropna()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        spells = find_spells(self._unbroken_spans(batch), **_POLLING)
+        append_to(self.table("polling", "ended_at"), spells, partial(merge_spans, **_POLLING))
+
+    @staticmethod
+    def _unbroken_spans(polls: DataFrame) -> DataFrame:
+        """The spans within each stretch of time in which a city was polled without an outage."""
         # No outage fits inside a slot of this length, so only its first and last poll matter.
-        slots = batch.groupBy("city", time_slot("polled_at", OUTAGE_AFTER_S).alias("slot")).agg(
-            F.min("polled_at").alias("started_at"), F.max("polled_at").alias("ended_at")
+        second = F.unix_seconds("polled_at")
+        slotted = polls.withColumn("slot", F.floor(F.pmod(second, F.lit(_STRETCH_S)) / OUTAGE_AFTER_S))
+        by_slot = [F.when(F.col("slot") == n, second) for n in range(math.ceil(_STRETCH_S / OUTAGE_AFTER_S))]
+        stretches = slotted.groupBy("city", time_slot("polled_at", _STRETCH_S)).agg(
+            F.array_compact(F.array(*map(F.min, by_slot))).alias("firsts"),
+            F.array_compact(F.array(*map(F.max, by_slot))).alias("lasts"),
         )
-        append_to(self.table("polling", "ended_at"), find_spells(slots, **_POLLING), partial(merge_spans, **_POLLING))
+
+        def apart(earlier: Column, later: Column) -> Column:
+            return F.coalesce(later - earlier > OUTAGE_AFTER_S, F.lit(True))
+
+        # A span starts and ends where the neighbouring poll is too far away, or the stretch has none.
+        starts = F.filter("firsts", lambda first, n: apart(F.get("lasts", n - 1), first))
+        ends = F.filter("lasts", lambda last, n: apart(last, F.get("firsts", n + 1)))
+        spans = stretches.select("city", F.inline(F.arrays_zip(starts, ends)).alias("started_at", "ended_at"))
+        return spans.withColumns({name: F.timestamp_seconds(name) for name in ("started_at", "ended_at")})
 
     def result(self) -> DataFrame:
         spells = merge_spans(self.table("polling", "ended_at").read(), **_POLLING)

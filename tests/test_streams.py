@@ -3,7 +3,7 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
-from itertools import batched, count, repeat
+from itertools import accumulate, batched, count, pairwise, repeat
 from pathlib import Path
 from unittest.mock import patch
 
@@ -16,6 +16,7 @@ from airshed.functions.times import HOUR
 from airshed.operators import incremental
 from airshed.queries.catalog import sql_of
 from airshed.sources.tables import TABLE_SCHEMAS, read_table, stream_table, table_path
+from airshed.streaming import spells
 from airshed.streaming.closing import ClosedHours
 from airshed.streaming.counters import QualityCounters
 from airshed.streaming.job import StreamJob
@@ -141,6 +142,32 @@ def test_late_polls_split_and_remove_outages_and_leave_older_ones_unwritten(spar
     assert feed.job.table("polling").version().folders[0] == first_day
 
 
+def test_steady_polling_is_merged_into_few_spans_before_it_is_shuffled_again(spark, tmp_path):
+    job = PollOutages(spark, str(tmp_path))
+    with patch.object(spells, "find_spells", wraps=spells.find_spells) as stitching:
+        job.apply(job.prepare(frame(spark, map(record, range(0, 1440, 5)), schemas.LANDING_RECORD)), 0)
+    assert stitching.call_args.args[0].count() <= 12
+    assert rows_of(job.table("polling").read()) == [("A", moment(0), moment(1435))]
+
+
+def test_outages_are_exact_to_the_second_among_repeated_and_unusable_records(spark, tmp_path):
+    draw, feed = random.Random(0), Feed(PollOutages(spark, str(tmp_path / "job")), tmp_path)
+    # Made-up faulty records: one without a city, and others with no time, an impossible one or another format.
+    faults = [(None, "1970-01-01T00:00:00Z"), ("A", None), ("A", "1970-02-30T00:00:00Z"), ("A", "1970-01-01 00:00")]
+    assert feed.deliver(*(landing_record(city, None, time) for city, time in faults)).isEmpty()
+
+    records, wanted = [], []
+    for city in ("A", "a", ""):
+        steps = draw.choices([0, 1, 300, 899, 900, 901, 1799, 1800, 7199, 7200], k=300)
+        polls = [at("1969-12-30", seconds=second) for second in accumulate(steps)]
+        records += [landing_record(city, None, f"{poll:%Y-%m-%dT%H:%M:%SZ}") for poll in polls]
+        silences = [(city, one, other, int((other - one).total_seconds())) for one, other in pairwise(polls)]
+        wanted += [silence for silence in silences if silence[-1] > 900]
+    draw.shuffle(records)
+    feed.deliver(*records[:600])
+    assert rows_of(feed.deliver(*records[500:])) == rows_of(wanted)
+
+
 def test_a_correction_takes_back_windows_of_the_next_day(spark, tmp_path):
     feed = Feed(SlidingPm25(spark, str(tmp_path / "job")), tmp_path)
     assert feed.deliver(record(1430, pm2_5=40.0), record(1445, pm2_5=10.0)).count() == 25
