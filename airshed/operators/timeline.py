@@ -26,9 +26,14 @@ def look_back(
     """
     own_block = time_slot("observed_at", block_s)
     blocks = F.sequence(own_block, time_slot(add_seconds("observed_at", seconds), block_s))
-    copies = rows.select("*", F.explode(blocks).alias("_block"), F.unix_seconds("observed_at").alias("_second"))
+
+    # Shuffling before the sort key is derived keeps each row from carrying its time twice. The width is given, or
+    # Spark would merge the lighter partitions into larger sorts.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = rows.select(F.explode(blocks).alias("_block"), "*").repartition(n_tasks, "_block", "city")
     return (
-        copies.withColumns(columns(Window.partitionBy("_block", "city").orderBy("_second")))
+        copies.withColumn("_second", F.unix_seconds("observed_at"))
+        .withColumns(columns(Window.partitionBy("_block", "city").orderBy("_second")))
         .where(F.col("_block") == own_block)
         .drop("_block", "_second")
     )

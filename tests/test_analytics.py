@@ -68,6 +68,14 @@ def test_stuck_runs_need_six_unbroken_hours_and_may_follow_each_other(history):
     assert rows_of(stuck) == [("A", "pm10", hour(0), hour(5), 6, 0.0), ("A", "pm10", hour(6), hour(12), 7, 1.0)]
 
 
+def test_stuck_runs_ignore_rows_without_a_key_and_copies_add_no_hours(history):
+    run, nameless = series("pm10", [3.0] * 7), series("pm10", [3.0] * 7, city=None)
+    odd = [run[0], hour_row("A", None, pm10=4.0), *series("pm10", [5.0] * 3, city="B") * 2]
+    stuck = anomalies.stuck_values(history(run, nameless, odd), ["pm10"])
+    assert rows_of(stuck) == [("A", "pm10", hour(0), hour(6), 7, 3.0)]
+    assert anomalies.stuck_values(history()).isEmpty()
+
+
 def test_outliers_need_a_spread_to_stand_out_from(history):
     rows = history(series("pm2_5", [1.0, 2.0, 4.0, 33.0]), series("pm2_5", [5.0, 5.0, 5.0, 99.0], "Flat"))
     assert_same_rows(anomalies.pm25_outliers(rows), [("A", hour(3), 33.0, 3.0, 1.5, 0.6745 * 20)])

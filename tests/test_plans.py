@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airshed import schemas, session
+from airshed.analytics.anomalies import RESTLESS_MEASURES
 from airshed.operators import archive, models, polls, proximity
 from airshed.operators.checks import Relationships
 from airshed.operators.cities import city_reference
@@ -53,6 +54,12 @@ def test_panels_read_only_their_columns(plan):
     assert read == "city:string,observed_at:timestamp,wind_speed_10m:double,pm2_5:double"
 
 
+def test_the_search_for_stuck_values_shuffles_each_time_only_once(spark, sample_dir, capsys):
+    QUERIES["stuck_values"](spark, sample_dir).explain("formatted")
+    shuffled = re.search(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)[1]
+    assert re.findall(r"(\w+)#", shuffled) == ["city", "observed_at", *RESTLESS_MEASURES, "_block"]
+
+
 def test_the_day_range_reaches_the_scan_and_a_short_city_list_is_broadcast(plan):
     summary = plan("selection_summary")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(observed_at.*LessThan\(observed_at", summary)
