@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.functions.times import DAY, HOUR, add_seconds, seconds_between, time_slot
+from airshed.session import shuffle_width
 
 BLOCK_S = 30 * DAY
 HOURS_PER_WORD = 62
@@ -29,7 +30,7 @@ def look_back(
 
     # Shuffling before the sort key is derived keeps each row from carrying its time twice. The width is given, or
     # Spark would merge the lighter partitions into larger sorts.
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_width(rows.sparkSession)
     copies = rows.select(F.explode(blocks).alias("_block"), "*").repartition(n_tasks, "_block", "city")
     return (
         copies.withColumn("_second", F.unix_seconds("observed_at"))

@@ -40,6 +40,14 @@ def build_session(app_name: str = "airshed") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that Spark gives a shuffle before it merges the small ones."""
+    adaptive, setting = "spark.sql.adaptive", spark.conf.get
+    merges = all(setting(f"{adaptive}.{name}").lower() == "true" for name in ("enabled", "coalescePartitions.enabled"))
+    initial = setting(f"{adaptive}.coalescePartitions.initialPartitionNum", None) if merges else None
+    return int(initial or setting("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that all executors see. Only a local session may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None)

@@ -57,7 +57,21 @@ def test_panels_read_only_their_columns(plan):
 def test_the_search_for_stuck_values_shuffles_each_time_only_once(spark, sample_dir, capsys):
     QUERIES["stuck_values"](spark, sample_dir).explain("formatted")
     shuffled = re.search(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)[1]
-    assert re.findall(r"(\w+)#", shuffled) == ["city", "observed_at", *RESTLESS_MEASURES, "_block"]
+    assert re.findall(r"(\w+)#", shuffled) == ["_block", "city", "observed_at", *RESTLESS_MEASURES]
+
+
+@pytest.mark.parametrize(
+    ("adaptive", "n_tasks"),
+    [
+        ({}, 8),
+        ({"coalescePartitions.initialPartitionNum": 20}, 20),
+        ({"coalescePartitions.initialPartitionNum": 2, "coalescePartitions.enabled": False}, 8),
+        ({"coalescePartitions.initialPartitionNum": 2, "enabled": False}, 8),
+    ],
+)
+def test_hours_are_sorted_at_the_full_shuffle_width_of_the_session(spark, sample_dir, configure, adaptive, n_tasks):
+    configure({f"spark.sql.adaptive.{name}": value for name, value in adaptive.items()})
+    assert QUERIES["rolling_24h_pm25"](spark, sample_dir).rdd.getNumPartitions() == n_tasks
 
 
 def test_the_day_range_reaches_the_scan_and_a_short_city_list_is_broadcast(plan):
