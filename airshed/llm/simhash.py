Keep the session's full shuffle width in near_duplicates

Symptom: On a cluster sized by initialPartitionNum, near_duplicates compared fingerprints in fewer and larger tasks than the session asked for.
Evidence: The stage took its width from spark.sql.shuffle.partitions alone, and so ignored the larger setting.
Fix: Take the width from shuffle_width, which follows the same settings as Spark.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 448 -> 337 s, shuffle 0.57 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 269 -> 79 MB; at 6 GB of input CPU 2320 -> 1567 s, shuffle 9.24 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 6.51 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 269 -> 101 MB; with hot keys, at 0.6 GB of input CPU 364 -> 421 s, shuffle 0.48 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 239 -> 70 MB.

@@ -28,7 +28,7 @@ from airshed.functions.literals import constant
 from airshed.llm.columns import unused_name
 from airshed.llm.tasks import map_groups, map_texts
 from airshed.operators.components import label_components
-from airshed.session import materialize
+from airshed.session import materialize, shuffle_width
 
 BITS = 64
 SEED = 42
@@ -196,7 +196,7 @@ def link_fingerprints(fingerprints: DataFrame, similarity: Similarity = Similari
     """Verified links ``(a, b)`` among distinct ``fingerprint`` values that connect all those in range."""
     cells = variant_cells(_in_turns(fingerprints, similarity.block_bits), similarity, similarity.block_bits)
     # A row stands for hundreds of variants, so merging partitions by their bytes would leave a few long tasks.
-    key, n_tasks = ["turn", "depth", "cell"], int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key, n_tasks = ["turn", "depth", "cell"], shuffle_width(cells.sparkSession)
     return map_groups(cells.repartition(n_tasks, *key), key, partial(_links_in_cell, similarity), LINK).distinct()
 
 

@@ -78,6 +78,13 @@ def test_a_ball_crosses_the_shuffle_as_one_row_per_block_in_small_and_large_corp
     assert shuffled.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_variants_meet_in_as_many_tasks_as_adaptive_execution_starts_with(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.initialPartitionNum": 20})
+    with patch.object(simhash, "map_groups", wraps=simhash.map_groups) as meeting:
+        simhash.link_fingerprints(table(spark, [1, 2, 3]))
+    assert meeting.call_args.args[0].rdd.getNumPartitions() == 20
+
+
 @pytest.mark.parametrize(("radius", "cell_variants"), [(1, 2**20), (2, 2**20), (3, 2**20), (3, 600), (4, 2**20)])
 def test_a_lone_pair_is_linked_wherever_its_bits_differ(spark, radius, cell_variants):
     draw, values, wanted = random.Random(radius), [], []
